@@ -1,0 +1,19 @@
+"""Feed recorded messages to a streaming job in their original order, to see it at work."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airtally.sources.topic import FolderTopic
+
+
+def replay(messages: DataFrame, topic: FolderTopic, steps: int) -> Iterator[DataFrame]:
+    """Append the messages to a topic in equal spans of `sent_at`, yielding its stream after each."""
+    sent = F.unix_micros("sent_at")
+    first, last = (bound or 0 for bound in messages.agg(F.min(sent), F.max(sent)).first())
+    span = (last - first) // steps + 1
+    for step in range(steps):
+        start, end = (F.timestamp_micros(F.lit(first + span * s)) for s in (step, step + 1))
+        topic.append(messages.where((F.col("sent_at") >= start) & (F.col("sent_at") < end)))
+        yield topic.stream()
