@@ -21,7 +21,9 @@ def exact_percentiles(
     bands of values finds the band in which each percentile lies, and only those bands are sorted.
     """
     number = F.col(value)
-    band = (F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD).cast("int")
+    # A band that could be NULL would get a filter on one side of the join below, after which the
+    # two sides would no longer share one scan of the rows.
+    band = F.zeroifnull(F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD))
     counts = count_by(rows, [*keys, value], "occurrences").withColumn("band", band)
 
     of_key = Window.partitionBy(*keys)

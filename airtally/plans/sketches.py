@@ -63,7 +63,8 @@ def busiest_routes(flights: DataFrame, one_in: int = 1000) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(route, {_TRACKED_ROUTES})").alias("sketch"),
         F.count("*").alias("flights"),
     )
-    whole = parts.agg(
+    # Grouping by a constant gives no row for no input, on which the combining function fails.
+    whole = parts.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ROUTES})").alias("sketch"),
         F.sum("flights").alias("total_flights"),
     )

@@ -4,3 +4,36 @@
 its outputs, tables and checkpoints in a new scratch folder, and returns the result. Where SQL can
 state that result, a DuckDB statement beside the query does, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from airtally.queries import (
+    airports,
+    batch,
+    carriers,
+    estimates,
+    ingest,
+    network,
+    quality,
+    routes,
+    serving,
+    streams,
+    trips,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries by name: the public functions of the modules above."""
+    jobs = (ingest, batch, serving, trips, streams)
+    analyses = (quality, carriers, airports, routes, network, estimates)
+    return {
+        name: function
+        for module in (*jobs, *analyses)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -48,7 +48,7 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
-        reader = self.spark.readStream.schema(schema.ddl(TABLES[name]))
+        reader = filesystem.file_stream(self.spark).schema(schema.ddl(TABLES[name]))
         return reader.parquet(filesystem.watchable(self.spark, self.path(name)))
 
     def flights(self) -> DataFrame:

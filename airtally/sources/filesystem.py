@@ -4,6 +4,7 @@ They go through Hadoop's client, so a path may be on HDFS, an object store or a
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -44,6 +45,15 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, up to `max_files` of them per micro-batch.
+
+    By default Spark would silently skip files that are a week older than the newest it has seen.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def watchable(spark: SparkSession, path: str) -> str:
     """The path in a form that a file stream accepts: a single file is written as a glob."""
     fs, target = _resolve(spark, path)

@@ -44,9 +44,7 @@ def stream_lines(
     spark: SparkSession, path: str, pattern: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Like `read_lines`, as a stream that takes up to `max_files` new files per micro-batch."""
-    reader = spark.readStream
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = filesystem.file_stream(spark, max_files)
     read = _line_table if filesystem.is_parquet(spark, path) else _text_files
     return read(reader, filesystem.watchable(spark, path), pattern).select("file_name", "line")
 

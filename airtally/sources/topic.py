@@ -97,9 +97,7 @@ class FolderTopic(Topic):
         return self._spark.read.schema(ddl(MESSAGE)).parquet(self._path)
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
-        reader = self._spark.readStream.schema(ddl(MESSAGE))
-        if batch_limit:
-            reader = reader.option("maxFilesPerTrigger", batch_limit)
+        reader = filesystem.file_stream(self._spark, batch_limit).schema(ddl(MESSAGE))
         return reader.parquet(filesystem.watchable(self._spark, self._path))
 
 

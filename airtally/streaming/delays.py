@@ -102,8 +102,8 @@ def start_deduplicated_carriers(
     # a line is new exactly if it was first and last seen at the same time.
     fields = ("carrier", "arr_delay")
     usable = valid_rows(parse_flights(messages, fields, keep=["line"]), fields)
-    now = F.current_timestamp()
-    lines = usable.groupBy("line", *fields).agg((F.min(now) == F.max(now)).alias("is_new"))
+    copies = usable.withColumn("seen", F.current_timestamp()).groupBy("line", *fields)
+    lines = copies.agg((F.min("seen") == F.max("seen")).alias("is_new"))
 
     def add_new_lines(new_lines: DataFrame, batch_id: int) -> None:
         added = partial_sums(new_lines, ["carrier"], "arr_delay").alias("added")
