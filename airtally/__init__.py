@@ -1,3 +1 @@
 """Airline on-time analytics on PySpark, in batch and on streams."""
-
-__version__ = "0.1.0"

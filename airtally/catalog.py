@@ -132,6 +132,7 @@ TRIPS = TableSpec(
 )
 
 QUESTION_NAMES = (*(question.name for question in AGGREGATE_QUESTIONS), TRIPS.name)
+SERVING_TABLES = (*(question.table for question in AGGREGATE_QUESTIONS), TRIPS)
 
 
 def choose_questions(names: Iterable[str]) -> tuple[list[Question], bool]:

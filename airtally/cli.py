@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally import catalog
 from airtally.jobs import batch, incremental, ingest, loader, serving
 from airtally.plans import deliveries
+from airtally.plans.flights import parse_flights
 from airtally.plans.punctuality import TOP_N
 from airtally.plans.trips import TRIP_YEAR
 from airtally.queries import all_queries
-from airtally.schema import CSV_POSITIONS, TRIP_REQUEST, Layout, ddl
+from airtally.schema import CSV_POSITIONS, ROUTE, TRIP_REQUEST, Layout, ddl
 from airtally.session import build_session
+from airtally.sources.deliveries import stream_archives
+from airtally.sources.filesystem import stream_parquet
 from airtally.sources.lines import read_lines, stream_lines
-from airtally.sources.tables import Store
+from airtally.sources.tables import ParquetTable, Store
 from airtally.sources.topic import open_topic
-from airtally.streaming import questions
-from airtally.streaming.runner import StreamOptions
+from airtally.streaming import changes, delays, monitoring, questions
+from airtally.streaming.ingest import start_archive_deliveries, start_flight_files
+from airtally.streaming.requests import start_trip_answers
+from airtally.streaming.runner import StreamOptions, wait_for
 
 Arguments = argparse.Namespace
 
@@ -37,6 +42,18 @@ _SHARED = {
 }
 _TOPIC_HELP = "kafka://BROKERS/NAME, or a folder standing in for the topic"
 
+# The jobs of the `watch` command, by what they read.
+_FOLDER_JOBS = ("flight_files", "archive_deliveries", "trip_requests")
+_JOBS_WITH_HISTORY = ("backfilled_routes", "delay_alerts")
+_TOPIC_JOBS = {
+    "deduplicated_carriers": delays.start_deduplicated_carriers,
+    "daily_airports": delays.start_daily_airports,
+    "carrier_quantiles": delays.start_carrier_quantiles,
+    "ranking_changes": changes.start_ranking_changes,
+    "feed_health": monitoring.start_feed_health,
+    "feed_activity": monitoring.start_feed_activity,
+}
+
 
 class UsageError(Exception):
     """The arguments are well formed but do not fit together."""
@@ -79,14 +96,28 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("topic", help=_TOPIC_HELP)
     sub.set_defaults(pattern=ingest.PUBLISHED_FILES)
 
-    command("batch", _batch, "source", "output", "questions", "--store", "-n", "--year", "--pattern")
+    batch_arguments = ("source", "output", "questions", "--store", "-n", "--year", "--pattern")
+    command("batch", _batch, *batch_arguments)
     command("merge", _merge, "source", "--store", "--pattern")
 
     sub = command("load", _load, "source", "--store")
     sub.add_argument("table", choices=loader.TARGETS)
     sub.add_argument("--truncate", action="store_true", help="empty the table first")
 
-    _add_stream_arguments(command("stream", _stream, "questions", "--store", "-n", "--year"))
+    sub = command("stream", _stream, "questions", "--store", "-n", "--year")
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--topic", help=_TOPIC_HELP)
+    source.add_argument("--folder", help="folder in which cleaned text files arrive")
+    _add_stream_options(sub)
+
+    sub = command("watch", _watch)
+    sub.add_argument("job", choices=(*_FOLDER_JOBS, *_JOBS_WITH_HISTORY, *_TOPIC_JOBS))
+    sub.add_argument("source", help=f"a folder for {', '.join(_FOLDER_JOBS)}; else the topic")
+    sub.add_argument("output", help="folder of the job's tables")
+    sub.add_argument("--history", help="cleaned lines from before the topic")
+    _add_stream_options(sub)
+
+    command("tables", _tables, "--store")
 
     sub = command("ask", _ask, "--store", "-n")
     sub.add_argument("question", choices=catalog.QUESTION_NAMES)
@@ -101,17 +132,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_stream_arguments(sub: argparse.ArgumentParser) -> None:
-    source = sub.add_mutually_exclusive_group(required=True)
-    source.add_argument("--topic", help=_TOPIC_HELP)
-    source.add_argument("--folder", help="folder in which cleaned text files arrive")
+def _add_stream_options(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--checkpoint", required=True, help="folder from which a restart resumes")
-    sub.add_argument("--interval", type=float, default=StreamOptions.interval_seconds, help="seconds")
+    sub.add_argument(
+        "--interval",
+        type=float,
+        default=StreamOptions.interval_seconds,
+        help="seconds between micro-batches (default: %(default)s)",
+    )
     sub.add_argument(
         "--idle",
         type=float,
         default=StreamOptions.idle_seconds,
-        help="stop after this many seconds without input; 'inf' never stops",
+        help="stop after this many seconds without input, or 'inf' (default: %(default)s)",
     )
     sub.add_argument("--drain", action="store_true", help="stop after the input that is there now")
     sub.add_argument("--truncate", action="store_true", help="empty the tables at a fresh start")
@@ -119,6 +152,17 @@ def _add_stream_arguments(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--state-partitions", type=int, help="state stores, fixed by the first start")
 
 
+def _stream_options(args: Arguments) -> StreamOptions:
+    return StreamOptions(
+        checkpoint=args.checkpoint,
+        interval_seconds=args.interval,
+        idle_seconds=args.idle,
+        drain=args.drain,
+        truncate=args.truncate,
+        state_partitions=args.state_partitions,
+    )
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Turn zipped CSV deliveries into cleaned lines."""
     _show_ingest(ingest.ingest_archives(spark, args.source, args.output, args.positions))
@@ -158,7 +202,8 @@ def _batch(spark: SparkSession, args: Arguments) -> int:
         args.questions, args.source, args.output, store, args.n, args.year, args.pattern
     )
     for outcome in outcomes:
-        print(f"{outcome.question}: {'FAILED' if outcome.error else 'ok'} ({outcome.seconds:.1f} s)")
+        verdict = "FAILED" if outcome.error else "ok"
+        print(f"{outcome.question}: {verdict} ({outcome.seconds:.1f} s)")
     return int(any(outcome.error for outcome in outcomes))
 
 
@@ -181,16 +226,47 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         lines = open_topic(spark, args.topic).stream(args.batch_limit)
     else:
         lines = stream_lines(spark, args.folder, max_files=args.batch_limit)
-    options = StreamOptions(
-        checkpoint=args.checkpoint,
-        interval_seconds=args.interval,
-        idle_seconds=args.idle,
-        drain=args.drain,
-        truncate=args.truncate,
-        state_partitions=args.state_partitions,
-    )
     store = Store(spark, args.store)
-    questions.run_questions(args.questions, lines, store, options, args.n, args.year)
+    questions.run_questions(args.questions, lines, store, _stream_options(args), args.n, args.year)
+
+
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Run one of the further streaming jobs, which keep their tables in the output folder."""
+    store, options = Store(spark, args.output), _stream_options(args)
+    if (args.job in _JOBS_WITH_HISTORY) != bool(args.history):
+        raise UsageError(f"--history goes with {' and '.join(_JOBS_WITH_HISTORY)}")
+
+    def messages() -> DataFrame:
+        return open_topic(spark, args.source).stream(args.batch_limit)
+
+    match args.job:
+        case "flight_files":
+            lines = stream_lines(spark, args.source, max_files=args.batch_limit)
+            query = start_flight_files(lines, args.output, options)
+        case "archive_deliveries":
+            archives = stream_archives(spark, args.source, args.batch_limit)
+            query = start_archive_deliveries(archives, store, options)
+        case "trip_requests":
+            requests = stream_parquet(spark, args.source, TRIP_REQUEST, args.batch_limit)
+            query = start_trip_answers(requests, store, args.output, options)
+        case "backfilled_routes":
+            history = read_lines(spark, args.history)
+            query = delays.start_backfilled_routes(history, messages(), store, options)
+        case "delay_alerts":
+            history = parse_flights(read_lines(spark, args.history), [*ROUTE, "arr_delay"])
+            query = delays.start_alerts(history, messages(), store, args.output, options)
+        case _:
+            query = _TOPIC_JOBS[args.job](messages(), store, options)
+    wait_for([query], options)
+
+
+def _tables(spark: SparkSession, args: Arguments) -> None:
+    """Show control totals of the serving tables, and list their subfolders that are outdated."""
+    store = Store(spark, args.store)
+    serving.table_totals(store).show(truncate=False)
+    for table in map(store.table, catalog.SERVING_TABLES):
+        for folder in table.outdated_folders() if isinstance(table, ParquetTable) else ():
+            print(f"outdated: {folder}")
 
 
 def _ask(spark: SparkSession, args: Arguments) -> None:

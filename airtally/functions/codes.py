@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 SPACE_MARK = "~"
 KEY_SEPARATOR = "_"
 
-_SURROUNDING_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters that count as white space in ASCII and in Unicode.
+ASCII_SPACE = "\t\n\v\f\r "
+UNICODE_SPACE = (
+    f"{ASCII_SPACE}\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
+    "\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def normalize_code(code: Column) -> Column:
@@ -17,7 +22,7 @@ def normalize_code(code: Column) -> Column:
 
 def normalize_key(typed: Column) -> Column:
     """A code as a person typed it: also stripped of surrounding Unicode white space."""
-    return normalize_code(F.regexp_replace(typed, _SURROUNDING_SPACE, ""))
+    return F.nullif(F.upper(F.btrim(typed, F.lit(UNICODE_SPACE))), F.lit(""))
 
 
 def display_code(code: Column) -> Column:

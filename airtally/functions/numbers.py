@@ -1,7 +1,5 @@
 """Parsing, rounding and formatting of numbers. Bad input gives NULL, also in ANSI mode."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +11,8 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 def finite(number: Column) -> Column:
     """The number, or NULL if it is NaN or infinite, either of which would poison a mean."""
-    return F.when(F.abs(number) < math.inf, number)
+    # Infinity minus itself is NaN. Unlike a CASE, this form lets Spark compute the number once.
+    return F.nanvl(number - (number - number), F.lit(None))
 
 
 def parse_int(text: Column) -> Column:

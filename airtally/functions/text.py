@@ -5,12 +5,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airtally.functions.codes import SPACE_MARK
+from airtally.functions.codes import ASCII_SPACE, SPACE_MARK
 
 FIELD_END = " "
 
-_SURROUNDING_ASCII_SPACE = r"\A\s++|(?<!\s)\s++\z"
-
 
 def cleaned_line(*fields: Column) -> Column:
     """The fields as a cleaned line: each is followed by one space, and NULL is an empty field."""
@@ -28,7 +26,7 @@ def line_fields(line: Column, count: int) -> Column:
 
 def tokens(text: Column, limit: int = -1) -> Column:
     """The text split at stretches of ASCII white space, ignoring any around it."""
-    return F.split(F.regexp_replace(text, _SURROUNDING_ASCII_SPACE, ""), r"\s+", limit)
+    return F.split(F.btrim(text, F.lit(ASCII_SPACE)), r"\s+", limit)
 
 
 def matches_pattern(name: Column, pattern: str) -> Column:

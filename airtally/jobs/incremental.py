@@ -39,7 +39,8 @@ def merge_delay_files(lines: DataFrame, store: Store) -> DataFrame:
     fields = (*_SERVICE, "arr_delay")
     flights = valid_rows(parse_flights(unseen, fields, keep=["file_name"]), fields)
     groups = flights.groupingSets([_SERVICE, ["file_name"]], *DELAY_PARTIALS.keys)
-    table.upsert(groups.agg(F.sum("arr_delay").alias("delay_sum"), F.count("*").alias("delay_count")))
+    added = groups.agg(F.sum("arr_delay").alias("delay_sum"), F.count("*").alias("delay_count"))
+    table.upsert(added)
 
     old = _totals(before).select(*_SERVICE, F.col("delay_count").alias("old_count"))
     both = _totals(table.read()).join(old, list(_SERVICE), "left").fillna({"old_count": 0})

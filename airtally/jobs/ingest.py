@@ -48,7 +48,7 @@ def _store_extracted(extracted: DataFrame, output: str) -> DataFrame:
     stored = _replace_partitioned(named, f"{output}/extracted", "kind")
     write_lines(deliveries.extracted_lines(stored), output)
     if failed := deliveries.failures(stored).count():
-        log.warning("%d files or members failed; `problem` in %s/extracted says why", failed, output)
+        log.warning("%d files or members failed; see `problem` in %s/extracted", failed, output)
     return stored
 
 

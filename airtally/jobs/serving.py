@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from airtally import catalog
 from airtally.catalog import Question, RankingQuestion
-from airtally.functions.codes import display_code, normalize_key
-from airtally.operators.joins import lookup_join
+from airtally.functions.codes import display_code
+from airtally.operators.joins import lookup_join, narrow_if_few
 from airtally.operators.rows import stack
 from airtally.plans import itineraries, punctuality
 from airtally.plans.punctuality import TOP_N
+from airtally.plans.requests import normalize_requests
 from airtally.sources.tables import Store
 
 # The questions that have an overall report, each with the function that orders and cuts it.
@@ -46,16 +47,19 @@ def lookup(store: Store, question: Question, requests: DataFrame) -> DataFrame:
     Ranked codes are shown without the suffix of reused codes, so one may occur twice in a list.
     """
     keys = list(question.table.keys)
-    answers = stored_answer(store, question)
+    asked = normalize_requests(requests, keys)
+    answers = question.answer(narrow_if_few(store.read(question.table), asked.select(keys)))
     if isinstance(question, RankingQuestion):
         answers = answers.withColumn(question.member, display_code(F.col(question.member)))
-    asked = requests.select("request_id", *(normalize_key(F.col(k)).alias(k) for k in keys))
     return lookup_join(asked, answers, keys).select("request_id", *answers.columns)
 
 
 def plan_trips(store: Store, requests: DataFrame) -> DataFrame:
     """Both legs for each trip request. Here a request that finds nothing gives a row of NULLs."""
-    return itineraries.plan_trips(itineraries.Legs.of(store.read(catalog.TRIPS)), requests)
+    stops = normalize_requests(requests, ("x", "y", "z"))
+    routes = stops.selectExpr("stack(2, x, y, y, z) AS (origin, dest)")
+    trips = narrow_if_few(store.read(catalog.TRIPS), routes)
+    return itineraries.plan_trips(itineraries.Legs.of(trips), requests)
 
 
 def table_totals(store: Store) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.rows import valid_rows
+from airtally.operators.rows import all_present
 
 # The column by which a summary is recognized: the number of raw rows behind each of its rows.
 SUMMARIZED_ROWS = "summarized_rows"
@@ -34,17 +34,23 @@ def summary_mean(value: str) -> Column:
 def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The number of rows per complete key, in the column `name`."""
     count = F.sum(SUMMARIZED_ROWS) if SUMMARIZED_ROWS in rows.columns else F.count("*")
-    return valid_rows(rows, keys).groupBy(*keys).agg(count.alias(name))
+    return _complete_groups(rows.groupBy(*keys).agg(count.alias(name)), keys, name)
 
 
 def partial_sums(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """`delay_sum` and `delay_count` for every complete key that has at least one value."""
     if SUMMARIZED_ROWS in rows.columns:
-        addend, count = f"{value}_sum", F.sum(f"{value}_count")
+        total, count = F.sum(f"{value}_sum"), F.sum(f"{value}_count")
     else:
-        addend, count = value, F.count("*")
-    usable = valid_rows(rows, [*keys, addend])
-    return usable.groupBy(*keys).agg(F.sum(addend).alias("delay_sum"), count.alias("delay_count"))
+        total, count = F.sum(value), F.count(value)
+    sums = rows.groupBy(*keys).agg(total.alias("delay_sum"), count.alias("delay_count"))
+    return _complete_groups(sums, keys, "delay_count")
+
+
+def _complete_groups(groups: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    # Tied to the count, the check runs once per group. On its own it would be pushed below the
+    # aggregation, where it would normalize the keys of every row a second time.
+    return groups.where(F.when(all_present(keys), F.col(count)) > 0)
 
 
 def with_mean(partials: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Cut columns out of delivered CSV files, zipped or plain, inside Spark tasks.
 
-This is the only place where rows pass through Python. Spark cannot open ZIP archives, and its CSV
-reader can neither number a file's records nor tell a short record from one with empty fields.
+This runs in Python because Spark cannot open ZIP archives, and its CSV reader can neither number a
+file's records nor tell a short record from one with empty fields.
 Neither format can be split, so a delivered file is the unit of parallel work.
 
 The CSV form is UTF-8 with a header. Quoted fields may hold commas, doubled quotes and line breaks,

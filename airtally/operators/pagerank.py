@@ -43,7 +43,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
 
 
 def _moves(links: DataFrame, damping: float) -> DataFrame:
-    """The damped links, and for each node a loop that leaves an amount where and as old as it is."""
+    """The damped links, and for each node a loop that keeps an amount at its node and step."""
     totals = links.groupBy("src").agg(F.sum("weight").alias("total"))
     share = damping * F.col("weight") / F.col("total")
     spread = lookup_join(links, totals, ["src"]).select("src", "dst", share, F.lit(1))

@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.joins import broadcast_if_small
+from airtally.session import temporary_settings
 from airtally.sources.scratch import LoopState, materialize
 
 # Steps that run as one query between two writes of the state.
 _STEPS_PER_PASS = 5
 
+# A step multiplies its input by the number of links per node, which adaptive execution does not
+# foresee when it merges small partitions into one task.
+_KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 
 def fewest_hops(links: DataFrame) -> DataFrame:
     """`source`, `target` and `hops` for every node that can be reached from another one."""
@@ -53,7 +58,8 @@ def _relax(links: DataFrame, keep_best: Callable[[DataFrame], DataFrame]) -> Dat
     # A free link from each node to itself carries a path into the next step. A step thereby
     # refers to the state only once, and a chain of steps stays a plan of linear size.
     stay = F.struct(F.col("src").alias("dst"), (F.col("cost") * 0).alias("cost"))
-    moves = links.where("src <> dst").select("src", F.inline(F.array(F.struct("dst", "cost"), stay)))
+    go = F.struct("dst", "cost")
+    moves = links.where("src <> dst").select("src", F.inline(F.array(go, stay)))
     moves = moves.distinct().toDF("target", "next", "step_cost").withColumn("fresh", F.lit(True))
     moves = materialize(moves, "moves")
 
@@ -74,6 +80,7 @@ def _relax(links: DataFrame, keep_best: Callable[[DataFrame], DataFrame]) -> Dat
     while True:
         for _ in range(_STEPS_PER_PASS):
             paths = keep_best(paths.join(moves, ["target", "fresh"], "left").withColumns(extension))
-        paths = state.advance(paths)
+        with temporary_settings(links.sparkSession, _KEEP_SMALL_TASKS):
+            paths = state.advance(paths)
         if paths.where("fresh").isEmpty():
             return paths.where("source <> target")

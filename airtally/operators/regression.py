@@ -1,69 +1,77 @@
-"""Ridge models over categorical columns, fitted by MLlib on pre-aggregated rows.
+"""Ridge models, fitted by MLlib on pre-aggregated rows and applied with built-in expressions.
 
 A factor is a categorical column and a level is one of its values. A `penalty` of 100 pulls each
 level's effect towards zero as much as 100 rows without any effect would.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.aggregates import with_mean
+from airtally.operators.joins import broadcast_if_small
 from airtally.operators.rows import stack
 from airtally.sources.scratch import materialize
 
 # MLlib sends a model's coefficients to every task, so their number has to be bounded.
 MAX_LEVELS = 2**22
-_HASHED_LEVELS = 2**15
 
-_LEAST_PROBABILITY = 1e-6
 
+@dataclass(frozen=True)
+class AdditiveModel:
+    """A `base` value, and a table with the `effect` and `weight` of each `factor` and `level`."""
 
-def additive_effects(cells: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
-    """Split delays into an overall mean plus one effect for each level of each factor.
+    factors: Sequence[str]
+    base: float
+    effects: DataFrame
 
-    `cells` is a stored table of `partial_sums` by the factors. The result has a row per `factor`
-    and `level`, with its `delay_count`, its `effect` and the `overall_mean`. MLlib solves for up to
-    4,096 levels exactly, from the normal equations, and for more by L-BFGS.
-    """
-    named = (F.struct(F.lit(f).alias("factor"), F.col(f).alias("level")) for f in factors)
-    levels = cells.select("*", F.inline(F.array(*named))).groupBy("factor", "level")
-    levels = levels.agg(*(F.sum(c).alias(c) for c in ("delay_sum", "delay_count")))
-    levels = materialize(levels.withColumn("terms", F.array(_term("factor", "level"))), "levels")
-    level_count, mean = levels.agg(F.count("*"), F.sum("delay_sum") / F.sum("delay_count")).first()
-    if level_count > MAX_LEVELS:
-        raise ValueError(f"{level_count} levels are more than the {MAX_LEVELS} a model can hold")
-
-    if level_count:
-        observed = with_mean(cells).select(
-            F.array(*(_term(F.lit(factor), factor) for factor in factors)).alias("terms"),
-            (F.col("mean_delay") - mean).alias("label"),
-            F.col("delay_count").cast("double").alias("weight"),
-        )
-        # One made-up row per level states the penalty exactly; MLlib would rescale `regParam`.
-        priors = levels.select("terms", F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
-        encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=level_count)
-        encode = encoder.fit(levels).transform
-        solver = LinearRegression(weightCol="weight", fitIntercept=False, tol=1e-15, maxIter=2000)
-        fitted = solver.fit(encode(stack([observed, priors]))).transform(encode(levels))
-    else:
-        fitted = levels.withColumn("prediction", F.lit(0.0))
-    return fitted.select(
-        "factor",
-        "level",
-        "delay_count",
-        F.col("prediction").alias("effect"),
-        F.lit(mean).cast("double").alias("overall_mean"),
-    )
+    def apply(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column `name`: the base plus the effects of a row's levels, 0 for unseen ones."""
+        effects = broadcast_if_small(materialize(self.effects, "effects"))
+        scored = rows
+        for factor in self.factors:
+            own = effects.where(F.col("factor") == factor).select("level", "effect")
+            is_level = F.col(factor).cast("string") == F.col(f"{factor}_level")
+            scored = scored.join(own.toDF(f"{factor}_level", f"{factor}_effect"), is_level, "left")
+        total = sum((F.zeroifnull(f"{factor}_effect") for factor in self.factors), F.lit(self.base))
+        return scored.select(*rows.columns, total.alias(name))
 
 
-def _term(factor: Column | str, level: str) -> Column:
-    return F.concat_ws("=", factor, level)
+def fit_additive(cells: DataFrame, factors: Sequence[str], penalty: float) -> AdditiveModel:
+    """Split the `label` of a stored table with a `weight` into its mean and the levels' effects.
+
+    MLlib solves for up to 4,096 levels exactly, from the normal equations, and for more by L-BFGS.
+    """
+    levels = _levels(cells, factors)
+    (mean,) = cells.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()
+    if mean is None:
+        return _model(factors, 0.0, levels, F.lit(0.0))
+
+    observed = cells.select(_terms(factors), (F.col("label") - mean).alias("label"), "weight")
+    # One extra row per level states the penalty exactly, whereas MLlib rescales its `regParam`.
+    priors = levels.select("terms", F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
+    encode = _one_hot_encoder(levels)
+    solver = LinearRegression(weightCol="weight", fitIntercept=False, tol=1e-15, maxIter=2000)
+    model = solver.fit(encode(stack([observed, priors])))
+    return _model(factors, mean, model.transform(encode(levels)), F.col("prediction"))
+
+
+def fit_log_odds(cells: DataFrame, factors: Sequence[str], penalty: float) -> AdditiveModel:
+    """Logistic regression on a stored table with a `weight` and a `label` that has 0s and 1s."""
+    levels = _levels(cells, factors)
+    (total_weight,) = cells.agg(F.sum("weight")).first()
+    encode = _one_hot_encoder(levels)
+    solver = LogisticRegression(
+        weightCol="weight", regParam=penalty / total_weight, standardization=False, maxIter=20
+    )
+    model = solver.fit(encode(cells.select(_terms(factors), "label", "weight")))
+    effect = vector_to_array(F.col("rawPrediction"))[1] - model.intercept
+    return _model(factors, model.intercept, model.transform(encode(levels)), effect)
 
 
 def fit_linear(rows: DataFrame, inputs: Sequence[str], label: str, weight: str) -> Column:
@@ -75,33 +83,25 @@ def fit_linear(rows: DataFrame, inputs: Sequence[str], label: str, weight: str)
     return sum(terms, F.lit(model.intercept))
 
 
-def fit_logistic(
-    cells: DataFrame, factors: Sequence[str], penalty: float
-) -> Callable[[DataFrame], DataFrame]:
-    """Learn a 0/1 `label` from rows with a `weight`, among which both labels occur.
+def _levels(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
+    texts = cells.select("weight", *(F.col(factor).cast("string") for factor in factors))
+    levels = texts.unpivot("weight", list(factors), "factor", "level").groupBy("factor", "level")
+    terms = F.array(F.concat_ws("=", "factor", "level")).alias("terms")
+    return materialize(levels.agg(F.sum("weight").alias("weight"), terms), "levels")
 
-    Returns a function that adds `probability` to rows with the factors. Levels are hashed, which
-    bounds the model and lets it score levels that it has never seen.
-    """
-    hasher = FeatureHasher(
-        inputCols=list(factors),
-        categoricalCols=list(factors),
-        outputCol="features",
-        numFeatures=_HASHED_LEVELS,
-    )
-    (total_weight,) = cells.agg(F.sum("weight")).first()
-    model = LogisticRegression(
-        weightCol="weight",
-        probabilityCol="chances",
-        regParam=penalty / total_weight,
-        standardization=False,
-        maxIter=25,
-    ).fit(hasher.transform(cells))
-
-    def with_probability(rows: DataFrame) -> DataFrame:
-        chance = vector_to_array(F.col("chances"))[1]
-        bounded = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-        scored = model.transform(hasher.transform(rows))
-        return scored.select(*rows.columns, bounded.alias("probability"))
-
-    return with_probability
+
+def _terms(factors: Sequence[str]) -> Column:
+    return F.array(*(F.concat_ws("=", F.lit(factor), factor) for factor in factors)).alias("terms")
+
+
+def _one_hot_encoder(levels: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    count = levels.count()
+    if count > MAX_LEVELS:
+        raise ValueError(f"{count} levels are more than the {MAX_LEVELS} that a model can hold")
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=count)
+    return encoder.fit(levels).transform
+
+
+def _model(factors: Sequence[str], base: float, levels: DataFrame, effect: Column) -> AdditiveModel:
+    effects = levels.select("factor", "level", "weight", effect.alias("effect"))
+    return AdditiveModel(factors, base, effects)

@@ -4,16 +4,16 @@ Trips are cut down to the best one per route and day before any join. What is jo
 with the route network and the calendar, not with the number of flights.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.codes import normalize_key
 from airtally.functions.dates import END_OF_DAY, NOON, START_OF_DAY
 from airtally.operators.joins import lookup_join
 from airtally.operators.rows import valid_rows
+from airtally.plans.requests import answer_once, normalize_requests
 from airtally.schema import ROUTE
 
 ROUTE_DAY = (*ROUTE, "flight_date")
@@ -89,26 +89,13 @@ def total_delay() -> Column:
     return F.col("first_delay").cast("bigint") + F.col("second_delay")
 
 
-def normalize_requests(requests: DataFrame) -> DataFrame:
-    """Trip requests with their three codes in the form in which the tables hold them."""
-    return requests.withColumns({stop: normalize_key(F.col(stop)) for stop in ("x", "y", "z")})
-
-
-def answer_once(
-    requests: DataFrame, asked: Sequence[str], solve: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Solve each distinct question once, and give the answer to every request that asks it."""
-    complete = valid_rows(normalize_requests(requests), asked).select("request_id", *asked)
-    answers = solve(complete.select(*asked).distinct())
-    return lookup_join(complete, answers, asked).drop(*asked)
-
-
 def plan_trips(legs: Legs, requests: DataFrame) -> DataFrame:
     """One row per request with its two best legs. A leg that is not found has NULL columns.
 
     The requests may be a stream.
     """
-    with_first = lookup_join(normalize_requests(requests), legs.first, FIRST_LEG_KEY, "left")
+    asked = normalize_requests(requests, ("x", "y", "z", "flight_date"))
+    with_first = lookup_join(asked, legs.first, FIRST_LEG_KEY, "left")
     return lookup_join(with_first, legs.second, SECOND_LEG_KEY, "left").select(
         "request_id", "first_time", "first_delay", "second_date", "second_time", "second_delay"
     )
@@ -147,7 +134,7 @@ def best_stopovers(legs: Legs, requests: DataFrame) -> DataFrame:
             F.count("*").alias("candidates"),
         )
 
-    return answer_once(requests, asked, solve)
+    return answer_once(requests, asked, solve).drop(*asked)
 
 
 def best_start_dates(legs: Legs, requests: DataFrame, leeway_days: int = 3) -> DataFrame:
@@ -157,7 +144,8 @@ def best_start_dates(legs: Legs, requests: DataFrame, leeway_days: int = 3) -> D
     def solve(questions: DataFrame) -> DataFrame:
         dates = (F.date_add("asked_date", days) for days in range(-leeway_days, leeway_days + 1))
         options = questions.withColumn("flight_date", F.explode(F.array(*dates)))
-        trips = options.join(legs.first, list(FIRST_LEG_KEY)).join(legs.second, list(SECOND_LEG_KEY))
+        outbound = options.join(legs.first, list(FIRST_LEG_KEY))
+        trips = outbound.join(legs.second, list(SECOND_LEG_KEY))
         option = F.struct(
             total_delay().alias("total_delay"),
             F.col("flight_date").alias("start_date"),
@@ -167,7 +155,8 @@ def best_start_dates(legs: Legs, requests: DataFrame, leeway_days: int = 3) -> D
         best = trips.groupBy(*asked).agg(F.min(option).alias("best")).select(*asked, "best.*")
         return best.select(*asked, "start_date", "first_time", "second_time", "total_delay")
 
-    return answer_once(requests.withColumnRenamed("flight_date", "asked_date"), asked, solve)
+    renamed = requests.withColumnRenamed("flight_date", "asked_date")
+    return answer_once(renamed, asked, solve).drop(*asked)
 
 
 def next_available_legs(legs: Legs, requests: DataFrame, year: int) -> DataFrame:
@@ -188,7 +177,7 @@ def next_available_legs(legs: Legs, requests: DataFrame, year: int) -> DataFrame
         F.col("first_delay").alias("delay"),
     )
     date = F.col("flight_date")
-    waiting = normalize_requests(requests).withColumn(
+    waiting = normalize_requests(requests, FIRST_LEG_KEY).withColumn(
         "waiting_from", F.when(date < new_year, new_year).otherwise(date)
     )
     found = lookup_join(waiting, calendar, ("x", "y", "waiting_from"), "left")

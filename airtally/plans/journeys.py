@@ -1,22 +1,21 @@
-"""Journeys of several legs from x to z through any stopovers.
+"""Journeys of several legs from x to z through any stopovers. A request's own y plays no part.
 
-Journeys are never listed. Each step keeps one row per starting point and airport reached, and all
-requests with the same start share that work.
+Flights are reduced to one link per route and day, and requests to their distinct questions, before
+the search. A request without any journey has no row.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import END_OF_DAY, START_OF_DAY
-from airtally.operators.rows import stack, valid_rows
+from airtally.operators.rows import valid_rows
+from airtally.operators.timetables import Pace, walk_costs
 from airtally.plans.flights import with_date
-from airtally.plans.itineraries import ROUTE_DAY, answer_once, best_legs
-from airtally.sources.scratch import materialize
+from airtally.plans.itineraries import ROUTE_DAY, best_legs
+from airtally.plans.requests import answer_once
 
 _ASKED = ("x", "z", "flight_date")
 
-_BITS = 64
-
 
 def least_delay_journeys(
     trips: DataFrame, requests: DataFrame, max_legs: int = 4, gap_days: int = 2
@@ -24,88 +23,40 @@ def least_delay_journeys(
     """Per request, the least `total_delay` of up to `max_legs` legs, `gap_days` apart.
 
     Early arrivals count as negative, so more legs can be better; `legs` is the fewest that give
-    the least delay. A request without any journey has no row.
+    the least delay.
     """
-    legs = materialize(best_legs(trips, START_OF_DAY, END_OF_DAY).drop("dep_time"), "daily-legs")
-
-    def as_leg(number: int) -> DataFrame:
-        """The legs under the start date of the journeys in which they can have this number."""
-        start = F.date_sub("flight_date", gap_days * (number - 1)).alias("flight_date")
-        return legs.select(start, F.col("origin").alias("at"), F.col("dest").alias("z"), "delay")
-
-    def solve(questions: DataFrame) -> DataFrame:
-        questions = materialize(questions, "journey-questions")
-        starts = questions.select("x", "flight_date").distinct()
-        reached = starts.withColumns({"at": F.col("x"), "total_delay": F.lit(0).cast("bigint")})
-        longer = F.col("total_delay") + F.col("delay")
-        finished = []
-        for number in range(1, max_legs):
-            onward = reached.join(as_leg(number), ["flight_date", "at"]).groupBy(*_ASKED)
-            ends = materialize(onward.agg(F.min(longer).alias("total_delay")), "journey-ends")
-            finished.append(questions.join(ends, list(_ASKED)).withColumn("legs", F.lit(number)))
-            reached = ends.withColumnRenamed("z", "at")
-
-        # The last leg would be the widest step, so it is only taken where it ends at an asked z.
-        last_legs = questions.join(as_leg(max_legs), ["flight_date", "z"])
-        longest = last_legs.join(reached, ["x", "flight_date", "at"])
-        finished.append(longest.withColumns({"total_delay": longer, "legs": F.lit(max_legs)}))
-        best = stack(finished).groupBy(*_ASKED).agg(F.min(F.struct("total_delay", "legs")).alias("b"))
-        return best.select(*_ASKED, "b.*")
-
-    return answer_once(requests, _ASKED, solve)
+    links = best_legs(trips, START_OF_DAY, END_OF_DAY).select(*ROUTE_DAY, "delay")
+    least = F.array_min("costs")
+    return _search(links, requests, Pace(max_legs, gap_days)).select(
+        "request_id",
+        least.alias("total_delay"),
+        F.array_position("costs", least).cast("int").alias("legs"),
+    )
 
 
 def earliest_arrivals(flights: DataFrame, requests: DataFrame, days: int = 7) -> DataFrame:
-    """Per request, the first `arrival_date` at z on one flight a day, and its fewest `legs`.
-
-    Travellers may wait. A request has no row if x is z, or if z is not reached within `days`.
+    """Per request, the first `arrival_date` at z within `days`, and the fewest `legs` for it.
 
-    The starts of a date travel together, 64 at a time, as the bits of a bigint (Then et al., "The
-    More the Merrier: Efficient Multi-Source Graph Traversal", 2014). At an airport, the column
-    `by_D_L` marks the starts that can be there after D days and at most L legs.
+    Each day a traveller takes one flight or waits. Requests in which x is z have no row.
     """
     arrivals = valid_rows(with_date(flights), [*ROUTE_DAY, "arr_delay"])
-    routes = arrivals.select(*ROUTE_DAY).distinct()
-    wait_or_fly = F.explode(F.array("origin", "dest")).alias("next")
-    moves = routes.select(F.col("flight_date").alias("day"), F.col("origin").alias("z"), wait_or_fly)
-    moves = materialize(moves.distinct(), "daily-moves")
-
-    def solve(questions: DataFrame) -> DataFrame:
-        questions = questions.where("x <> z")
-        index = F.row_number().over(Window.partitionBy("flight_date").orderBy("x")) - 1
-        starts = questions.select("x", "flight_date").distinct().withColumn("index", index)
-        starts = starts.selectExpr(
-            "x", "flight_date", f"index DIV {_BITS} AS party", f"1L << (index % {_BITS}) AS bit"
-        )
-        starts = materialize(starts, "journey-starts")
-        reached = starts.selectExpr("flight_date", "party", "x AS z", "bit AS by_0_0")
-        for day in range(1, days + 1):
-            reached = _travel_one_day(reached, moves, day)
-
-        asked = questions.join(starts, ["x", "flight_date"])
-        options = (_arrival(d, legs) for d in range(1, days + 1) for legs in range(1, d + 1))
-        answers = asked.join(reached, ["flight_date", "party", "z"]).select(
-            *_ASKED, F.coalesce(*options).alias("first")
-        )
-        return valid_rows(answers, ["first"]).select(*_ASKED, "first.*")
-
-    return answer_once(requests, _ASKED, solve)
+    links = arrivals.select(*ROUTE_DAY).distinct().withColumn("legs", F.lit(1))
+    journeys = _search(links, requests, Pace(days, may_wait=True)).where("x <> z")
+    legs = F.get(F.array_compact("costs"), 0)
+    days_later = F.array_position("costs", legs).cast("int") - 1
+    return journeys.select(
+        "request_id",
+        F.date_add("flight_date", days_later).alias("arrival_date"),
+        legs.cast("int").alias("legs"),
+    )
 
 
-def _travel_one_day(reached: DataFrame, moves: DataFrame, day: int) -> DataFrame:
-    """Add the columns `by_<day>_0` to `by_<day>_<day>`, keeping those of the earlier days."""
-    today = reached.withColumn("day", F.date_add("flight_date", day - 1))
-    moved = today.join(moves, ["day", "z"], "left").withColumns(
-        {"flew": F.expr("next <> z"), "z": F.coalesce("next", "z")}
-    )
-    marks = [f"bit_or(if(flew, 0, {c})) AS {c}" for c in reached.columns if c.startswith("by_")]
-    for legs in range(day + 1):
-        flying = f"by_{day - 1}_{legs - 1}" if legs else "0"
-        waiting = f"by_{day - 1}_{min(legs, day - 1)}"
-        marks.append(f"bit_or(if(flew, {flying}, {waiting})) AS by_{day}_{legs}")
-    return moved.groupBy("flight_date", "party", "z").agg(*map(F.expr, marks))
+def _search(links: DataFrame, requests: DataFrame, pace: Pace) -> DataFrame:
+    """The requests that have a journey, with its least `costs` after each step."""
+    ends = ("src", "dst", "day")
 
+    def solve(questions: DataFrame) -> DataFrame:
+        walks = walk_costs(questions.toDF(*ends), links.toDF(*ends, "cost"), pace)
+        return walks.where(F.array_min("costs").isNotNull()).toDF(*_ASKED, "costs")
 
-def _arrival(day: int, legs: int) -> Column:
-    answer = f"struct(date_add(flight_date, {day - 1}) AS arrival_date, {legs} AS legs)"
-    return F.expr(f"CASE WHEN by_{day}_{legs} & bit <> 0 THEN {answer} END")
+    return answer_once(requests, _ASKED, solve)

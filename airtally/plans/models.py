@@ -1,16 +1,16 @@
 """Models of delays. Flights are aggregated first, so fitting does not grow with their number."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import hour_of_day
-from airtally.operators.aggregates import count_by, partial_sums, with_mean
+from airtally.operators.aggregates import count_by, mean_by
 from airtally.operators.clustering import k_means
 from airtally.operators.joins import lookup_join
-from airtally.operators.regression import additive_effects, fit_linear, fit_logistic
+from airtally.operators.regression import fit_additive, fit_linear, fit_log_odds
 from airtally.operators.rows import stack, valid_rows
 from airtally.plans.airports import LATE_MINUTES
 from airtally.plans.flights import with_date
@@ -35,32 +35,35 @@ def carrier_airport_effects(flights: DataFrame, penalty: float = 100) -> DataFra
     A plain mean blames a carrier for the congested airports that it happens to fly from.
     """
     factors = ["carrier", "origin"]
-    cells = materialize(partial_sums(flights, factors, "dep_delay"), "delay-cells")
-    return additive_effects(cells, factors, penalty).selectExpr(
-        "factor AS kind",
-        "level AS code",
-        "delay_count AS flight_count",
-        "overall_mean + effect AS adjusted_delay",
+    model = fit_additive(_delay_cells(flights, factors, "dep_delay"), factors, penalty)
+    return model.effects.select(
+        F.col("factor").alias("kind"),
+        F.col("level").alias("code"),
+        F.col("weight").alias("flight_count"),
+        (model.base + F.col("effect")).alias("adjusted_delay"),
     )
 
 
+def _delay_cells(flights: DataFrame, factors: Sequence[str], delay: str) -> DataFrame:
+    """Per combination of levels, the mean delay as `label` and its flights as `weight`."""
+    return materialize(mean_by(flights, factors, delay).toDF(*factors, "weight", "label"), "cells")
+
+
 def unflown_route_estimates(flights: DataFrame, penalty: float = 30) -> DataFrame:
     """A carrier's likely arrival delay on routes that others fly from or to one of its airports.
 
     The estimate adds the effects of carrier, origin and dest to the overall mean. `would_rank` is
     the place that it would take among the carriers that do fly the route.
     """
-    cells = materialize(partial_sums(flights, CODE_FIELDS, "arr_delay"), "delay-cells")
-    effects = materialize(additive_effects(cells, CODE_FIELDS, penalty), "delay-effects")
-
+    flown = _delay_cells(flights, CODE_FIELDS, "arr_delay")
     ends = F.explode(F.array(*ROUTE)).alias("airport")
-    stations = cells.select("carrier", ends).distinct()
-    within_reach = lookup_join(cells.select(*ROUTE, ends).distinct(), stations, ["airport"])
-    unflown = within_reach.select(*CODE_FIELDS).subtract(cells.select(*CODE_FIELDS))
-    estimates = with_additive_estimate(unflown, effects)
+    stations = flown.select("carrier", ends).distinct()
+    within_reach = lookup_join(flown.select(*ROUTE, ends).distinct(), stations, ["airport"])
+    unflown = within_reach.select(*CODE_FIELDS).subtract(flown.select(*CODE_FIELDS))
+    estimates = fit_additive(flown, CODE_FIELDS, penalty).apply(unflown, "estimated_delay")
 
     # Newcomers and incumbents are sorted together, and only the incumbents ahead are counted.
-    field = stack([with_mean(cells), estimates])
+    field = stack([flown.withColumnRenamed("label", "mean_delay"), estimates])
     on_route = Window.partitionBy(*ROUTE)
     ahead = on_route.orderBy(F.coalesce("mean_delay", "estimated_delay"), "carrier")
     placed = field.select(
@@ -73,18 +76,9 @@ def unflown_route_estimates(flights: DataFrame, penalty: float = 30) -> DataFram
     return valid_rows(placed, ["estimated_delay"])
 
 
-def with_additive_estimate(services: DataFrame, effects: DataFrame) -> DataFrame:
-    """Add `estimated_delay` to rows of carrier, origin and dest, from `additive_effects`."""
-    rows = services.withColumn("estimated_delay", F.lit(0.0))
-    for factor in CODE_FIELDS:
-        share = F.col("effect") + F.col("overall_mean") / len(CODE_FIELDS)
-        of_factor = effects.where(F.col("factor") == factor).select("level", share)
-        rows = rows.join(of_factor.toDF(factor, "share"), factor)
-        rows = rows.withColumn("estimated_delay", F.expr("estimated_delay + share")).drop("share")
-    return rows
-
-
-def late_arrival_backtest(flights: DataFrame, first_test_year: int, penalty: float = 15) -> Backtest:
+def late_arrival_backtest(
+    flights: DataFrame, first_test_year: int, penalty: float = 15
+) -> Backtest:
     """Each later flight's `probability` of arriving late, learnt from the years before.
 
     The model is a logistic regression on what is known when booking. Errors are log losses; the
@@ -107,7 +101,10 @@ def late_arrival_backtest(flights: DataFrame, first_test_year: int, penalty: flo
     held_out = known.where(~is_training)
     if total and 0 < late < total:
         late_share = late / total
-        scored = fit_logistic(cells, factors, penalty)(held_out)
+        scored = fit_log_odds(cells, factors, penalty).apply(held_out, "log_odds")
+        # Beyond these odds, a double could not tell the probability from certainty.
+        log_odds = F.greatest(F.least("log_odds", F.lit(30.0)), F.lit(-30.0))
+        scored = scored.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
     else:
         late_share = ((late or 0) + 1) / ((total or 0) + 2)
         scored = held_out.withColumn("probability", F.lit(late_share))
@@ -157,7 +154,7 @@ def delay_forecast_backtest(flights: DataFrame, first_test_year: int) -> Backtes
         "training_mean": F.lit(training_mean),
     }
     errors = held_out.agg(
-        *(_per_flight((guess - F.col("actual")) ** 2).alias(name) for name, guess in guesses.items())
+        *(_per_flight((guesses[name] - F.col("actual")) ** 2).alias(name) for name in guesses)
     )
     predictions = held_out.select(*day, "delay_count", "actual", "forecast")
     return Backtest(predictions, errors.first().asDict())
@@ -173,7 +170,8 @@ def _forecast_inputs(
 ) -> tuple[list[str], DataFrame]:
     """The names of the model's inputs, and the days that follow a flown day with those inputs."""
     usual = days.where(is_training).groupBy("origin")
-    usual = usual.agg(_per_flight(F.col("actual") - training_mean, prior_flights=100).alias("usual"))
+    above_mean = F.col("actual") - training_mean
+    usual = usual.agg(_per_flight(above_mean, prior_flights=100).alias("usual"))
     day_before = days.select(
         "origin",
         F.date_add("flight_date", 1).alias("flight_date"),
@@ -181,7 +179,8 @@ def _forecast_inputs(
         F.col("actual").alias("yesterday"),
         F.col("capped").alias("capped_yesterday"),
     )
-    paired = lookup_join(days.join(day_before, ["origin", "flight_date"]), usual, ["origin"], "left")
+    paired = days.join(day_before, ["origin", "flight_date"])
+    paired = lookup_join(paired, usual, ["origin"], "left")
 
     # The fit mixes two degrees of trust in a surprise that rests on few flights.
     surprise = F.col("capped_yesterday") - training_mean - F.col("usual")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.codes import normalize_key
 from airtally.operators.aggregates import count_by, partial_sums, with_mean
 from airtally.operators.joins import broadcast_if_small
 from airtally.operators.quantiles import exact_percentiles
 from airtally.operators.rows import valid_rows
 from airtally.plans.flights import with_date
+from airtally.plans.requests import normalize_requests
 from airtally.schema import DATE_FIELDS, ROUTE
 from airtally.sources.scratch import materialize
 
@@ -51,7 +51,7 @@ def unserved_demand(flights: DataFrame, requests: DataFrame) -> DataFrame:
     """Requested routes on which no flight arrived, with their requests and one-stop detours."""
     arrivals = valid_rows(flights, [*ROUTE, "arr_delay"])
     served = materialize(arrivals.select(*ROUTE).distinct(), "served-routes")
-    asked = requests.withColumns({code: normalize_key(F.col(code)) for code in ROUTE})
+    asked = normalize_requests(requests, ROUTE)
     unserved = count_by(asked, ROUTE, "requests").join(served, list(ROUTE), "left_anti")
 
     outbound = served.toDF("origin", "stopover")

@@ -36,7 +36,8 @@ def arrival_quantiles(
 def service_sketches(flights: DataFrame) -> DataFrame:
     """Per origin and year, a `sketch` of its services: combinations of carrier, dest and time."""
     service = ("carrier", "dest", "dep_time")
-    years = valid_rows(flights, ["origin", "flight_year", *service]).groupBy("origin", "flight_year")
+    keys = ("origin", "flight_year")
+    years = valid_rows(flights, [*keys, *service]).groupBy(*keys)
     return years.agg(F.hll_sketch_agg(F.xxhash64(*service), _HLL_LOG_REGISTERS).alias("sketch"))
 
 

@@ -48,7 +48,8 @@ _BY_HOUR = f"""(
     WHERE weekday BETWEEN 1 AND 7 AND dep_time BETWEEN 0 AND 2400)"""
 
 RANKED_HOURS_SQL = f"""
-SELECT *, row_number() OVER (PARTITION BY origin, weekday ORDER BY mean_delay, dep_hour)::INT AS rank
+SELECT *,
+       row_number() OVER (PARTITION BY origin, weekday ORDER BY mean_delay, dep_hour)::INT AS rank
 FROM {sql.means(_BY_HOUR, "origin, weekday, dep_hour", "dep_delay")}
 """
 
@@ -94,7 +95,8 @@ def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 CONGESTION_SQL = f"""
 WITH timed AS (
     SELECT origin, dep_delay,
-           (flight_date - DATE '1970-01-01') * 1440 + dep_time // 100 * 60 + dep_time % 100 AS moment
+           (flight_date - DATE '1970-01-01') * 1440
+               + dep_time // 100 * 60 + dep_time % 100 AS moment
     FROM {sql.having(sql.FLIGHTS, "origin, flight_date")}
     WHERE dep_time BETWEEN 0 AND 2400 AND dep_time % 100 < 60)
 SELECT origin, nearby_departures, count(*) AS flight_count, avg(dep_delay) AS mean_delay

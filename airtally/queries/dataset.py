@@ -48,8 +48,7 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
-        reader = filesystem.file_stream(self.spark).schema(schema.ddl(TABLES[name]))
-        return reader.parquet(filesystem.watchable(self.spark, self.path(name)))
+        return filesystem.stream_parquet(self.spark, self.path(name), TABLES[name])
 
     def flights(self) -> DataFrame:
         """The typed flights, normalized."""

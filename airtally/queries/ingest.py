@@ -19,7 +19,8 @@ WEEKDAY_CARRIER_DELAY = (4, 6, 37)
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned line of every record in the zipped deliveries, skipping what is broken."""
     source = Dataset(spark, data_dir).path("flight_archives")
-    return deliveries.extracted_lines(ingest.ingest_archives(spark, source, Workspace(spark).output))
+    extracted = ingest.ingest_archives(spark, source, Workspace(spark).output)
+    return deliveries.extracted_lines(extracted)
 
 
 def ingest_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

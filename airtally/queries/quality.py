@@ -42,7 +42,8 @@ SELECT file_name, count(*) AS line_count,
        count(origin || dest || dep_delay) AS origin_dest_lines,
        count(origin || dest || carrier || arr_delay) AS route_carrier_lines,
        count(origin || dest || arr_delay) AS route_lines,
-       count(origin || dest || dep_time || arr_delay) FILTER (year(flight_date) = 2008) AS trip_lines
+       count(origin || dest || dep_time || arr_delay)
+           FILTER (year(flight_date) = 2008) AS trip_lines
 FROM {sql.LINES} GROUP BY file_name
 """
 

@@ -55,7 +55,8 @@ def route_delay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 DELAY_OUTLIERS_SQL = f"""
 WITH arrivals AS {sql.having(sql.FLIGHTS, "origin, dest, arr_delay")},
 quartiles AS (
-    SELECT origin, dest, quantile_disc(arr_delay, 0.25) AS low, quantile_disc(arr_delay, 0.75) AS high
+    SELECT origin, dest,
+           quantile_disc(arr_delay, 0.25) AS low, quantile_disc(arr_delay, 0.75) AS high
     FROM arrivals GROUP BY ALL HAVING count(*) >= 100)
 SELECT origin, dest, carrier, flight_year, flight_month, flight_day, dep_time, arr_delay,
        high + 3 * (high - low) AS upper_fence

@@ -18,7 +18,8 @@ def decimal_of(text: str) -> str:
 def _field(position: int, sql_type: str) -> str:
     text = f"fields[{position}]"
     if sql_type == "int":
-        return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INT) END"
+        is_integer = f"regexp_full_match({text}, '[+-]?[0-9]+')"
+        return f"CASE WHEN {is_integer} THEN TRY_CAST({text} AS INT) END"
     return decimal_of(text) if sql_type == "double" else f"nullif(upper({text}), '')"
 
 
@@ -51,7 +52,8 @@ def requests(table: str, *codes: str) -> str:
     """A table of requests with the given codes normalized."""
     padding = f"^{_UNICODE_SPACE}+|{_UNICODE_SPACE}+$"
     normalized = ", ".join(
-        f"nullif(upper(regexp_replace({code}, '{padding}', '', 'g')), '') AS {code}" for code in codes
+        f"nullif(upper(regexp_replace({code}, '{padding}', '', 'g')), '') AS {code}"
+        for code in codes
     )
     return f"(SELECT * REPLACE ({normalized}) FROM {table})"
 
@@ -146,7 +148,8 @@ def table_totals(lines: str, listed_mean: str, minutes: str) -> str:
         return f"SELECT mean_delay FROM {means('f', keys, 'arr_delay')}"
 
     def ranking(group: str, member: str, delay: str) -> str:
-        return f"SELECT sum({listed_mean}) FROM {top_ten('f', group, member, delay)} GROUP BY {group}"
+        listed = top_ten("f", group, member, delay)
+        return f"SELECT sum({listed_mean}) FROM {listed} GROUP BY {group}"
 
     figures = {
         "airport_popularity": f"SELECT popularity FROM {popularity(reaching_dest('f'))}",

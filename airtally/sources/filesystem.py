@@ -6,6 +6,8 @@ They go through Hadoop's client, so a path may be on HDFS, an object store or a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from airtally.schema import Layout, ddl
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -62,6 +64,13 @@ def watchable(spark: SparkSession, path: str) -> str:
     return f"{fs.makeQualified(target).getParent().toString()}/{{{target.getName()}}}"
 
 
+def stream_parquet(
+    spark: SparkSession, path: str, layout: Layout, max_files: int | None = None
+) -> DataFrame:
+    """A Parquet table, which may be a single file, as a stream of its files."""
+    return file_stream(spark, max_files).schema(ddl(layout)).parquet(watchable(spark, path))
+
+
 class WrittenFolder:
     """A new Parquet folder, which its writer may remove again.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.text import cleaned_line, matches_pattern
+from airtally.operators.joins import broadcast_if_small
 from airtally.schema import FLIGHT, LINE, ddl
 from airtally.sources import filesystem
 from airtally.sources.scratch import materialize
@@ -21,21 +22,21 @@ def read_lines(spark: SparkSession, path: str, pattern: str | None = None) -> Da
 def read_numbered_lines(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
     """Like `read_lines`, with each line's position in its file as `line_no`, from 1.
 
-    A large text file is still read in blocks by many tasks: a first pass counts the lines of each
-    block, which tells every block at which number it starts.
+    A large text file is still read in blocks by many tasks. Counting the lines of each block then
+    tells every block at which number it starts.
     """
     if filesystem.is_parquet(spark, path):
         return _line_table(spark.read, path, pattern)
 
-    # Row ids are consecutive within a task, and the same files are always split the same way.
-    lines = _text_files(spark.read, path, pattern).withColumn(
-        "row_id", F.monotonically_increasing_id()
-    )
+    # Row ids are consecutive within a block. They are stored, because a second scan might cut the
+    # files differently once the cluster has gained or lost executors.
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    lines = materialize(_text_files(spark.read, path, pattern).select("*", row_id), "lines")
     block = ["file_path", "block_start"]
     blocks = lines.groupBy(block).agg(F.max("row_id").alias("last_id"), F.count("*").alias("size"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("block_start"))
     shifts = blocks.select(*block, (last_line_no - F.col("last_id")).alias("shift"))
-    return lines.join(materialize(shifts, "line-numbers"), block).select(
+    return lines.join(broadcast_if_small(materialize(shifts, "line-shifts")), block).select(
         "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
     )
 

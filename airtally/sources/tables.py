@@ -138,6 +138,13 @@ class ParquetTable(Table):
         if self._spans():
             super().truncate()
 
+    def outdated_folders(self) -> list[str]:
+        """The subfolders that only old snapshots still read, which housekeeping may delete."""
+        spans = self._spans()
+        current = self._current(spans)
+        finished = max((span.last for span in current), default=0)
+        return [self._path(s) for s in sorted(spans) if s.last < finished and s not in current]
+
     def _path(self, span: _Span) -> str:
         return f"{self.folder}/writes-{span.first:09d}-{span.last:09d}"
 
@@ -163,7 +170,10 @@ class ParquetTable(Table):
         return current
 
     def _write(self, rows: DataFrame, span: _Span) -> None:
-        self._own_writes[span] = filesystem.WrittenFolder(rows, self._path(span)), time.monotonic()
+        # In key order, the statistics of Parquet pages let a read by key skip most of a file.
+        ordered = rows.sortWithinPartitions(*self.spec.keys)
+        written = filesystem.WrittenFolder(ordered, self._path(span))
+        self._own_writes[span] = written, time.monotonic()
         self._remove_own_outdated_writes()
 
     def _remove_own_outdated_writes(self) -> None:
@@ -182,21 +192,21 @@ class CassandraTable(Table):
 
     def __init__(self, spark: SparkSession, spec: TableSpec, keyspace: str):
         super().__init__(spark, spec)
-        self._options = {"keyspace": keyspace, "table": spec.name}
+        self.options = {"keyspace": keyspace, "table": spec.name}
 
     def read(self) -> DataFrame:
-        return self.spec.conform(self.spark.read.load(format=self.FORMAT, **self._options))
+        return self.spec.conform(self.spark.read.load(format=self.FORMAT, **self.options))
 
     def upsert(self, rows: DataFrame) -> None:
         if self.spec.merge is keep_least:
             rows = self._merged([self.read().join(rows, list(self.spec.keys), "left_semi"), rows])
         elif self.spec.merge is not keep_newest:
             raise ValueError(f"Table {self.spec.name} needs atomic writes; keep it in a folder")
-        self.spec.conform(rows).write.save(format=self.FORMAT, mode="append", **self._options)
+        self.spec.conform(rows).write.save(format=self.FORMAT, mode="append", **self.options)
 
     def reload(self, rows: DataFrame) -> None:
         writer = self.spec.conform(rows).write.option("confirm.truncate", "true")
-        writer.save(format=self.FORMAT, mode="overwrite", **self._options)
+        writer.save(format=self.FORMAT, mode="overwrite", **self.options)
 
 
 @dataclass(frozen=True)

@@ -37,10 +37,10 @@ class KafkaTopic(Topic):
     def __init__(self, spark: SparkSession, brokers: str, name: str):
         self._spark = spark
         self._name = name
-        self._connection = {"kafka.bootstrap.servers": brokers}
+        self.options = {"kafka.bootstrap.servers": brokers}
 
     def publish(self, lines: DataFrame) -> None:
-        writer = lines.select(F.col("line").alias("value")).write.options(**self._connection)
+        writer = lines.select(F.col("line").alias("value")).write.options(**self.options)
         writer.save(format=self.FORMAT, mode="append", topic=self._name)
 
     def read(self) -> DataFrame:
@@ -53,7 +53,7 @@ class KafkaTopic(Topic):
         return self._subscribe(reader)
 
     def _subscribe(self, reader) -> DataFrame:
-        records = reader.options(**self._connection).load(
+        records = reader.options(**self.options).load(
             format=self.FORMAT, subscribe=self._name, startingOffsets="earliest"
         )
         return records.select(
@@ -97,8 +97,7 @@ class FolderTopic(Topic):
         return self._spark.read.schema(ddl(MESSAGE)).parquet(self._path)
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
-        reader = filesystem.file_stream(self._spark, batch_limit).schema(ddl(MESSAGE))
-        return reader.parquet(filesystem.watchable(self._spark, self._path))
+        return filesystem.stream_parquet(self._spark, self._path, MESSAGE, batch_limit)
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:

@@ -156,6 +156,8 @@ def start_alerts(
     thresholds = store.table(ALERT_THRESHOLDS)
     if options.is_fresh_start(store.spark, ALERTS):
         thresholds.reload(alert_thresholds(history))
-    flights = parse_flights(messages, [*ROUTE, "arr_delay"], keep=["partition_id", "message_offset"])
+    position = ["partition_id", "message_offset"]
+    flights = parse_flights(messages, [*ROUTE, "arr_delay"], keep=position)
     judged = flights.join(broadcast_if_small(thresholds.read()), list(ROUTE))
-    return start_appends(ALERTS, judged.where("arr_delay > threshold").select(*ALERT), output, options)
+    alerts = judged.where("arr_delay > threshold").select(*ALERT)
+    return start_appends(ALERTS, alerts, output, options)

@@ -9,7 +9,7 @@ from airtally.sources.topic import FolderTopic
 
 
 def replay(messages: DataFrame, topic: FolderTopic, steps: int) -> Iterator[DataFrame]:
-    """Append the messages to a topic in equal spans of `sent_at`, yielding its stream after each."""
+    """Append the messages to a topic in equal spans of `sent_at`; yield its stream after each."""
     sent = F.unix_micros("sent_at")
     first, last = (bound or 0 for bound in messages.agg(F.min(sent), F.max(sent)).first())
     span = (last - first) // steps + 1

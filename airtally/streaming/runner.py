@@ -72,12 +72,17 @@ def start_upserts(rows: DataFrame, table: Table, options: StreamOptions) -> Stre
 
 
 def start_appends(
-    name: str, rows: DataFrame, output: str, options: StreamOptions, partition_by: Sequence[str] = ()
+    name: str,
+    rows: DataFrame,
+    output: str,
+    options: StreamOptions,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append rows exactly once to the Parquet table `<output>/<name>`."""
     spark, folder = rows.sparkSession, f"{output}/{name}"
     # Spark would take the batches in the table's own log as done and silently skip them.
-    if options.is_fresh_start(spark, name) and filesystem.entries(spark, f"{folder}/_spark_metadata"):
+    has_log = filesystem.entries(spark, f"{folder}/_spark_metadata")
+    if has_log and options.is_fresh_start(spark, name):
         raise ValueError(f"{folder} belongs to another checkpoint; resume that or use a new output")
     writer = rows.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
     return _start(spark, name, writer, options, {})
@@ -106,7 +111,8 @@ def _start(
     if options.drain:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{options.interval_seconds * 1000:.0f} milliseconds")
+        milliseconds = round(options.interval_seconds * 1000)
+        writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
     writer = writer.option("checkpointLocation", f"{options.checkpoint}/{name}")
     # A query copies the session's settings when it starts.
     partitions = str(options.state_partitions or _default_state_partitions(spark))

@@ -54,8 +54,9 @@ def members(archives: Iterable[dict]) -> list[Member]:
         content = io.BytesIO(row["file_bytes"])
         if row["file_path"].endswith(".zip") and zipfile.is_zipfile(content):
             archive = zipfile.ZipFile(content)
+            delivery = row["modified_at"], row["file_path"]
             found += [
-                Member(row["modified_at"], row["file_path"], m.filename, m.file_size, _lines(archive, m))
+                Member(*delivery, m.filename, m.file_size, _lines(archive, m))
                 for m in archive.infolist()
                 if m.filename.endswith(".csv")
             ]
@@ -77,10 +78,14 @@ def route_rankings(lines: Iterable[str]) -> list[tuple]:
         carrier, origin, dest, _, _, delay = line.upper().split(" ")[4:10]
         if carrier and origin and dest and re.fullmatch(r"[+-]?\d+(\.\d*)?(E\d+)?", delay):
             delays[origin, dest][carrier].append(float(delay))
+
+    def best_first(carriers: dict[str, list[float]]) -> list[tuple[float, str]]:
+        return sorted((fmean(values), carrier) for carrier, values in carriers.items())
+
     return [
         (*route, rank, carrier, mean)
         for route, carriers in delays.items()
-        for rank, (mean, carrier) in enumerate(sorted((fmean(d), c) for c, d in carriers.items()), 1)
+        for rank, (mean, carrier) in enumerate(best_first(carriers), 1)
         if rank <= 10
     ]
 
@@ -120,7 +125,8 @@ def ridge_effects(flights: Sequence[tuple[str, str, float]], penalty: float) ->
     """Adjusted delays of carriers and origins, from a design matrix with a row per flight."""
     levels = sorted({("carrier", f[0]) for f in flights} | {("origin", f[1]) for f in flights})
     design = np.array(
-        [[level in (("carrier", c), ("origin", o)) for level in levels] for c, o, _ in flights], float
+        [[level in (("carrier", c), ("origin", o)) for level in levels] for c, o, _ in flights],
+        dtype=float,
     )
     delays = np.array([delay for _, _, delay in flights])
     normal = design.T @ design + penalty * np.eye(len(levels))

@@ -28,7 +28,8 @@ _ARROW_TYPES = {
 
 _AIRPORTS = ["HUB", *(f"A{number:02d}" for number in range(12))]
 _CARRIERS = [f"C{number:02d}" for number in range(12)]
-_ODD_CODES = [None, "", "hub", "c01~(1)", "A01~", "X-9", "A_B", "K=1", "qéz", "\U0001f6eb", "Ａ", "T\t"]
+_ODD_CODES = [None, "", "hub", "c01~(1)", "A01~", "X-9", "A_B", "K=1"]
+_ODD_CODES += ["qéz", "\U0001f6eb", "\uff21", "T\t"]
 _ODD_DATES = [
     (2008, 2, 30),
     (2007, 2, 29),
@@ -47,8 +48,9 @@ _ODD_DATES = [
 ]
 _ODD_TIMES = [None, -1, 975, 2401, 9999, 2**31 - 1, -(2**31)]
 _ODD_DELAYS = [None, math.nan, math.inf, -math.inf, -0.0, 1440.0, 2.5, -2.5, 3.5, -0.5, 0.125]
-_ODD_NUMBERS = ["NA", "12,00", "07:05", "1.5d", "0x1p3", "\t7", "7\t", "１２", "1e999", "+3", "1.5E1"]
-_ODD_NUMBERS += [".5", "5.", ".", "-", "007", "2147483648", "2147483647.5", "-2147483648.5"]
+_ODD_NUMBERS = ["NA", "12,00", "07:05", "1.5d", "0x1p3", "\t7", "7\t", "\uff11\uff12", ".", "-"]
+_ODD_NUMBERS += ["+3", "1.5E1", ".5", "5.", "007"]
+_ODD_NUMBERS += ["1e999", "2147483648", "2147483647.5", "-2147483648.5"]
 _START = datetime.datetime(2009, 3, 2, 9, tzinfo=datetime.UTC)
 
 
@@ -64,7 +66,9 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
     return {
         "flights": flights,
         "flight_lines": [(names[n % 5], n // 5 + 1, line) for n, line in enumerate(lines)],
-        "flight_messages": [(n % 3, n // 3, _moment(rng), None, line) for n, line in enumerate(sent)],
+        "flight_messages": [
+            (n % 3, n // 3, _moment(rng), None, line) for n, line in enumerate(sent)
+        ],
         "flight_archives": [
             (f"in/{n}.zip", _moment(rng), zipped({f"m{n % 3}.csv": csv_text(*lines[n::20])}))
             for n in range(6)
@@ -116,7 +120,8 @@ def _line(rng: random.Random) -> str:
     fields[position] = _mostly(rng, fields[position], _ODD_NUMBERS)
     line = " ".join(fields) + " "
     cut_off = " ".join(fields[: rng.randrange(4, 11)])
-    return _mostly(rng, line, ["", cut_off, cut_off, f"{line}more 2 ", f" {line}", "\t".join(fields)])
+    misshapen = ["", cut_off, cut_off, f"{line}more 2 ", f" {line}", "\t".join(fields)]
+    return _mostly(rng, line, misshapen)
 
 
 def _moment(rng: random.Random) -> datetime.datetime:
@@ -127,7 +132,7 @@ def _moment(rng: random.Random) -> datetime.datetime:
 
 def _typed(rng: random.Random) -> str | None:
     code = _mostly(rng, rng.choice([*_AIRPORTS, "HUB", "HUB", "A00"]), [*_ODD_CODES, "NONE", " "])
-    return code and rng.choice([code, code.lower(), f"\t{code}\r\n", f" {code}　\u0085"])
+    return code and rng.choice([code, code.lower(), f"\t{code}\r\n", f" {code}\u3000\u0085"])
 
 
 def _asked_date(rng: random.Random) -> datetime.date | None:

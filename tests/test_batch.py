@@ -13,7 +13,15 @@ from airtally.plans.itineraries import Legs
 from airtally.plans.trips import to_trips
 from airtally.schema import ORIGIN_REQUEST, TRIP_REQUEST, ddl
 from airtally.sources.lines import read_lines
-from tests.support import EDGE_LINES, flights_frame, frame, lines_frame, rows, text_lines, write_text
+from tests.support import (
+    EDGE_LINES,
+    flights_frame,
+    frame,
+    lines_frame,
+    rows,
+    text_lines,
+    write_text,
+)
 
 JANUARY_30, FEBRUARY_1 = datetime.date(2008, 1, 30), datetime.date(2008, 2, 1)
 
@@ -34,7 +42,8 @@ def test_all_questions_write_their_result_files(source, store, tmp_path):
     assert result("top_airports") == ["ATL\t8", "LAX\t4"]
     assert result("top_carriers") == ["DL\t0.75", "AA\t4.0"]
     assert sorted(result("weekday_delay")) == ["2\t-2.0", f"3\t{-12.5 / 3}", f"5\t{38 / 3}"]
-    assert sorted(result("top_carriers_by_origin")) == ["ATL\tDL=0.0 AA=2.5", "BOS\tUA=-9.0 DL=-2.0"]
+    by_origin = ["ATL\tDL=0.0 AA=2.5", "BOS\tUA=-9.0 DL=-2.0"]
+    assert sorted(result("top_carriers_by_origin")) == by_origin
     assert sorted(result("top_destinations_by_origin")) == [f"ATL\tLAX={9.5 / 3}", "BOS\tATL=-1.25"]
     assert "ATL_LAX\tAA=4.0 DL=4.0" in result("top_carriers_by_route")
     assert sorted(result("route_delay")) == [f"ATL_LAX\t{38 / 3}", "BOS_ATL\t-3.625"]
@@ -72,7 +81,8 @@ def test_a_failing_question_is_reported_and_spares_the_others(source, store, tmp
 
 
 def test_lookups_normalize_keys_and_shorten_reused_codes(spark, store):
-    lines = [f"2008 1 1 2 {code} BOS ATL 0700 {n} 0 " for n, code in enumerate(["N0~(2)", "A=B", "N0"])]
+    codes = ["N0~(2)", "A=B", "N0"]
+    lines = [f"2008 1 1 2 {code} BOS ATL 0700 {delay} 0 " for delay, code in enumerate(codes)]
     batch.reload_tables([catalog.CARRIERS_BY_ORIGIN], flights_frame(spark, lines), store)
     requests = frame(spark, [(1, " bos\n"), (2, "ATL"), (3, None), (4, "")], ddl(ORIGIN_REQUEST))
 
@@ -83,7 +93,9 @@ def test_lookups_normalize_keys_and_shorten_reused_codes(spark, store):
     ]
 
 
-@pytest.mark.parametrize(("delay", "second_leg"), [("arrival", (1200, 4)), ("departure", (1800, 0))])
+@pytest.mark.parametrize(
+    ("delay", "second_leg"), [("arrival", (1200, 4)), ("departure", (1800, 0))]
+)
 def test_noon_serves_both_legs_across_a_month_end(spark, delay, second_leg):
     legs = Legs.of(to_trips(flights_frame(spark, EDGE_LINES), delay=delay))
     asked = [(1, "bos", "atl", "lax", JANUARY_30), (2, "SEA", "ATL", "LAX", JANUARY_30)]
@@ -105,7 +117,8 @@ def test_the_minimum_count_ignores_flights_without_a_delay(spark):
 def test_merged_partials_give_the_mean_over_everything(spark):
     halves = (flights_frame(spark, EDGE_LINES[start::2]) for start in (0, 1))
 
-    merged = merge_partials(*(partial_sums(h, ["carrier"], "arr_delay") for h in halves), ["carrier"])
+    partials = (partial_sums(half, ["carrier"], "arr_delay") for half in halves)
+    merged = merge_partials(*partials, ["carrier"])
 
     assert rows(merged) == [("AA", 12.0, 3, 4.0), ("DL", 1.5, 2, 0.75), ("UA", 10.0, 2, 5.0)]
 

@@ -3,6 +3,7 @@
 import pytest
 
 from airtally import cli
+from airtally.sources.topic import FolderTopic
 from tests.support import EDGE_LINES, csv_text, rows, text_lines, write_text, zipped
 
 
@@ -25,9 +26,11 @@ def test_from_a_delivery_to_batch_answers(run, tmp_path):
     assert "|broken.zip|" in run("ingest @/in @/clean")
     assert "trips:ok" in run("batch @/clean/lines @/out top_airports route_delay trips --store @/s")
 
+    assert "|airport_popularity|3|16.0|" in run("tables --store @/s")
     assert "|1|ATL|8|\n+" in run("ask top_airports --store @/s -n 1")
     assert "|1200|-2|2008-02-01|1200|4|" in run("ask trips bos atl lax 2008-01-30 --store @/s")
-    assert "2linesinserted" in run("load @/out/route_delay/lines arrival_delay_by_route --store @/t")
+    loaded = run("load @/out/route_delay/lines arrival_delay_by_route --store @/t")
+    assert "2linesinserted" in loaded
     assert "|BOS|ATL|-3.625|" in run("ask route_delay bos atl --store @/t")
 
 
@@ -55,6 +58,30 @@ def test_the_commands_on_files_and_lines(run, tmp_path):
     assert "|BOS|ATL|AA|0|2|8.0|4.0|" in run("merge @/in --store @/s")
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "table"),
+    [
+        ("flight_files", "flight_lines", "flights"),
+        ("archive_deliveries", "flight_archives", "cleaned_files/*"),
+        ("trip_requests", "trip_requests", "trip_answers"),
+        ("backfilled_routes", "flight_messages", "backfilled_route_delay/*"),
+        ("delay_alerts", "flight_messages", "alert_thresholds/*"),
+        ("feed_health", "flight_messages", "feed_health/*"),
+    ],
+)
+def test_watching_a_source_fills_a_table(spark, run, odd_dir, tmp_path, job, source, table):
+    path = f"{odd_dir}/{source}.parquet"
+    if source == "flight_messages":
+        FolderTopic(spark, str(tmp_path / "topic")).append(spark.read.parquet(path))
+        path = "@/topic"
+    needs_history = job in ("backfilled_routes", "delay_alerts")
+    history = f"--history {odd_dir}/flight_lines.parquet" if needs_history else ""
+
+    run(f"watch {job} {path} @/out --checkpoint @/c --drain {history}")
+
+    assert not spark.read.parquet(str(tmp_path / "out" / table)).isEmpty()
+
+
 def test_a_named_query(run, odd_dir):
     assert "|HUB|A00|" in run(f"query route_delay_min_count {odd_dir}")
 
@@ -63,6 +90,7 @@ def test_a_named_query(run, odd_dir):
     "command",
     [
         "batch @/in @/out best_snacks --store @/s",
+        "watch delay_alerts @/topic @/out --checkpoint @/c",
         "ask route_delay BOS --store @/s",
         "ask trips BOS ATL LAX 2008-02-30 --store @/s",
     ],

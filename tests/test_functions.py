@@ -23,7 +23,7 @@ def apply(spark):
 
 def test_integers_are_a_sign_and_ascii_digits(apply):
     valid = {"0700": 700, "+3": 3, "-001": -1, "2147483647": 2**31 - 1, "0" * 30 + "5": 5}
-    invalid = [None, "", "+", "2147483648", "1.0", "1e1", "7\t", "7\n", "07:05", "１２"]
+    invalid = [None, "", "+", "2147483648", "1.0", "1e1", "7\t", "7\n", "07:05", "\uff11\uff12"]
 
     assert apply(numbers.parse_int, valid, "string") == list(valid.values())
     assert set(apply(numbers.parse_int, invalid, "string")) == {None}
@@ -31,14 +31,16 @@ def test_integers_are_a_sign_and_ascii_digits(apply):
 
 def test_decimals_are_finite_and_plain(apply):
     valid = {"-5.00": -5.0, "+3": 3.0, "1.5E1": 15.0, ".5": 0.5, "5.": 5.0, "1e-999": 0.0}
-    invalid = [None, "", ".", "NaN", "Infinity", "inf", "1e999", "12,00", "1.5d", "0x1p3", " 1", "1e"]
+    invalid = [None, "", ".", "1e", "NaN", "Infinity", "inf", "1e999"]
+    invalid += ["12,00", "1.5d", "0x1p3", " 1"]
 
     assert apply(numbers.parse_decimal, valid, "string") == list(valid.values())
     assert set(apply(numbers.parse_decimal, invalid, "string")) == {None}
 
 
 def test_rounding_matches_exact_arithmetic(apply):
-    values = [quarter / 4 for quarter in range(-20, 21)] + [0.49999999999999994, -0.5000000000000001]
+    values = [quarter / 4 for quarter in range(-20, 21)]
+    values += [0.49999999999999994, -0.5000000000000001]
     values += [2147483646.5, 2147483647.25, 2147483647.5, -2147483648.5, -2147483648.75, 1e300]
 
     def within_32_bits(whole):
@@ -90,11 +92,12 @@ def test_hours_and_minutes_of_departure_times(apply):
 
 
 def test_record_codes_keep_their_padding_and_typed_codes_lose_it(apply):
-    typed = ["qéz", " bos ", "\tx y\r\n", " a　", " ", "", None]
+    typed = ["qéz", " bos ", "\tx y\r\n", " a\u3000", " ", "", None]
 
-    recorded = ["QÉZ", " BOS ", "\tX Y\r\n", " A　", " ", None, None]
+    recorded = ["QÉZ", " BOS ", "\tX Y\r\n", " A\u3000", " ", None, None]
     assert apply(codes.normalize_code, typed, "string") == recorded
-    assert apply(codes.normalize_key, typed, "string") == ["QÉZ", "BOS", "X Y", "A", None, None, None]
+    keys = ["QÉZ", "BOS", "X Y", "A", None, None, None]
+    assert apply(codes.normalize_key, typed, "string") == keys
 
 
 def test_display_code_ends_at_the_first_space_mark(apply):

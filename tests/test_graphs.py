@@ -8,9 +8,9 @@ import pytest
 from airtally.operators.components import connected_components
 from airtally.operators.pagerank import pagerank
 from airtally.operators.paths import cheapest_paths, fewest_hops
-from airtally.queries import network, sql
+from airtally.queries import network, sql, trips
 from tests import brute_force
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import assert_same_rows, executed_plan, frame, run_sql
 
 
 def awkward_links() -> list[tuple[str, str]]:
@@ -57,7 +57,9 @@ def test_cheapest_paths_stay_out_of_free_cycles(spark, monkeypatch):
     rng = random.Random(2)
     links = [(*link, rng.choice([0.0, 0.0, 0.1, 0.3, 7.0])) for link in awkward_links()]
 
-    assert_cheapest(cheapest_paths(frame(spark, links, "src string, dst string, cost double")), links)
+    paths = cheapest_paths(frame(spark, links, "src string, dst string, cost double"))
+
+    assert_cheapest(paths, links)
 
 
 def test_components_of_several_graphs(spark):
@@ -65,9 +67,10 @@ def test_components_of_several_graphs(spark):
     graphs = {"awkward": [*awkward_links(), ("alone", "alone")], "cut": chain[:99] + chain[100:]}
     links = [(name, *link) for name, graph in graphs.items() for link in graph]
 
-    found = connected_components(frame(spark, links, "name string, src string, dst string"), ["name"])
+    all_graphs = frame(spark, links, "name string, src string, dst string")
+    found = connected_components(all_graphs, ["name"])
 
-    expected = [(name, *row) for name, graph in graphs.items() for row in brute_force.components(graph)]
+    expected = [(name, *row) for name in graphs for row in brute_force.components(graphs[name])]
     assert_same_rows(found, expected)
 
 
@@ -90,3 +93,19 @@ def test_least_delay_paths_take_early_arrivals_as_on_time(spark, request, tables
     )
 
     assert_cheapest(network.least_delay_paths(spark, data_dir), links)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        pytest.param(trips.multi_leg_trip_plans, trips.LEAST_DELAY_JOURNEYS_SQL, id="no waiting"),
+        pytest.param(trips.earliest_arrival, trips.EARLIEST_ARRIVALS_SQL, id="waiting"),
+    ],
+)
+def test_weeks_too_large_for_a_task_use_joins(spark, odd_dir, monkeypatch, query, statement):
+    monkeypatch.setattr("airtally.operators.timetables.MAX_ROWS_PER_WEEK", 100)
+
+    journeys = query(spark, odd_dir)
+
+    assert "Arrow" not in executed_plan(journeys)
+    assert_same_rows(journeys, run_sql(odd_dir, statement)[1])

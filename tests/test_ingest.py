@@ -63,7 +63,7 @@ def delivery_tree(tmp_path):
 def test_ingest_carries_on_past_broken_archives_and_members(spark, delivery_tree, tmp_path):
     extracted = ingest.ingest_archives(spark, delivery_tree, str(tmp_path / "out"))
 
-    replaced = FIRST.replace("BOS", "B�S")
+    replaced = FIRST.replace("BOS", "B\ufffdS")
     assert rows(deliveries.extracted_lines(extracted)) == [
         ("2008/deep/mixed.zip", "latin.csv", 1, replaced),
         ("2008/jan 100%.zip", "inner/a_2008.csv", 1, FIRST),
@@ -129,7 +129,8 @@ def test_the_csv_form(spark):
     assert [row.file_path for row in deliveries.failures(extracted).collect()] == ["blank record"]
 
 
-_RECORDS = st.lists(st.lists(st.text('ab ,"\n\r\\é~', max_size=5), min_size=3, max_size=5), max_size=6)
+_FIELDS = st.text('ab ,"\n\r\\é~', max_size=5)
+_RECORDS = st.lists(st.lists(_FIELDS, min_size=3, max_size=5), max_size=6)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True)

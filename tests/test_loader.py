@@ -15,7 +15,8 @@ DELAYS = catalog.ROUTE_DELAY.table
 
 
 def test_results_survive_being_written_as_text(spark, tmp_path):
-    means = frame(spark, [("A", "B", 1 / 3), ("X-9", "C", -1e-5)], "a string, b string, mean double")
+    values = [("A", "B", 1 / 3), ("X-9", "C", -1e-5)]
+    means = frame(spark, values, "a string, b string, mean double")
 
     folder = write_result(means, ["a", "b"], "mean", str(tmp_path))
 

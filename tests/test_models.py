@@ -123,7 +123,8 @@ def test_every_airport_is_nearest_to_its_own_cluster(spark, request, tables):
         f"""SELECT origin, avg(dep_delay) FILTER (dep_time BETWEEN 0 AND 1099) AS a,
                    avg(dep_delay) FILTER (dep_time BETWEEN 1100 AND 1699) AS b,
                    avg(dep_delay) FILTER (dep_time BETWEEN 1700 AND 2400) AS c
-            FROM {sql.having(sql.FLIGHTS, "origin")} GROUP BY origin HAVING a + b + c IS NOT NULL""",
+            FROM {sql.having(sql.FLIGHTS, "origin")}
+            GROUP BY origin HAVING a + b + c IS NOT NULL""",
     )
 
     found = rows(estimates.airport_delay_clusters(spark, data_dir))
@@ -132,7 +133,7 @@ def test_every_airport_is_nearest_to_its_own_cluster(spark, request, tables):
     clusters = defaultdict(dict)
     for origin, *profile, label in found:
         clusters[label][origin] = profile
-    centres = {label: np.mean(list(members.values()), axis=0) for label, members in clusters.items()}
+    centres = {label: np.mean(list(clusters[label].values()), axis=0) for label in clusters}
     assert len(clusters) == 4
     assert all(label == min(members) for label, members in clusters.items())
     for _, *profile, label in found:

@@ -1,18 +1,23 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
+import datetime
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from airtally import catalog
+from airtally.jobs import batch, serving
 from airtally.operators import joins
+from airtally.plans.trips import to_trips
 from airtally.queries import airports, carriers, quality, routes, trips
 from airtally.queries.dataset import Dataset
+from airtally.schema import TRIP_REQUEST, ddl
 from airtally.session import temporary_settings
-from tests.support import executed_plan, rows
+from tests.support import EDGE_LINES, executed_plan, flights_frame, frame, rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
 
 
 def test_a_ranking_parses_once_combines_early_and_cuts_before_its_shuffle(spark, sample_dir):
@@ -34,7 +39,7 @@ def test_a_mean_reads_only_its_columns(spark, sample_dir):
 
 
 def test_trips_push_their_year_down_and_need_no_sort(spark, sample_dir):
-    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with temporary_settings(spark, WHOLE_PLANS):
         plan = executed_plan(trips.best_legs(spark, sample_dir))
 
     assert "EqualTo(flight_year,2008)" in plan
@@ -88,3 +93,15 @@ def test_only_tables_measured_as_small_are_broadcast(spark, monkeypatch):
 
     assert "BroadcastHashJoin" in joined_with(10)
     assert "SortMergeJoin" in joined_with(1000)
+
+
+def test_a_single_request_reads_the_trips_table_by_key(spark, store):
+    for lines in (EDGE_LINES[:3], EDGE_LINES[3:]):
+        batch.load_trips(to_trips(flights_frame(spark, lines)), store)
+    asked = (1, "bos", "atl", "lax", datetime.date(2008, 1, 30))
+    request = frame(spark, [asked], ddl(TRIP_REQUEST))
+
+    with temporary_settings(spark, WHOLE_PLANS):
+        plan = executed_plan(serving.plan_trips(store, request))
+
+    assert plan.count("In(origin, [ATL,BOS])") == plan.count("FileScan") > 0

@@ -34,7 +34,8 @@ def test_exact_percentiles_of_any_doubles(spark):
 
 def test_route_quantiles_keep_their_bounds(spark, odd_dir):
     arrivals = sql.having(sql.FLIGHTS, "origin, dest, arr_delay")
-    _, routes = run_sql(odd_dir, f"SELECT origin, dest, list(arr_delay) FROM {arrivals} GROUP BY ALL")
+    by_route = f"SELECT origin, dest, list(arr_delay) FROM {arrivals} GROUP BY ALL"
+    _, routes = run_sql(odd_dir, by_route)
     delays = {(origin, dest): values for origin, dest, values in routes}
 
     found = rows(estimates.approx_route_delay_quantiles(spark, odd_dir))

@@ -133,7 +133,7 @@ def test_running_quantiles_keep_their_bounds(run_with_crashes, odd, store, optio
     flights = parse_flights(odd.read("flight_messages"), ["carrier", "arr_delay"]).dropna()
     values = dict(flights.groupBy("carrier").agg(F.collect_list("arr_delay")).collect())
     found = rows(store.read(delays.CARRIER_QUANTILES))
-    assert {carrier: count for carrier, count, *_ in found} == {c: len(v) for c, v in values.items()}
+    assert dict(row[:2] for row in found) == {carrier: len(v) for carrier, v in values.items()}
     for carrier, _, p50, p90 in found:
         assert brute_force.is_quantile(p50, values[carrier], 0.5, 0.02)
         assert brute_force.is_quantile(p90, values[carrier], 0.9, 0.02)
@@ -180,7 +180,7 @@ def test_a_carrier_can_leave_a_ranking_and_return(spark, store, options, tmp_pat
 
 
 @pytest.mark.parametrize(("truncate", "airports"), [(True, 3), (False, 5)])
-def test_a_fresh_start_empties_a_table_if_asked(spark, store, options, tmp_path, truncate, airports):
+def test_a_fresh_start_truncates_if_asked(spark, store, options, tmp_path, truncate, airports):
     earlier = flights_frame(spark, ["2008 1 1 2 AA SEA SFO 0700 1 2 "])
     batch.reload_tables([catalog.TOP_AIRPORTS], earlier, store)
     batch.load_trips(to_trips(earlier), store)
@@ -199,11 +199,13 @@ def test_a_fresh_start_empties_a_table_if_asked(spark, store, options, tmp_path,
 def test_bad_trip_lines_are_reported_and_empty_batches_skipped(spark, store, options, tmp_path):
     # Made-up lines, garbled on purpose.
     bad_date, bad_time = "2008 2 30 6 AA BOS ATL 0700 1 1 ", "2008 2 3 7 AA BOS ATL 07:00 1 1 "
-    write_text(tmp_path / "in/a.txt", [bad_date, bad_time, bad_time, "2007 2 30 5 AA BOS ATL x 1 1 "])
+    other_year = "2007 2 30 5 AA BOS ATL x 1 1 "
+    write_text(tmp_path / "in/a.txt", [bad_date, bad_time, bad_time, other_year])
 
     questions.run_questions(["trips"], stream_lines(spark, str(tmp_path / "in")), store, options)
 
-    assert dict(store.read(questions.REJECTED_TRIPS).collect()) == {bad_date: "date", bad_time: "time"}
+    rejected = dict(store.read(questions.REJECTED_TRIPS).collect())
+    assert rejected == {bad_date: "date", bad_time: "time"}
     assert not Path(store.table(catalog.TRIPS).folder).exists()
 
 
@@ -280,7 +282,8 @@ def test_the_latest_sound_delivery_replaces_a_file(spark, store, options, tmp_pa
         forget_last_commits(options)
         return rows(ingest.delivered_lines(store))
 
-    original = {"a.csv": csv_text(first, second), "b.csv": csv_text(first), "c.csv": csv_text(first)}
+    single = csv_text(first)
+    original = {"a.csv": csv_text(first, second), "b.csv": single, "c.csv": single}
     assert len(deliver("1.zip", 20, original)) == 4
     revised = {"new/a.csv": csv_text(third), "b.csv": csv_text(), "c.csv": csv_text(third, width=9)}
     expected = [("a.csv.txt", 1, "2.zip", third), ("c.csv.txt", 1, "1.zip", first)]

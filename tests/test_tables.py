@@ -91,6 +91,7 @@ def test_a_writer_removes_only_its_own_outdated_subfolders(store, scores, monkey
 
     last_writes = sorted(int(path.name.split("-")[-1]) for path in Path(table.folder).iterdir())
     assert last_writes == [1, 4, 5]
+    assert table.outdated_folders() == [f"{table.folder}/writes-000000001-000000001"]
     assert rows(table.read()) == [("a", 4), ("b", 5)]
 
 
