@@ -29,6 +29,12 @@ def tokens(text: Column, limit: int = -1) -> Column:
     return F.split(F.btrim(text, F.lit(ASCII_SPACE)), r"\s+", limit)
 
 
+def split_at_last(text: Column, separator: str) -> tuple[Column, Column]:
+    """The text before and after the last separator. Without one, all of it counts as after."""
+    after = F.substring_index(text, separator, -1)
+    return F.left(text, F.length(text) - F.length(after) - len(separator)), after
+
+
 def matches_pattern(name: Column, pattern: str) -> Column:
     """Whether a name matches a pattern with the wildcards * and ?. Case matters."""
     literal = re.sub(r"[\\%_]", r"\\\g<0>", pattern)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from airtally.catalog import TRIPS
 from airtally.jobs.batch import load_trips
 from airtally.operators.aggregates import with_mean
+from airtally.operators.joins import broadcast_if_small
 from airtally.operators.rows import valid_rows
 from airtally.plans.flights import parse_flights
 from airtally.plans.trips import trip_changes
 from airtally.schema import ROUTE
-from airtally.sources.scratch import materialize
 from airtally.sources.tables import Store, TableSpec, add_up
 
 _SERVICE = (*ROUTE, "carrier")
@@ -33,7 +33,7 @@ def merge_delay_files(lines: DataFrame, store: Store) -> DataFrame:
     """
     table = store.table(DELAY_PARTIALS)
     before = table.read()
-    merged_files = materialize(before.select("file_name").dropna(), "merged-files")
+    merged_files = broadcast_if_small(before.select("file_name").dropna())
     unseen = lines.join(merged_files, "file_name", "left_anti")
 
     fields = (*_SERVICE, "arr_delay")

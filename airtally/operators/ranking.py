@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import all_digits, parse_decimal
+from airtally.functions.text import split_at_last
 
 # Packed format: items are separated by a space, and a code from its value by an equals sign.
 ITEM_SEPARATOR = " "
@@ -62,8 +63,7 @@ def unpack_ranking(table: DataFrame, group: Sequence[str], member: str, packed:
     items = table.select(
         *group, F.posexplode(F.split(packed, f"{ITEM_SEPARATOR}+")).alias("position", "item")
     )
-    number = F.substring_index("item", VALUE_SEPARATOR, -1)
-    code = F.left("item", F.length("item") - F.length(number) - 1)
+    code, number = split_at_last(F.col("item"), VALUE_SEPARATOR)
     ranked = items.select(
         *group,
         (F.col("position") + 1).alias("rank"),

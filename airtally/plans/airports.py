@@ -18,13 +18,11 @@ from airtally.operators.quantiles import exact_percentiles
 from airtally.operators.ranking import rank_within
 from airtally.operators.rows import valid_rows
 from airtally.plans.flights import with_date
+from airtally.plans.punctuality import LATE_MINUTES
 from airtally.schema import CODE_FIELDS, DELAY_FIELDS, ROUTE
 
 MINUTES_PER_DAY = 24 * 60
 
-# The delay in minutes from which a flight counts as late.
-LATE_MINUTES = 15
-
 
 def scorecard(flights: DataFrame) -> DataFrame:
     """One row per airport with its traffic, reach, punctuality and main carrier, from one scan."""

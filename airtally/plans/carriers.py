@@ -14,7 +14,7 @@ from airtally.operators.aggregates import (
 from airtally.operators.ranking import rank_within
 from airtally.operators.rows import valid_rows
 from airtally.plans.flights import with_date, with_month
-from airtally.plans.punctuality import TOP_N
+from airtally.plans.punctuality import LATE_MINUTES, TOP_N
 from airtally.schema import DELAY_FIELDS, ROUTE
 
 
@@ -100,3 +100,20 @@ def delay_carryover(flights: DataFrame) -> DataFrame:
         F.when(departures_vary, F.regr_intercept(*points)).alias("intercept"),
         F.when(departures_vary & arrivals_vary, F.regr_r2(*points)).alias("r_squared"),
     )
+
+
+def completion(flights: DataFrame) -> DataFrame:
+    """Per carrier, its cancelled and diverted flights, and the share of all that arrived on time.
+
+    Mean delays leave out the flights that never arrived, so a carrier can improve its rank by
+    cancelling the worst ones. A cancelled flight has neither delay; a diverted one only left.
+    """
+    never_arrived = F.col("arr_delay").isNull()
+    on_time = F.count_if(F.col("arr_delay") < LATE_MINUTES)
+    carriers = valid_rows(flights, ["carrier"]).groupBy("carrier")
+    return carriers.agg(
+        F.count("*").alias("flight_count"),
+        F.count_if(never_arrived & F.col("dep_delay").isNull()).alias("cancelled"),
+        F.count_if(never_arrived & F.col("dep_delay").isNotNull()).alias("diverted"),
+        (on_time / F.count("*")).alias("on_time_share"),
+    )

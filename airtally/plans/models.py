@@ -12,8 +12,8 @@ from airtally.operators.clustering import k_means
 from airtally.operators.joins import lookup_join
 from airtally.operators.regression import fit_additive, fit_linear, fit_log_odds
 from airtally.operators.rows import stack, valid_rows
-from airtally.plans.airports import LATE_MINUTES
 from airtally.plans.flights import with_date
+from airtally.plans.punctuality import LATE_MINUTES
 from airtally.schema import CODE_FIELDS, ROUTE
 from airtally.sources.scratch import materialize
 

@@ -13,6 +13,9 @@ from airtally.schema import ROUTE
 
 TOP_N = 10
 
+# The delay in minutes from which a flight counts as late.
+LATE_MINUTES = 15
+
 
 def airport_visits(flights: DataFrame) -> DataFrame:
     """Each flight twice: with its origin and with its dest as `airport`."""

@@ -6,23 +6,23 @@ from airtally import catalog
 from airtally.jobs import batch, incremental, serving
 from airtally.queries import sql
 from airtally.queries.dataset import Dataset, Workspace
-from airtally.sources.tables import Store
+from airtally.sources.results import read_result
 
 
-def _run(spark: SparkSession, data_dir: str, name: str) -> Store:
+def _run(spark: SparkSession, data_dir: str, name: str) -> Workspace:
     work = Workspace(spark)
     source = Dataset(spark, data_dir).path("flight_lines")
     batch.raise_failures(batch.run_questions([name], source, work.output, work.store))
-    return work.store
+    return work
 
 
 def _answer(spark: SparkSession, data_dir: str, question: catalog.Question) -> DataFrame:
-    return serving.stored_answer(_run(spark, data_dir, question.name), question)
+    return serving.stored_answer(_run(spark, data_dir, question.name).store, question)
 
 
 def batch_top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten airports with the most departures plus arrivals."""
-    return serving.report(_run(spark, data_dir, "top_airports"), "top_airports")
+    return serving.report(_run(spark, data_dir, "top_airports").store, "top_airports")
 
 
 TOP_AIRPORTS_SQL = f"""
@@ -33,7 +33,7 @@ FROM {sql.popularity(sql.reaching_dest(sql.LINES))} QUALIFY rank <= 10
 
 def batch_top_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten carriers with the lowest mean arrival delay."""
-    return serving.report(_run(spark, data_dir, "top_carriers"), "top_carriers")
+    return serving.report(_run(spark, data_dir, "top_carriers").store, "top_carriers")
 
 
 TOP_CARRIERS_SQL = f"""
@@ -92,6 +92,18 @@ SELECT origin, dest, mean_delay FROM {sql.means(sql.LINES, "origin, dest", "arr_
 """
 
 
+def route_delay_result_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route delays as other tools get them: the keys and values of the job's text output."""
+    work = _run(spark, data_dir, catalog.ROUTE_DELAY.name)
+    entries = read_result(spark, f"{work.output}/{catalog.ROUTE_DELAY.name}/lines", numeric=True)
+    return entries.toDF("route", "mean_delay")
+
+
+ROUTE_DELAY_ENTRIES_SQL = f"""
+SELECT origin || '_' || dest AS route, mean_delay FROM ({ROUTE_DELAY_SQL})
+"""
+
+
 def batch_trips_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table after the 2008 flights were loaded with their arrival delays."""
     store = Workspace(spark).store
@@ -116,7 +128,7 @@ FROM {sql.trips(sql.LINES)} GROUP BY ALL
 
 def batch_all_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the eight serving tables after one run of all questions."""
-    return serving.table_totals(_run(spark, data_dir, "all"))
+    return serving.table_totals(_run(spark, data_dir, "all").store)
 
 
 TABLE_TOTALS_SQL = sql.table_totals(sql.LINES, "mean_delay", sql.ARRIVAL_MINUTES)

@@ -92,3 +92,17 @@ SELECT carrier, count(*) AS flight_count,
             THEN slope * slope * var_pop(dep_delay) / var_pop(arr_delay) END AS r_squared
 FROM {sql.having(sql.FLIGHTS, "carrier, dep_delay, arr_delay")} GROUP BY carrier
 """
+
+
+def carrier_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's cancelled and diverted flights, which its mean delay does not show."""
+    return carriers.completion(Dataset(spark, data_dir).flights())
+
+
+COMPLETION_SQL = f"""
+SELECT carrier, count(*) AS flight_count,
+       count(*) - count(coalesce(dep_delay, arr_delay)) AS cancelled,
+       count(dep_delay) FILTER (arr_delay IS NULL) AS diverted,
+       avg(coalesce(arr_delay < 15, false)::INT) AS on_time_share
+FROM {sql.having(sql.FLIGHTS, "carrier")} GROUP BY carrier
+"""

@@ -11,6 +11,7 @@ from airtally.queries import sql
 from airtally.queries.dataset import Dataset, Workspace
 from airtally.schema import FLIGHT
 from airtally.sources.deliveries import read_archives
+from airtally.sources.lines import read_lines, write_flight_lines
 
 # The CSV columns that hold the weekday, the carrier and the arrival delay.
 WEEKDAY_CARRIER_DELAY = (4, 6, 37)
@@ -61,6 +62,20 @@ def parse_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSED_LINES_SQL = f"SELECT file_name, line_no, {', '.join(FLIGHT)} FROM {sql.LINES}"
 
 
+def export_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed flights as the line-based jobs see them, after export to a folder of text."""
+    folder = write_flight_lines(Dataset(spark, data_dir).flights(), Workspace(spark).output)
+    return parse_flights(read_lines(spark, folder))
+
+
+EXPORTED_FLIGHTS_SQL = f"""
+SELECT flight_year, flight_month, flight_day, weekday, replace(carrier, ' ', '~') AS carrier,
+       replace(origin, ' ', '~') AS origin, replace(dest, ' ', '~') AS dest,
+       dep_time, dep_delay, arr_delay
+FROM {sql.FLIGHTS}
+"""
+
+
 def publish_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages in a new topic after the 2008 files were published to it."""
     topic = Workspace(spark).topic

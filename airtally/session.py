@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 _STARTUP_SETTINGS = {
     # Recording the Python call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same stages again and again, more of them than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

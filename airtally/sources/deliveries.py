@@ -22,7 +22,10 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_archives(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Like `read_archives`, as a stream. A path is read once, so a redelivery needs a new one."""
+    """Like `read_archives`, as a stream.
+
+    A path is read once, so a redelivery needs a new one. Files of zero bytes are passed over.
+    """
     reader = filesystem.file_stream(spark, max_files)
     if filesystem.is_parquet(spark, root):
         return _packed_archives(reader, filesystem.watchable(spark, root))

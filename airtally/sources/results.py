@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.codes import joined_key
 from airtally.functions.numbers import parse_decimal
-from airtally.functions.text import tokens
+from airtally.functions.text import split_at_last, tokens
 from airtally.sources.lines import read_lines, write_lines
 
 
@@ -27,6 +27,12 @@ def split_entries(lines: DataFrame) -> DataFrame:
 
 
 def read_result(spark: SparkSession, path: str, numeric: bool = False) -> DataFrame:
-    """`key` and `value` of a folder of result files. A `numeric` value is read as a double."""
-    value = parse_decimal(F.col("value")) if numeric else F.col("value")
-    return split_entries(read_lines(spark, path)).select("key", value.alias("value"))
+    """`key` and `value` of a folder of result files.
+
+    A `numeric` value is read as a double, from after the last tab, so any key comes back whole.
+    """
+    lines = read_lines(spark, path)
+    if not numeric:
+        return split_entries(lines).select("key", "value")
+    key, number = split_at_last(F.col("line"), "\t")
+    return lines.select(key.alias("key"), parse_decimal(number).alias("value"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.operators.extraction import extract_archives
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import broadcast_if_small
 from airtally.plans import deliveries
 from airtally.plans.flights import parse_flights
 from airtally.sources.tables import WRITE_NO, Store, TableSpec
@@ -26,10 +26,10 @@ def start_flight_files(lines: DataFrame, output: str, options: StreamOptions) ->
 
 def _keep_latest_delivery(rows: DataFrame, _spec: TableSpec) -> DataFrame:
     """Merge rule: all lines of a file name come from its latest delivery, in whichever write."""
-    delivery = F.struct("modified_at", "file_path", "member_name", WRITE_NO)
-    headers = rows.where(F.col("line_no") == 0)
-    latest = headers.groupBy("file_name").agg(F.max(delivery).alias("latest"))
-    return lookup_join(rows, latest, ["file_name"]).where(delivery == F.col("latest"))
+    delivery = ["modified_at", "file_path", "member_name", WRITE_NO]
+    headers = rows.where(F.col("line_no") == 0).groupBy("file_name")
+    latest = headers.agg(F.max(F.struct(delivery)).alias("latest")).select("file_name", "latest.*")
+    return rows.join(broadcast_if_small(latest), ["file_name", *delivery], "left_semi")
 
 
 # Each delivery also has a row with `line_no` 0, through which one without records can win too.

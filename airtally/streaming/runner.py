@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 BatchHandler = Callable[[DataFrame, int], None]
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 0.5
 
 
 @dataclass(frozen=True)
@@ -131,15 +131,12 @@ def wait_for(queries: Sequence[StreamingQuery], options: StreamOptions) -> None:
 
     If one fails, the others are stopped and its error is raised.
     """
-    last_input, last_batches = time.monotonic(), None
+    limit = None if options.drain else options.idle_seconds
+    clock = _IdleClock()
     try:
         while active := [query for query in queries if not query.awaitTermination(0.001)]:
-            batches = [query.lastProgress and query.lastProgress.batchId for query in active]
-            statuses = [query.status for query in active]
-            if batches != last_batches or any(status["isDataAvailable"] for status in statuses):
-                last_input, last_batches = time.monotonic(), batches
-            elif _has_dried_up(statuses, time.monotonic() - last_input, options):
-                log.info("No input for %s seconds; stopping", options.idle_seconds)
+            if limit is not None and clock.idle_seconds(active) > limit:
+                log.info("No input for %s seconds; stopping", limit)
                 return
             active[0].awaitTermination(_POLL_SECONDS)
     finally:
@@ -147,8 +144,19 @@ def wait_for(queries: Sequence[StreamingQuery], options: StreamOptions) -> None:
             query.stop()
 
 
-def _has_dried_up(statuses: list[dict], quiet_seconds: float, options: StreamOptions) -> bool:
-    if options.drain or options.idle_seconds is None or quiet_seconds < options.idle_seconds:
-        return False
-    # A query that is still starting up or listing its source has not found that there is nothing.
-    return all(status["message"].startswith("Waiting") for status in statuses)
+class _IdleClock:
+    """Tells from repeated looks at some queries for how long none of them has had input."""
+
+    def __init__(self) -> None:
+        self._last_input = time.monotonic()
+        self._batches: list[int | None] = []
+
+    def idle_seconds(self, queries: Sequence[StreamingQuery]) -> float:
+        batches = [getattr(query.lastProgress, "batchId", None) for query in queries]
+        statuses = [query.status for query in queries]
+        if batches != self._batches or any(status["isDataAvailable"] for status in statuses):
+            self._last_input, self._batches = time.monotonic(), batches
+        # A query that is still starting up or listing its source may yet find input.
+        if all(status["message"].startswith("Waiting") for status in statuses):
+            return time.monotonic() - self._last_input
+        return 0.0

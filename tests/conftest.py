@@ -10,18 +10,15 @@ from airtally.session import build_session
 from airtally.sources.tables import Store
 from tests import odd_tables
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        "airtally tests",
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    # The tests run thousands of tiny stages, on which the JVM's optimizing compiler is wasted.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", _QUICK_JVM)
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    session = build_session("airtally tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

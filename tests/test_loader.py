@@ -21,6 +21,7 @@ def test_results_survive_being_written_as_text(spark, tmp_path):
     folder = write_result(means, ["a", "b"], "mean", str(tmp_path))
 
     assert rows(read_result(spark, folder, numeric=True)) == [("A_B", 1 / 3), ("X-9_C", -1e-5)]
+    assert rows(read_result(spark, folder)) == [("A_B", str(1 / 3)), ("X-9_C", "-1.0E-5")]
 
 
 def test_a_load_upserts_unless_it_truncates(store, tmp_path):

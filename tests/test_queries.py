@@ -19,6 +19,7 @@ from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
     ingest.parse_flight_lines: ingest.PARSED_LINES_SQL,
+    ingest.export_flight_lines: ingest.EXPORTED_FLIGHTS_SQL,
     ingest.publish_flight_lines: ingest.PUBLISHED_LINES_SQL,
     ingest.load_serving_tables: ingest.LOADED_ROWS_SQL,
     ingest.unpack_rankings: ingest.RANKING_ITEMS_SQL,
@@ -29,6 +30,7 @@ STATEMENTS = {
     batch.batch_top_destinations_by_origin: batch.DESTINATIONS_BY_ORIGIN_SQL,
     batch.batch_top_carriers_by_route: batch.CARRIERS_BY_ROUTE_SQL,
     batch.batch_route_delay: batch.ROUTE_DELAY_SQL,
+    batch.route_delay_result_file: batch.ROUTE_DELAY_ENTRIES_SQL,
     batch.batch_trips_load: batch.TRIPS_TABLE_SQL,
     batch.batch_departure_slot_delay: batch.DEPARTURE_SLOT_DELAY_SQL,
     batch.batch_all_questions: batch.TABLE_TOTALS_SQL,
@@ -74,6 +76,7 @@ STATEMENTS = {
     carriers.carrier_monthly_trend: carriers.MONTHLY_TREND_SQL,
     carriers.carrier_head_to_head: carriers.HEAD_TO_HEAD_SQL,
     carriers.arrival_delay_regression: carriers.DELAY_CARRYOVER_SQL,
+    carriers.carrier_completion: carriers.COMPLETION_SQL,
     airports.origin_carrier_delay: airports.ORIGIN_CARRIER_DELAY_SQL,
     airports.airport_scorecard: airports.SCORECARD_SQL,
     airports.best_departure_hours: airports.RANKED_HOURS_SQL,
