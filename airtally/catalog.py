@@ -7,11 +7,12 @@ and read or continued by another.
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from airtally.functions.numbers import all_digits
 from airtally.operators.aggregates import summarize
-from airtally.operators.ranking import NumberFormat, pack_ranking, unpack_ranking
+from airtally.operators.ranking import NumberFormat, pack_ranking, packed_total, unpack_ranking
 from airtally.plans import punctuality
 from airtally.plans.flights import parse_flights
 from airtally.schema import DELAY_FIELDS, FLIGHT, ROUTE, ROUTE_KEY
@@ -35,6 +36,17 @@ class Question:
     plan: Callable[..., DataFrame]
     headline: Callable[[DataFrame, int], DataFrame] | None = None
 
+    @property
+    def key_columns(self) -> list[str]:
+        """The columns by which the serving table is looked up."""
+        return list(self.table.keys)
+
+    @property
+    def value_column(self) -> str:
+        """The one other column of the serving table."""
+        (name,) = self.table.values
+        return name
+
     def table_rows(
         self, flights: DataFrame, n: int, number_format: NumberFormat = all_digits
     ) -> DataFrame:
@@ -45,6 +57,10 @@ class Question:
         """The rows of the serving table in the form that `plan` gives."""
         return table_rows.withColumnRenamed("arrival_delay", "mean_delay")
 
+    def row_total(self) -> Column:
+        """The sum of the figures in a row of the serving table."""
+        return F.col(self.value_column)
+
 
 @dataclass(frozen=True, kw_only=True)
 class RankingQuestion(Question):
@@ -55,13 +71,14 @@ class RankingQuestion(Question):
     def table_rows(
         self, flights: DataFrame, n: int, number_format: NumberFormat = all_digits
     ) -> DataFrame:
-        (packed,) = self.table.values
         ranked = self.plan(flights, n)
-        return pack_ranking(ranked, list(self.table.keys), self.member, packed, number_format)
+        return pack_ranking(ranked, self.key_columns, self.member, self.value_column, number_format)
 
     def answer(self, table_rows: DataFrame) -> DataFrame:
-        (packed,) = self.table.values
-        return unpack_ranking(table_rows, list(self.table.keys), self.member, packed)
+        return unpack_ranking(table_rows, self.key_columns, self.member, self.value_column)
+
+    def row_total(self) -> Column:
+        return packed_total(self.value_column)
 
 
 TOP_AIRPORTS = Question(

@@ -37,6 +37,7 @@ _SHARED = {
     "questions": {"nargs": "+", "choices": ("all", *catalog.QUESTION_NAMES)},
     "--store": {"required": True, "help": "serving tables: a folder or cassandra://KEYSPACE"},
     "--pattern": {"help": "read only the files whose names match, such as '*2008*.txt'"},
+    "--keep-names": {"action": "store_true", "help": "write a subfolder for each cleaned file"},
     "-n": {"type": int, "default": TOP_N, "help": "length of rankings (default: %(default)s)"},
     "--year": {"type": int, "default": TRIP_YEAR, "help": "year of trips (default: %(default)s)"},
 }
@@ -83,10 +84,10 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(argument, **_SHARED[argument])
         return sub
 
-    sub = command("ingest", _ingest, "source", "output")
+    sub = command("ingest", _ingest, "source", "output", "--keep-names")
     sub.add_argument("--positions", nargs="+", type=int, default=CSV_POSITIONS)
 
-    sub = command("extract", _extract, "source", "output")
+    sub = command("extract", _extract, "source", "output", "--keep-names")
     sub.add_argument("positions", nargs="*", type=int, default=CSV_POSITIONS, help="from 0")
 
     command("parse", _parse, "source", "output", "--pattern")
@@ -165,15 +166,16 @@ def _stream_options(args: Arguments) -> StreamOptions:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Turn zipped CSV deliveries into cleaned lines."""
-    _show_ingest(ingest.ingest_archives(spark, args.source, args.output, args.positions))
+    _run_extraction(ingest.ingest_archives, spark, args)
 
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Cut columns out of unzipped CSV files into cleaned lines."""
-    _show_ingest(ingest.extract_csv_columns(spark, args.source, args.output, args.positions))
+    _run_extraction(ingest.extract_csv_columns, spark, args)
 
 
-def _show_ingest(extracted: DataFrame) -> None:
+def _run_extraction(job: Callable[..., DataFrame], spark: SparkSession, args: Arguments) -> None:
+    extracted = job(spark, args.source, args.output, args.positions, args.keep_names)
     deliveries.ingest_statistics(extracted).show()
     deliveries.failures(extracted).show(_SHOWN_ROWS, truncate=False)
 

@@ -114,7 +114,7 @@ def _refresh(question: Question, summary: DataFrame, output: str, store: Store,
     rows = table.read()
     if question.headline:
         rows = question.headline(question.answer(rows), n)
-    write_result(rows, list(question.table.keys), rows.columns[-1], f"{output}/{question.name}")
+    write_result(rows, question.key_columns, rows.columns[-1], f"{output}/{question.name}")
 
 
 def _refresh_trips(lines: DataFrame, output: str, store: Store, year: int) -> None:

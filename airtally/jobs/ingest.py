@@ -25,28 +25,39 @@ PUBLISHED_FILES = "*2008*.txt"
 
 
 def ingest_archives(
-    spark: SparkSession, source: str, output: str, positions: Sequence[int] = CSV_POSITIONS
+    spark: SparkSession,
+    source: str,
+    output: str,
+    positions: Sequence[int] = CSV_POSITIONS,
+    keep_names: bool = False,
 ) -> DataFrame:
     """Turn the zipped CSV files under `source` into cleaned lines, skipping what is broken.
 
-    `<output>/lines` gets the plain text. `<output>/extracted` gets the rows that
-    `extract_archives` describes, which are also returned: its partition `kind=line` is a line
-    table that keeps the cleaned files' names, and the others report on every archive and member.
+    `<output>/lines` gets the plain text; with `keep_names` it has a subfolder per CSV file, so that
+    later jobs can choose files by name. `<output>/extracted` gets the rows that `extract_archives`
+    describes, which are also returned: its partition `kind=line` is a line table that tells where
+    each line came from, and the others report on every archive and member.
     """
-    return _store_extracted(extract_archives(read_archives(spark, source), positions), output)
+    extracted = extract_archives(read_archives(spark, source), positions)
+    return _store_extracted(extracted, output, keep_names)
 
 
 def extract_csv_columns(
-    spark: SparkSession, source: str, output: str, positions: Sequence[int] = CSV_POSITIONS
+    spark: SparkSession,
+    source: str,
+    output: str,
+    positions: Sequence[int] = CSV_POSITIONS,
+    keep_names: bool = False,
 ) -> DataFrame:
     """Like `ingest_archives`, for a folder of CSV files that came unzipped."""
-    return _store_extracted(extract_csv_files(read_csv_files(spark, source), positions), output)
+    extracted = extract_csv_files(read_csv_files(spark, source), positions)
+    return _store_extracted(extracted, output, keep_names)
 
 
-def _store_extracted(extracted: DataFrame, output: str) -> DataFrame:
+def _store_extracted(extracted: DataFrame, output: str, keep_names: bool) -> DataFrame:
     named = extracted.withColumn("file_name", deliveries.cleaned_file_name())
     stored = _replace_partitioned(named, f"{output}/extracted", "kind")
-    write_lines(deliveries.extracted_lines(stored), output)
+    write_lines(stored.where(F.col("kind") == "line"), output, keep_names)
     if failed := deliveries.failures(stored).count():
         log.warning("%d files or members failed; see `problem` in %s/extracted", failed, output)
     return stored

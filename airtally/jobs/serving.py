@@ -46,7 +46,7 @@ def lookup(store: Store, question: Question, requests: DataFrame) -> DataFrame:
 
     Ranked codes are shown without the suffix of reused codes, so one may occur twice in a list.
     """
-    keys = list(question.table.keys)
+    keys = question.key_columns
     asked = normalize_requests(requests, keys)
     answers = question.answer(narrow_if_few(store.read(question.table), asked.select(keys)))
     if isinstance(question, RankingQuestion):
@@ -64,19 +64,12 @@ def plan_trips(store: Store, requests: DataFrame) -> DataFrame:
 
 def table_totals(store: Store) -> DataFrame:
     """Control totals for comparing runs: each serving table's rows and the sum of its figures."""
-
-    def figures(question: Question) -> DataFrame:
-        answer = stored_answer(store, question)
-        if isinstance(question, RankingQuestion):
-            answer = answer.groupBy(*question.table.keys).agg(F.sum("mean_delay").alias("figure"))
-        return answer
-
-    def totals(name: str, rows: DataFrame) -> DataFrame:
-        return rows.agg(
-            F.lit(name).alias("table_name"),
+    figures = [(question.table, question.row_total()) for question in catalog.AGGREGATE_QUESTIONS]
+    return stack(
+        store.read(spec).agg(
+            F.lit(spec.name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.zeroifnull(F.sum(rows.columns[-1])).cast("double").alias("total"),
+            F.zeroifnull(F.sum(figure)).cast("double").alias("total"),
         )
-
-    aggregates = (totals(q.table.name, figures(q)) for q in catalog.AGGREGATE_QUESTIONS)
-    return stack([*aggregates, totals(catalog.TRIPS.name, store.read(catalog.TRIPS))])
+        for spec, figure in [*figures, (catalog.TRIPS, F.col("delay"))]
+    )

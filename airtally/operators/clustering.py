@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SETTLED_DISTANCE = 1e-9
+_MAX_PASSES = 300
 
 Centres = list[list[float]]
 
@@ -33,7 +34,7 @@ def settle(points: DataFrame, axes: Sequence[str], k: int, centres: Centres) ->
     of a cluster that can still be split.
     """
     point = F.array(*axes)
-    while True:
+    for _ in range(_MAX_PASSES):
         summary = _assign(points, axes, centres).groupBy("cluster")
         summary = summary.agg(
             F.array(*map(F.avg, axes)).alias("mean"),
@@ -49,6 +50,7 @@ def settle(points: DataFrame, axes: Sequence[str], k: int, centres: Centres) ->
             return centres
         else:
             centres = means
+    raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes")
 
 
 def _is_close(a: Sequence[float], b: Sequence[float]) -> bool:

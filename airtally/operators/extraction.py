@@ -17,11 +17,14 @@ import sys
 import zipfile
 import zlib
 from collections import Counter, deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 from typing import IO
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv as arrow_csv
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +44,9 @@ MEMBER_SUFFIX = ".csv"
 HOLD_BACK_BYTES = 512 * 2**20
 CHUNK_LINES = 10_000
 
+# The file size from which Arrow's CSV reader is worth setting up.
+ARROW_FROM_BYTES = 64 * 2**10
+
 # What reading a broken, encrypted or misshapen file can raise.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -159,11 +165,7 @@ def _plain_file_rows(content: bytes, positions: Sequence[int]) -> Iterator[dict]
 def _csv_rows(kind: str, open_file: Opener, size: int, positions: Sequence[int]) -> Iterator[dict]:
     status = {"kind": kind, "raw_bytes": size}
     try:
-        if size <= HOLD_BACK_BYTES:
-            lines = list(_cleaned_lines(open_file, positions))
-        else:
-            deque(_cleaned_lines(open_file, positions), maxlen=0)
-            lines = _cleaned_lines(open_file, positions)
+        lines = _checked_lines(open_file, size, positions)
     except _DAMAGE as error:
         yield status | {"problem": _describe(error)}
         return
@@ -172,6 +174,35 @@ def _csv_rows(kind: str, open_file: Opener, size: int, positions: Sequence[int])
         yield {"kind": "line", "first_line_no": index * CHUNK_LINES + 1, "lines": chunk}
 
 
+def _checked_lines(open_file: Opener, size: int, positions: Sequence[int]) -> Iterable[str]:
+    """The lines of a file that has been read to its end without failing."""
+    if size > HOLD_BACK_BYTES:
+        deque(_cleaned_lines(open_file, positions), maxlen=0)
+        return _cleaned_lines(open_file, positions)
+    if size >= ARROW_FROM_BYTES:
+        with suppress(pa.ArrowException):
+            return _regular_lines(open_file, positions)
+    return list(_cleaned_lines(open_file, positions))
+
+
+def _regular_lines(open_file: Opener, positions: Sequence[int]) -> Iterable[str]:
+    """Like `_cleaned_lines` but several times faster. Refuses ragged files and invalid UTF-8."""
+    names = [f"f{position}" for position in positions]
+    types = dict.fromkeys(names, pa.string())
+    with open_file() as stream:
+        records = arrow_csv.read_csv(
+            stream,
+            arrow_csv.ReadOptions(autogenerate_column_names=True, use_threads=False),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(include_columns=list(types), column_types=types),
+        )
+    fields = (pc.replace_substring(records[name], FIELD_END, SPACE_MARK) for name in names)
+    lines = pc.binary_join_element_wise(*fields, "", FIELD_END)[1:]
+    if pc.any(pc.match_substring(lines, "\r")).as_py():
+        raise pa.ArrowInvalid("a CRLF inside a field may have been cut at the end of a block")
+    return lines.to_numpy()
+
+
 def _cleaned_lines(open_file: Opener, positions: Sequence[int]) -> Iterator[str]:
     needed = max(positions) + 1
     with open_file() as stream:

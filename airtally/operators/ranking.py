@@ -71,3 +71,13 @@ def unpack_ranking(table: DataFrame, group: Sequence[str], member: str, packed:
         parse_decimal(number).alias("mean_delay"),
     )
     return ranked.where((F.col(member) != "") & F.col("mean_delay").isNotNull())
+
+
+def packed_total(packed: str) -> Column:
+    """The sum of the numbers in a packed ranking."""
+
+    def add(total: Column, item: Column) -> Column:
+        _, number = split_at_last(item, VALUE_SEPARATOR)
+        return total + F.zeroifnull(parse_decimal(number))
+
+    return F.aggregate(F.split(packed, ITEM_SEPARATOR), F.lit(0.0), add)

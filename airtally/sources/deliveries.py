@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtally.functions.text import matches_pattern
 from airtally.schema import ARCHIVE, CSV_FILE, ddl
 from airtally.sources import filesystem
+from airtally.sources.filesystem import Reader
 
 ARCHIVE_PATTERN = "*.zip"
 
@@ -44,12 +45,12 @@ def read_csv_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _packed_archives(reader, path: str) -> DataFrame:
+def _packed_archives(reader: Reader, path: str) -> DataFrame:
     files = reader.schema(ddl(ARCHIVE)).parquet(path)
     return files.where(matches_pattern(F.col("file_path"), ARCHIVE_PATTERN))
 
 
-def _binary_files(reader, root: str, pattern: str) -> DataFrame:
+def _binary_files(reader: Reader, root: str, pattern: str) -> DataFrame:
     return reader.load(
         root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, pathGlobFilter=pattern
     )

@@ -3,13 +3,16 @@
 They go through Hadoop's client, so a path may be on HDFS, an object store or a local disk.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from airtally.schema import Layout, ddl
 
+Reader = DataFrameReader | DataStreamReader
 
-def _resolve(spark: SparkSession, path: str):
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 

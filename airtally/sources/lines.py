@@ -7,16 +7,14 @@ from airtally.functions.text import cleaned_line, matches_pattern
 from airtally.operators.joins import broadcast_if_small
 from airtally.schema import FLIGHT, LINE, ddl
 from airtally.sources import filesystem
+from airtally.sources.filesystem import Reader
 from airtally.sources.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
     """`file_name` and `line` of all files, or of those whose names match the pattern."""
-    if filesystem.is_parquet(spark, path):
-        lines = _line_table(spark.read, path, pattern)
-    else:
-        lines = _text_files(spark.read, path, pattern)
-    return lines.select("file_name", "line")
+    read = _line_table if filesystem.is_parquet(spark, path) else _text_files
+    return _matching(read(spark.read, path), pattern).select("file_name", "line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
@@ -26,12 +24,12 @@ def read_numbered_lines(spark: SparkSession, path: str, pattern: str | None = No
     tells every block at which number it starts.
     """
     if filesystem.is_parquet(spark, path):
-        return _line_table(spark.read, path, pattern)
+        return _matching(_line_table(spark.read, path), pattern)
 
     # Row ids are consecutive within a block. They are stored, because a second scan might cut the
     # files differently once the cluster has gained or lost executors.
-    row_id = F.monotonically_increasing_id().alias("row_id")
-    lines = materialize(_text_files(spark.read, path, pattern).select("*", row_id), "lines")
+    chosen = _matching(_text_files(spark.read, path), pattern)
+    lines = materialize(chosen.withColumn("row_id", F.monotonically_increasing_id()), "lines")
     block = ["file_path", "block_start"]
     blocks = lines.groupBy(block).agg(F.max("row_id").alias("last_id"), F.count("*").alias("size"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("block_start"))
@@ -47,29 +45,41 @@ def stream_lines(
     """Like `read_lines`, as a stream that takes up to `max_files` new files per micro-batch."""
     reader = filesystem.file_stream(spark, max_files)
     read = _line_table if filesystem.is_parquet(spark, path) else _text_files
-    return read(reader, filesystem.watchable(spark, path), pattern).select("file_name", "line")
+    lines = read(reader, filesystem.watchable(spark, path))
+    return _matching(lines, pattern).select("file_name", "line")
 
 
-def _line_table(reader, path: str, pattern: str | None) -> DataFrame:
-    lines = reader.schema(ddl(LINE)).parquet(path)
-    return lines.where(matches_pattern(F.col("file_name"), pattern)) if pattern else lines
+def _line_table(reader: Reader, path: str) -> DataFrame:
+    return reader.schema(ddl(LINE)).parquet(path)
 
 
-def _text_files(reader, path: str, pattern: str | None) -> DataFrame:
+def _text_files(reader: Reader, path: str) -> DataFrame:
+    text = reader.text(path)
     # Spark reports file names as parts of a URI, in which "+" is not an encoded space.
-    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return reader.text(path, pathGlobFilter=pattern).select(
-        F.url_decode(encoded_name).alias("file_name"),
+    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.col("file_name").cast("string") if "file_name" in text.columns else own_name
+    return text.select(
+        name.alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
     )
 
 
-def write_lines(lines: DataFrame, output: str) -> str:
-    """Write the `line` column as the text folder `<output>/lines`, and return that path."""
-    folder = f"{output}/lines"
-    lines.select("line").write.mode("overwrite").text(folder)
+def _matching(lines: DataFrame, pattern: str | None) -> DataFrame:
+    """Spark applies this filter to its listing of text files, so the others are never opened."""
+    return lines.where(matches_pattern(F.col("file_name"), pattern)) if pattern else lines
+
+
+def write_lines(lines: DataFrame, output: str, keep_names: bool = False) -> str:
+    """Write the `line` column as the text folder `<output>/lines`, and return that path.
+
+    Spark names its files itself. With `keep_names`, each `file_name` gets a subfolder, which the
+    readers above take as the name of the files in it.
+    """
+    folder, names = f"{output}/lines", ["file_name"] if keep_names else []
+    writer = lines.select(*names, "line").write.partitionBy(names)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
     return folder
 
 

@@ -52,7 +52,7 @@ class KafkaTopic(Topic):
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)
         return self._subscribe(reader)
 
-    def _subscribe(self, reader) -> DataFrame:
+    def _subscribe(self, reader: filesystem.Reader) -> DataFrame:
         records = reader.options(**self.options).load(
             format=self.FORMAT, subscribe=self._name, startingOffsets="earliest"
         )

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import zipfile
 from collections import Counter
 
@@ -60,6 +61,13 @@ def delivery_tree(tmp_path):
     return str(tmp_path / "in box")
 
 
+@pytest.fixture(params=["csv module", "arrow"])
+def either_reader(request, monkeypatch):
+    if request.param == "arrow":
+        monkeypatch.setattr(extraction, "ARROW_FROM_BYTES", 0)
+
+
+@pytest.mark.usefixtures("either_reader")
 def test_ingest_carries_on_past_broken_archives_and_members(spark, delivery_tree, tmp_path):
     extracted = ingest.ingest_archives(spark, delivery_tree, str(tmp_path / "out"))
 
@@ -84,12 +92,13 @@ def test_ingest_carries_on_past_broken_archives_and_members(spark, delivery_tree
     assert totals.cleaned_bytes == sum(len(line.encode()) + 1 for line in written)
 
 
-def test_ingested_lines_can_be_chosen_by_file_name(spark, delivery_tree, tmp_path):
-    ingest.ingest_archives(spark, delivery_tree, str(tmp_path / "out"))
+@pytest.mark.parametrize("folder", ["lines", "extracted/kind=line"])
+def test_ingested_lines_can_be_chosen_by_file_name(spark, delivery_tree, tmp_path, folder):
+    ingest.ingest_archives(spark, delivery_tree, str(tmp_path / "out"), keep_names=True)
 
-    lines = read_lines(spark, str(tmp_path / "out/extracted/kind=line"), ingest.PUBLISHED_FILES)
+    lines = read_lines(spark, str(tmp_path / "out" / folder), ingest.PUBLISHED_FILES)
 
-    assert [name for name, _ in rows(lines)] == ["a_2008.csv.txt"] * 3
+    assert rows(lines) == [("a_2008.csv.txt", line) for line in (FIRST, FIRST, REUSED_CODE)]
 
 
 def test_a_rerun_replaces_its_output_and_nothing_else(spark, tmp_path):
@@ -106,6 +115,7 @@ def test_a_rerun_replaces_its_output_and_nothing_else(spark, tmp_path):
     assert (output / "notes.txt").exists()
 
 
+@pytest.mark.usefixtures("either_reader")
 def test_the_csv_form(spark):
     files = {
         "quotes": 'h,h\n"a,""b""",c\\\n\n5"x,"two\r\nlines"\r\n\r\n,\n"",last',
@@ -149,6 +159,24 @@ def test_written_records_come_back_as_lines(spark, tables):
     assert_same_rows(deliveries.extracted_lines(extracted), expected)
 
 
+@pytest.mark.usefixtures("either_reader")
+def test_scrambled_text_is_read_as_brute_force_reads_it(spark):
+    rng = random.Random(5)
+    pieces = ["a", " ", ",", ",", '"', '"', "\n", "\r\n", "x,y\n", "x,y\n", '"q\r\nq"']
+    files = {str(n): "h,h\n" + "".join(rng.choices(pieces, k=n % 12)) for n in range(2000)}
+
+    extracted = extraction.extract_csv_files(files_frame(spark, files), [1, 0])
+
+    data = {name: brute_force.csv_records(text)[1:] for name, text in files.items()}
+    expected = [
+        (name, None, number, brute_force.cleaned(record, [1, 0]))
+        for name, records in data.items()
+        if all(len(record) >= 2 for record in records)
+        for number, record in enumerate(records, 1)
+    ]
+    assert_same_rows(deliveries.extracted_lines(extracted), expected)
+
+
 def test_large_members_are_streamed_in_chunks_and_still_fail_whole(spark, monkeypatch):
     monkeypatch.setattr(extraction, "HOLD_BACK_BYTES", 100)
     monkeypatch.setattr(extraction, "CHUNK_LINES", 7)
@@ -200,6 +228,7 @@ class TestQueriesAgainstBruteForce:
         files = pq.read_table(f"{data_dir}/csv_files.parquet").to_pylist()
         return {file["file_path"]: brute_force.csv_records(file["file_text"]) for file in files}
 
+    @pytest.mark.usefixtures("either_reader")
     def test_ingest(self, spark, data_dir, members):
         expected = [
             (member.file_path, member.name, number, line)

@@ -11,6 +11,8 @@ from tests.support import EDGE_LINES, executed_plan, flights_frame, rows, write_
 def test_a_pattern_chooses_files_by_their_whole_name(spark, tmp_path):
     for name in ["a 2008+1 100%.txt", "2008.txt___00001", "2008.TXT", "2007.txt"]:
         write_text(tmp_path / name, [f"from {name} "])
+    # Made up to be corrupt, so that the read would fail if it opened files that do not match.
+    (tmp_path / "2007.txt.gz").write_bytes(b"not compressed")
 
     assert rows(read_lines(spark, str(tmp_path), "*2008*.txt")) == [
         ("a 2008+1 100%.txt", "from a 2008+1 100%.txt ")

@@ -183,3 +183,23 @@ def test_unflown_routes_touch_the_carriers_network_and_are_placed_among_incumben
     found = rows(models.unflown_route_estimates(flights).drop("estimated_delay"))
 
     assert found == [("A", "B", "MID", 2, 2), ("B", "C", "BAD", 2, 1), ("B", "C", "GOOD", 1, 1)]
+
+
+def test_effects_of_more_levels_than_the_normal_equations_take(spark):
+    flights = spark.range(30_000).selectExpr(
+        "string(id % 7) AS carrier",
+        "string(id % 4999) AS origin",
+        "double(id % 7 * 3 + id % 4999 % 11 + pmod(hash(id), 20)) AS dep_delay",
+    )
+    mean = flights.agg(F.avg("dep_delay")).first()[0]
+
+    found = models.carrier_airport_effects(flights).collect()
+
+    # At the minimum, the residuals of a level's flights add up to the penalty times its effect.
+    effects = {(row.kind, row.code): row.adjusted_delay - mean for row in found}
+    residuals = defaultdict(float)
+    for carrier, origin, delay in flights.collect():
+        levels = ("carrier", carrier), ("origin", origin)
+        for level in levels:
+            residuals[level] += delay - mean - sum(map(effects.get, levels))
+    assert {level: residuals[level] / 100 for level in effects} == pytest.approx(effects, abs=1e-4)
