@@ -17,7 +17,11 @@ _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 def spark() -> SparkSession:
     # The tests run thousands of tiny stages, on which the JVM's optimizing compiler is wasted.
     os.environ.setdefault("SPARK_SUBMIT_OPTS", _QUICK_JVM)
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("airtally tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

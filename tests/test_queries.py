@@ -1,5 +1,7 @@
 """Whole queries: against the SQL beside them, and on tables without any rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airtally.queries import (
@@ -97,22 +99,42 @@ STATEMENTS = {
 ROWS_WITHOUT_INPUT = {"ingest_statistics": 1, "batch_all_questions": 8, "stream_all_questions": 8}
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    columns, expected = run_sql(data_dir, STATEMENTS[query])
+@pytest.fixture(scope="module")
+def folders(odd_dir, sample_dir, empty_dir) -> dict[str, str]:
+    return {"odd": odd_dir, "sample": sample_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The selected tests' queries, started side by side: a small query leaves most cores idle."""
+
+    def run(query, tables: str) -> tuple[list[str], list[tuple]]:
+        result = query(spark, folders[tables])
+        return result.columns, result.collect()
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = [(test.callspec.params["query"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize("tables", ["odd", "sample"])
+def test_query_matches_its_sql(runs, folders, query, tables):
+    expected_columns, expected_rows = run_sql(folders[tables], STATEMENTS[query])
 
-    result = query(spark, data_dir)
+    columns, rows = runs[query, tables].result()
 
-    assert result.columns == columns
-    assert_same_rows(result, expected)
-    assert expected or tables == "sample_dir"
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
+    assert expected_rows or tables == "sample"
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = all_queries()[name](spark, empty_dir).collect()
+@pytest.mark.parametrize("query", all_queries().values())
+@pytest.mark.parametrize("tables", ["empty"])
+def test_query_copes_without_input(runs, query, tables):
+    _, rows = runs[query, tables].result()
 
-    assert len(result) == ROWS_WITHOUT_INPUT.get(name, 0)
-    assert all(value == 0 for row in result for value in row if not isinstance(value, str))
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(query.__name__, 0)
+    assert all(value == 0 for row in rows for value in row if not isinstance(value, str))
