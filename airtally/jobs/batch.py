@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from airtally import catalog
 from airtally.catalog import TRIPS, Question
-from airtally.plans.flights import parse_flights
+from airtally.plans.flights import lines_in_year, parse_flights
 from airtally.plans.punctuality import TOP_N
 from airtally.plans.trips import (
     TRIP_FIELDS,
@@ -124,7 +124,8 @@ def _refresh_trips(lines: DataFrame, output: str, store: Store, year: int) -> No
 
 def arrival_trips(lines: DataFrame, year: int = TRIP_YEAR) -> DataFrame:
     """The year's trips, with their arrival delays, from cleaned lines. Bad lines are skipped."""
-    return to_trips(parse_flights(lines, [*TRIP_FIELDS, "arr_delay"]), year, "arrival")
+    flights = parse_flights(lines_in_year(lines, year), [*TRIP_FIELDS, "arr_delay"])
+    return to_trips(flights, year, "arrival")
 
 
 def export_departure_slots(trips: DataFrame, output: str) -> DataFrame:

@@ -26,38 +26,39 @@ MINUTES_PER_DAY = 24 * 60
 
 def scorecard(flights: DataFrame) -> DataFrame:
     """One row per airport with its traffic, reach, punctuality and main carrier, from one scan."""
-    view = (
-        F.when(F.grouping("origin") == 1, "arrivals")
-        .when(F.grouping("dest") == 1, "carrier")
-        .otherwise("route")
-    )
-    summary = summarize(flights, CODE_FIELDS, DELAY_FIELDS)
-    views = summary.groupingSets([ROUTE, ["origin", "carrier"], ["dest"]], *CODE_FIELDS).agg(
-        view.alias("view"),
-        *(F.sum(name).alias(name) for name in summary.columns if name not in CODE_FIELDS),
-    )
 
-    def of(name: str, column: str) -> Column:
-        return F.when(F.col("view") == name, F.col(column))
+    def total(view: str, column: str) -> Column:
+        return F.sum(F.when(F.col("view") == view, F.col(column)).otherwise(0))
 
-    def mean(name: str, delay: str) -> Column:
-        return F.try_divide(F.sum(of(name, f"{delay}_sum")), F.sum(of(name, f"{delay}_count")))
+    def mean(view: str, delay: str) -> Column:
+        return F.try_divide(total(view, f"{delay}_sum"), total(view, f"{delay}_count"))
 
-    departures = F.zeroifnull(F.sum(of("route", SUMMARIZED_ROWS)))
-    by_carrier = F.when(F.col("carrier").isNotNull(), F.col(SUMMARIZED_ROWS))
-    busiest_first = F.when(by_carrier.isNotNull(), F.struct(-by_carrier, "carrier"))
-    airports = valid_rows(views.withColumn("airport", F.coalesce(*ROUTE)), ["airport"])
-    # A route without an origin would pass for a route out of its dest.
-    airports = airports.where("origin IS NOT NULL OR view = 'arrivals'")
-    return airports.groupBy("airport").agg(
+    departures = total("by_dest", SUMMARIZED_ROWS)
+    standing = F.struct((-F.col(SUMMARIZED_ROWS)).alias("minus_flights"), "carrier")
+    leader = F.min(F.when(F.col("carrier").isNotNull(), standing))
+    airports = _airport_views(flights).groupBy("airport")
+    return airports.agg(
         departures.alias("departures"),
-        F.zeroifnull(F.sum(of("arrivals", SUMMARIZED_ROWS))).alias("arrivals"),
-        F.count(of("route", "dest")).alias("destinations"),
-        mean("route", "dep_delay").alias("mean_dep_delay"),
+        total("arrivals", SUMMARIZED_ROWS).alias("arrivals"),
+        F.count(F.when(F.col("view") == "by_dest", F.col("dest"))).alias("destinations"),
+        mean("by_dest", "dep_delay").alias("mean_dep_delay"),
         mean("arrivals", "arr_delay").alias("mean_arr_delay"),
-        F.min_by("carrier", busiest_first).alias("main_carrier"),
-        F.try_divide(F.max(by_carrier), departures).alias("main_share"),
+        leader["carrier"].alias("main_carrier"),
+        F.try_divide(-leader["minus_flights"], departures).alias("main_share"),
+    )
+
+
+def _airport_views(flights: DataFrame) -> DataFrame:
+    """Summary rows of each `airport`: its "arrivals", and departures "by_dest" and "by_carrier"."""
+    summary = summarize(flights, CODE_FIELDS, DELAY_FIELDS)
+    is_arrivals = F.grouping("origin") == 1
+    view = F.when(is_arrivals, "arrivals").when(F.grouping("dest") == 1, "by_carrier")
+    views = summary.groupingSets([["dest"], ROUTE, ["origin", "carrier"]], *CODE_FIELDS).agg(
+        view.otherwise("by_dest").alias("view"),
+        F.when(is_arrivals, F.col("dest")).otherwise(F.col("origin")).alias("airport"),
+        *(F.sum(name).alias(name) for name in summary.columns if name not in CODE_FIELDS),
     )
+    return valid_rows(views, ["airport"])
 
 
 def best_departure_hours(flights: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airtally.functions.codes import normalize_code
 from airtally.functions.dates import real_date
 from airtally.functions.numbers import finite, parse_decimal, parse_int
-from airtally.functions.text import line_fields
+from airtally.functions.text import FIELD_END, line_fields
 from airtally.operators.rows import evaluate_once
 from airtally.schema import CODE_FIELDS, DATE_FIELDS, DELAY_FIELDS, FLIGHT
 
@@ -71,3 +71,8 @@ def with_month(flights: DataFrame) -> DataFrame:
 def in_year(flights: DataFrame, year: int) -> DataFrame:
     """The flights of one year. In a table partitioned by year, the others are not read."""
     return flights.where(F.col("flight_year") == year)
+
+
+def lines_in_year(lines: DataFrame, year: int) -> DataFrame:
+    """The cleaned lines of one year. The others are dropped by their first field, unsplit."""
+    return lines.where(parse_int(F.substring_index("line", FIELD_END, 1)) == year)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally import catalog
 from airtally.catalog import TRIPS, Question
 from airtally.functions.numbers import two_decimals
-from airtally.plans.flights import in_year, parse_flights, with_date
+from airtally.plans.flights import lines_in_year, parse_flights, with_date
 from airtally.plans.punctuality import TOP_N
 from airtally.plans.trips import TRIP_FIELDS, TRIP_YEAR, dedupe_trips, to_trips
 from airtally.session import concurrently
@@ -106,9 +106,10 @@ def start_trips(
             rejected.upsert(flights.select("line", "fault").dropna().distinct())
             log.warning("Batch %d: %d lines went to %s", batch_id, faulty, REJECTED_TRIPS.name)
 
-    flights = parse_flights(messages, [*TRIP_FIELDS, "dep_delay"], keep=["line"])
+    lines = lines_in_year(messages, year)
+    flights = parse_flights(lines, [*TRIP_FIELDS, "dep_delay"], keep=["line"])
     fault = F.when(F.col("flight_date").isNull(), "date").when(F.col("dep_time").isNull(), "time")
-    checked = with_date(in_year(flights, year)).withColumns(
+    checked = with_date(flights).withColumns(
         {"fault": fault, "line": F.when(fault.isNotNull(), F.col("line"))}
     )
     return start_batches(TRIPS.name, checked, "append", load, options)

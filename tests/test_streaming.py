@@ -253,6 +253,19 @@ def test_a_late_message_joins_two_sessions(spark, topic, store, options):
     assert sizes_after(130) == [4, 1]
 
 
+def test_a_limit_on_lateness_closes_old_windows(spark, topic, store, options):
+    start = datetime.datetime(2009, 3, 2, 9, tzinfo=datetime.UTC)
+
+    for minutes in ([0, 55, 60], [0, 55]):
+        sent = [(0, 0, start + datetime.timedelta(minutes=m), None, None) for m in minutes]
+        topic.append(frame(spark, sent, ddl(MESSAGE)))
+        query = monitoring.start_feed_health(topic.stream(), store, options, "10 minutes")
+        wait_for([query], options)
+
+    windows = store.read(monitoring.FEED_HEALTH).orderBy("window_start").collect()
+    assert [window.messages for window in windows] == [1, 2, 1]
+
+
 def test_each_landed_file_is_appended_once(spark, options, tmp_path):
     def start(with_options: StreamOptions):
         lines = stream_lines(spark, str(tmp_path / "in"))
