@@ -15,6 +15,12 @@ from airtally.plans.flights import parse_flights
 from airtally.plans.quality import with_faults
 from airtally.schema import CSV_POSITIONS
 from airtally.sources.deliveries import read_archives, read_csv_files
+from airtally.sources.flight_table import (
+    FLIGHT_TABLE,
+    YEAR_PARTITION,
+    read_flight_table,
+    with_year_partition,
+)
 from airtally.sources.lines import read_lines, read_numbered_lines, write_lines
 from airtally.sources.topic import Topic
 
@@ -69,7 +75,8 @@ def build_flight_table(
     """Parse cleaned lines into the table `<output>/flights`, partitioned by year, and return it."""
     lines = read_numbered_lines(spark, source, pattern)
     flights = parse_flights(lines, keep=["file_name", "line_no"])
-    return _replace_partitioned(flights, f"{output}/flights", "flight_year")
+    _replace_partitioned(with_year_partition(flights), f"{output}/{FLIGHT_TABLE}", YEAR_PARTITION)
+    return read_flight_table(spark, output)
 
 
 def quarantine_lines(

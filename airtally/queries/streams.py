@@ -8,8 +8,8 @@ from airtally.jobs import batch, serving
 from airtally.plans.trips import to_trips
 from airtally.queries import sql
 from airtally.queries.dataset import Dataset, Workspace
-from airtally.schema import FLIGHT
 from airtally.sources.deliveries import stream_archives
+from airtally.sources.flight_table import read_flight_table
 from airtally.sources.lines import stream_lines
 from airtally.sources.tables import Store
 from airtally.streaming import changes, delays, ingest, monitoring, requests
@@ -130,7 +130,7 @@ def stream_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     lines = stream_lines(spark, Dataset(spark, data_dir).path("flight_lines"))
     work.drain(ingest.start_flight_files(lines, work.output, work.options))
-    months = work.read_output(ingest.FLIGHT_TABLE, FLIGHT).groupBy("flight_year", "flight_month")
+    months = read_flight_table(spark, work.output).groupBy("flight_year", "flight_month")
     return months.agg(
         F.count("*").alias("line_count"),
         F.count("arr_delay").alias("delay_count"),

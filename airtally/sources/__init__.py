@@ -1 +1 @@
-"""Readers and writers: deliveries, cleaned lines, the topic, results and keyed tables."""
+"""Readers and writers: deliveries, cleaned lines, flights, the topic, results, keyed tables."""

@@ -10,18 +10,17 @@ from airtally.operators.extraction import extract_archives
 from airtally.operators.joins import broadcast_if_small
 from airtally.plans import deliveries
 from airtally.plans.flights import parse_flights
+from airtally.sources.flight_table import FLIGHT_TABLE, YEAR_PARTITION, with_year_partition
 from airtally.sources.tables import WRITE_NO, Store, TableSpec
 from airtally.streaming.runner import StreamOptions, cached, start_appends, start_batches
 
 log = logging.getLogger(__name__)
 
-FLIGHT_TABLE = "flights"
-
 
 def start_flight_files(lines: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
     """Append every line, exactly once, to the typed table `<output>/flights`, split by year."""
-    flights = parse_flights(lines, keep=["file_name"])
-    return start_appends(FLIGHT_TABLE, flights, output, options, partition_by=["flight_year"])
+    flights = with_year_partition(parse_flights(lines, keep=["file_name"]))
+    return start_appends(FLIGHT_TABLE, flights, output, options, partition_by=[YEAR_PARTITION])
 
 
 def _keep_latest_delivery(rows: DataFrame, _spec: TableSpec) -> DataFrame:

@@ -1,8 +1,11 @@
 """Cleaned lines in text folders: reading, numbering, typing, validating and publishing them."""
 
+import re
+
 from airtally.jobs import ingest
-from airtally.plans.flights import in_year, parse_flights
+from airtally.plans.flights import parse_flights
 from airtally.session import temporary_settings
+from airtally.sources.flight_table import read_flight_table
 from airtally.sources.lines import read_lines, read_numbered_lines, write_flight_lines
 from airtally.sources.topic import FolderTopic
 from tests.support import EDGE_LINES, executed_plan, flights_frame, rows, write_text
@@ -53,9 +56,20 @@ def test_the_typed_table_is_read_by_year_and_replaced_by_a_rerun(spark, tmp_path
     flights = ingest.build_flight_table(spark, source, output, "new*")
 
     assert dict(flights.groupBy("flight_year").count().collect()) == {2007: 1, 2008: 8, None: 1}
-    of_2007 = in_year(flights, 2007)
+    of_2007 = read_flight_table(spark, output, 2007)
     assert rows(of_2007) == [("new.txt", 8, 2007, 1, 30, 2, "AA", "BOS", "ATL", 800, 1.0, -2.0)]
-    assert "PartitionFilters: [isnotnull(flight_year" in executed_plan(of_2007)
+    assert re.search(r"PartitionFilters: \[\(year#\d+ <=> 2007\)\]", executed_plan(of_2007))
+
+
+def test_implausible_years_are_kept_but_share_one_partition(spark, tmp_path):
+    # Made-up lines in which a row number has shifted all fields.
+    write_text(tmp_path / "in/shifted.txt", (f"{n} {EDGE_LINES[0]}" for n in range(500)))
+
+    flights = ingest.build_flight_table(spark, str(tmp_path / "in"), str(tmp_path))
+
+    assert sorted(row.flight_year for row in flights.collect()) == list(range(500))
+    assert len(list(tmp_path.glob("flights/year=*"))) == 1
+    assert read_flight_table(spark, str(tmp_path), 7).count() == 1
 
 
 def test_every_line_is_either_accepted_or_quarantined(spark, tmp_path):
