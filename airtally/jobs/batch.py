@@ -1,10 +1,11 @@
 """Answer the standing questions from cleaned lines and refresh the serving tables."""
 
 import logging
+import operator
 import time
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -54,36 +55,41 @@ def run_questions(
     question that fails is reported and does not stop the others.
     """
     questions, with_trips = catalog.choose_questions(names)
-    lines = read_lines(store.spark, source, pattern)
+    spark = store.spark
+    lines = read_lines(spark, source, pattern)
     started = time.monotonic()
 
-    def finished(name: str, error: Exception | None = None) -> Outcome:
-        outcome = Outcome(name, time.monotonic() - started, error)
-        if error:
-            log.error("%s failed after %.1f s", name, outcome.seconds, exc_info=error)
-        else:
-            log.info("%s finished after %.1f s", name, outcome.seconds)
-        return outcome
-
-    outcomes: list[Outcome] = []
-    steps: dict[str, Callable[[], None]] = {}
-    try:
-        if questions:
-            summary = _shared_by(questions, catalog.summarize_lines(lines, questions))
-            steps = {q.name: partial(_refresh, q, summary, output, store, n) for q in questions}
-    except Exception as error:
-        outcomes = [finished(question.name, error) for question in questions]
-    if with_trips:
-        steps[TRIPS.name] = partial(_refresh_trips, lines, output, store, year)
-
-    def attempt(name: str) -> Outcome:
+    def attempt(name: str, step: Callable[..., None], *arguments) -> Outcome:
         try:
-            steps[name]()
+            step(*arguments)
         except Exception as error:
-            return finished(name, error)
-        return finished(name)
+            return _outcome(name, started, error)
+        return _outcome(name, started)
 
-    return outcomes + concurrently(store.spark, attempt, steps)
+    def answer_aggregates() -> list[Outcome]:
+        try:
+            summary = _shared_by(questions, catalog.summarize_lines(lines, questions))
+        except Exception as error:
+            return [_outcome(question.name, started, error) for question in questions]
+        return concurrently(
+            spark, lambda q: attempt(q.name, _refresh, q, summary, output, store, n), questions
+        )
+
+    def answer_trips() -> list[Outcome]:
+        return [attempt(TRIPS.name, _refresh_trips, lines, output, store, year)]
+
+    passes = [answer_aggregates] if questions else []
+    passes += [answer_trips] if with_trips else []
+    return list(chain.from_iterable(concurrently(spark, operator.call, passes)))
+
+
+def _outcome(name: str, started: float, error: Exception | None = None) -> Outcome:
+    outcome = Outcome(name, time.monotonic() - started, error)
+    if error:
+        log.error("%s failed after %.1f s", name, outcome.seconds, exc_info=error)
+    else:
+        log.info("%s finished after %.1f s", name, outcome.seconds)
+    return outcome
 
 
 def raise_failures(outcomes: Iterable[Outcome]) -> None:

@@ -54,7 +54,11 @@ class KafkaTopic(Topic):
 
     def _subscribe(self, reader: filesystem.Reader) -> DataFrame:
         records = reader.options(**self.options).load(
-            format=self.FORMAT, subscribe=self._name, startingOffsets="earliest"
+            format=self.FORMAT,
+            subscribe=self._name,
+            startingOffsets="earliest",
+            # Cut the offset ranges, so that a few or uneven topic partitions occupy every core.
+            minPartitions=self._spark.sparkContext.defaultParallelism,
         )
         return records.select(
             F.col("partition").cast("bigint").alias("partition_id"),

@@ -80,6 +80,17 @@ def test_a_failing_question_is_reported_and_spares_the_others(source, store, tmp
         batch.raise_failures(outcomes)
 
 
+def test_unreadable_input_fails_every_question_and_keeps_the_tables(source, store, tmp_path):
+    batch.run_questions(["route_delay"], source, str(tmp_path), store)
+    # Made up to be corrupt.
+    (tmp_path / "in/more.txt.gz").write_bytes(b"not compressed")
+
+    outcomes = batch.run_questions(["all"], source, str(tmp_path), store)
+
+    assert [o.question for o in outcomes if o.error] == list(catalog.QUESTION_NAMES)
+    assert store.read(catalog.ROUTE_DELAY.table).count() == 2
+
+
 def test_lookups_normalize_keys_and_shorten_reused_codes(spark, store):
     codes = ["N0~(2)", "A=B", "N0"]
     lines = [f"2008 1 1 2 {code} BOS ATL 0700 {delay} 0 " for delay, code in enumerate(codes)]

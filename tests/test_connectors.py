@@ -10,8 +10,10 @@ import pytest
 from airtally import catalog
 from airtally.jobs.incremental import DELAY_PARTIALS
 from airtally.schema import ddl
+from airtally.session import temporary_settings
 from airtally.sources.tables import CassandraTable, Store
 from airtally.sources.topic import KafkaTopic, open_topic
+from airtally.streaming.runner import StreamOptions, start_batches, wait_for
 from tests.support import frame, lines_frame, rows
 
 KAFKA_RECORD = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
@@ -34,12 +36,19 @@ def test_lines_are_published_as_values_without_keys(spark, topic):
     assert (records.columns, rows(records)) == (["value"], [("",), ("a b ",)])
 
 
-def test_kafka_records_become_messages(spark, topic):
+def test_kafka_records_become_messages(spark, topic, tmp_path):
     sent = datetime.datetime(2009, 3, 2, tzinfo=datetime.UTC)
     records = [(b"k", "é ".encode(), 1, 7, sent), (None, None, 1, 8, sent)]
     frame(spark, records, KAFKA_RECORD).write.parquet(topic.options["path"])
 
-    assert rows(topic.read()) == [(1, 7, sent, "k", "é "), (1, 8, sent, None, None)]
+    streamed = []
+    options = StreamOptions(str(tmp_path / "checkpoints"), drain=True)
+    with temporary_settings(spark, {"spark.sql.streaming.schemaInference": "true"}):
+        stream = topic.stream(batch_limit=10)
+    query = start_batches("all", stream, "append", lambda b, _: streamed.extend(rows(b)), options)
+    wait_for([query], options)
+
+    assert rows(topic.read()) == streamed == [(1, 7, sent, "k", "é "), (1, 8, sent, None, None)]
 
 
 def test_a_cassandra_insert_never_raises_a_trips_delay(spark, tmp_path, monkeypatch):
