@@ -1,8 +1,9 @@
 """The trips table: one year's departures by route, date and time, with a delay in whole minutes."""
 
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import round_half_even, round_half_up
@@ -16,32 +17,35 @@ TRIP_KEY = (*ROUTE, "flight_date", "dep_time")
 # The flight fields that make up a trip's key.
 TRIP_FIELDS = (*DATE_FIELDS, *ROUTE, "dep_time")
 
+Delay = Literal["arrival", "departure"]
 
-def to_trips(
-    flights: DataFrame,
-    year: int = TRIP_YEAR,
-    delay: Literal["arrival", "departure"] = "arrival",
-) -> DataFrame:
-    """One trip per flight of the year that has a route, a real date and a departure time.
 
-    The "arrival" delay is for finished flights: halves round up, and flights without one are left
-    out. The "departure" delay is for the live feed: halves round to even, and a flight that has
-    reported none counts as on time. A delay beyond 32 bits drops the flight.
+def trip_delay(delay: Delay) -> Column:
+    """A flight's delay in whole minutes, or NULL if it has none that fits into 32 bits.
+
+    The "arrival" delay is for finished flights, and its halves round up. The "departure" delay is
+    for the live feed: halves round to even, and a flight that has reported none counts as on time.
     """
     match delay:
         case "arrival":
-            minutes = round_half_up(F.col("arr_delay"))
+            return round_half_up(F.col("arr_delay"))
         case "departure":
-            minutes = round_half_even(F.coalesce("dep_delay", F.lit(0.0)))
-        case _:
-            raise ValueError(f"delay must be 'arrival' or 'departure', not {delay!r}")
-    trips = with_date(in_year(flights, year)).select(*TRIP_KEY, minutes.alias("delay"))
+            return round_half_even(F.coalesce("dep_delay", F.lit(0.0)))
+    raise ValueError(f"delay must be 'arrival' or 'departure', not {delay!r}")
+
+
+def to_trips(flights: DataFrame, year: int = TRIP_YEAR, delay: Delay = "arrival") -> DataFrame:
+    """One trip per flight of the year that has a route, a real date, a time and a `trip_delay`."""
+    trips = with_date(in_year(flights, year)).select(*TRIP_KEY, trip_delay(delay).alias("delay"))
     return valid_rows(trips, trips.columns)
 
 
-def dedupe_trips(trips: DataFrame) -> DataFrame:
-    """One trip per key. Of flights that share route, date and time, the least delay stays."""
-    return trips.groupBy(*TRIP_KEY).agg(F.min("delay").alias("delay"))
+def dedupe_trips(trips: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
+    """One trip per key. Of flights that share route, date and time, the least delay stays.
+
+    Trips that differ in one of the further columns `apart_by` are not merged.
+    """
+    return trips.groupBy(*TRIP_KEY, *apart_by).agg(F.min("delay").alias("delay"))
 
 
 def departure_slots(trips: DataFrame) -> DataFrame:

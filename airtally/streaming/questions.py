@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally import catalog
 from airtally.catalog import TRIPS, Question
 from airtally.functions.numbers import two_decimals
+from airtally.operators.rows import all_present, valid_rows
 from airtally.plans.flights import lines_in_year, parse_flights, with_date
 from airtally.plans.punctuality import TOP_N
-from airtally.plans.trips import TRIP_FIELDS, TRIP_YEAR, dedupe_trips, to_trips
+from airtally.plans.trips import TRIP_FIELDS, TRIP_KEY, TRIP_YEAR, dedupe_trips, trip_delay
 from airtally.session import concurrently
 from airtally.sources.tables import Store, TableSpec
 from airtally.streaming.runner import StreamOptions, cached, start_batches, wait_for
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 # Lines of the trip year that could not be loaded, with the `fault` "date" or "time".
 REJECTED_TRIPS = TableSpec("rejected_trips", {"line": "string"}, {"fault": "string"})
 
+# Without this, a small cached batch would be written as one file per shuffle partition.
+_COALESCE_CACHED_ROWS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def run_questions(
     names: Iterable[str],
@@ -98,18 +102,30 @@ def start_trips(
         rejected.truncate()
 
     @cached
-    def load(flights: DataFrame, batch_id: int) -> None:
-        total, faulty = flights.agg(F.count("*"), F.count("fault")).first()
-        if total > faulty:
-            trips.upsert(dedupe_trips(to_trips(flights, year, "departure")))
+    def write(merged: DataFrame, batch_id: int) -> None:
+        is_trip = all_present(TRIPS.layout)
+        usable, faulty = merged.agg(F.count_if(is_trip), F.count("fault")).first()
+        if usable:
+            trips.upsert(merged.where(is_trip))
         if faulty:
-            rejected.upsert(flights.select("line", "fault").dropna().distinct())
-            log.warning("Batch %d: %d lines went to %s", batch_id, faulty, REJECTED_TRIPS.name)
+            rejected.upsert(valid_rows(merged, ["fault"]))
+            log.warning("Batch %d: %d lines went to %s", batch_id, faulty, rejected.spec.name)
+
+    def load(candidates: DataFrame, batch_id: int) -> None:
+        write(dedupe_trips(candidates, apart_by=["line", "fault"]), batch_id)
+
+    candidates = _trip_candidates(messages, year)
+    return start_batches(TRIPS.name, candidates, "append", load, options, _COALESCE_CACHED_ROWS)
+
 
+def _trip_candidates(messages: DataFrame, year: int) -> DataFrame:
+    """A trip, complete or not, per line of the year. One with a `fault` also keeps its `line`."""
     lines = lines_in_year(messages, year)
-    flights = parse_flights(lines, [*TRIP_FIELDS, "dep_delay"], keep=["line"])
+    flights = with_date(parse_flights(lines, [*TRIP_FIELDS, "dep_delay"], keep=["line"]))
     fault = F.when(F.col("flight_date").isNull(), "date").when(F.col("dep_time").isNull(), "time")
-    checked = with_date(flights).withColumns(
-        {"fault": fault, "line": F.when(fault.isNotNull(), F.col("line"))}
+    return flights.select(
+        *TRIP_KEY,
+        trip_delay("departure").alias("delay"),
+        F.when(fault.isNotNull(), F.col("line")).alias("line"),
+        fault.alias("fault"),
     )
-    return start_batches(TRIPS.name, checked, "append", load, options)
