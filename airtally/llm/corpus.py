@@ -41,12 +41,15 @@ def boxed(docs: DataFrame, without: Sequence[str] = ()) -> DataFrame:
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """A stored table of each different `text`, its least `doc_id`, a `text_id` and its `digest`.
+    """A stored table of each different `text`: its least `doc_id`, `text_id`, `digest`, `n_bytes`.
 
     Copies are merged inside each task before the shuffle, so a much copied text is no hot key.
     """
     merged = texts_of(docs).groupBy("text").agg(F.min("doc_id").alias("doc_id"))
-    named = merged.withColumns(
-        {"text_id": F.monotonically_increasing_id(), "digest": content_digest(F.col("text"))}
+    named = merged.select(
+        "*",
+        F.monotonically_increasing_id().alias("text_id"),
+        content_digest(F.col("text")).alias("digest"),
+        F.octet_length("text").alias("n_bytes"),
     )
     return stored(named, "distinct-texts")

@@ -8,16 +8,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm import bpe, packing, quality, secret_scan
+from airtally.llm.chat_layouts import canonical_turns
+from airtally.llm.chat_template import ChatTemplate, format_chats, masked_texts
 from airtally.llm.corpus import stored
+from airtally.llm.decontamination import Containment, find_items
+from airtally.llm.expressions import words_of
+from airtally.llm.jaccard_join import similar_groups
+from airtally.llm.license_scan import scan_licenses
+from airtally.llm.parity_sketch import Similarity
+from airtally.llm.substring_dedup import remove_repeats
+from airtally.llm.url_filter import judge_urls
 from airtally.llm.vocabulary import read_vocabulary
 from airtally.sources.scratch import scratch_folder
 
+# Verdict, host and path of the rules that `url_verdicts` applies.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the longest of `URL_RULES` that fits, and its verdict."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
 def packed_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize the documents, write them as matrices 2,048 ids wide, and return the row index."""
     vocabulary = read_vocabulary()
@@ -27,6 +51,40 @@ def packed_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.write_packed(tokens, scratch_folder(spark, "packed-tokens"), layout)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 85 % Jaccard similarity on four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return similar_groups(docs, Similarity(shingle_words=4, percent=85))
+
+
+def chat_read_back(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format JSON chat records, and report the turns and masked text that the output holds."""
+    formatted = F.col("formatted")
+    read_back = format_chats(canonical_turns(records), template).withColumns(
+        {
+            "turns": template.parse(formatted),
+            "loss": F.array_join(masked_texts(formatted, F.col("loss_spans")), ""),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return read_back.select(
+        "conv_id",
+        _count(F.col("turns")).alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        "layout",
+    )
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once all 20-word windows that came before are cut."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), window_words=20)
+    digest = F.sha2(F.array_join(words_of(F.col("text")), " "), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ledger row, with the verdicts of the base and the standard policy."""
     ledger = stored(quality.build_ledger(read_table(spark, data_dir, "documents")), "quality")
@@ -57,6 +115,23 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the words and items in ten-word runs that it quotes from the benchmark."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = find_items(docs, benchmark, Containment(probe_words=10, percent=100))
+    quotes = F.filter("matches", lambda match: match["verbatim"])
+    positions = F.flatten(F.transform(quotes, lambda x: F.sequence(x["start"], x["end"] - 1)))
+    items = F.sort_array(F.array_distinct(F.array_compact(quotes["item_id"]).cast("array<string>")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        _count(F.array_distinct(positions)).alias("n_hit"),
+        _count(items).alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.size(quotes) > 0).alias("contaminated"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     vocabulary = read_vocabulary()
@@ -69,5 +144,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, where they stand, and the most restrictive category among them."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
