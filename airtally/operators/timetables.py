@@ -1,9 +1,9 @@
 """Cheapest walks through a directed graph whose links change from day to day.
 
 Walks fan out widely at hubs, and a join would shuffle every extension of every walk. But a walk
-only meets the links of the few days after its start. The work is therefore cut by calendar week,
-and a task extends many walks at once in NumPy. The weeks are measured first; if one is too large
-for a task, joins compute the same result.
+only meets the links of the few days after its start. The work is therefore cut by the week of the
+start and by source, and a task extends many walks at once in NumPy. A group has at most one row
+per pair of linked nodes and day, so the graph bounds it however many questions are asked.
 """
 
 import sys
@@ -15,13 +15,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import lookup_join
 from airtally.operators.rows import stack
+from airtally.session import shuffle_partitions
 from airtally.sources.scratch import materialize
 
 # The functions below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_ROWS_PER_WEEK = 2_000_000
+SOURCE_GROUPS = 4
 
 _WEEK = 7
 _SOURCES_AT_ONCE = 32
@@ -41,41 +43,38 @@ class Pace:
         return [step * self.gap_days for step in range(self.steps)]
 
 
-def walk_costs(questions: DataFrame, links: DataFrame, pace: Pace) -> DataFrame:
-    """For each question, the least cost of being at its target after each step.
+def walk_costs(
+    questions: DataFrame, links: DataFrame, pace: Pace, source_groups: int = SOURCE_GROUPS
+) -> DataFrame:
+    """For each question about nodes with links, the least cost of being at its target per step.
 
     Both inputs have distinct rows of `src`, `dst` and `day`. A link has a whole-number `cost`; a
     question asks for walks that start on its day. The result adds the array `costs` to the
     questions, with NULL for the steps after which no walk is at `dst`.
     """
-    rows = materialize(stack([links, questions]), "timetable")
-    is_question = F.col("cost").isNull()
-    day = F.unix_date("day")
-    first_start = F.when(is_question, day).otherwise(day - max(pace.offsets))
-    weeks = F.sequence(F.floor(first_start / _WEEK), F.floor(day / _WEEK))
-    by_week = rows.withColumn("week", F.explode(weeks)).groupBy("week")
-
-    if not by_week.count().where(F.col("count") > MAX_ROWS_PER_WEEK).isEmpty():
-        return _walk_by_joins(rows.where(is_question).drop("cost"), rows.where(~is_question), pace)
-    return by_week.applyInArrow(
+    key = ["week", "source_group"]
+    rows = search_groups(questions, materialize(links, "timetable"), pace, source_groups)
+    groups = rows.repartition(shuffle_partitions(rows.sparkSession), *key).groupBy(key)
+    return groups.applyInArrow(
         lambda week: _walk_week(week, pace), "src string, dst string, day date, costs array<bigint>"
     )
 
 
-def _walk_by_joins(questions: DataFrame, links: DataFrame, pace: Pace) -> DataFrame:
-    reached = questions.selectExpr("src", "src AS dst", "day", "0L AS cost").distinct()
-    answers = questions.withColumn("costs", F.array().cast("array<bigint>"))
-    key = ["src", "dst", "day"]
-    for offset in pace.offsets:
-        onward = links.select("src", "dst", F.date_sub("day", offset), "cost")
-        onward = onward.toDF("dst", "next", "day", "step_cost")
-        moved = reached.join(onward, ["dst", "day"])
-        moved = moved.selectExpr("src", "next AS dst", "day", "cost + step_cost AS cost")
-        walks = stack([moved, reached]) if pace.may_wait else moved
-        reached = materialize(walks.groupBy(key).agg(F.min("cost").alias("cost")), "walks")
-        longer = F.array_append("costs", F.col("cost")).alias("costs")
-        answers = answers.join(reached, key, "left").select(*key, longer)
-    return answers
+def search_groups(
+    questions: DataFrame, links: DataFrame, pace: Pace, source_groups: int
+) -> DataFrame:
+    """The questions by `week` and `source_group`, with a copy of the links that each group needs."""
+    nodes = links.select(F.explode(F.array("src", "dst"))).distinct()
+    for end in ("src", "dst"):
+        questions = lookup_join(questions, nodes.toDF(end), [end], "left_semi")
+    day = F.unix_date("day")
+    asked = questions.withColumns(
+        {"week": F.floor(day / _WEEK), "source_group": F.pmod(F.hash("src"), source_groups)}
+    )
+    weeks = F.sequence(F.floor((day - max(pace.offsets)) / _WEEK), F.floor(day / _WEEK))
+    by_week = links.withColumn("week", F.explode(weeks))
+    copies = by_week.withColumn("source_group", F.explode(F.lit(list(range(source_groups)))))
+    return stack([copies, asked])
 
 
 def _walk_week(rows: pa.Table, pace: Pace) -> pa.Table:

@@ -16,13 +16,15 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Keep a sketch per route in memory; beyond 128 groups Spark would sort all rows of a task.
+SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "10000"}
+
 # Used unless the cluster or the caller has set them. No result depends on these.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Hubs make hot join keys. Split them even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keep a sketch per route in memory; beyond 128 groups Spark would sort all rows of a task.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "10000",
+    **SKETCHES_IN_MEMORY,
 }
 
 _SETTINGS_LOCK = threading.RLock()
@@ -48,6 +50,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and leave the session as it was found."""
