@@ -146,6 +146,7 @@ TRIPS = TableSpec(
     {**ROUTE_KEY, "flight_date": "date", "dep_time": "int"},
     {"delay": "int"},
     merge=keep_least,
+    date_key="flight_date",
 )
 
 QUESTION_NAMES = (*(question.name for question in AGGREGATE_QUESTIONS), TRIPS.name)
@@ -179,8 +180,13 @@ def summarize_flights(flights: DataFrame, questions: Sequence[Question]) -> Data
 
 
 def summarize_lines(lines: DataFrame, questions: Sequence[Question]) -> DataFrame:
-    """The same from cleaned lines. One that is cut off before its dest serves no question."""
-    return summarize_flights(parse_flights(lines, _fields(questions), reaching="dest"), questions)
+    """The same from cleaned lines."""
+    return summarize_flights(flights_for(lines, questions), questions)
+
+
+def flights_for(lines: DataFrame, questions: Sequence[Question]) -> DataFrame:
+    """The fields that the questions read. A line that is cut off before its dest serves none."""
+    return parse_flights(lines, _fields(questions), reaching="dest")
 
 
 def _fields(questions: Sequence[Question]) -> list[str]:

@@ -16,7 +16,6 @@ from airtally.plans.trips import TRIP_YEAR
 from airtally.queries import all_queries
 from airtally.schema import CSV_POSITIONS, ROUTE, TRIP_REQUEST, Layout, ddl
 from airtally.session import build_session
-from airtally.sources.deliveries import stream_archives
 from airtally.sources.filesystem import stream_parquet
 from airtally.sources.lines import read_lines, stream_lines
 from airtally.sources.tables import ParquetTable, Store
@@ -37,7 +36,11 @@ _SHARED = {
     "questions": {"nargs": "+", "choices": ("all", *catalog.QUESTION_NAMES)},
     "--store": {"required": True, "help": "serving tables: a folder or cassandra://KEYSPACE"},
     "--pattern": {"help": "read only the files whose names match, such as '*2008*.txt'"},
-    "--keep-names": {"action": "store_true", "help": "write a subfolder for each cleaned file"},
+    "--keep-names": {
+        "action": argparse.BooleanOptionalAction,
+        "default": True,
+        "help": "write a subfolder for each cleaned file, which publish and merge need (default)",
+    },
     "-n": {"type": int, "default": TOP_N, "help": "length of rankings (default: %(default)s)"},
     "--year": {"type": int, "default": TRIP_YEAR, "help": "year of trips (default: %(default)s)"},
 }
@@ -95,6 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("publish", _publish, "source", "--pattern")
     sub.add_argument("topic", help=_TOPIC_HELP)
+    sub.add_argument("--append", action="store_true", help="add to the messages that are there")
     sub.set_defaults(pattern=ingest.PUBLISHED_FILES)
 
     batch_arguments = ("source", "output", "questions", "--store", "-n", "--year", "--pattern")
@@ -194,7 +198,8 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Send cleaned lines to the topic."""
-    ingest.publish_lines(spark, args.source, open_topic(spark, args.topic), args.pattern)
+    topic = open_topic(spark, args.topic)
+    ingest.publish_lines(spark, args.source, topic, args.pattern, args.append)
 
 
 def _batch(spark: SparkSession, args: Arguments) -> int:
@@ -246,8 +251,7 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
             lines = stream_lines(spark, args.source, max_files=args.batch_limit)
             query = start_flight_files(lines, args.output, options)
         case "archive_deliveries":
-            archives = stream_archives(spark, args.source, args.batch_limit)
-            query = start_archive_deliveries(archives, store, options)
+            query = start_archive_deliveries(args.source, store, options, args.batch_limit)
         case "trip_requests":
             requests = stream_parquet(spark, args.source, TRIP_REQUEST, args.batch_limit)
             query = start_trip_answers(requests, store, args.output, options)

@@ -125,7 +125,7 @@ def _refresh(question: Question, summary: DataFrame, output: str, store: Store,
 
 def _refresh_trips(lines: DataFrame, output: str, store: Store, year: int) -> None:
     slots = export_departure_slots(arrival_trips(lines, year), f"{output}/{TRIPS.name}")
-    store.table(TRIPS).upsert(slots)
+    store.table(TRIPS).reload(slots)
 
 
 def arrival_trips(lines: DataFrame, year: int = TRIP_YEAR) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.catalog import TRIPS
-from airtally.jobs.batch import load_trips
 from airtally.operators.aggregates import with_mean
 from airtally.operators.joins import broadcast_if_small
 from airtally.operators.rows import valid_rows
 from airtally.plans.flights import parse_flights
-from airtally.plans.trips import trip_changes
+from airtally.plans.trips import dedupe_trips, trip_changes
 from airtally.schema import ROUTE
+from airtally.sources.scratch import materialize
 from airtally.sources.tables import Store, TableSpec, add_up
 
 _SERVICE = (*ROUTE, "carrier")
@@ -54,6 +54,6 @@ def _totals(partials: DataFrame) -> DataFrame:
 
 def upsert_trips(trips: DataFrame, store: Store) -> DataFrame:
     """Merge trips into the trips table, and return all its rows with what happened to each."""
-    before = store.read(TRIPS)
-    load_trips(trips, store)
-    return trip_changes(before, store.read(TRIPS))
+    before, incoming = store.read(TRIPS), materialize(dedupe_trips(trips), "incoming-trips")
+    store.table(TRIPS).upsert(incoming)
+    return trip_changes(before, incoming)

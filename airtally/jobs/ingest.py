@@ -35,14 +35,13 @@ def ingest_archives(
     source: str,
     output: str,
     positions: Sequence[int] = CSV_POSITIONS,
-    keep_names: bool = False,
+    keep_names: bool = True,
 ) -> DataFrame:
     """Turn the zipped CSV files under `source` into cleaned lines, skipping what is broken.
 
-    `<output>/lines` gets the plain text; with `keep_names` it has a subfolder per CSV file, so that
-    later jobs can choose files by name. `<output>/extracted` gets the rows that `extract_archives`
-    describes, which are also returned: its partition `kind=line` is a line table that tells where
-    each line came from, and the others report on every archive and member.
+    `<output>/lines` gets the plain text, with a subfolder for each CSV file. Publishing and merging
+    go by those names, so turn `keep_names` off, for fewer and larger files, only if neither follows.
+    `<output>/extracted` gets the rows that `extract_archives` describes, which are also returned.
     """
     extracted = extract_archives(read_archives(spark, source), positions)
     return _store_extracted(extracted, output, keep_names)
@@ -53,7 +52,7 @@ def extract_csv_columns(
     source: str,
     output: str,
     positions: Sequence[int] = CSV_POSITIONS,
-    keep_names: bool = False,
+    keep_names: bool = True,
 ) -> DataFrame:
     """Like `ingest_archives`, for a folder of CSV files that came unzipped."""
     extracted = extract_csv_files(read_csv_files(spark, source), positions)
@@ -61,11 +60,15 @@ def extract_csv_columns(
 
 
 def _store_extracted(extracted: DataFrame, output: str, keep_names: bool) -> DataFrame:
-    named = extracted.withColumn("file_name", deliveries.cleaned_file_name())
-    stored = _replace_partitioned(named, f"{output}/extracted", "kind")
-    write_lines(stored.where(F.col("kind") == "line"), output, keep_names)
-    if failed := deliveries.failures(stored).count():
-        log.warning("%d files or members failed; see `problem` in %s/extracted", failed, output)
+    folder = f"{output}/extracted"
+    stored = _replace(extracted, folder)
+    lines = deliveries.extracted_lines(stored)
+    write_lines(lines.withColumn("file_name", deliveries.cleaned_file_name()), output, keep_names)
+    failed, multiline = stored.agg(F.count("problem"), F.sum("multiline_records")).first()
+    if failed:
+        log.warning("%d files or members failed; see `problem` in %s", failed, folder)
+    if multiline:
+        log.warning("%d records held line breaks; see `multiline_records` in %s", multiline, folder)
     return stored
 
 
@@ -75,7 +78,7 @@ def build_flight_table(
     """Parse cleaned lines into the table `<output>/flights`, partitioned by year, and return it."""
     lines = read_numbered_lines(spark, source, pattern)
     flights = parse_flights(lines, keep=["file_name", "line_no"])
-    _replace_partitioned(with_year_partition(flights), f"{output}/{FLIGHT_TABLE}", YEAR_PARTITION)
+    _replace(with_year_partition(flights), f"{output}/{FLIGHT_TABLE}", YEAR_PARTITION)
     return read_flight_table(spark, output)
 
 
@@ -84,23 +87,30 @@ def quarantine_lines(
 ) -> DataFrame:
     """Set faulty lines aside, and return them with their `faults`.
 
-    One pass fills `<output>/checked/status=accepted`, which other jobs can take as their source,
-    and `<output>/checked/status=quarantined`.
+    One pass fills the partitions of `<output>/checked.parquet`: `status=quarantined`, and
+    `status=accepted`, which other jobs can take as their source.
     """
     status = F.when(F.col("faults") == "", "accepted").otherwise("quarantined")
     checked = with_faults(read_numbered_lines(spark, source, pattern)).withColumn("status", status)
-    stored = _replace_partitioned(checked, f"{output}/checked", "status")
+    stored = _replace(checked, f"{output}/checked.parquet", "status")
     return stored.where(F.col("status") == "quarantined").drop("status")
 
 
 def publish_lines(
-    spark: SparkSession, source: str, topic: Topic, pattern: str = PUBLISHED_FILES
+    spark: SparkSession,
+    source: str,
+    topic: Topic,
+    pattern: str = PUBLISHED_FILES,
+    append: bool = False,
 ) -> None:
     """Send every line of the cleaned files whose names match the pattern to the topic."""
-    topic.publish(read_lines(spark, source, pattern))
+    lines = read_lines(spark, source, pattern)
+    if lines.isEmpty():
+        log.warning("No file in %s matches %s and has lines, so nothing is sent", source, pattern)
+    topic.publish(lines, append)
 
 
-def _replace_partitioned(rows: DataFrame, folder: str, column: str) -> DataFrame:
-    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "static")
+def _replace(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)

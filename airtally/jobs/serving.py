@@ -4,6 +4,8 @@ Requests come as a DataFrame, so one call serves a single question or a day's wo
 may be in any case and padded with white space. A request that finds nothing gives no row.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from airtally.plans.punctuality import TOP_N
 from airtally.plans.requests import normalize_requests
 from airtally.sources.tables import Store
 
+# Requests for more distinct dates than this read the whole trips table.
+PRUNING_LIMIT_DATES = 3660
+
 # The questions that have an overall report, each with the function that orders and cuts it.
 REPORTS = {
     catalog.TOP_AIRPORTS.name: (catalog.TOP_AIRPORTS, punctuality.top_airports),
@@ -58,10 +63,20 @@ def plan_trips(store: Store, requests: DataFrame) -> DataFrame:
     """Both legs for each trip request. Here a request that finds nothing gives a row of NULLs."""
     stops = normalize_requests(requests, ("x", "y", "z"))
     routes = stops.selectExpr("stack(2, x, y, y, z) AS (origin, dest)")
-    trips = narrow_if_few(store.read(catalog.TRIPS), routes)
+    trips = narrow_if_few(store.read(catalog.TRIPS, _travel_dates(requests)), routes)
     return itineraries.plan_trips(itineraries.Legs.of(trips), requests)
 
 
+def _travel_dates(requests: DataFrame) -> set[datetime.date] | None:
+    """The days on which the legs of the requests are flown, or None if there are too many."""
+    real = requests.select("flight_date").where(F.year("flight_date").between(1, 9999))
+    starts = {date for (date,) in real.distinct().head(PRUNING_LIMIT_DATES + 1)}
+    if len(starts) > PRUNING_LIMIT_DATES:
+        return None
+    gap = datetime.timedelta(itineraries.GAP_DAYS)
+    return starts | {start + gap for start in starts if start <= datetime.date.max - gap}
+
+
 def table_totals(store: Store) -> DataFrame:
     """Control totals for comparing runs: each serving table's rows and the sum of its figures."""
     figures = [(question.table, question.row_total()) for question in catalog.AGGREGATE_QUESTIONS]

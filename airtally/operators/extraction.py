@@ -1,14 +1,15 @@
 """Cut columns out of delivered CSV files, zipped or plain, inside Spark tasks.
 
 This runs in Python because Spark cannot open ZIP archives, and its CSV reader can neither number a
-file's records nor tell a short record from one with empty fields.
-Neither format can be split, so a delivered file is the unit of parallel work.
+file's records nor tell a short record from one with empty fields. Neither format can be split, so
+a delivered file is the unit of parallel work. It is streamed through once, whatever its size.
 
 The CSV form is UTF-8 with a header. Quoted fields may hold commas, doubled quotes and line breaks,
-invalid bytes become U+FFFD, and an empty line is no record.
+invalid bytes become U+FFFD, a byte order mark is ignored, and an empty line is no record.
 """
 
 import csv
+import hashlib
 import io
 import itertools
 import lzma
@@ -16,15 +17,13 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections import Counter, deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import suppress
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import IO
 
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.csv as arrow_csv
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +37,9 @@ from airtally.schema import CSV_POSITIONS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEMBER_SUFFIX = ".csv"
-
-# A file gives either all of its lines or none. Up to this size they are held back until its end
-# is reached; a larger file is read twice instead, so that a task's memory stays bounded.
-HOLD_BACK_BYTES = 512 * 2**20
 CHUNK_LINES = 10_000
 
-# The file size from which Arrow's CSV reader is worth setting up.
-ARROW_FROM_BYTES = 64 * 2**10
+_READ_AHEAD_BYTES = 2**20
 
 # What reading a broken, encrypted or misshapen file can raise.
 _DAMAGE = (
@@ -61,14 +55,19 @@ _DAMAGE = (
     ValueError,
 )
 
-_CHUNKS = pa.schema(
+_EXTRACTED = pa.schema(
     {
         "kind": pa.string(),
+        "delivery_id": pa.binary(),
         "file_path": pa.string(),
-        "modified_micros": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "member_no": pa.int32(),
         "member_name": pa.string(),
-        "raw_bytes": pa.int64(),
         "problem": pa.string(),
+        "raw_bytes": pa.int64(),
+        "cleaned_bytes": pa.int64(),
+        "line_count": pa.int64(),
+        "multiline_records": pa.int64(),
         "first_line_no": pa.int64(),
         "lines": pa.list_(pa.string()),
     }
@@ -86,19 +85,24 @@ _LAYOUTS = pa.schema(
 Opener = Callable[[], IO[bytes]]
 
 
-def extract_archives(archives: DataFrame, positions: Sequence[int] = CSV_POSITIONS) -> DataFrame:
+def extract_archives(
+    archives: DataFrame, positions: Sequence[int] = CSV_POSITIONS, with_lines: bool = True
+) -> DataFrame:
     """The cleaned lines of all `*.csv` members, together with what happened to each file.
 
     `kind` tells the rows apart. There is one "file" row per archive and one "member" row per CSV
-    member, with its declared size in `raw_bytes`; either has a `problem` if it failed. Each data
-    record of a sound member gives a "line" row, with the chosen `positions` in `line`.
+    member, with its declared size in `raw_bytes`. Either has a `problem` if it failed. A sound
+    member has its `line_count`, `cleaned_bytes` and the `multiline_records` whose line holds a line
+    break. Unless `with_lines` is off, "chunk" rows hold the `lines`, made of the chosen `positions`.
+
+    A member may fail after some of its chunks are out; `plans.deliveries` leaves those aside.
     """
-    return _extract(archives, _archive_rows, positions)
+    return _extract(archives, _archive_rows, positions, with_lines)
 
 
 def extract_csv_files(files: DataFrame, positions: Sequence[int] = CSV_POSITIONS) -> DataFrame:
     """Like `extract_archives`, for CSV files that came unzipped and so have no members."""
-    return _extract(files, _plain_file_rows, positions)
+    return _extract(files, _plain_file_rows, positions, with_lines=True)
 
 
 def csv_layouts(files: DataFrame) -> DataFrame:
@@ -106,101 +110,87 @@ def csv_layouts(files: DataFrame) -> DataFrame:
     return _map_files(files, _layout_rows, _LAYOUTS)
 
 
-def _extract(files: DataFrame, rows_of: Callable, positions: Sequence[int]) -> DataFrame:
+def _extract(
+    files: DataFrame, rows_of: Callable, positions: Sequence[int], with_lines: bool
+) -> DataFrame:
     if not positions or min(positions) < 0:
         raise ValueError(f"Positions must be column numbers from 0, not {list(positions)}")
-    chunks = _map_files(files, partial(rows_of, positions=tuple(positions)), _CHUNKS)
-    return chunks.select("*", F.posexplode_outer("lines").alias("offset", "line")).select(
-        "kind",
-        "file_path",
-        F.timestamp_micros("modified_micros").alias("modified_at"),
-        "member_name",
-        "raw_bytes",
-        "problem",
-        (F.col("first_line_no") + F.col("offset")).alias("line_no"),
-        "line",
-    )
+
+    def wanted_rows(open_file: Opener, size: int) -> Iterator[dict]:
+        rows = rows_of(open_file, size, positions)
+        return (row for row in rows if with_lines or row["kind"] != "chunk")
+
+    return _map_files(files, wanted_rows, _EXTRACTED)
 
 
 def _map_files(
-    files: DataFrame, rows_of: Callable[[bytes], Iterator[dict]], schema: pa.Schema
+    files: DataFrame, rows_of: Callable[[Opener, int], Iterator[dict]], schema: pa.Schema
 ) -> DataFrame:
-    """Apply `rows_of` to the bytes of every file, handing rows back in batches of bounded size."""
+    """Apply `rows_of` to every file, handing rows back in batches of bounded size."""
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for batch in batches:
-            for path, modified, content in zip(*batch.columns):
-                source = {"file_path": path.as_py(), "modified_micros": modified.as_py()}
-                for row in rows_of(content.as_py()):
-                    pending.append(source | row)
-                    size += 1 + len(row.get("lines", ()))
-                    if size >= CHUNK_LINES:
-                        yield pa.RecordBatch.from_pylist(pending, schema)
-                        pending, size = [], 0
+        for file in itertools.chain.from_iterable(batch.to_struct_array() for batch in batches):
+            path, modified, file_size, location, content = file.as_py().values()
+            content = content or b""
+            identity = repr((path, modified, zlib.crc32(content))).encode()
+            source = {
+                "delivery_id": hashlib.blake2b(identity, digest_size=16).digest(),
+                "file_path": path,
+                "modified_at": modified,
+                "member_no": 0,
+            }
+            for row in rows_of(partial(_open, location, content), file_size or len(content)):
+                pending.append(source | row)
+                size += 1 + len(row.get("lines", ()))
+                if size >= CHUNK_LINES:
+                    yield pa.RecordBatch.from_pylist(pending, schema)
+                    pending, size = [], 0
         if pending:
             yield pa.RecordBatch.from_pylist(pending, schema)
 
-    columns = files.select("file_path", F.unix_micros("modified_at"), "file_bytes")
-    return columns.mapInArrow(in_task, from_arrow_schema(schema))
+    columns = ("file_path", F.unix_micros("modified_at"), "file_size", "location", "file_bytes")
+    return files.select(*columns).mapInArrow(in_task, from_arrow_schema(schema))
+
+
+def _open(location: str | None, content: bytes) -> IO[bytes]:
+    if location is None:
+        return io.BytesIO(content)
+    store, path = FileSystem.from_uri(location)
+    return io.BufferedReader(store.open_input_file(path), _READ_AHEAD_BYTES)
 
 
-def _archive_rows(content: bytes, positions: Sequence[int]) -> Iterator[dict]:
+def _archive_rows(open_file: Opener, _size: int, positions: Sequence[int]) -> Iterator[dict]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        with open_file() as stream, zipfile.ZipFile(stream) as archive:
+            for number, member in enumerate(archive.infolist(), 1):
+                if member.filename.endswith(MEMBER_SUFFIX):
+                    status = {"kind": "member", "raw_bytes": member.file_size}
+                    for row in _csv_rows(status, partial(archive.open, member), positions):
+                        yield row | {"member_no": number, "member_name": member.filename}
     except _DAMAGE as error:
         yield {"kind": "file", "problem": _describe(error)}
-        return
-    yield {"kind": "file"}
-    for member in archive.infolist():
-        if member.filename.endswith(MEMBER_SUFFIX):
-            rows = _csv_rows("member", partial(archive.open, member), member.file_size, positions)
-            yield from (row | {"member_name": member.filename} for row in rows)
+    else:
+        yield {"kind": "file"}
 
 
-def _plain_file_rows(content: bytes, positions: Sequence[int]) -> Iterator[dict]:
-    return _csv_rows("file", partial(io.BytesIO, content), len(content), positions)
+def _plain_file_rows(open_file: Opener, size: int, positions: Sequence[int]) -> Iterator[dict]:
+    return _csv_rows({"kind": "file", "raw_bytes": size}, open_file, positions)
 
 
-def _csv_rows(kind: str, open_file: Opener, size: int, positions: Sequence[int]) -> Iterator[dict]:
-    status = {"kind": kind, "raw_bytes": size}
+def _csv_rows(status: dict, open_file: Opener, positions: Sequence[int]) -> Iterator[dict]:
+    """A CSV file's chunks of lines, and then its status with the totals or the problem."""
+    totals = {"line_count": 0, "cleaned_bytes": 0, "multiline_records": 0}
     try:
-        lines = _checked_lines(open_file, size, positions)
+        for lines in itertools.batched(_cleaned_lines(open_file, positions), CHUNK_LINES):
+            yield {"kind": "chunk", "first_line_no": totals["line_count"] + 1, "lines": lines}
+            totals["line_count"] += len(lines)
+            totals["cleaned_bytes"] += len("".join(lines).encode()) + len(lines)
+            totals["multiline_records"] += sum("\n" in line or "\r" in line for line in lines)
     except _DAMAGE as error:
         yield status | {"problem": _describe(error)}
-        return
-    yield status
-    for index, chunk in enumerate(itertools.batched(lines, CHUNK_LINES)):
-        yield {"kind": "line", "first_line_no": index * CHUNK_LINES + 1, "lines": chunk}
-
-
-def _checked_lines(open_file: Opener, size: int, positions: Sequence[int]) -> Iterable[str]:
-    """The lines of a file that has been read to its end without failing."""
-    if size > HOLD_BACK_BYTES:
-        deque(_cleaned_lines(open_file, positions), maxlen=0)
-        return _cleaned_lines(open_file, positions)
-    if size >= ARROW_FROM_BYTES:
-        with suppress(pa.ArrowException):
-            return _regular_lines(open_file, positions)
-    return list(_cleaned_lines(open_file, positions))
-
-
-def _regular_lines(open_file: Opener, positions: Sequence[int]) -> Iterable[str]:
-    """Like `_cleaned_lines` but several times faster. Refuses ragged files and invalid UTF-8."""
-    names = [f"f{position}" for position in positions]
-    types = dict.fromkeys(names, pa.string())
-    with open_file() as stream:
-        records = arrow_csv.read_csv(
-            stream,
-            arrow_csv.ReadOptions(autogenerate_column_names=True, use_threads=False),
-            arrow_csv.ParseOptions(newlines_in_values=True),
-            arrow_csv.ConvertOptions(include_columns=list(types), column_types=types),
-        )
-    fields = (pc.replace_substring(records[name], FIELD_END, SPACE_MARK) for name in names)
-    lines = pc.binary_join_element_wise(*fields, "", FIELD_END)[1:]
-    if pc.any(pc.match_substring(lines, "\r")).as_py():
-        raise pa.ArrowInvalid("a CRLF inside a field may have been cut at the end of a block")
-    return lines.to_numpy()
+    else:
+        yield status | totals
 
 
 def _cleaned_lines(open_file: Opener, positions: Sequence[int]) -> Iterator[str]:
@@ -216,10 +206,11 @@ def _cleaned_lines(open_file: Opener, positions: Sequence[int]) -> Iterator[str]
             yield FIELD_END.join(fields) + FIELD_END
 
 
-def _layout_rows(content: bytes) -> Iterator[dict]:
-    records = _records(io.BytesIO(content))
-    header = next(records, [])
-    widths = Counter(map(len, records))
+def _layout_rows(open_file: Opener, _size: int) -> Iterator[dict]:
+    with open_file() as stream:
+        records = _records(stream)
+        header = next(records, [])
+        widths = Counter(map(len, records))
     yield {
         "header": header,
         "record_count": widths.total(),
@@ -229,7 +220,7 @@ def _layout_rows(content: bytes) -> Iterator[dict]:
 
 def _records(stream: IO[bytes]) -> Iterator[list[str]]:
     csv.field_size_limit(2**31 - 1)
-    return filter(None, csv.reader(io.TextIOWrapper(stream, "utf-8", "replace", newline="")))
+    return filter(None, csv.reader(io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="")))
 
 
 def _describe(error: Exception) -> str:

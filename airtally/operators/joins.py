@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
-PUSHDOWN_LIMIT_ROWS = 100
+PUSHDOWN_LIMIT_KEYS = 100
 
 _BYTES_PER_FIELD = 16
 
@@ -42,11 +42,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 def narrow_if_few(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """The table, or a part of it that still has every row that matches a row of `wanted`.
 
-    A few wanted keys become a filter that reaches the storage, so that answering one request does
+    A few distinct keys become a filter that reaches the storage, so that answering one request does
     not read the whole table. Many keys are left to the join that follows.
     """
-    keys = wanted.head(PUSHDOWN_LIMIT_ROWS + 1)
-    if len(keys) <= PUSHDOWN_LIMIT_ROWS:
+    keys = wanted.distinct().head(PUSHDOWN_LIMIT_KEYS + 1)
+    if len(keys) <= PUSHDOWN_LIMIT_KEYS:
         for name in wanted.columns:
             table = table.where(F.col(name).isin({key[name] for key in keys} - {None}))
     return table

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 CLEANED_SUFFIX = ".txt"
 
+_CSV_FILE = ["delivery_id", "member_no"]
+
 
 def cleaned_file_name() -> Column:
     """The name of the cleaned file for a CSV file: `2008/april.csv` gives `april.csv.txt`."""
@@ -12,27 +14,28 @@ def cleaned_file_name() -> Column:
     return F.concat(csv_name, F.lit(CLEANED_SUFFIX))
 
 
-def extracted_lines(extracted: DataFrame) -> DataFrame:
-    """The cleaned lines, each with the file, member and record that it came from."""
-    lines = extracted.where(F.col("kind") == "line")
-    return lines.select("file_path", "member_name", "line_no", "line")
+def extracted_lines(extracted: DataFrame, *further: str) -> DataFrame:
+    """The cleaned lines of the sound CSV files, each with its file, member and record number.
+
+    This reads `extracted` twice, so that should be stored.
+    """
+    failed = extracted.where(F.col("problem").isNotNull()).select(_CSV_FILE)
+    chunks = extracted.where(F.col("kind") == "chunk").join(failed, _CSV_FILE, "left_anti")
+    lines = chunks.select("*", F.posexplode("lines").alias("offset", "line"))
+    line_no = (F.col("first_line_no") + F.col("offset")).alias("line_no")
+    return lines.select("file_path", "member_name", line_no, "line", *further)
 
 
 def failures(extracted: DataFrame) -> DataFrame:
     """The files and members that gave no lines, and why. A whole file has no `member_name`."""
-    failed = extracted.where((F.col("kind") != "line") & F.col("problem").isNotNull())
+    failed = extracted.where(F.col("problem").isNotNull())
     return failed.select("file_path", "member_name", "problem")
 
 
 def ingest_statistics(extracted: DataFrame) -> DataFrame:
     """One row: archives found, bytes of CSV in them, and bytes and lines of cleaned text."""
-
-    def total(size: Column) -> Column:
-        return F.coalesce(F.sum(size), F.lit(0))
-
+    totals = ("raw_bytes", "cleaned_bytes", "line_count")
     return extracted.agg(
         F.count_if(F.col("kind") == "file").alias("archives"),
-        total(F.col("raw_bytes")).alias("raw_bytes"),
-        total(F.octet_length("line") + len("\n")).alias("cleaned_bytes"),
-        F.count("line").alias("line_count"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in totals),
     )

@@ -69,7 +69,7 @@ def with_month(flights: DataFrame) -> DataFrame:
 
 
 def in_year(flights: DataFrame, year: int) -> DataFrame:
-    """The flights of one year. On a typed table, this filter is pushed down to the scan."""
+    """The flights of one year. On the typed table, only that partition is read."""
     return flights.where(F.col("flight_year") == year)
 
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from airtally.functions.dates import END_OF_DAY, NOON, START_OF_DAY
 from airtally.operators.joins import lookup_join
-from airtally.operators.rows import valid_rows
+from airtally.operators.rows import evaluate_once, valid_rows
 from airtally.plans.requests import answer_once, normalize_requests
 from airtally.schema import ROUTE
+from airtally.session import shuffle_partitions
 
+GAP_DAYS = 2
 ROUTE_DAY = (*ROUTE, "flight_date")
 
 # In the tables of first and second legs, `flight_date` is the day on which the whole trip starts.
@@ -45,15 +47,21 @@ def best_legs_by_half(trips: DataFrame, cutoff: int = NOON) -> DataFrame:
 
 
 def _least_delayed(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
+    best = trips.groupBy(*keys).agg(F.min(_packed()).alias("best"))
+    return best.select(*keys, *_unpacked("best", "dep_time", "delay"))
+
+
+def _packed() -> Column:
     # The minimum of a struct would make Spark sort all trips. Two ints fit into one bigint with
     # the same order, whose minimum is found by hash aggregation.
     unsigned_time = F.col("dep_time").cast("bigint") + 2**31
-    packed = F.shiftleft(F.col("delay").cast("bigint"), 32) + unsigned_time
-    best = trips.groupBy(*keys).agg(F.min(packed).alias("best"))
-    return best.select(
-        *keys,
-        (F.col("best").bitwiseAND(2**32 - 1) - 2**31).cast("int").alias("dep_time"),
-        F.shiftright("best", 32).cast("int").alias("delay"),
+    return F.shiftleft(F.col("delay").cast("bigint"), 32) + unsigned_time
+
+
+def _unpacked(packed: str, time: str, delay: str) -> tuple[Column, Column]:
+    return (
+        (F.col(packed).bitwiseAND(2**32 - 1) - 2**31).cast("int").alias(time),
+        F.shiftright(packed, 32).cast("int").alias(delay),
     )
 
 
@@ -65,21 +73,28 @@ class Legs:
     second: DataFrame
 
     @classmethod
-    def of(cls, trips: DataFrame, gap_days: int = 2, cutoff: int = NOON) -> "Legs":
-        """First legs leave by the cutoff time; second legs from then on, `gap_days` later."""
-        first = best_legs(trips, START_OF_DAY, cutoff).select(
+    def of(cls, trips: DataFrame, gap_days: int = GAP_DAYS, cutoff: int = NOON) -> "Legs":
+        """First legs leave by the cutoff time; second legs from then on, `gap_days` later.
+
+        Both come from one aggregation, so a query that uses both scans the trips once.
+        """
+        time = F.col("dep_time")
+        best = trips.groupBy(*ROUTE_DAY).agg(
+            F.min(F.when(time.between(START_OF_DAY, cutoff), _packed())).alias("early"),
+            F.min(F.when(time.between(cutoff, END_OF_DAY), _packed())).alias("late"),
+        )
+        best = evaluate_once(best)
+        first = valid_rows(best, ["early"]).select(
             F.col("origin").alias("x"),
             F.col("dest").alias("y"),
             "flight_date",
-            F.col("dep_time").alias("first_time"),
-            F.col("delay").alias("first_delay"),
+            *_unpacked("early", "first_time", "first_delay"),
         )
-        second = best_legs(trips, cutoff, END_OF_DAY).select(
+        second = valid_rows(best, ["late"]).select(
             F.col("origin").alias("y"),
             F.col("dest").alias("z"),
             F.col("flight_date").alias("second_date"),
-            F.col("dep_time").alias("second_time"),
-            F.col("delay").alias("second_delay"),
+            *_unpacked("late", "second_time", "second_delay"),
         )
         return cls(first, second.withColumn("flight_date", F.date_sub("second_date", gap_days)))
 
@@ -112,9 +127,16 @@ def plan_outcomes(plans: DataFrame) -> DataFrame:
     )
 
 
-def all_itineraries(legs: Legs) -> DataFrame:
-    """The best trip for every x, y, z and start date that has both legs."""
-    trips = legs.first.join(legs.second, ["y", "flight_date"])
+def all_itineraries(legs: Legs, hub_parts: int = 8) -> DataFrame:
+    """The best trip for every x, y, z and start date that has both legs.
+
+    A hub's day gives its inbound times its outbound legs, which Spark does not foresee when it sizes
+    tasks. So the inbound legs are split into `hub_parts`, and the tasks are kept from being merged.
+    """
+    key, tasks = ["y", "flight_date", "part"], shuffle_partitions(legs.first.sparkSession)
+    inbound = legs.first.withColumn("part", F.pmod(F.hash("x"), hub_parts))
+    outbound = legs.second.withColumn("part", F.explode(F.lit(list(range(hub_parts)))))
+    trips = inbound.repartition(tasks, *key).join(outbound.repartition(tasks, *key), key)
     leg_columns = ("first_time", "first_delay", "second_time", "second_delay")
     return trips.select(
         "x", "y", "z", "flight_date", *leg_columns, total_delay().alias("total_delay")

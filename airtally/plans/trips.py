@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import round_half_even, round_half_up
-from airtally.operators.rows import valid_rows
+from airtally.operators.rows import stack, valid_rows
 from airtally.plans.flights import in_year, with_date
 from airtally.schema import DATE_FIELDS, ROUTE
 
@@ -55,9 +55,10 @@ def departure_slots(trips: DataFrame) -> DataFrame:
     )
 
 
-def trip_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every trip after an upsert, with its `old_delay` and the `outcome` for it."""
-    both = after.join(before.withColumnRenamed("delay", "old_delay"), list(TRIP_KEY), "left")
+def trip_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Every trip after merging incoming into stored ones, with its `old_delay` and `outcome`."""
+    either = stack([stored.withColumn("old_delay", F.col("delay")), incoming])
+    both = either.groupBy(*TRIP_KEY).agg(*(F.min(c).alias(c) for c in ("old_delay", "delay")))
     outcome = (
         F.when(F.col("old_delay").isNull(), "inserted")
         .when(F.col("delay") < F.col("old_delay"), "lowered")

@@ -66,9 +66,9 @@ class Dataset:
         """The lines of all other cleaned files."""
         return self.lines().where(~matches_pattern(F.col("file_name"), PUBLISHED_FILES))
 
-    def messages(self) -> DataFrame:
-        """The topic as a stream, from its start."""
-        return FolderTopic(self.spark, self.folder, "flight_messages.parquet").stream()
+    def messages(self, batch_limit: int | None = None) -> DataFrame:
+        """The topic as a stream, from its start, with up to `batch_limit` files per micro-batch."""
+        return FolderTopic(self.spark, self.folder, "flight_messages.parquet").stream(batch_limit)
 
 
 class Workspace:
@@ -80,7 +80,9 @@ class Workspace:
         self.output = f"{folder}/output"
         self.store = Store(spark, f"{folder}/tables")
         self.topic = FolderTopic(spark, f"{folder}/topic")
-        self.options = StreamOptions(f"{folder}/checkpoints", drain=True)
+        # The checkpoints serve a single run, so the state need only be spread over today's cores.
+        cores = spark.sparkContext.defaultParallelism
+        self.options = StreamOptions(f"{folder}/checkpoints", drain=True, state_partitions=cores)
 
     def drain(self, query: StreamingQuery) -> None:
         """Wait until a query that was started with `options` has processed all its input."""

@@ -20,27 +20,28 @@ WEEKDAY_CARRIER_DELAY = (4, 6, 37)
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned line of every record in the zipped deliveries, skipping what is broken."""
     source = Dataset(spark, data_dir).path("flight_archives")
-    extracted = ingest.ingest_archives(spark, source, Workspace(spark).output)
+    extracted = ingest.ingest_archives(spark, source, Workspace(spark).output, keep_names=False)
     return deliveries.extracted_lines(extracted)
 
 
 def ingest_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many archives, raw bytes, cleaned bytes and lines an ingest handles."""
     archives = read_archives(spark, Dataset(spark, data_dir).path("flight_archives"))
-    return deliveries.ingest_statistics(extract_archives(archives))
+    return deliveries.ingest_statistics(extract_archives(archives, with_lines=False))
 
 
 def ingest_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives and members that have to be delivered again, and what is wrong with each."""
     archives = read_archives(spark, Dataset(spark, data_dir).path("flight_archives"))
-    return deliveries.failures(extract_archives(archives))
+    return deliveries.failures(extract_archives(archives, with_lines=False))
 
 
 def extract_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday, carrier and arrival delay, cut out of every record of the unzipped deliveries."""
     source = Dataset(spark, data_dir).path("csv_files")
-    output = Workspace(spark).output
-    extracted = ingest.extract_csv_columns(spark, source, output, WEEKDAY_CARRIER_DELAY)
+    extracted = ingest.extract_csv_columns(
+        spark, source, Workspace(spark).output, WEEKDAY_CARRIER_DELAY, keep_names=False
+    )
     return deliveries.extracted_lines(extracted).drop("member_name")
 
 
@@ -48,7 +49,8 @@ def archives_to_route_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's ten best carriers, from zipped deliveries to the serving table in one run."""
     work, question = Workspace(spark), catalog.CARRIERS_BY_ROUTE
     source = Dataset(spark, data_dir).path("flight_archives")
-    lines = deliveries.extracted_lines(ingest.ingest_archives(spark, source, work.output))
+    extracted = ingest.ingest_archives(spark, source, work.output, keep_names=False)
+    lines = deliveries.extracted_lines(extracted)
     batch.reload_tables([question], parse_flights(lines, question.fields), work.store)
     return serving.stored_answer(work.store, question)
 

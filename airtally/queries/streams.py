@@ -8,13 +8,11 @@ from airtally.jobs import batch, serving
 from airtally.plans.trips import to_trips
 from airtally.queries import sql
 from airtally.queries.dataset import Dataset, Workspace
-from airtally.sources.deliveries import stream_archives
 from airtally.sources.flight_table import read_flight_table
 from airtally.sources.lines import stream_lines
 from airtally.sources.tables import Store
 from airtally.streaming import changes, delays, ingest, monitoring, requests
 from airtally.streaming.questions import run_questions
-from airtally.streaming.replay import replay
 
 
 def _run(spark: SparkSession, data_dir: str, name: str) -> Store:
@@ -113,11 +111,8 @@ TRIP_PLANS_SQL = f"SELECT * FROM {sql.trip_plans(sql.trips(sql.MESSAGES, sql.DEP
 
 
 def stream_all_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of the eight serving tables, fed by a job that stops midway and resumes."""
-    work = Workspace(spark)
-    for messages in replay(Dataset(spark, data_dir).read("flight_messages"), work.topic, steps=2):
-        run_questions(["all"], messages, work.store, work.options)
-    return serving.table_totals(work.store)
+    """Control totals of the eight serving tables after one job has fed them all from the topic."""
+    return serving.table_totals(_run(spark, data_dir, "all"))
 
 
 TABLE_TOTALS_SQL = sql.table_totals(
@@ -147,9 +142,8 @@ FROM {sql.LINES} GROUP BY ALL
 
 def stream_archive_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned lines of each CSV file's latest sound delivery."""
-    work = Workspace(spark)
-    archives = stream_archives(spark, Dataset(spark, data_dir).path("flight_archives"))
-    work.drain(ingest.start_archive_deliveries(archives, work.store, work.options))
+    source, work = Dataset(spark, data_dir).path("flight_archives"), Workspace(spark)
+    work.drain(ingest.start_archive_deliveries(source, work.store, work.options))
     return ingest.delivered_lines(work.store)
 
 
@@ -277,8 +271,7 @@ FROM {sql.trip_plans(sql.trips(sql.FLIGHTS))}
 
 
 def stream_ranking_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The carriers that entered or left an airport's top ten, with the topic fed in three parts."""
-    work = Workspace(spark)
-    for messages in replay(Dataset(spark, data_dir).read("flight_messages"), work.topic, steps=3):
-        work.drain(changes.start_ranking_changes(messages, work.store, work.options))
+    """The carriers that entered or left an airport's top ten with each file of the topic."""
+    messages, work = Dataset(spark, data_dir).messages(batch_limit=1), Workspace(spark)
+    work.drain(changes.start_ranking_changes(messages, work.store, work.options))
     return work.store.read(changes.RANKING_CHANGES)

@@ -39,10 +39,13 @@ MESSAGE = {
     "line": "string",
 }
 
-# One delivered file, zipped or plain.
+# One delivered file, zipped or plain, as a row of a table that many were packed into.
 ARCHIVE = {"file_path": "string", "modified_at": "timestamp", "file_bytes": "binary"}
 CSV_FILE = {"file_path": "string", "file_text": "string"}
 
+# A delivered file on its way to being unpacked. It has either its bytes or a location and a size.
+DELIVERY = {**ARCHIVE, "location": "string", "file_size": "bigint"}
+
 # Questions put to the serving tables. A trip goes from x to y and then on to z.
 ORIGIN_REQUEST = {"request_id": "bigint", "origin": "string"}
 ROUTE_REQUEST = {"request_id": "bigint", "origin": "string", "dest": "string"}

@@ -1,77 +1,118 @@
-"""Delivered files: a folder tree, or a Parquet table into which many small files were packed."""
+"""Delivered files: a folder tree, or a Parquet table into which many small files were packed.
 
-from urllib.parse import unquote, urlsplit
+Either way a delivery is a row of `schema.DELIVERY`. A packed file brings its bytes along. One in a
+tree has only its `location`, and the task that unpacks it opens it there, so it can be of any size.
 
+Tasks list the tree as well. Spark's own listing would pass over empty files and over names that
+start with `_` or `.`, and those are deliveries like any other.
+"""
+
+import sys
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from airtally.functions.text import matches_pattern
-from airtally.schema import ARCHIVE, CSV_FILE, ddl
+from airtally.schema import ARCHIVE, CSV_FILE, DELIVERY, ddl
+from airtally.session import shuffle_partitions
 from airtally.sources import filesystem
-from airtally.sources.filesystem import Reader
+
+# The functions below travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ARCHIVE_PATTERN = "*.zip"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRIES = pa.schema(
+    {
+        "file_path": pa.string(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "file_size": pa.int64(),
+        "location": pa.string(),
+        "is_folder": pa.bool_(),
+    }
+)
 
 
 def read_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Every `*.zip` file at any depth, with the columns of `schema.ARCHIVE`."""
-    if filesystem.is_parquet(spark, root):
-        return _packed_archives(spark.read, root)
-    return _read_tree(spark, root, ARCHIVE_PATTERN)
+    """Every `*.zip` file at any depth."""
+    if filesystem.is_parquet(root):
+        return _archives(_conform(spark.read.schema(ddl(ARCHIVE)).parquet(root)))
+    return spread(list_archives(spark, root))
 
 
-def stream_archives(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Like `read_archives`, as a stream.
+def list_archives(spark: SparkSession, root: str) -> DataFrame:
+    """The `*.zip` files that a folder tree holds now, not yet `spread` over the cluster."""
+    return _archives(_list_tree(spark, root))
 
-    A path is read once, so a redelivery needs a new one. Files of zero bytes are passed over.
-    """
-    reader = filesystem.file_stream(spark, max_files)
-    if filesystem.is_parquet(spark, root):
-        return _packed_archives(reader, filesystem.watchable(spark, root))
-    return _relative_to(root, _binary_files(reader, root, ARCHIVE_PATTERN))
+
+def stream_packed_archives(
+    spark: SparkSession, path: str, max_files: int | None = None
+) -> DataFrame:
+    """The archives of a Parquet table, as a stream of its files."""
+    return _archives(_conform(filesystem.stream_parquet(spark, path, ARCHIVE, max_files)))
 
 
 def read_csv_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file at any depth, with the columns of `schema.ARCHIVE`."""
-    if not filesystem.is_parquet(spark, root):
-        return _read_tree(spark, root, "*")
-    files = spark.read.schema(ddl(CSV_FILE)).parquet(root)
-    return files.select(
-        "file_path",
-        F.lit(None).cast("timestamp").alias("modified_at"),
-        F.col("file_text").cast("binary").alias("file_bytes"),
-    )
+    """Every file at any depth."""
+    if filesystem.is_parquet(root):
+        files = spark.read.schema(ddl(CSV_FILE)).parquet(root)
+        return _conform(files.withColumnRenamed("file_text", "file_bytes"))
+    return spread(_list_tree(spark, root))
 
 
-def _packed_archives(reader: Reader, path: str) -> DataFrame:
-    files = reader.schema(ddl(ARCHIVE)).parquet(path)
-    return files.where(matches_pattern(F.col("file_path"), ARCHIVE_PATTERN))
+def spread(listed: DataFrame) -> DataFrame:
+    """Deal listed files out to many tasks. Spark would go by the tiny size of the list."""
+    return listed.repartition(shuffle_partitions(listed.sparkSession))
 
 
-def _binary_files(reader: Reader, root: str, pattern: str) -> DataFrame:
-    return reader.load(
-        root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, pathGlobFilter=pattern
-    )
+def _archives(files: DataFrame) -> DataFrame:
+    return files.where(matches_pattern(F.col("file_path"), ARCHIVE_PATTERN))
 
 
-def _relative_to(root: str, files: DataFrame) -> DataFrame:
-    prefix = filesystem.qualified(files.sparkSession, root).rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+def _conform(files: DataFrame) -> DataFrame:
+    columns = {name: F.col(name) if name in files.columns else F.lit(None) for name in DELIVERY}
+    return files.select(*(value.cast(DELIVERY[name]).alias(name) for name, value in columns.items()))
 
 
-def _read_tree(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    scan = _binary_files(spark.read, root, pattern)
-    files = _relative_to(root, scan)
-
-    # Spark lists files of zero bytes but does not scan them. They are failed deliveries that
-    # have to be reported, so they are taken from its listing.
-    prefix = urlsplit(filesystem.qualified(spark, root)).path.rstrip("/") + "/"
-    paths = [(unquote(urlsplit(uri).path).removeprefix(prefix),) for uri in scan.inputFiles()]
-    empty = spark.createDataFrame(paths, "file_path string").subtract(files.select("file_path"))
-    return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
+def _list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """One task lists the root, and the folders in it are then searched side by side."""
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(root)
+    top = spark.range(1, numPartitions=1).select(
+        F.lit("").alias("file_path"),
+        F.lit(filesystem.task_uri(spark, root)).alias("location"),
+        F.lit(True).alias("is_folder"),
+    )
+    schema = from_arrow_schema(_ENTRIES)
+    children = spread(top.mapInArrow(partial(_open_folders, False), schema))
+    entries = children.mapInArrow(partial(_open_folders, True), schema)
+    return _conform(entries.where(~F.col("is_folder")))
+
+
+def _open_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its contents, and pass files on."""
+    for batch in batches:
+        entries = batch.to_pylist()
+        yield pa.RecordBatch.from_pylist([x for x in entries if not x["is_folder"]], _ENTRIES)
+        for folder in (entry for entry in entries if entry["is_folder"]):
+            yield pa.RecordBatch.from_pylist(list(_contents(folder, recursive)), _ENTRIES)
+
+
+def _contents(folder: dict, recursive: bool) -> Iterator[dict]:
+    store, path = FileSystem.from_uri(folder["location"])
+    for info in store.get_file_info(FileSelector(path, recursive=recursive)):
+        below = info.path.removeprefix(path).lstrip("/")
+        yield {
+            "file_path": f"{folder['file_path']}/{below}".lstrip("/"),
+            "modified_at": info.mtime,
+            "file_size": info.size,
+            "location": f"{folder['location'].rstrip('/')}/{quote(below)}",
+            "is_folder": info.type == FileType.Directory,
+        }

@@ -3,6 +3,10 @@
 They go through Hadoop's client, so a path may be on HDFS, an object store or a local disk.
 """
 
+import re
+from collections.abc import Sequence
+from urllib.parse import quote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -29,6 +33,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(target).toString()
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which Arrow's file systems reach a path from inside a task."""
+    return quote(re.sub("^s3[an]:", "s3:", qualified(spark, path)), safe=":/@")
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder does not exist."""
     fs, target = _resolve(spark, folder)
@@ -37,17 +46,9 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(target)]
 
 
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether the path, or else the first data file inside it, is named as Parquet."""
-    if path.rstrip("/").endswith(".parquet"):
-        return True
-    fs, target = _resolve(spark, path)
-    listing = fs.listStatusIterator(target)
-    while listing.hasNext():
-        name = listing.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name.endswith(".parquet")
-    return False
+def is_parquet(path: str) -> bool:
+    """Whether the path is named `*.parquet`, or is a `column=value` partition of such a table."""
+    return bool(re.search(r"\.parquet(/[^/=]+=[^/]*)*/*$", path))
 
 
 def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
@@ -80,12 +81,12 @@ class WrittenFolder:
     Writing fails if the folder exists, so `remove` cannot reach data from anywhere else.
     """
 
-    def __init__(self, rows: DataFrame, path: str):
+    def __init__(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()):
         self._spark = rows.sparkSession
         self._path = path
         self._schema = rows.schema
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, mode="errorifexists")
+        writer.partitionBy(*partition_by).parquet(path, mode="errorifexists")
 
     def read(self) -> DataFrame:
         """The rows that were written."""

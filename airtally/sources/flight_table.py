@@ -1,6 +1,6 @@
 """The typed flight table: `<output>/flights`, in Parquet, with a partition for each year."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.schema import FLIGHT, ddl
@@ -18,18 +18,16 @@ _COLUMNS = {"file_name": "string", "line_no": "bigint", **FLIGHT}
 
 def with_year_partition(flights: DataFrame) -> DataFrame:
     """Add the column by which the table is partitioned."""
-    return flights.withColumn(YEAR_PARTITION, _partition_of(F.col("flight_year")))
+    year = F.col("flight_year")
+    return flights.withColumn(YEAR_PARTITION, F.when(year.between(*_PARTITIONED_YEARS), year))
 
 
-def read_flight_table(spark: SparkSession, output: str, year: int | None = None) -> DataFrame:
-    """The normalized flights with their source lines. With a `year`, only its partition is read."""
-    reader = spark.read.schema(ddl({**_COLUMNS, YEAR_PARTITION: "int"}))
-    flights = reader.parquet(f"{output}/{FLIGHT_TABLE}")
-    if year is not None:
-        in_partition = F.col(YEAR_PARTITION).eqNullSafe(_partition_of(F.lit(year)))
-        flights = flights.where(in_partition & (F.col("flight_year") == year))
-    return flights.select(*_COLUMNS)
-
+def read_flight_table(spark: SparkSession, output: str) -> DataFrame:
+    """The normalized flights with their source lines.
 
-def _partition_of(year: Column) -> Column:
-    return F.when(year.between(*_PARTITIONED_YEARS), year)
+    `flight_year` is taken from the partition where there is one, so any filter on it prunes.
+    """
+    reader = spark.read.schema(ddl({**_COLUMNS, YEAR_PARTITION: "int"}))
+    flights, partition = reader.parquet(f"{output}/{FLIGHT_TABLE}"), F.col(YEAR_PARTITION)
+    usual = flights.where(partition.isNotNull()).withColumn("flight_year", partition)
+    return usual.union(flights.where(partition.isNull())).select(*_COLUMNS)

@@ -1,8 +1,9 @@
-"""Cleaned lines: a folder of text files, or a Parquet table that holds such a folder's lines."""
+"""Cleaned lines: a folder of text files, or a table `*.parquet` that holds their lines."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.codes import SPACE_MARK
 from airtally.functions.text import cleaned_line, matches_pattern
 from airtally.operators.joins import broadcast_if_small
 from airtally.schema import FLIGHT, LINE, ddl
@@ -13,7 +14,7 @@ from airtally.sources.scratch import materialize
 
 def read_lines(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
     """`file_name` and `line` of all files, or of those whose names match the pattern."""
-    read = _line_table if filesystem.is_parquet(spark, path) else _text_files
+    read = _line_table if filesystem.is_parquet(path) else _text_files
     return _matching(read(spark.read, path), pattern).select("file_name", "line")
 
 
@@ -23,7 +24,7 @@ def read_numbered_lines(spark: SparkSession, path: str, pattern: str | None = No
     A large text file is still read in blocks by many tasks. Counting the lines of each block then
     tells every block at which number it starts.
     """
-    if filesystem.is_parquet(spark, path):
+    if filesystem.is_parquet(path):
         return _matching(_line_table(spark.read, path), pattern)
 
     # Row ids are consecutive within a block. They are stored, because a second scan might cut the
@@ -44,7 +45,7 @@ def stream_lines(
 ) -> DataFrame:
     """Like `read_lines`, as a stream that takes up to `max_files` new files per micro-batch."""
     reader = filesystem.file_stream(spark, max_files)
-    read = _line_table if filesystem.is_parquet(spark, path) else _text_files
+    read = _line_table if filesystem.is_parquet(path) else _text_files
     lines = read(reader, filesystem.watchable(spark, path))
     return _matching(lines, pattern).select("file_name", "line")
 
@@ -71,18 +72,20 @@ def _matching(lines: DataFrame, pattern: str | None) -> DataFrame:
     return lines.where(matches_pattern(F.col("file_name"), pattern)) if pattern else lines
 
 
-def write_lines(lines: DataFrame, output: str, keep_names: bool = False) -> str:
+def write_lines(lines: DataFrame, output: str, keep_names: bool = True) -> str:
     """Write the `line` column as the text folder `<output>/lines`, and return that path.
 
     Spark names its files itself. With `keep_names`, each `file_name` gets a subfolder, which the
-    readers above take as the name of the files in it.
+    readers above take as the name of the files in it. A line break inside a line is written as `~`.
     """
     folder, names = f"{output}/lines", ["file_name"] if keep_names else []
-    writer = lines.select(*names, "line").write.partitionBy(names)
+    unbroken = F.regexp_replace("line", r"\r\n?|\n", SPACE_MARK).alias("line")
+    writer = lines.select(*names, unbroken).write.partitionBy(names)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
     return folder
 
 
 def write_flight_lines(flights: DataFrame, output: str) -> str:
     """Write typed flights as cleaned lines to `<output>/lines`, and return that path."""
-    return write_lines(flights.select(cleaned_line(*map(F.col, FLIGHT)).alias("line")), output)
+    lines = flights.select(cleaned_line(*map(F.col, FLIGHT)).alias("line"))
+    return write_lines(lines, output, keep_names=False)

@@ -14,7 +14,7 @@ from airtally.sources.lines import read_lines, write_lines
 def write_result(rows: DataFrame, keys: Sequence[str], value: str, output: str) -> str:
     """Write one line per row to `<output>/lines`, replacing earlier ones, and return that path."""
     line = F.concat_ws("\t", joined_key(*keys), value)
-    return write_lines(rows.select(line.alias("line")), output)
+    return write_lines(rows.select(line.alias("line")), output, keep_names=False)
 
 
 def split_entries(lines: DataFrame) -> DataFrame:

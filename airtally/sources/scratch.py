@@ -7,6 +7,8 @@ table stays; the shared folder is expected to have a retention policy.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return WrittenFolder(rows, scratch_folder(rows.sparkSession, label)).read()
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for a table that is removed again at the end of the block."""
+    folder = WrittenFolder(rows, scratch_folder(rows.sparkSession, label))
+    try:
+        yield folder.read()
+    finally:
+        folder.remove()
+
+
 class LoopState:
     """The table that an iteration rewrites in every pass. Only its newest version is kept."""
 

@@ -1,9 +1,11 @@
 """Keyed tables, in Parquet folders or in Cassandra, that can be read, upserted and reloaded."""
 
+import datetime
 import re
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -17,6 +19,9 @@ from airtally.sources import filesystem
 # Orders the writes to one table while a merge rule runs.
 WRITE_NO = "write_no"
 
+_MONTH_PARTITION = "month"
+
+Dates = Collection[datetime.date]
 MergeRule = Callable[[DataFrame, "TableSpec"], DataFrame]
 
 
@@ -37,12 +42,16 @@ def add_up(rows: DataFrame, spec: "TableSpec") -> DataFrame:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and columns, and what happens when a key is written again."""
+    """A table's name and columns, and what happens when a key is written again.
+
+    A table with a `date_key` is laid out by that column, and can be read for chosen dates.
+    """
 
     name: str
     keys: Layout
     values: Layout
     merge: MergeRule = keep_newest
+    date_key: str | None = None
 
     @property
     def layout(self) -> Layout:
@@ -62,8 +71,8 @@ class Table(ABC):
         self.spec = spec
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the storage."""
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """The current rows, or those of some dates. Filters on key columns reach the storage."""
 
     @abstractmethod
     def upsert(self, rows: DataFrame) -> None:
@@ -80,6 +89,12 @@ class Table(ABC):
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], ddl(self.spec.layout)).limit(0)
 
+    def _on(self, dates: Dates | None, rows: DataFrame) -> DataFrame:
+        if dates is None:
+            return rows
+        listed = ", ".join(f"DATE '{date}'" for date in sorted(dates))
+        return rows.where(f"{self.spec.date_key} IN ({listed or 'NULL'})")
+
     def _merged(self, writes: list[DataFrame]) -> DataFrame:
         """What is left after the given writes, oldest first."""
         if len(writes) == 1:
@@ -105,6 +120,9 @@ class ParquetTable(Table):
     put its `_SUCCESS` marker there, and `read` merges the subfolders. An upsert therefore costs
     what its own rows cost, an interrupted write is invisible, and a DataFrame from `read` is a
     snapshot that later writes do not change.
+
+    With a `date_key`, a subfolder has a partition for each month, in which rows are in date order.
+    A read opens only the months asked for, and merges only those that several writes have touched.
     """
 
     FOLD_EVERY = 8
@@ -115,9 +133,15 @@ class ParquetTable(Table):
         self.folder = folder
         self._own_writes: dict[_Span, tuple[filesystem.WrittenFolder, float]] = {}
 
-    def read(self) -> DataFrame:
-        current = self._current(self._spans())
-        return self._merged([self._scan(span) for span in current]) if current else self._no_rows()
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        writes = [self._partitions(span, dates) for span in self._current(self._spans())]
+        versions = Counter(name for write in writes for name in write)
+        once = [path for write in writes for name, path in write.items() if versions[name] == 1]
+        again = [[path for name, path in write.items() if versions[name] > 1] for write in writes]
+        if not any(again):
+            return self._on(dates, self._scan(once))
+        merged = self._merged([self._scan(paths) for paths in again if paths])
+        return self._on(dates, merged.union(self._scan(once)) if once else merged)
 
     def upsert(self, rows: DataFrame) -> None:
         spans = self._spans()
@@ -128,7 +152,8 @@ class ParquetTable(Table):
         while number % (reach * self.FOLD_EVERY) == 0:
             reach *= self.FOLD_EVERY
         absorbed = [span for span in self._current(spans) if span.first > number - reach]
-        merged = self._merged([*map(self._scan, absorbed), rows])
+        earlier = [self._scan(self._partitions(span).values()) for span in absorbed]
+        merged = self._merged([*earlier, rows])
         self._write(merged, _Span(absorbed[0].first if absorbed else number, number))
 
     def reload(self, rows: DataFrame) -> None:
@@ -148,8 +173,20 @@ class ParquetTable(Table):
     def _path(self, span: _Span) -> str:
         return f"{self.folder}/writes-{span.first:09d}-{span.last:09d}"
 
-    def _scan(self, span: _Span) -> DataFrame:
-        return self.spark.read.schema(ddl(self.spec.layout)).parquet(self._path(span))
+    def _partitions(self, span: _Span, dates: Dates | None = None) -> dict[str, str]:
+        """The paths of a subfolder's partitions, by name, that can hold any of the dates."""
+        if not self.spec.date_key:
+            return {"": self._path(span)}
+        prefix = f"{_MONTH_PARTITION}="
+        names = {x for x in filesystem.entries(self.spark, self._path(span)) if x.startswith(prefix)}
+        if dates is not None:
+            names &= {f"{prefix}{date.replace(day=1)}" for date in dates}
+        return {name: f"{self._path(span)}/{name}" for name in sorted(names)}
+
+    def _scan(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return self._no_rows()
+        return self.spark.read.schema(ddl(self.spec.layout)).parquet(*paths)
 
     def _spans(self) -> list[_Span]:
         names = filesystem.entries(self.spark, self.folder)
@@ -171,8 +208,14 @@ class ParquetTable(Table):
 
     def _write(self, rows: DataFrame, span: _Span) -> None:
         # In key order, the statistics of Parquet pages let a read by key skip most of a file.
-        ordered = rows.sortWithinPartitions(*self.spec.keys)
-        written = filesystem.WrittenFolder(ordered, self._path(span))
+        partition_by, order = [], list(self.spec.keys)
+        if date := self.spec.date_key:
+            partition_by = [_MONTH_PARTITION]
+            order.sort(key=lambda name: name != date)
+            by_month = rows.withColumn(_MONTH_PARTITION, F.trunc(date, "month"))
+            rows = by_month.hint("rebalance", _MONTH_PARTITION)
+        ordered = rows.sortWithinPartitions(*partition_by, *order)
+        written = filesystem.WrittenFolder(ordered, self._path(span), partition_by)
         self._own_writes[span] = written, time.monotonic()
         self._remove_own_outdated_writes()
 
@@ -194,12 +237,15 @@ class CassandraTable(Table):
         super().__init__(spark, spec)
         self.options = {"keyspace": keyspace, "table": spec.name}
 
-    def read(self) -> DataFrame:
-        return self.spec.conform(self.spark.read.load(format=self.FORMAT, **self.options))
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        rows = self.spark.read.load(format=self.FORMAT, **self.options)
+        return self._on(dates, self.spec.conform(rows))
 
     def upsert(self, rows: DataFrame) -> None:
         if self.spec.merge is keep_least:
-            rows = self._merged([self.read().join(rows, list(self.spec.keys), "left_semi"), rows])
+            # The connector can turn an inner join on the whole key into reads of just those rows.
+            keys = list(self.spec.keys)
+            rows = self._merged([rows.select(keys).join(self.read(), keys), rows])
         elif self.spec.merge is not keep_newest:
             raise ValueError(f"Table {self.spec.name} needs atomic writes; keep it in a folder")
         self.spec.conform(rows).write.save(format=self.FORMAT, mode="append", **self.options)
@@ -223,6 +269,6 @@ class Store:
             return CassandraTable(self.spark, spec, keyspace)
         return ParquetTable(self.spark, spec, f"{self.location}/{spec.name}")
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The current rows of one table."""
-        return self.table(spec).read()
+    def read(self, spec: TableSpec, dates: Dates | None = None) -> DataFrame:
+        """The current rows of one table, or those of some dates."""
+        return self.table(spec).read(dates)

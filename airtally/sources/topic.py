@@ -14,8 +14,8 @@ class Topic(ABC):
     """Messages with the columns of `schema.MESSAGE`, always read from the earliest one."""
 
     @abstractmethod
-    def publish(self, lines: DataFrame) -> None:
-        """Send each value of the `line` column as one message without a key."""
+    def publish(self, lines: DataFrame, append: bool = False) -> None:
+        """Send each `line` as a message without a key: to an empty topic, unless to `append`."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -29,7 +29,7 @@ class Topic(ABC):
 class KafkaTopic(Topic):
     """A Kafka topic. Needs Spark's Kafka connector.
 
-    Publishing appends, because Spark cannot delete messages; to start over, use a new topic.
+    Spark cannot delete messages, so publishing refuses a topic that has some unless it may append.
     """
 
     FORMAT = "kafka"
@@ -39,7 +39,9 @@ class KafkaTopic(Topic):
         self._name = name
         self.options = {"kafka.bootstrap.servers": brokers}
 
-    def publish(self, lines: DataFrame) -> None:
+    def publish(self, lines: DataFrame, append: bool = False) -> None:
+        if not append and not self.read().isEmpty():
+            raise ValueError(f"Topic {self._name} has messages; use a new one or ask to append")
         writer = lines.select(F.col("line").alias("value")).write.options(**self.options)
         writer.save(format=self.FORMAT, mode="append", topic=self._name)
 
@@ -72,7 +74,7 @@ class KafkaTopic(Topic):
 class FolderTopic(Topic):
     """Messages in the Parquet files of `<root>/<name>`; a new file there is new input.
 
-    Publishing starts from an empty topic.
+    Publishing replaces the messages, unless it may append.
     """
 
     # `monotonically_increasing_id` keeps a row's position within its task in the low 33 bits.
@@ -82,8 +84,10 @@ class FolderTopic(Topic):
         self._spark = spark
         self._path = f"{root}/{name}"
 
-    def publish(self, lines: DataFrame) -> None:
+    def publish(self, lines: DataFrame, append: bool = False) -> None:
         offset = F.monotonically_increasing_id().bitwiseAND(self._POSITION_MASK)
+        if append and filesystem.exists(self._spark, self._path):
+            offset += self.read().agg(F.zeroifnull(F.max("message_offset") + 1)).first()[0]
         messages = lines.select(
             F.spark_partition_id().cast("bigint").alias("partition_id"),
             offset.alias("message_offset"),
@@ -91,7 +95,7 @@ class FolderTopic(Topic):
             F.lit(None).cast("string").alias("message_key"),
             "line",
         )
-        messages.write.parquet(self._path, mode="overwrite")
+        messages.write.parquet(self._path, mode="append" if append else "overwrite")
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have their partitions, offsets and times."""

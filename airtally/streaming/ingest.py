@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.operators.extraction import extract_archives
-from airtally.operators.joins import broadcast_if_small
+from airtally.operators.joins import lookup_join
+from airtally.operators.rows import stack
 from airtally.plans import deliveries
 from airtally.plans.flights import parse_flights
+from airtally.sources import filesystem
+from airtally.sources.deliveries import list_archives, spread, stream_packed_archives
 from airtally.sources.flight_table import FLIGHT_TABLE, YEAR_PARTITION, with_year_partition
+from airtally.sources.scratch import stored_briefly
 from airtally.sources.tables import WRITE_NO, Store, TableSpec
-from airtally.streaming.runner import StreamOptions, cached, start_appends, start_batches
+from airtally.streaming.runner import StreamOptions, start_appends, start_batches, start_polling
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +32,7 @@ def _keep_latest_delivery(rows: DataFrame, _spec: TableSpec) -> DataFrame:
     delivery = ["modified_at", "file_path", "member_name", WRITE_NO]
     headers = rows.where(F.col("line_no") == 0).groupBy("file_name")
     latest = headers.agg(F.max(F.struct(delivery)).alias("latest")).select("file_name", "latest.*")
-    return rows.join(broadcast_if_small(latest), ["file_name", *delivery], "left_semi")
+    return lookup_join(rows, latest, ["file_name", *delivery], "left_semi")
 
 
 # Each delivery also has a row with `line_no` 0, through which one without records can win too.
@@ -41,38 +45,64 @@ CLEANED_FILES = TableSpec(
 FAILED_DELIVERIES = TableSpec(
     "failed_deliveries", {"file_path": "string", "member_name": "string"}, {"problem": "string"}
 )
+# A file that comes again under its path is a new delivery if its time or its size has changed.
+UNPACKED_DELIVERIES = TableSpec(
+    "unpacked_deliveries",
+    {"file_path": "string", "modified_at": "timestamp", "file_size": "bigint"},
+    {"batch_id": "bigint"},
+)
 
 
 def start_archive_deliveries(
-    archives: DataFrame, store: Store, options: StreamOptions
+    source: str, store: Store, options: StreamOptions, max_files: int | None = None
 ) -> StreamingQuery:
-    """Unpack new archives, so that a redelivered CSV file replaces all its earlier lines.
+    """Unpack the new archives at `source`, so that a redelivered CSV file replaces its old lines.
+
+    The delivery time decides, not the order of arrival. An archive or member that fails replaces
+    nothing and is recorded in `failed_deliveries`.
 
-    The delivery time decides, not the order of arrival. A member that fails replaces nothing and
-    is recorded in `failed_deliveries`.
+    Spark's file stream would take each path of a folder tree only once. A tree is therefore listed
+    at every trigger, and compared with the deliveries that the checkpoint has on record.
     """
+    spark, name = store.spark, CLEANED_FILES.name
     files, failed = store.table(CLEANED_FILES), store.table(FAILED_DELIVERIES)
-    if options.truncate and options.is_fresh_start(store.spark, CLEANED_FILES.name):
+    if options.truncate and options.is_fresh_start(spark, name):
         files.truncate()
         failed.truncate()
 
-    @cached
-    def store_batch(extracted: DataFrame, batch_id: int) -> None:
-        failures = deliveries.failures(extracted)
-        if count := failures.count():
-            failed.upsert(failures)
-            log.warning("Batch %d: %d failures went to %s", batch_id, count, failed.spec.name)
-        sound = extracted.where("kind <> 'file' AND problem IS NULL").withColumns(
-            {
-                "file_name": deliveries.cleaned_file_name(),
-                "line_no": F.zeroifnull("line_no"),
-                WRITE_NO: F.lit(0),
-            }
-        )
-        files.upsert(_keep_latest_delivery(sound, CLEANED_FILES))
-
-    extracted = extract_archives(archives)
-    return start_batches(CLEANED_FILES.name, extracted, "append", store_batch, options)
+    def unpack(archives: DataFrame, batch_id: int) -> None:
+        with stored_briefly(extract_archives(archives), "extracted") as extracted:
+            failures = deliveries.failures(extracted).dropDuplicates(list(failed.spec.keys))
+            if count := failures.count():
+                failed.upsert(failures)
+                log.warning("Batch %d: %d failures went to %s", batch_id, count, failed.spec.name)
+            files.upsert(_keep_latest_delivery(_sound_rows(extracted), CLEANED_FILES))
+
+    if filesystem.is_parquet(source):
+        archives = stream_packed_archives(spark, source, max_files)
+        return start_batches(name, archives, "append", unpack, options)
+
+    unpacked = options.own_store(spark, name).table(UNPACKED_DELIVERIES)
+
+    def poll(batch_id: int) -> bool:
+        listed = list_archives(spark, source).dropna(subset=list(unpacked.spec.keys))
+        unseen = listed.join(unpacked.read(), list(unpacked.spec.keys), "left_anti")
+        with stored_briefly(unseen.limit(max_files) if max_files else unseen, "arrivals") as new:
+            if new.isEmpty():
+                return False
+            unpack(spread(new), batch_id)
+            unpacked.upsert(new.withColumn("batch_id", F.lit(batch_id)))
+            return True
+
+    return start_polling(spark, name, poll, options)
+
+
+def _sound_rows(extracted: DataFrame) -> DataFrame:
+    """The rows of `CLEANED_FILES` for all members that did not fail."""
+    members = extracted.where("kind = 'member' AND problem IS NULL")
+    headers = members.selectExpr("file_path", "member_name", "modified_at", "0L AS line_no")
+    rows = stack([headers, deliveries.extracted_lines(extracted, "modified_at")])
+    return rows.withColumns({"file_name": deliveries.cleaned_file_name(), WRITE_NO: F.lit(0)})
 
 
 def delivered_lines(store: Store) -> DataFrame:

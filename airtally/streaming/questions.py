@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally import catalog
-from airtally.catalog import TRIPS, Question
+from airtally.catalog import TRIPS, Question, RankingQuestion
 from airtally.functions.numbers import two_decimals
 from airtally.operators.rows import all_present, valid_rows
 from airtally.plans.flights import lines_in_year, parse_flights, with_date
@@ -63,10 +63,12 @@ def start_questions(
     options: StreamOptions,
     n: int = TOP_N,
 ) -> StreamingQuery:
-    """Start one query that keeps a running summary and upserts the questions' tables from it.
+    """Start one query that upserts, after each micro-batch, the table rows that it has touched.
 
-    The summary has the totals of all members, not just of the best `n`, so one that drops out of a
-    ranking can return. Each set of questions has a checkpoint of its own.
+    A lone question with one figure per key is a plain running aggregate. Otherwise a table row
+    depends on several running totals, of which a batch hands over only the changed ones, so all are
+    also kept in a table within the checkpoint. That has every member of a ranking and not just the
+    best `n`, so one that drops out can return. Each set of questions has a checkpoint of its own.
     """
     spark = messages.sparkSession
     name = "+".join(question.name for question in questions)
@@ -75,17 +77,40 @@ def start_questions(
         for table in tables.values():
             table.truncate()
 
-    def refresh(summary: DataFrame, _batch_id: int) -> None:
+    if len(questions) == 1 and not isinstance(questions[0], RankingQuestion):
+        rows = questions[0].table_rows(catalog.flights_for(messages, questions), n)
+        return start_batches(name, rows, "update", lambda new, _: tables[name].upsert(new), options)
+
+    summary = catalog.summarize_lines(messages, questions)
+    totals = options.own_store(spark, name).table(_totals_spec(summary, questions))
+
+    def upsert_touched(all_totals: DataFrame, batch_id: int) -> None:
         def upsert(question: Question) -> None:
-            tables[question.name].upsert(question.table_rows(summary, n, two_decimals))
+            tables[question.name].upsert(_touched_rows(question, all_totals, batch_id, n))
 
         concurrently(spark, upsert, questions)
 
-    # A table row that depends on several rows of the summary needs the unchanged ones as well.
-    keys = set(catalog.summary_keys(questions))
-    mode = "update" if all(set(q.table.keys) == keys for q in questions) else "complete"
-    handle = cached(refresh) if len(questions) > 1 else refresh
-    return start_batches(name, catalog.summarize_lines(messages, questions), mode, handle, options)
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        totals.upsert(changed.withColumn("batch_id", F.lit(batch_id)))
+        handle = cached(upsert_touched) if len(questions) > 1 else upsert_touched
+        handle(totals.read(), batch_id)
+
+    return start_batches(name, summary, "update", refresh, options)
+
+
+def _totals_spec(summary: DataFrame, questions: Sequence[Question]) -> TableSpec:
+    """A table for the summary, with the batch that last changed each row."""
+    columns = dict(summary.dtypes)
+    keys = {name: columns.pop(name) for name in catalog.summary_keys(questions)}
+    return TableSpec("running_totals", keys, {**columns, "batch_id": "bigint"})
+
+
+def _touched_rows(question: Question, totals: DataFrame, batch_id: int, n: int) -> DataFrame:
+    """The question's table rows that depend on a total which the batch has changed."""
+    keys, changed = question.key_columns, totals.where(F.col("batch_id") == batch_id)
+    if set(keys) <= set(totals.columns):
+        return question.table_rows(totals.join(changed, keys, "left_semi"), n, two_decimals)
+    return question.table_rows(totals, n).join(question.table_rows(changed, n), keys, "left_semi")
 
 
 def start_trips(

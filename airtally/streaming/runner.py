@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airtally.session import is_local, temporary_settings
+from airtally.session import shuffle_partitions, temporary_settings
 from airtally.sources import filesystem
-from airtally.sources.tables import Table
+from airtally.sources.tables import Store, Table
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,18 @@ class StreamOptions:
         batches = filesystem.entries(spark, f"{self.checkpoint}/{name}/offsets")
         return not any(batch.isdigit() for batch in batches)
 
+    def own_store(self, spark: SparkSession, name: str) -> Store:
+        """A place for tables that are part of the named query's state, inside its checkpoint."""
+        return Store(spark, f"{self.checkpoint}/{name}/tables")
+
+
+class PollingQuery(StreamingQuery):
+    """A query that looks for input itself at every trigger, and so never runs out of batches."""
+
+    def __init__(self, query: StreamingQuery, idle_seconds: Callable[[], float]):
+        super().__init__(query._jsq)
+        self.idle_seconds = idle_seconds
+
 
 def start_batches(
     name: str,
@@ -60,6 +72,23 @@ def start_batches(
     return _start(rows.sparkSession, name, writer, options, settings or {})
 
 
+def start_polling(
+    spark: SparkSession, name: str, poll: Callable[[int], bool], options: StreamOptions
+) -> PollingQuery:
+    """At every trigger, call `poll` with the batch id until it says that it has found nothing."""
+    last_input = last_look = time.monotonic()
+
+    def handle(_tick: DataFrame, batch_id: int) -> None:
+        nonlocal last_input, last_look
+        while poll(batch_id):
+            last_input = time.monotonic()
+        last_look = time.monotonic()
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    query = start_batches(name, ticks, "append", handle, options)
+    return PollingQuery(query, lambda: last_look - last_input)
+
+
 def start_upserts(rows: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate, writing only the keys that changed.
 
@@ -115,17 +144,11 @@ def _start(
         writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
     writer = writer.option("checkpointLocation", f"{options.checkpoint}/{name}")
     # A query copies the session's settings when it starts.
-    partitions = str(options.state_partitions or _default_state_partitions(spark))
+    partitions = str(options.state_partitions or shuffle_partitions(spark))
     with temporary_settings(spark, {_SHUFFLE_PARTITIONS: partitions, **settings}):
         return writer.start()
 
 
-def _default_state_partitions(spark: SparkSession) -> int:
-    # Each store writes files in every batch, which a single machine gains nothing from.
-    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
-
-
 def wait_for(queries: Sequence[StreamingQuery], options: StreamOptions) -> None:
     """Block until the queries have drained, or have all been idle for `idle_seconds`.
 
@@ -152,6 +175,11 @@ class _IdleClock:
         self._batches: list[int | None] = []
 
     def idle_seconds(self, queries: Sequence[StreamingQuery]) -> float:
+        polling = [query for query in queries if isinstance(query, PollingQuery)]
+        fed = [query for query in queries if query not in polling]
+        return min([self._seconds_without_batch(fed), *(query.idle_seconds() for query in polling)])
+
+    def _seconds_without_batch(self, queries: Sequence[StreamingQuery]) -> float:
         batches = [getattr(query.lastProgress, "batchId", None) for query in queries]
         statuses = [query.status for query in queries]
         if batches != self._batches or any(status["isDataAvailable"] for status in statuses):

@@ -60,7 +60,7 @@ def set_modified(path: Path, moment: datetime.datetime) -> None:
 
 def text_lines(folder: Path | str) -> list[str]:
     """The lines of the part files in a folder that Spark wrote."""
-    parts = sorted(Path(folder).glob("part-*"))
+    parts = sorted(Path(folder).rglob("part-*"))
     return [line for part in parts for line in part.read_text(encoding="utf-8").split("\n")[:-1]]
 
 

@@ -12,7 +12,10 @@ from airtally.plans import itineraries, punctuality
 from airtally.plans.itineraries import Legs
 from airtally.plans.trips import to_trips
 from airtally.schema import ORIGIN_REQUEST, TRIP_REQUEST, ddl
-from airtally.sources.lines import read_lines
+from airtally.sources.lines import read_lines, stream_lines
+from airtally.sources.tables import Store
+from airtally.streaming import questions as streamed
+from airtally.streaming.runner import StreamOptions
 from tests.support import (
     EDGE_LINES,
     flights_frame,
@@ -62,6 +65,23 @@ def test_a_rerun_replaces_result_and_table(source, store, tmp_path):
     assert rows(store.read(catalog.ROUTE_DELAY.table)) == [("SEA", "SFO", 2.0)]
 
 
+def test_a_run_on_filled_tables_equals_a_fresh_one(spark, source, store, tmp_path):
+    def contents(tables: Store) -> list[list[tuple]]:
+        return [rows(tables.read(spec)) for spec in catalog.SERVING_TABLES]
+
+    write_text(tmp_path / "corrected/a.txt", [EDGE_LINES[0].replace("10.00", "99"), *EDGE_LINES[2:]])
+    fresh = Store(spark, str(tmp_path / "fresh"))
+    batch.run_questions(["all"], source, str(tmp_path), store)
+    options = StreamOptions(str(tmp_path / "checkpoint"), drain=True)
+    streamed.run_questions(["trips"], stream_lines(spark, source), store, options)
+
+    for tables in (store, fresh):
+        batch.run_questions(["all"], str(tmp_path / "corrected"), str(tmp_path), tables)
+
+    assert contents(store) == contents(fresh)
+    assert ("BOS", "ATL", JANUARY_30, 700, 99) in contents(store)[-1]
+
+
 @pytest.mark.parametrize("names", [[], ["all", "best_snacks"]])
 def test_unknown_questions_are_rejected(source, store, tmp_path, names):
     with pytest.raises(ValueError, match="choose from"):

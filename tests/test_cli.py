@@ -34,11 +34,23 @@ def test_from_a_delivery_to_batch_answers(run, tmp_path):
     assert "|BOS|ATL|-3.625|" in run("ask route_delay bos atl --store @/t")
 
 
-def test_from_cleaned_files_through_the_topic_to_answers(spark, run, tmp_path):
-    write_text(tmp_path / "in/2008.txt", EDGE_LINES)
+def test_ingesting_again_gives_a_merge_nothing_new(run, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.zip").write_bytes(zipped({"a_2008.csv": csv_text(EDGE_LINES[0])}))
+
+    run("ingest @/in @/clean")
+    assert "|BOS|ATL|AA|0|1|" in run("merge @/clean/lines --store @/s")
+    run("ingest @/in @/clean")
+    assert "BOS" not in run("merge @/clean/lines --store @/s")
+
+
+def test_from_a_delivery_through_the_topic_to_answers(spark, run, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.zip").write_bytes(zipped({"a_2008.csv": csv_text(*EDGE_LINES[:-1])}))
     spark.sql("SELECT 7L AS request_id, 'bos' AS origin").write.parquet(str(tmp_path / "asked"))
 
-    run("publish @/in @/topic")
+    run("ingest @/in @/clean")
+    run("publish @/clean/lines @/topic")
     run("stream top_carriers_by_origin --topic @/topic --store @/s --checkpoint @/c --drain -n 1")
     run("ask top_carriers_by_origin --requests @/asked --output @/out --store @/s")
 

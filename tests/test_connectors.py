@@ -6,6 +6,8 @@ This checks how they map columns and merge rows. It does not talk to either syst
 import datetime
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from airtally import catalog
 from airtally.jobs.incremental import DELAY_PARTIALS
@@ -30,12 +32,30 @@ def topic(spark, tmp_path, monkeypatch) -> KafkaTopic:
 
 
 def test_lines_are_published_as_values_without_keys(spark, topic):
-    topic.publish(lines_frame(spark, ["a b ", ""]))
+    topic.publish(lines_frame(spark, ["a b ", ""]), append=True)
 
     records = spark.read.parquet(topic.options["path"])
     assert (records.columns, rows(records)) == (["value"], [("",), ("a b ",)])
 
 
+@pytest.mark.parametrize(("reader", "how"), [(DataFrameReader, "read"), (DataStreamReader, "stream")])
+def test_the_topic_is_subscribed_to_from_its_start(spark, topic, monkeypatch, reader, how):
+    asked, records = {}, frame(spark, [], KAFKA_RECORD)
+    monkeypatch.setattr(reader, "load", lambda _, **options: asked.update(options) or records)
+
+    getattr(topic, how)()
+
+    assert (asked["subscribe"], asked["startingOffsets"]) == ("flights", "earliest")
+
+
+def test_a_topic_with_messages_is_not_published_to_again(spark, topic):
+    frame(spark, [(None, b"a ", 0, 0, None)], KAFKA_RECORD).write.parquet(topic.options["path"])
+
+    with pytest.raises(ValueError, match="has messages"):
+        topic.publish(lines_frame(spark, ["a "]))
+    assert topic.read().count() == 1
+
+
 def test_kafka_records_become_messages(spark, topic, tmp_path):
     sent = datetime.datetime(2009, 3, 2, tzinfo=datetime.UTC)
     records = [(b"k", "é ".encode(), 1, 7, sent), (None, None, 1, 8, sent)]

@@ -17,10 +17,19 @@ from airtally.plans import deliveries, quality
 from airtally.queries import ingest as ingest_queries
 from airtally.queries import quality as quality_queries
 from airtally.queries import streams as stream_queries
-from airtally.schema import ARCHIVE, CSV_POSITIONS, ddl
+from airtally.schema import CSV_POSITIONS, DELIVERY, ddl
 from airtally.sources.lines import read_lines
 from tests import brute_force
-from tests.support import EDGE_LINES, assert_same_rows, csv_text, frame, rows, text_lines, zipped
+from tests.support import (
+    EDGE_LINES,
+    assert_same_rows,
+    csv_text,
+    frame,
+    rows,
+    text_lines,
+    write_text,
+    zipped,
+)
 
 FIRST, SECOND, THIRD = EDGE_LINES[:3]
 REUSED_CODE = "2008 1 30 3 N0~(1) BOS ATL 0700 5.00 10.00 "
@@ -28,7 +37,8 @@ REUSED_CODE = "2008 1 30 3 N0~(1) BOS ATL 0700 5.00 10.00 "
 
 def files_frame(spark, files: dict[str, str | bytes]):
     contents = (data.encode() if isinstance(data, str) else data for data in files.values())
-    return frame(spark, [(path, None, data) for path, data in zip(files, contents)], ddl(ARCHIVE))
+    packed = [(path, None, data, None, None) for path, data in zip(files, contents)]
+    return frame(spark, packed, ddl(DELIVERY))
 
 
 def with_flipped_bit(archive: bytes, marker: bytes) -> bytes:
@@ -61,13 +71,6 @@ def delivery_tree(tmp_path):
     return str(tmp_path / "in box")
 
 
-@pytest.fixture(params=["csv module", "arrow"])
-def either_reader(request, monkeypatch):
-    if request.param == "arrow":
-        monkeypatch.setattr(extraction, "ARROW_FROM_BYTES", 0)
-
-
-@pytest.mark.usefixtures("either_reader")
 def test_ingest_carries_on_past_broken_archives_and_members(spark, delivery_tree, tmp_path):
     extracted = ingest.ingest_archives(spark, delivery_tree, str(tmp_path / "out"))
 
@@ -92,11 +95,62 @@ def test_ingest_carries_on_past_broken_archives_and_members(spark, delivery_tree
     assert totals.cleaned_bytes == sum(len(line.encode()) + 1 for line in written)
 
 
-@pytest.mark.parametrize("folder", ["lines", "extracted/kind=line"])
-def test_ingested_lines_can_be_chosen_by_file_name(spark, delivery_tree, tmp_path, folder):
-    ingest.ingest_archives(spark, delivery_tree, str(tmp_path / "out"), keep_names=True)
+def test_no_name_and_no_neighbour_hides_an_archive(spark, tmp_path):
+    names = [".h.zip", "_incoming/x.zip", "_late.zip", "a/_b/.c/deep.zip", "ok.zip"]
+    for name in [*names, "manifest.parquet", "a.parquet"]:
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(zipped({"a.csv": csv_text(FIRST)}))
+
+    extracted = ingest.ingest_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+    assert [row[0] for row in rows(deliveries.extracted_lines(extracted))] == names
+
+
+def test_archives_over_two_gigabytes_are_read_in_place(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    # Sparse files. A ZIP archive is read from its end, whatever comes before it.
+    for name, ending in {"big.zip": zipped({"a.csv": csv_text(FIRST)}), "junk.zip": b"?"}.items():
+        with open(tmp_path / "in" / name, "wb") as file:
+            file.seek(3 * 2**30)
+            file.write(ending)
+
+    extracted = ingest.ingest_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+    assert rows(deliveries.extracted_lines(extracted)) == [("big.zip", "a.csv", 1, FIRST)]
+    assert [row.file_path for row in deliveries.failures(extracted).collect()] == ["junk.zip"]
+
+
+def test_a_record_with_a_line_break_stays_one_line_and_is_reported(spark, tmp_path, caplog):
+    write_text(tmp_path / "in/a.csv", ["h,h", '"two', 'lines",1', "plain,2"])
+
+    ingest.extract_csv_columns(spark, str(tmp_path / "in"), str(tmp_path / "out"), [0, 1])
+
+    assert text_lines(tmp_path / "out/lines") == ["two~lines 1 ", "plain 2 "]
+    assert "1 records held line breaks" in caplog.text
+
+
+def test_the_header_is_found_behind_a_byte_order_mark_at_any_size(spark):
+    files = {str(count): "\ufeff\nh,h\n" + "1,2\n" * count for count in (1, 30_000)}
+
+    extracted = extraction.extract_csv_files(files_frame(spark, files), [0, 1])
+
+    found = deliveries.extracted_lines(extracted).groupBy("file_path", "line").count()
+    assert rows(found) == [("1", "1 2 ", 1), ("30000", "1 2 ", 30_000)]
+
+
+def test_statistics_need_no_lines(spark):
+    archives = files_frame(spark, {"a.zip": zipped({"a.csv": "h\né\nbc\n"})})
+
+    reports = extraction.extract_archives(archives, [0], with_lines=False)
+
+    assert rows(reports.select("kind", "lines")) == [("file", None), ("member", None)]
+    assert rows(deliveries.ingest_statistics(reports)) == [(1, 8, 8, 2)]
+
+
+def test_ingested_lines_can_be_chosen_by_file_name(spark, delivery_tree, tmp_path):
+    ingest.ingest_archives(spark, delivery_tree, str(tmp_path / "out"))
 
-    lines = read_lines(spark, str(tmp_path / "out" / folder), ingest.PUBLISHED_FILES)
+    lines = read_lines(spark, str(tmp_path / "out/lines"), ingest.PUBLISHED_FILES)
 
     assert rows(lines) == [("a_2008.csv.txt", line) for line in (FIRST, FIRST, REUSED_CODE)]
 
@@ -115,7 +169,6 @@ def test_a_rerun_replaces_its_output_and_nothing_else(spark, tmp_path):
     assert (output / "notes.txt").exists()
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_the_csv_form(spark):
     files = {
         "quotes": 'h,h\n"a,""b""",c\\\n\n5"x,"two\r\nlines"\r\n\r\n,\n"",last',
@@ -159,7 +212,6 @@ def test_written_records_come_back_as_lines(spark, tables):
     assert_same_rows(deliveries.extracted_lines(extracted), expected)
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_scrambled_text_is_read_as_brute_force_reads_it(spark):
     rng = random.Random(5)
     pieces = ["a", " ", ",", ",", '"', '"', "\n", "\r\n", "x,y\n", "x,y\n", '"q\r\nq"']
@@ -178,7 +230,6 @@ def test_scrambled_text_is_read_as_brute_force_reads_it(spark):
 
 
 def test_large_members_are_streamed_in_chunks_and_still_fail_whole(spark, monkeypatch):
-    monkeypatch.setattr(extraction, "HOLD_BACK_BYTES", 100)
     monkeypatch.setattr(extraction, "CHUNK_LINES", 7)
     text = "h,h\n" + "".join(f"{number},x\n" for number in range(1, 51))
     archive = zipped({"sound.csv": text, "short_at_the_end.csv": text + "51\n"})
@@ -228,7 +279,6 @@ class TestQueriesAgainstBruteForce:
         files = pq.read_table(f"{data_dir}/csv_files.parquet").to_pylist()
         return {file["file_path"]: brute_force.csv_records(file["file_text"]) for file in files}
 
-    @pytest.mark.usefixtures("either_reader")
     def test_ingest(self, spark, data_dir, members):
         expected = [
             (member.file_path, member.name, number, line)

@@ -3,7 +3,7 @@
 import re
 
 from airtally.jobs import ingest
-from airtally.plans.flights import parse_flights
+from airtally.plans.flights import in_year, parse_flights
 from airtally.session import temporary_settings
 from airtally.sources.flight_table import read_flight_table
 from airtally.sources.lines import read_lines, read_numbered_lines, write_flight_lines
@@ -56,9 +56,10 @@ def test_the_typed_table_is_read_by_year_and_replaced_by_a_rerun(spark, tmp_path
     flights = ingest.build_flight_table(spark, source, output, "new*")
 
     assert dict(flights.groupBy("flight_year").count().collect()) == {2007: 1, 2008: 8, None: 1}
-    of_2007 = read_flight_table(spark, output, 2007)
+    of_2007 = in_year(read_flight_table(spark, output), 2007)
     assert rows(of_2007) == [("new.txt", 8, 2007, 1, 30, 2, "AA", "BOS", "ATL", 800, 1.0, -2.0)]
-    assert re.search(r"PartitionFilters: \[\(year#\d+ <=> 2007\)\]", executed_plan(of_2007))
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", re.sub(r"#\d+", "", executed_plan(of_2007)))
+    assert filters == ["isnotnull(year), (year = 2007)", "isnull(year)"]
 
 
 def test_implausible_years_are_kept_but_share_one_partition(spark, tmp_path):
@@ -69,7 +70,7 @@ def test_implausible_years_are_kept_but_share_one_partition(spark, tmp_path):
 
     assert sorted(row.flight_year for row in flights.collect()) == list(range(500))
     assert len(list(tmp_path.glob("flights/year=*"))) == 1
-    assert read_flight_table(spark, str(tmp_path), 7).count() == 1
+    assert in_year(read_flight_table(spark, str(tmp_path)), 7).count() == 1
 
 
 def test_every_line_is_either_accepted_or_quarantined(spark, tmp_path):
@@ -86,7 +87,7 @@ def test_every_line_is_either_accepted_or_quarantined(spark, tmp_path):
     quarantined = ingest.quarantine_lines(spark, str(tmp_path / "in"), str(tmp_path))
 
     assert rows(quarantined) == [("a.txt", n, *row) for n, row in enumerate(faulty.items(), 1)]
-    accepted = read_lines(spark, str(tmp_path / "checked/status=accepted"))
+    accepted = read_lines(spark, str(tmp_path / "checked.parquet/status=accepted"))
     assert sorted(row.line for row in accepted.collect()) == sorted(sound)
 
 
@@ -100,3 +101,14 @@ def test_publishing_starts_from_an_empty_topic(spark, tmp_path):
 
     messages = topic.read().select("message_offset", "message_key", "line")
     assert rows(messages) == [(0, None, "a "), (1, None, ""), (2, None, "a ")]
+
+
+def test_publishing_can_append_and_says_when_no_file_matches(spark, tmp_path, caplog):
+    write_text(tmp_path / "in/2008.txt", ["a "])
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+
+    for pattern in ("2008*", "1999*", "2008*"):
+        ingest.publish_lines(spark, str(tmp_path / "in"), topic, pattern, append=True)
+
+    assert rows(topic.read().select("message_offset", "line")) == [(0, "a "), (1, "a ")]
+    assert caplog.text.count("nothing is sent") == 1

@@ -2,6 +2,8 @@
 
 import datetime
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from airtally import catalog
 from airtally.jobs import batch, serving
 from airtally.operators import joins
+from airtally.plans.itineraries import Legs, all_itineraries
 from airtally.plans.trips import to_trips
 from airtally.queries import airports, carriers, quality, routes, trips
 from airtally.queries.dataset import Dataset
@@ -105,3 +108,51 @@ def test_a_single_request_reads_the_trips_table_by_key(spark, store):
         plan = executed_plan(serving.plan_trips(store, request))
 
     assert plan.count("In(origin, [ATL,BOS])") == plan.count("FileScan") > 0
+
+
+def load_year_of_trips(spark, store) -> None:
+    lines = [f"2008 {m} {d} 1 AA BOS ATL 0700 1 {d} " for m in range(1, 13) for d in range(1, 32)]
+    batch.load_trips(to_trips(flights_frame(spark, lines)), store)
+
+
+def months_read(result) -> list[str]:
+    return sorted(re.search(r"month=2008-(\d\d)", file)[1] for file in result.inputFiles())
+
+
+@pytest.mark.parametrize("count", [1, 1000])
+def test_trip_requests_scan_their_dates_once(spark, store, count):
+    load_year_of_trips(spark, store)
+    asked = [(n, "BOS", "ATL", f"Z{n}", datetime.date(2008, 3, 31)) for n in range(count)]
+
+    with temporary_settings(spark, WHOLE_PLANS):
+        plans = serving.plan_trips(store, frame(spark, asked, ddl(TRIP_REQUEST)))
+        plan = executed_plan(plans)
+
+    assert months_read(plans) == ["03", "04"]
+    assert plan.count("In(flight_date, [2008-03-31,2008-04-02])") == plan.count("FileScan") == 1
+    assert [row.first_delay for row in plans.collect()] == [31] * count
+
+
+def test_an_upsert_of_one_date_leaves_the_other_months_alone(spark, store):
+    load_year_of_trips(spark, store)
+    for file in Path(store.location).glob("trips/*/month=2008-0[2-9]-01/part-*"):
+        # Made up to be corrupt, so that opening it would fail.
+        file.write_bytes(b"no Parquet")
+
+    batch.load_trips(to_trips(flights_frame(spark, ["2008 1 5 1 AA BOS ATL 0700 1 -4 "])), store)
+
+    january, december = datetime.date(2008, 1, 5), datetime.date(2008, 12, 5)
+    both = store.read(catalog.TRIPS, [january, december])
+    assert [row[-1] for row in rows(both)] == [-4, 5]
+    assert months_read(both) == ["01", "01", "12"]
+    assert "Exchange" not in executed_plan(store.read(catalog.TRIPS, [december]))
+
+
+def test_the_itineraries_of_one_hub_day_come_from_several_tasks(spark):
+    lines = [f"2008 1 1 2 AA A{n} HUB 0700 1 1 " for n in range(40)]
+    lines += [f"2008 1 3 4 AA HUB B{n} 1900 1 1 " for n in range(40)]
+
+    found = all_itineraries(Legs.of(to_trips(flights_frame(spark, lines))))
+
+    per_task = Counter(row[0] for row in found.select(F.spark_partition_id(), "*").collect())
+    assert per_task.total() == 1600 and max(per_task.values()) < 800

@@ -17,13 +17,12 @@ from airtally.plans.trips import to_trips
 from airtally.queries import streams
 from airtally.queries.dataset import Dataset
 from airtally.schema import MESSAGE, TRIP_REQUEST, ddl
-from airtally.sources.deliveries import stream_archives
 from airtally.sources.lines import stream_lines
 from airtally.sources.topic import FolderTopic
 from airtally.streaming import changes, delays, ingest, monitoring, questions, requests
-from airtally.streaming.replay import replay
 from airtally.streaming.runner import StreamOptions, start_batches, wait_for
 from tests import brute_force
+from tests.replay import replay
 from tests.support import (
     EDGE_LINES,
     assert_same_rows,
@@ -166,6 +165,29 @@ def test_trip_requests_are_answered_once(spark, odd, store, options, tmp_path):
     assert_matches(answers, odd, streams.TRIP_ANSWERS_SQL)
 
 
+@pytest.mark.parametrize("name", ["all", "top_airports", "top_carriers_by_route"])
+def test_one_new_message_writes_only_its_own_keys(spark, store, options, tmp_path, name):
+    earlier = [*EDGE_LINES[:-1], "2008 3 1 6 DL SEA SFO 0700 9 9 "]
+    for number, lines in enumerate([earlier, ["2008 3 2 7 AA SEA SFO 0700 1 1 "]]):
+        write_text(tmp_path / f"in/{number}.txt", lines)
+        questions.run_questions([name], stream_lines(spark, str(tmp_path / "in")), store, options)
+
+    tables = Path(store.location).iterdir()
+    written = {t.name: rows(spark.read.parquet(str(max(t.glob("writes-*"))))) for t in tables}
+    expected = {
+        "airport_popularity": [("SEA", 2), ("SFO", 2)],
+        "carrier_performance": [("AA", 3.25)],
+        "weekday_performance": [(7, 1.0)],
+        "top_carriers_by_origin": [("SEA", "AA=1.00 DL=9.00")],
+        "top_destinations_by_origin": [("SEA", "SFO=5.00")],
+        "top_carriers_by_route": [("SEA", "SFO", "AA=1.00 DL=9.00")],
+        "arrival_delay_by_route": [("SEA", "SFO", 5.0)],
+        "trips": [("SEA", "SFO", datetime.date(2008, 3, 2), 700, 1, datetime.date(2008, 3, 1))],
+    }
+    assert len(written) == (8 if name == "all" else 1)
+    assert written == {table: expected[table] for table in written}
+
+
 def test_a_carrier_can_leave_a_ranking_and_return(spark, store, options, tmp_path):
     def after(name: str, *delays_by_carrier: tuple[str, float]) -> list[tuple]:
         lines = (f"2008 1 1 2 {carrier} BOS ATL 0700 {d} 0 " for carrier, d in delays_by_carrier)
@@ -290,8 +312,7 @@ def test_the_latest_sound_delivery_replaces_a_file(spark, store, options, tmp_pa
     def deliver(name: str, day: int, members: dict[str, str]) -> list[tuple]:
         (tmp_path / "in" / name).write_bytes(zipped(members))
         set_modified(tmp_path / "in" / name, datetime.datetime(2008, 1, day))
-        archives = stream_archives(spark, str(tmp_path / "in"))
-        wait_for([ingest.start_archive_deliveries(archives, store, options)], options)
+        wait_for([ingest.start_archive_deliveries(str(tmp_path / "in"), store, options)], options)
         forget_last_commits(options)
         return rows(ingest.delivered_lines(store))
 
@@ -304,3 +325,34 @@ def test_the_latest_sound_delivery_replaces_a_file(spark, store, options, tmp_pa
     delayed = {"a.csv": csv_text(second), "b.csv": csv_text(second), "d.csv": csv_text(second)}
     assert deliver("3.zip", 1, delayed) == [*expected, ("d.csv.txt", 1, "3.zip", second)]
     assert rows(store.read(ingest.FAILED_DELIVERIES).drop("problem")) == [("2.zip", "c.csv")]
+
+
+def test_a_path_can_be_delivered_again_and_empty_files_are_reported(store, options, tmp_path):
+    first, second = EDGE_LINES[:2]
+    (tmp_path / "in").mkdir()
+
+    def deliver(day: int, **files: bytes) -> list[str]:
+        for name, content in files.items():
+            (tmp_path / f"in/{name}.zip").write_bytes(content)
+            set_modified(tmp_path / f"in/{name}.zip", datetime.datetime(2008, 1, day))
+        query = ingest.start_archive_deliveries(str(tmp_path / "in"), store, options, max_files=1)
+        wait_for([query], options)
+        return [row[-1] for row in rows(ingest.delivered_lines(store))]
+
+    assert deliver(1, _a=zipped({"a.csv": csv_text(first, first)}), empty=b"") == [first, first]
+    assert deliver(2, _a=zipped({"a.csv": csv_text(second)})) == [second]
+    assert rows(store.read(ingest.FAILED_DELIVERIES).drop("problem")) == [("empty.zip", None)]
+
+    writes = set(Path(store.location).glob("*/writes-*"))
+    assert deliver(3) == [second]
+    assert set(Path(store.location).glob("*/writes-*")) == writes
+
+
+def test_watching_a_tree_stops_when_nothing_arrives(store, options, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.zip").write_bytes(zipped({"a.csv": csv_text(EDGE_LINES[0])}))
+    live = replace(options, drain=False, interval_seconds=0.3, idle_seconds=1)
+
+    wait_for([ingest.start_archive_deliveries(str(tmp_path / "in"), store, live)], live)
+
+    assert ingest.delivered_lines(store).count() == 1
