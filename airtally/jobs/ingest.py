@@ -40,7 +40,7 @@ def ingest_archives(
     """Turn the zipped CSV files under `source` into cleaned lines, skipping what is broken.
 
     `<output>/lines` gets the plain text, with a subfolder for each CSV file. Publishing and merging
-    go by those names, so turn `keep_names` off, for fewer and larger files, only if neither follows.
+    go by those names, so turn `keep_names` off, for fewer files, only if neither follows.
     `<output>/extracted` gets the rows that `extract_archives` describes, which are also returned.
     """
     extracted = extract_archives(read_archives(spark, source), positions)

@@ -93,7 +93,7 @@ def extract_archives(
     `kind` tells the rows apart. There is one "file" row per archive and one "member" row per CSV
     member, with its declared size in `raw_bytes`. Either has a `problem` if it failed. A sound
     member has its `line_count`, `cleaned_bytes` and the `multiline_records` whose line holds a line
-    break. Unless `with_lines` is off, "chunk" rows hold the `lines`, made of the chosen `positions`.
+    break. Unless `with_lines` is off, "chunk" rows hold the `lines` of the chosen `positions`.
 
     A member may fail after some of its chunks are out; `plans.deliveries` leaves those aside.
     """

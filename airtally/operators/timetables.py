@@ -63,7 +63,7 @@ def walk_costs(
 def search_groups(
     questions: DataFrame, links: DataFrame, pace: Pace, source_groups: int
 ) -> DataFrame:
-    """The questions by `week` and `source_group`, with a copy of the links that each group needs."""
+    """The questions by `week` and `source_group`, with the links that each group needs."""
     nodes = links.select(F.explode(F.array("src", "dst"))).distinct()
     for end in ("src", "dst"):
         questions = lookup_join(questions, nodes.toDF(end), [end], "left_semi")

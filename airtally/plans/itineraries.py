@@ -130,8 +130,8 @@ def plan_outcomes(plans: DataFrame) -> DataFrame:
 def all_itineraries(legs: Legs, hub_parts: int = 8) -> DataFrame:
     """The best trip for every x, y, z and start date that has both legs.
 
-    A hub's day gives its inbound times its outbound legs, which Spark does not foresee when it sizes
-    tasks. So the inbound legs are split into `hub_parts`, and the tasks are kept from being merged.
+    A hub's day gives its inbound times its outbound legs, which Spark does not foresee when it
+    sizes tasks. So the inbound legs are split into `hub_parts`, and tasks are not merged.
     """
     key, tasks = ["y", "flight_date", "part"], shuffle_partitions(legs.first.sparkSession)
     inbound = legs.first.withColumn("part", F.pmod(F.hash("x"), hub_parts))

@@ -78,7 +78,7 @@ def _archives(files: DataFrame) -> DataFrame:
 
 def _conform(files: DataFrame) -> DataFrame:
     columns = {name: F.col(name) if name in files.columns else F.lit(None) for name in DELIVERY}
-    return files.select(*(value.cast(DELIVERY[name]).alias(name) for name, value in columns.items()))
+    return files.select(*(columns[name].cast(DELIVERY[name]).alias(name) for name in DELIVERY))
 
 
 def _list_tree(spark: SparkSession, root: str) -> DataFrame:

@@ -177,11 +177,11 @@ class ParquetTable(Table):
         """The paths of a subfolder's partitions, by name, that can hold any of the dates."""
         if not self.spec.date_key:
             return {"": self._path(span)}
-        prefix = f"{_MONTH_PARTITION}="
-        names = {x for x in filesystem.entries(self.spark, self._path(span)) if x.startswith(prefix)}
+        folder, prefix = self._path(span), f"{_MONTH_PARTITION}="
+        names = {name for name in filesystem.entries(self.spark, folder) if name.startswith(prefix)}
         if dates is not None:
             names &= {f"{prefix}{date.replace(day=1)}" for date in dates}
-        return {name: f"{self._path(span)}/{name}" for name in sorted(names)}
+        return {name: f"{folder}/{name}" for name in sorted(names)}
 
     def _scan(self, paths: Collection[str]) -> DataFrame:
         if not paths:

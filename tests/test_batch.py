@@ -69,7 +69,8 @@ def test_a_run_on_filled_tables_equals_a_fresh_one(spark, source, store, tmp_pat
     def contents(tables: Store) -> list[list[tuple]]:
         return [rows(tables.read(spec)) for spec in catalog.SERVING_TABLES]
 
-    write_text(tmp_path / "corrected/a.txt", [EDGE_LINES[0].replace("10.00", "99"), *EDGE_LINES[2:]])
+    corrected = [EDGE_LINES[0].replace("10.00", "99"), *EDGE_LINES[2:]]
+    write_text(tmp_path / "corrected/a.txt", corrected)
     fresh = Store(spark, str(tmp_path / "fresh"))
     batch.run_questions(["all"], source, str(tmp_path), store)
     options = StreamOptions(str(tmp_path / "checkpoint"), drain=True)

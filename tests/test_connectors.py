@@ -38,7 +38,9 @@ def test_lines_are_published_as_values_without_keys(spark, topic):
     assert (records.columns, rows(records)) == (["value"], [("",), ("a b ",)])
 
 
-@pytest.mark.parametrize(("reader", "how"), [(DataFrameReader, "read"), (DataStreamReader, "stream")])
+@pytest.mark.parametrize(
+    ("reader", "how"), [(DataFrameReader, "read"), (DataStreamReader, "stream")]
+)
 def test_the_topic_is_subscribed_to_from_its_start(spark, topic, monkeypatch, reader, how):
     asked, records = {}, frame(spark, [], KAFKA_RECORD)
     monkeypatch.setattr(reader, "load", lambda _, **options: asked.update(options) or records)

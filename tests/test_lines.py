@@ -58,7 +58,8 @@ def test_the_typed_table_is_read_by_year_and_replaced_by_a_rerun(spark, tmp_path
     assert dict(flights.groupBy("flight_year").count().collect()) == {2007: 1, 2008: 8, None: 1}
     of_2007 = in_year(read_flight_table(spark, output), 2007)
     assert rows(of_2007) == [("new.txt", 8, 2007, 1, 30, 2, "AA", "BOS", "ATL", 800, 1.0, -2.0)]
-    filters = re.findall(r"PartitionFilters: \[(.*?)\]", re.sub(r"#\d+", "", executed_plan(of_2007)))
+    plan = re.sub(r"#\d+", "", executed_plan(of_2007))
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", plan)
     assert filters == ["isnotnull(year), (year = 2007)", "isnull(year)"]
 
 

@@ -54,7 +54,10 @@ def test_the_scorecard_counts_incomplete_flights_and_breaks_ties_by_code(flights
         )
     )
 
-    assert rows(found) == [("A", 4, 1, 2, 3.0, 1.0, "DL", 0.25), ("B", 0, 2, 0, None, 6.0, None, None)]
+    assert rows(found) == [
+        ("A", 4, 1, 2, 3.0, 1.0, "DL", 0.25),
+        ("B", 0, 2, 0, None, 6.0, None, None),
+    ]
 
 
 def test_the_trend_crosses_a_year_end_but_no_gap(flights):
@@ -79,7 +82,8 @@ def test_head_to_head_weighs_markets_equally_and_gives_draws_to_neither(flights)
 
 
 def test_the_rolling_window_is_thirty_calendar_days(flights):
-    flown = [flight(f"2008 1 {day}", arr=delay) for day, delay in [(1, 9), (1, 3), (30, 0), (31, 2)]]
+    delays = [(1, 9), (1, 3), (30, 0), (31, 2)]
+    flown = [flight(f"2008 1 {day}", arr=delay) for day, delay in delays]
 
     assert rows(routes.rolling_delay(flights(*flown))) == [
         ("A", "B", date(2008, 1, 1), 2, 6.0),

@@ -21,7 +21,7 @@ def flights(spark):
     """Flights in May 2008 from (day, origin and dest, time, arrival delay)."""
 
     def build(*flown):
-        lines = (f"2008 5 {day} 1 AA {route} {time} 0 {delay} " for day, route, time, delay in flown)
+        lines = ("2008 5 {} 1 AA {} {} 0 {} ".format(*flight) for flight in flown)
         return flights_frame(spark, lines)
 
     return build
