@@ -77,10 +77,11 @@ def find_items(
         start, end = (found[name] + F.col("offset") for name in ("start", "end"))
         return found.withField("start", start).withField("end", end)
 
+    own = F.filter("matches", lambda found: found["start"] < F.col("n_starts"))
     by_text = (
         lookup_join(places.drop("words").distinct(), by_passage, ["passage_id"])
         .groupBy("digest")
-        .agg(F.flatten(F.collect_list(F.transform("matches", placed))).alias("matches"))
+        .agg(F.flatten(F.collect_list(F.transform(own, placed))).alias("matches"))
     )
     return lookup_join(screened, by_text, ["digest"], "left").select(
         "doc_id", "digest", "n_words", F.sort_array(or_empty(F.col("matches"))).alias("matches")

@@ -27,9 +27,10 @@ _SEPARATORS = bytes(value for value in range(128) if not chr(value).isalnum())
 MAX_FILTER_BITS = 2**28
 _FILTER_BITS_PER_SHINGLE = 64
 _SLICE_BYTES = 2 * 2**20
+_SPANS_PER_PASSAGE = 8
 _SCREENED = (
     "doc_id long, digest binary, n_words long, "
-    "passages array<struct<offset: int, words: array<string>>>"
+    "passages array<struct<offset: int, n_starts: int, words: array<string>>>"
 )
 
 
@@ -47,13 +48,14 @@ def screen(docs: DataFrame, probes: DataFrame) -> DataFrame:
     """One row per document: `doc_id`, its text's `digest`, `n_words` and suspect `passages`.
 
     `probes` has `shingles` of `gram` words, of which `required` must lie within `span` words.
+    A passage has its `words` and their `offset` in the text. Long ones come in overlapping pieces,
+    each of which answers for the windows that begin at its first `n_starts` words.
     """
     sizes = (F.floor(F.log2(name)) for name in ("span", "required"))
     probes = probes.withColumn("salt", F.pmod(F.xxhash64("gram", *sizes), MAX_FILTER_BITS))
     # There is at most one shape per shingle length and pair of powers of two.
-    found = probes.groupBy("salt", "gram").agg(
-        F.max("span"), F.min("required"), F.sum(F.size("shingles"))
-    ).collect()
+    limits = F.max("span"), F.min("required"), F.sum(F.size("shingles"))
+    found = probes.groupBy("salt", "gram").agg(*limits).collect()
     shapes = [_Shape(*row[:4]) for row in found]
     n_bits = min(_FILTER_BITS_PER_SHINGLE * (1 + sum(row[4] for row in found)), MAX_FILTER_BITS)
 
@@ -85,18 +87,20 @@ def _bits(hashes: np.ndarray, salt: np.ndarray | int, n_bits: int) -> np.ndarray
 def _screen_batches(
     shapes: list[_Shape], bloom: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    span = max((shape.span for shape in shapes), default=1)
     for batch in bounded(batches, "text", _SLICE_BYTES):
         words = Words.split(batch["text"], _SEPARATORS, lower=True)
         hashes = {gram: words.window_hashes(gram)[0] for gram in {shape.gram for shape in shapes}}
         found = [_dense_ranges(words, hashes[shape.gram], shape, bloom.value) for shape in shapes]
-        starts, stops = _union(np.concatenate([np.empty((2, 0), np.int64), *found], axis=1))
+        ranges = _union(np.concatenate([np.empty((2, 0), np.int64), *found], axis=1))
+        starts, n_starts, stops = np.array([*_pieces(*ranges, span)], np.int64).reshape(-1, 3).T
 
         bounds = offsets_of(stops - starts)
         inside = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], stops - starts)
         offsets = (starts - words.offsets[words.owners[starts]]).astype(np.int32)
+        spelled = lists_of(bounds, words.values.take(inside).view(pa.string()))
         passages = pa.StructArray.from_arrays(
-            [offsets, lists_of(bounds, words.values.take(inside).view(pa.string()))],
-            ["offset", "words"],
+            [offsets, n_starts.astype(np.int32), spelled], ["offset", "n_starts", "words"]
         )
         yield pa.record_batch(
             {
@@ -125,3 +129,13 @@ def _union(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, stops = np.sort(ranges, axis=1)
     opens = starts >= np.append(0, stops)[:-1]
     return starts[opens], stops[np.roll(opens, -1)]
+
+
+def _pieces(starts: np.ndarray, stops: np.ndarray, span: int) -> Iterator[tuple[int, int, int]]:
+    """Each range in pieces of bounded length: their start, number of window starts, and stop."""
+    step = _SPANS_PER_PASSAGE * span
+    for start, stop in zip(starts.tolist(), stops.tolist()):
+        while stop - start >= step + span:
+            yield start, step, start + step + span - 1
+            start += step
+        yield start, stop - start, stop

@@ -52,6 +52,7 @@ def test_random_and_odd_rows(spark, containment):
     items += [(10, "two words"), (10, "two words"), (None, "no id at all"), (11, "z z z z z z z")]
     texts = [*(text(size % 45) for size in range(90)), *(item for _, item in items)]
     texts += ["", "rare", "z " * 12, "TWO-words", " ".join([*prose(1, 9_000), "no id at all"])]
+    texts += [text(1500), "z rare " * 400 + "z " * 700]
     docs = [*enumerate(texts), (None, "a rare one"), (None, "a rare one")]
 
     found = find_items(docs_frame(spark, docs), items_frame(spark, items), containment).collect()
