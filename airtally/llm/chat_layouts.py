@@ -12,8 +12,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.llm.corpus import stored
 from airtally.llm.expressions import or_empty
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import broadcast_if_small
 
 # Steps into objects and arrays that a path can take. What lies deeper counts as a plain value.
 PATH_DEPTH = 5
@@ -130,15 +131,14 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     empty. A record that is null, is no JSON or fits no layout has a null layout and null turns.
     Null and repeated ids are passed on.
     """
-    selected = schema_census(records, layouts).select("fingerprint", "layout")
+    selected = stored(schema_census(records, layouts).select("fingerprint", "layout"), "layouts")
     record = F.col("parsed")
     turns = (
         F.when(F.col("layout") == layout.name, F.concat(*(x.read(record) for x in layout.turns)))
         for layout in layouts
     )
-    return lookup_join(_fingerprinted(records), selected, ["fingerprint"]).select(
-        "conv_id", "fingerprint", "layout", F.coalesce(*turns).alias("turns")
-    )
+    mapped = _fingerprinted(records).join(broadcast_if_small(selected), "fingerprint")
+    return mapped.select("conv_id", "fingerprint", "layout", F.coalesce(*turns).alias("turns"))
 
 
 def collect_turns(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ class ChatTemplate:
     """A turn is `turn_open`, the role, `role_close`, the text and `turn_close`, then a line break.
 
     Inside roles and texts, a backslash is doubled and a marker gets a backslash after its first
-    character. No marker survives there, so a text cannot forge a turn, and the change can be undone.
+    character. No marker survives there, so a text cannot forge a turn, and `unescape` undoes it.
     """
 
     turn_open: str = "### "
@@ -68,9 +68,8 @@ def format_chats(
 
     texts = F.transform(parts, lambda part: F.concat(part["head"], part["body"], part["tail"]))
     spans = F.arrow_udf(_spans, "array<struct<start: int, end: int>>")
-    return chats.withColumns(
-        {"formatted": F.array_join(texts, ""), "loss_spans": spans(F.zip_with("turns", parts, sizes))}
-    ).drop("turns")
+    formatted, mask = F.array_join(texts, ""), spans(F.zip_with("turns", parts, sizes))
+    return chats.withColumns({"formatted": formatted, "loss_spans": mask}).drop("turns")
 
 
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:

@@ -66,16 +66,17 @@ def scan_licenses(
 
     def tag(sentence: Column, at: Column) -> Column:
         # A notice without a full stop ends with its line.
-        first_line = F.substring_index(sentence, "\n", 1)
-        number = F.coalesce(identify(sentence), F.when(sentence.contains("\n"), identify(first_line)))
+        by_line = F.when(sentence.contains("\n"), identify(F.substring_index(sentence, "\n", 1)))
+        number = F.coalesce(identify(sentence), by_line)
         return F.concat_ws("", F.lit("<"), at, F.lit(":"), number, F.lit(">"))
 
     def finding(tags: Column) -> Column:
-        options = [
-            F.when(tags.rlike(f"^{pattern}$"), _named(rule)) for rule, pattern in zip(rules, patterns)
-        ]
-        first, last = (F.regexp_extract(tags, x, 1).cast("int") for x in (r"(\d+)", r".*<(\d+)"))
-        return F.coalesce(*options).withField("first_sentence", first).withField("last_sentence", last)
+        options = (F.when(tags.rlike(f"^{x}$"), _named(rule)) for rule, x in zip(rules, patterns))
+        return (
+            F.coalesce(*options)
+            .withField("first_sentence", F.regexp_extract(tags, r"<(\d+)", 1).cast("int"))
+            .withField("last_sentence", F.regexp_extract(tags, r".*<(\d+)", 1).cast("int"))
+        )
 
     sequence = F.array_join(F.transform(F.split("text", _SENTENCE_END), tag), "")
     findings = F.transform(words_of(sequence, "|".join(patterns)), finding)

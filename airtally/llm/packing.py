@@ -19,7 +19,6 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +88,7 @@ def write_packed(tokens: DataFrame, folder: str, layout: PackingLayout) -> DataF
         F.col("doc_id").cast("long"),
         or_empty(F.col("token_ids").cast("array<int>")).alias("token_ids"),
     )
-    shards = quote(filesystem.qualified(spark, f"{folder}/shards"), safe=":/@")
+    shards = filesystem.task_uri(spark, f"{folder}/shards")
     index = rows.mapInArrow(partial(_write_shards, shards, layout), _INDEX)
     index.write.parquet(f"{folder}/index")
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
@@ -147,7 +146,9 @@ class _Segment:
     ids: np.ndarray
 
 
-def _tokenize(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenize(
+    vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encoding = tiktoken.Encoding(
         "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks(), special_tokens={}
     )

@@ -67,9 +67,8 @@ def remove_repeats(
     repeats = stored(_later_occurrences(stored(suspects, "suspect-windows")), "repeated-windows")
 
     rows = texts_of(docs).withColumn("digest", content_digest(F.col("text")))
-    judged = lookup_join(rows, repeats, ["digest"]).select(
-        "doc_id", "text", "starts", (~F.col("doc_id").eqNullSafe(F.col("first_id"))).alias("is_copy")
-    )
+    is_copy = (~F.equal_null("doc_id", "first_id")).alias("is_copy")
+    judged = lookup_join(rows, repeats, ["digest"]).select("doc_id", "text", "starts", is_copy)
     return judged.mapInArrow(partial(_cut, window_words), _RESULT)
 
 

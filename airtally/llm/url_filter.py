@@ -3,14 +3,15 @@
 Running every rule's regular expression on every URL does not scale to large rule lists. But a URL
 can only fit a rule if it has all the rule's complete tokens, so each rule is filed under the one
 that the fewest URLs have. A URL's tokens fetch its few candidate rules by an equi-join, and only
-those run their expressions. The rules are a table of any size; nothing is collected.
+those run their expressions. The rules are a table of any size, broadcast only if it is small.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.llm.corpus import stored
 from airtally.llm.expressions import ascii_lower, words_of
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import broadcast_if_small, lookup_join
 
 _TOKEN = "[A-Za-z0-9]+"
 # A run that touches a wildcard may be only part of a URL's token.
@@ -40,11 +41,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .distinct()
         .withColumn("token", F.explode(F.array_append(url_tokens, _ANY_TOKEN)))
     )
-    index = index_rules(rules, postings.groupBy("token").count())
+    index = stored(index_rules(rules, postings.groupBy("token").count()), "url-rule-index")
 
     precedence = F.struct(F.length("rule"), F.col("verdict") == "block", "rule", "verdict")
     winners = (
-        lookup_join(postings, index, ["token"])
+        postings.join(broadcast_if_small(index), "token")
         .where(F.regexp_like(F.concat(*_ADDRESS), "regex"))
         .groupBy(*_ADDRESS)
         .agg(F.max(precedence).alias("winner"))

@@ -29,7 +29,11 @@ def test_each_layout_becomes_canonical_turns(spark):
         ({"messages": parts, "system": "Be"}, "message_parts", [("system", "Be"), *EXCHANGE]),
         ({"conversations": speakers}, "from_value", [*EXCHANGE, ("tool", "")]),
         ({"instruction": "Hi", "input": "", "output": "Yes"}, "instruction", EXCHANGE),
-        ({"prompt": None, "completion": 4}, "prompt_completion", [("user", ""), ("assistant", "4")]),
+        (
+            {"prompt": None, "completion": 4},
+            "prompt_completion",
+            [("user", ""), ("assistant", "4")],
+        ),
         (
             {"question": "b", "context": "a", "answer": "c" * 500_000},
             "question_answer",

@@ -7,7 +7,8 @@ from tests.support import frame, rows
 
 def write_tables(spark, folder, docs, items):
     docs_frame(spark, docs).write.parquet(str(folder / "documents.parquet"))
-    frame(spark, items, "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = frame(spark, items, "item_id long, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 

@@ -27,7 +27,8 @@ def measured(doc_id, text):
 
 def test_measurements_of_odd_rows(spark):
     chance = random.Random(2)
-    texts = [None, "", " \n\t", "a", "a b", "a a a", "a a a a", "x\n \n \nx\nx \nx\r\n", "😀 é\xa0#<"]
+    texts = [None, "", " \n\t", "a", "a b", "a a a", "a a a a"]
+    texts += ["x\n \n \nx\nx \nx\r\n", "😀 é\xa0#<"]
     texts += [" ".join(chance.choices("abcd", k=size)) for size in range(40)]
     texts += [" ".join(prose(3, 60_000) + ["again"] * 60_000)]
     docs = [*enumerate(texts), (None, CLEAN), (3, "a"), (3, "b c")]
