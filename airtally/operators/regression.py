@@ -21,6 +21,8 @@ from airtally.sources.scratch import materialize
 # MLlib sends a model's coefficients to every task, so their number has to be bounded.
 MAX_LEVELS = 2**22
 
+_MAX_ITERATIONS = 2000
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -56,7 +58,9 @@ def fit_additive(cells: DataFrame, factors: Sequence[str], penalty: float) -> Ad
     # One extra row per level states the penalty exactly, whereas MLlib rescales its `regParam`.
     priors = levels.select("terms", F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
     encode = _one_hot_encoder(levels)
-    solver = LinearRegression(weightCol="weight", fitIntercept=False, tol=1e-15, maxIter=2000)
+    solver = LinearRegression(
+        weightCol="weight", fitIntercept=False, tol=1e-15, maxIter=_MAX_ITERATIONS
+    )
     model = solver.fit(encode(stack([observed, priors])))
     return _model(factors, mean, model.transform(encode(levels)), F.col("prediction"))
 
@@ -67,9 +71,15 @@ def fit_log_odds(cells: DataFrame, factors: Sequence[str], penalty: float) -> Ad
     (total_weight,) = cells.agg(F.sum("weight")).first()
     encode = _one_hot_encoder(levels)
     solver = LogisticRegression(
-        weightCol="weight", regParam=penalty / total_weight, standardization=False, maxIter=20
+        weightCol="weight",
+        regParam=penalty / total_weight,
+        standardization=False,
+        tol=1e-3,
+        maxIter=_MAX_ITERATIONS,
     )
     model = solver.fit(encode(cells.select(_terms(factors), "label", "weight")))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"The logistic fit did not converge in {_MAX_ITERATIONS} iterations")
     effect = vector_to_array(F.col("rawPrediction"))[1] - model.intercept
     return _model(factors, model.intercept, model.transform(encode(levels)), effect)
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.plans import models, sketches
 from airtally.queries.dataset import Dataset, Workspace
 from airtally.schema import ROUTE
+from airtally.session import SKETCHES_IN_MEMORY, temporary_settings
+from airtally.sources.scratch import materialize
 from airtally.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -20,13 +22,16 @@ SERVICE_SKETCHES = TableSpec(
 
 def approx_route_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of every route's median and tail arrival delays."""
-    return sketches.arrival_quantiles(Dataset(spark, data_dir).flights(), ROUTE)
+    estimates = sketches.arrival_quantiles(Dataset(spark, data_dir).flights(), ROUTE)
+    with temporary_settings(spark, SKETCHES_IN_MEMORY):
+        return materialize(estimates, "route-quantiles")
 
 
 def approx_distinct_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's distinct services per year and overall, from stored yearly sketches."""
     table = Workspace(spark).store.table(SERVICE_SKETCHES)
-    table.upsert(sketches.service_sketches(Dataset(spark, data_dir).flights()))
+    with temporary_settings(spark, SKETCHES_IN_MEMORY):
+        table.upsert(sketches.service_sketches(Dataset(spark, data_dir).flights()))
     return sketches.distinct_services(table.read())
 
 
