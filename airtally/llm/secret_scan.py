@@ -26,15 +26,15 @@ from airtally.operators.joins import lookup_join
 from airtally.sources import filesystem
 
 _LEDGER = (
-    "blob_id binary, rule_versions array<string>, "
-    "findings array<struct<start: int, end: int, kind: string, rule_version: string>>"
+    "blob_id binary, rule_versions array<string>, findings "
+    "array<struct<start: int, value_start: int, end: int, kind: string, rule_version: string>>"
 )
 _SLICE_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A pattern whose `group` is a secret if it has at least `min_chars` characters.
+    """A pattern that ends in a secret value, its `group`, of at least `min_chars` characters.
 
     Matches are leftmost and do not overlap. Case folding and `\\b` know only ASCII.
     """
@@ -50,10 +50,11 @@ class SecretRule:
         definition = f"{self.pattern}\n{self.group}\n{self.min_chars}"
         return f"{self.kind}@{sha256(definition.encode()).hexdigest()[:12]}"
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """Where the secrets are, in code points, with the end excluded."""
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((start, end) for start, end in found if end - start >= self.min_chars)
+    def spans(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """Where each match starts, where its value starts and where both end, in code points."""
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            if len(match[self.group]) >= self.min_chars:
+                yield match.start(), match.start(self.group), match.end()
 
 
 BASE_RULES = (
@@ -77,7 +78,7 @@ FORMAT_RULES = (
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("url_password", r"://[^\s/:@]++:([^\s/@]++)@", group=1),
+    SecretRule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", group=1),
 )
 
 DEFAULT_RULES = (*BASE_RULES, *FORMAT_RULES)
@@ -118,15 +119,15 @@ class BlobLedger:
     def scan(self, versions: DataFrame) -> DataFrame:
         """Update the ledger, and return every row with its `secrets` in place of its `text`.
 
-        `secrets` lists (`start`, `end`, `kind`) by start, and then in the order of the rules. It
-        replaces a column of that name.
+        `secrets` lists (`start`, `value_start`, `end`, `kind`) by start, and then in the order of
+        the rules. It replaces a column of that name.
         """
         return self._with_secrets(versions, without=("text", "secrets")).select("doc.*", "secrets")
 
     def redact(self, versions: DataFrame, marker: str = "[SECRET]") -> DataFrame:
-        """Update the ledger, and return every row with the marker in place of each secret.
+        """Update the ledger, and return every row with the marker in place of each value.
 
-        Secrets that overlap or touch share one marker. Texts without any, null too, are unchanged.
+        Values that overlap or touch share one marker. Texts without any, null too, are unchanged.
         """
         cut_out = F.arrow_udf(_redactor(marker), "string")
         leaking = F.when(F.size("secrets") > 0, F.col("doc.text"))
@@ -141,7 +142,8 @@ class BlobLedger:
         self.update(versions)
         found = self.entries().select("blob_id", F.inline("findings"))
         ranked = found.withColumn("rule", F.array_position(self._versions(), F.col("rule_version")))
-        ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "end", "kind")))
+        secret = F.struct("start", "rule", "value_start", "end", "kind")
+        ordered = F.sort_array(F.collect_set(secret))
         by_blob = ranked.where("rule > 0").groupBy("blob_id")
         secrets = by_blob.agg(F.transform(ordered, lambda x: x.dropFields("rule")).alias("secrets"))
         joined = lookup_join(_addressed(versions, without), secrets, ["blob_id"], "left")
@@ -159,8 +161,8 @@ def _union(arrays: str) -> Column:
 def _scan(
     rules: dict[str, SecretRule], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    offset, name = pa.int32(), pa.string()
-    finding = pa.struct({"start": offset, "end": offset, "kind": name, "rule_version": name})
+    offsets = dict.fromkeys(["start", "value_start", "end"], pa.int32())
+    finding = pa.struct(offsets | {"kind": pa.string(), "rule_version": pa.string()})
     for batch in bounded(batches, "text", _SLICE_BYTES):
         findings = [
             [(*span, rules[key].kind, key) for key in unseen for span in rules[key].spans(text)]
@@ -173,10 +175,10 @@ def _scan(
 def _redactor(marker: str):
     def redact_text(text: str, secrets: list[dict]) -> str:
         kept, done = [], 0
-        for secret in secrets:
-            if secret["start"] > done or not kept:
-                kept.append(text[done : secret["start"]])
-            done = max(done, secret["end"])
+        for start, end in sorted((secret["value_start"], secret["end"]) for secret in secrets):
+            if start > done or not kept:
+                kept.append(text[done:start])
+            done = max(done, end)
         return marker.join([*kept, text[done:]])
 
     def redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:

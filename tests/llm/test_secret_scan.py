@@ -20,11 +20,11 @@ HISTORY = "path string, revision int, text string"
 def searched(doc_id, text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     matches = {
-        "assign": ([m.span(2) for m in re.finditer(assign, text or "", re.I | re.A)], 6),
-        "access": ([m.span() for m in re.finditer("AKIA[A-Z0-9]+", text or "")], 20),
-        "hex": ([m.span() for m in re.finditer("[0-9a-f]+", text or "")], 24),
+        "assign": [m for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 6],
+        "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 20],
+        "hex": [m for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 24],
     }
-    found = [(k, a, b) for k, (spans, least) in matches.items() for a, b in spans if b - a >= least]
+    found = [(kind, *match.span()) for kind in matches for match in matches[kind]]
     listed = ",".join("%s:%d:%d" % span for span in sorted(found, key=lambda span: span[1]))
     return doc_id, *(sum(span[0] == kind for span in found) for kind in matches), sha256(listed)
 
@@ -43,7 +43,7 @@ def test_sample_and_odd_rows(spark, tmp_path, sample_docs):
     found = queries.secret_findings(spark, str(tmp_path))
 
     assert rows(found.drop("spans")) == rows(searched(*doc) for doc in docs)
-    assert found.where("spans = 'assign:11:35,hex:11:35,access:37:57'").count() == 2
+    assert found.where("spans = 'assign:2:35,hex:11:35,access:37:57'").count() == 2
 
 
 def test_known_formats(spark, ledger):
@@ -57,8 +57,8 @@ def test_known_formats(spark, ledger):
 
     found = ledger.scan(docs_frame(spark, enumerate(texts))).orderBy("doc_id").collect()
 
-    expected = [[(4, 4 + len(secret), kind)] for kind, secret in cases.items()]
-    assert [row.secrets for row in found] == [*expected, [(9, 16, "url_password")]]
+    expected = [[(4, 4, 4 + len(secret), kind)] for kind, secret in cases.items()]
+    assert [row.secrets for row in found] == [*expected, [(3, 9, 16, "url_password")]]
 
 
 def test_only_unseen_blobs_are_scanned_and_all_paths_are_reported(spark, ledger):
@@ -83,7 +83,7 @@ def test_changing_a_rule_reruns_that_rule_alone(spark, tmp_path):
     longer_hex = SecretRule("hex", "[0-9a-f]{32,}")
     changed = BlobLedger(spark, folder, [*BASE_RULES[:2], longer_hex])
 
-    assert changed.scan(history).first().secrets == [(0, 20, "access")]
+    assert changed.scan(history).first().secrets == [(0, 0, 20, "access")]
     assert rows(changed.entries().select("rule_versions")) == rows(
         [([rule.version for rule in BASE_RULES],), ([longer_hex.version],)]
     )
@@ -94,7 +94,7 @@ def test_entries_that_were_written_twice_count_once(spark, tmp_path, ledger):
     ledger.update(history)
     ledger.entries().write.parquet(str(tmp_path / "ledger"), mode="append")
 
-    assert ledger.scan(history).first().secrets == [(0, 24, "hex")]
+    assert ledger.scan(history).first().secrets == [(0, 0, 24, "hex")]
 
 
 def test_redaction_changes_only_the_secrets(spark, ledger):
