@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Encoding works on blocks of documents and needs no shuffle. A Python helper cuts a block into its
-distinct words and notes which of them each text is made of. Spark then folds the ranked merges
-over the bytes of every distinct word, looking ranks up in a literal map. A second helper puts the
-words' ids back in the order of the texts. A frequent word thus costs one fold per block, and no
-word can become a hot key.
+Encoding needs no shuffle. In each task, a Python helper cuts the texts into words, numbers the
+distinct ones, and passes each word on only the first time that it sees it. Spark folds the ranked
+merges over the bytes of those words, looking ranks up in a literal map. A second helper puts the
+words' ids back in the order of the texts. A frequent word thus costs one fold per task, and no word
+can become a hot key.
 """
 
 import base64
@@ -15,16 +15,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.batches import binaries_of, bounded, bytes_of, lists_of, offsets_of
-from airtally.llm.corpus import texts_of
+from airtally.llm.batches import binaries_of, bounded, bytes_of, lists_of
+from airtally.llm.corpus import in_larger_tasks, texts_of
 from airtally.llm.expressions import indexes, let, literal, literal_map, look_up
 from airtally.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 
-BLOCK_BYTES = 16 * 2**20
+REMEMBERED_WORDS = 2**21
+
+# Ever fewer words are new the more text a task has seen, so small input splits are combined.
+_TASK_BYTES = 128 * 2**20
 
 # The fold takes quadratic time in a word's length. The rare longer words, such as a line of a
 # million dashes, get the same merges in the same order from a heap.
@@ -32,32 +36,37 @@ FOLDED_WORD_BYTES = 1024
 
 # The first bytes of all Unicode white space in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
-_WORDS_PER_OUTPUT_BATCH = 2**19
+_BLOCK_BYTES = 8 * 2**20
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, remembered_words: int = REMEMBERED_WORDS
+) -> DataFrame:
     """One row per input row: `doc_id` and the `token_ids` of its whole text.
 
     Each match of `SPLIT_PATTERN` is encoded on its own, and there are no special tokens. Of equally
     ranked merges the leftmost comes first. A null or empty text has no ids. Null and repeated
-    `doc_id`s are passed on. `block_bytes` bounds a task's memory and does not affect the ids.
+    `doc_id`s are passed on. A task that has seen more than `remembered_words` distinct words starts
+    afresh, which bounds its memory and does not affect the ids.
     """
-    blocks = texts_of(docs).mapInArrow(
-        partial(_split_blocks, block_bytes),
-        "doc_ids array<long>, texts array<array<int>>, words array<binary>",
+    blocks = texts_of(in_larger_tasks(docs, _TASK_BYTES)).mapInArrow(
+        partial(_number_words, remembered_words),
+        "doc_ids array<long>, texts array<array<int>>, n_known long, new_words array<binary>",
     )
+    ranks = vocabulary.ranks()
+    rank_map = literal_map({piece.hex().upper(): rank for piece, rank in ranks.items()})
 
     def encode_words(ranks: Column) -> Column:
-        return F.transform("words", lambda word: F.when(_foldable(word), _fold(word, ranks)))
+        return F.transform("new_words", lambda word: F.when(_foldable(word), _fold(word, ranks)))
 
-    rank_map = literal_map({piece.hex().upper(): at for at, piece in enumerate(vocabulary.pieces)})
     folded = blocks.select(
         "doc_ids",
         "texts",
+        "n_known",
         let(rank_map, encode_words).alias("word_ids"),
-        F.filter("words", lambda word: ~_foldable(word)).alias("long_words"),
+        F.filter("new_words", lambda word: ~_foldable(word)).alias("long_words"),
     )
-    return folded.mapInArrow(partial(_assemble, vocabulary), "doc_id long, token_ids array<int>")
+    return folded.mapInArrow(partial(_assemble, ranks), "doc_id long, token_ids array<int>")
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -135,27 +144,44 @@ def _merge_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in enumerate(stops) if stop]
 
 
-def _split_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct `words`, and its `texts` as indexes into them.
+def _number_words(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block of `texts`, given as word numbers. `new_words` count on from `n_known`."""
+    known = pa.array([], pa.binary())
+    for block in bounded(batches, "text", _BLOCK_BYTES):
+        known = known if len(known) <= limit else known[:0]
+        words, texts = _distinct_words(block["text"])
+        places = pc.index_in(known, words)
+        numbers = np.full(len(words), -1, np.int32)
+        numbers[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        new_words = words.filter(numbers < 0)
+        numbers[numbers < 0] = len(known) + np.arange(len(new_words))
+        yield pa.record_batch(
+            {
+                "doc_ids": _one_list(block["doc_id"]),
+                "texts": _one_list(lists_of(texts.offsets, numbers[texts.values])),
+                "n_known": [len(known)],
+                "new_words": _one_list(new_words),
+            }
+        )
+        known = pa.concat_arrays([known, new_words])
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words, and the texts as indexes into them.
 
     A space that no white space follows always starts a word. Cutting there first is far cheaper
     than the pattern, which then only has to split the distinct chunks.
     """
     find_words = regex.compile(SPLIT_PATTERN).findall
-    for block in bounded(batches, "text", block_bytes):
-        chunks, texts = _distinct_chunks(block["text"])
-        counts, words = [], []
-        for start in range(0, len(chunks) + 1, 2**14):
-            found = list(map(find_words, chunks.slice(start, 2**14).to_pylist()))
-            counts += map(len, found)
-            words.append(pa.array(itertools.chain.from_iterable(found), pa.binary()))
-        coded = pa.concat_arrays(words).dictionary_encode()
-        columns = {
-            "doc_ids": block["doc_id"],
-            "texts": _substitute(texts, lists_of(offsets_of(counts), coded.indices)),
-            "words": coded.dictionary,
-        }
-        yield pa.record_batch({name: lists_of([0, len(x)], x) for name, x in columns.items()})
+    chunks, sequences = _distinct_chunks(texts)
+    found = map(find_words, chunks.to_numpy(False))
+    split = pa.array(found, pa.list_(pa.binary()), size=len(chunks))
+    coded = split.values.dictionary_encode()
+    return coded.dictionary, _substitute(sequences, lists_of(split.offsets, coded.indices))
+
+
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return lists_of([0, len(values)], values)
 
 
 def _distinct_chunks(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
@@ -177,18 +203,20 @@ def _substitute(sequences: pa.ListArray, expansions: pa.ListArray) -> pa.ListArr
     return lists_of(chosen.offsets.to_numpy()[offsets - offsets[0]], chosen.values)
 
 
-def _assemble(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn blocks whose words are encoded back into documents."""
-    ranks = vocabulary.ranks()
-    for batch in batches:
-        for row in range(len(batch)):
-            doc_ids, texts, word_ids, long_words = (column[row].values for column in batch.columns)
-            if len(long_words):
-                rest = [_merge_with_heap(word, ranks) for word in long_words.to_pylist()]
-                order = np.arange(len(word_ids))
-                order[np.asarray(word_ids.is_null())] = len(word_ids) + np.arange(len(rest))
-                word_ids = pa.concat_arrays([word_ids, pa.array(rest, word_ids.type)]).take(order)
-            docs = pa.record_batch({"doc_id": doc_ids, "text": texts})
-            for part in bounded([docs], "text", _WORDS_PER_OUTPUT_BATCH):
-                token_ids = _substitute(part["text"], word_ids)
-                yield pa.record_batch({"doc_id": part["doc_id"], "token_ids": token_ids})
+def _assemble(
+    ranks: dict[bytes, int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn blocks whose new words are encoded back into documents."""
+    known = pa.array([], pa.list_(pa.int32()))
+    for block in itertools.chain.from_iterable(batch.to_struct_array() for batch in batches):
+        word_ids, long_words = block["word_ids"].values, block["long_words"].as_py()
+        if long_words:
+            rest = pa.array([_merge_with_heap(word, ranks) for word in long_words], word_ids.type)
+            order = np.arange(len(word_ids))
+            order[np.asarray(word_ids.is_null())] = len(word_ids) + np.arange(len(rest))
+            word_ids = pa.concat_arrays([word_ids, rest]).take(order)
+        if (n_known := block["n_known"].as_py()) not in (0, len(known)):
+            raise RuntimeError("The blocks of a task arrived out of order")
+        known = pa.concat_arrays([known[:n_known], word_ids.cast(known.type)])
+        token_ids = _substitute(block["texts"].values, known)
+        yield pa.record_batch({"doc_id": block["doc_ids"].values, "token_ids": token_ids})

@@ -30,6 +30,13 @@ def texts_of(docs: DataFrame) -> DataFrame:
     )
 
 
+def in_larger_tasks(rows: DataFrame, task_bytes: int) -> DataFrame:
+    """Combine partitions up to about this much input each, while there is one for every core."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n_tasks = max(estimate // task_bytes + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(min(n_tasks, 2**31 - 1))
+
+
 def boxed(docs: DataFrame, without: Sequence[str] = ()) -> DataFrame:
     """Each `text`, never null, beside its row in the struct `doc`, less the columns `without`.
 

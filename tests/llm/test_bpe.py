@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm import bpe, queries
 from airtally.llm.vocabulary import Vocabulary
+from airtally.session import temporary_settings
 from tests.llm.support import docs_frame, prose, sha256
 from tests.support import executed_plan, frame, rows
 
@@ -21,8 +22,9 @@ def test_odd_texts_match_the_library_and_decode_exactly(spark, vocabulary, libra
     texts += ["".join(chance.choices(FRAGMENTS, k=size % 40)) for size in range(600)]
     docs = [*enumerate(texts), (None, "no id"), (4, "again"), (4, "again")]
 
-    encoded = bpe.encode(docs_frame(spark, docs), vocabulary, block_bytes=3000)
-    found = encoded.select("*", bpe.decode(F.col("token_ids"), vocabulary))
+    encoded = bpe.encode(docs_frame(spark, docs), vocabulary, remembered_words=300)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        found = encoded.select("*", bpe.decode(F.col("token_ids"), vocabulary)).collect()
 
     expected = [(key, library_encode(text), (text or "").encode()) for key, text in docs]
     assert rows(found) == rows(expected)
