@@ -25,7 +25,7 @@ from airtally.llm.corpus import boxed, distinct_texts, stored, texts_of
 from airtally.llm.expressions import WORD, content_digest
 from airtally.llm.parity_sketch import SKETCH_COLUMNS, Similarity, add_sketches, link_tile
 from airtally.operators.components import connected_components
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import broadcast_if_small, lookup_join
 
 CELL_TEXTS = 512
 _CELL_SHINGLES = 2**17
@@ -118,13 +118,13 @@ def _tally_own_keys(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _sketches_with_texts(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
     """Sketch the wanted texts again, which is cheaper than keeping the sketches of all."""
-    bands = wanted.groupBy("text_id").agg(F.collect_set("band").alias("bands"))
+    bands = broadcast_if_small(wanted.select("text_id", F.col("band").alias("wanted_band")))
     chosen = texts.select("text_id", "text").join(bands, "text_id")
     sketches = chosen.mapInArrow(
         partial(add_sketches, similarity, chosen.columns),
-        f"text_id long, text string, bands array<int>, {SKETCH_COLUMNS}",
+        f"text_id long, text string, wanted_band int, {SKETCH_COLUMNS}",
     )
-    return sketches.where(F.array_contains("bands", F.col("band"))).drop("bands")
+    return sketches.where("band = wanted_band").drop("wanted_band")
 
 
 def _rarest_shared_keys(sketches: DataFrame, similarity: Similarity) -> DataFrame:
