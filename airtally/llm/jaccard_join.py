@@ -5,10 +5,10 @@ Similar sets differ in at most k shingles, and so in at most k blocks of their s
 
 1. A sketch with more than k keys that no other has cannot have a partner. Most end here.
 2. Of the others' keys, the k + 1 rarest are enough: two similar sketches share one of those.
-3. Sketches that share keys are dealt into cells of bounded size. A tile is one cell or two, and one
+3. Sketches that share keys are dealt into cells of bounded size. A tile is a few cells, and one
    task filters its pairs by Hamming distance and verifies the rest on the shingles themselves.
 4. The first tiles chain a neighbourhood's cells into a tree, which connects even a huge group of
-   near copies in linear time. The second ones are all pairs of cells that still share a key across
+   near copies in linear time. In the second ones, all cells meet that still share a key across
    two components.
 
 Pairs of documents are never written out. Work grows with the square of a group only for a crowd
@@ -18,7 +18,7 @@ of texts that are nearly similar but stay unconnected, as any exact answer must
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.llm.corpus import boxed, distinct_texts, stored, texts_of
@@ -133,7 +133,9 @@ def _rarest_shared_keys(sketches: DataFrame, similarity: Similarity) -> DataFram
     That text, the `anchor`, names a neighbourhood that similar sketches tend to have in common.
     """
     keys = _keys(sketches, F.col("sketch"))
-    counts = keys.groupBy("key").agg(F.count("*").alias("holders"), F.min("text_id").alias("anchor"))
+    counts = keys.groupBy("key").agg(
+        F.count("*").alias("holders"), F.min("text_id").alias("anchor")
+    )
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "key", "anchor")))
     rarest = F.slice("ranked", 1, (_max_difference(similarity) + 1).cast("int"))
     return (
@@ -142,9 +144,7 @@ def _rarest_shared_keys(sketches: DataFrame, similarity: Similarity) -> DataFram
         .agg(by_rarity.alias("ranked"))
         .withColumn("shared", F.filter(rarest, lambda entry: entry["holders"] > 1))
         .where(F.size("shared") > 0)
-        .select(
-            *_SKETCH, F.col("shared.key").alias("keys"), F.array_min("shared.anchor").alias("anchor")
-        )
+        .selectExpr(*_SKETCH, "shared.key AS keys", "array_min(shared.anchor) AS anchor")
     )
 
 
@@ -161,17 +161,20 @@ def _connect(
 
     far = stored(_deal_unsettled(near, capacity), "unsettled-sketches")
     if not far.isEmpty():
-        near = _merge_components(near, _links(far, _shared_key_tiles(far), sketches, similarity))
+        links = _links(far, _shared_key_tiles(far, capacity), sketches, similarity)
+        near = _merge_components(near, links)
     return near.select("text_id", "component").distinct()
 
 
 def _deal(members: DataFrame, group: Column, capacity: Column) -> DataFrame:
-    """Spread each group of a band over as many cells as it needs: `cell` and `n_cells`."""
+    """Spread each group of a band over as many cells as it needs, and add each member's `cell`."""
     grouped = members.withColumn("group", group)
-    needed = F.ceil(F.count("*") / capacity).alias("n_cells")
-    sized = lookup_join(grouped, grouped.groupBy("band", "group").agg(needed), ["band", "group"])
-    part = F.pmod(F.xxhash64("text_id"), "n_cells").alias("part")
-    return sized.withColumn("cell", F.struct("band", "group", part)).drop("group")
+    sizes = grouped.groupBy("band", "group").agg(F.count("*").alias("group_size"))
+    n_cells = F.ceil(F.col("group_size") / capacity)
+    size = F.ceil(F.col("group_size") / n_cells).alias("size")
+    cell = F.struct("band", size, "group", F.pmod(F.xxhash64("text_id"), n_cells).alias("part"))
+    dealt = lookup_join(grouped, sizes, ["band", "group"]).withColumn("cell", cell)
+    return dealt.drop("group", "group_size")
 
 
 def _tree_tiles(members: DataFrame) -> DataFrame:
@@ -185,15 +188,17 @@ def _deal_unsettled(near: DataFrame, capacity: Column) -> DataFrame:
     """New cells for the sketches with keys that span several components and several cells.
 
     A component that fills a cell gets cells of its own, marked with it as their `clan`. Those need
-    not be compared with each other.
+    not be compared with each other. The rest gather around the least anchor behind their keys.
     """
     postings = near.select("*", F.explode("keys").alias("key")).drop("keys")
     spans = [F.min(name) != F.max(name) for name in ("component", F.xxhash64("cell"))]
-    unsettled = postings.groupBy("key").agg((spans[0] & spans[1]).alias("open")).where("open")
+    keys = postings.groupBy("key").agg(
+        (spans[0] & spans[1]).alias("unsettled"), F.min("anchor").alias("anchor")
+    )
     members = (
-        lookup_join(postings, unsettled, ["key"])
-        .groupBy(*_SKETCH, "anchor", "component")
-        .agg(F.collect_list("key").alias("keys"))
+        lookup_join(postings.drop("anchor"), keys.where("unsettled"), ["key"])
+        .groupBy(*_SKETCH, "component")
+        .agg(F.collect_list("key").alias("keys"), F.min("anchor").alias("anchor"))
     )
     sizes = members.groupBy("band", "component").count()
     marked = lookup_join(members, sizes, ["band", "component"]).withColumn(
@@ -203,16 +208,26 @@ def _deal_unsettled(near: DataFrame, capacity: Column) -> DataFrame:
     return _deal(marked, F.coalesce(F.bitwise_not("clan"), "anchor"), capacity)
 
 
-def _shared_key_tiles(members: DataFrame) -> DataFrame:
-    """The pairs of cells, or single cells, that hold one key and are not of one clan."""
+def _shared_key_tiles(members: DataFrame, capacity: Column) -> DataFrame:
+    """Tiles in which any two cells meet that hold one key and are not of one clan.
+
+    The smaller cell visits the larger one, and small visitors travel together.
+    """
     postings = members.select(F.explode("keys").alias("key"), "cell", "clan").distinct()
     # A key's largest clan stays on one side of the join, so its cells never meet each other.
     largest = postings.groupBy("key").agg(F.mode("clan", deterministic=True).alias("largest"))
     outsiders = lookup_join(postings, largest, ["key"]).where("(clan = largest) IS NOT TRUE")
     others = postings.toDF("key", "other_cell", "other_clan")
     pairs = outsiders.join(others, "key").where("(clan = other_clan) IS NOT TRUE")
-    tile = F.array_distinct(F.sort_array(F.array("cell", "other_cell")))
-    return pairs.select(tile.alias("tile")).distinct()
+    visits = pairs.select(
+        "cell.band",
+        F.greatest("cell", "other_cell").alias("host"),
+        F.least("cell", "other_cell").alias("visitor"),
+    ).distinct()
+    arrived = F.sum("visitor.size").over(Window.partitionBy("host").orderBy("visitor"))
+    parties = visits.withColumn("party", F.floor(arrived / capacity)).groupBy("host", "party")
+    tile = F.array_union(F.sort_array(F.collect_list("visitor")), F.array("host"))
+    return parties.agg(tile.alias("tile")).select("tile")
 
 
 def _links(
@@ -223,7 +238,8 @@ def _links(
     def link(tile: pa.Table) -> pa.Table:
         return link_tile(similarity, tile)
 
-    seats = tiles.select(F.to_json("tile").alias("tile"), F.explode("tile").alias("cell"))
+    name = content_digest(F.to_json("tile")).alias("tile")
+    seats = tiles.select(name, F.explode("tile").alias("cell"))
     seated = members.select(*_SKETCH, "component", "cell").join(seats, "cell").drop("cell")
     links = seated.join(sketches, _SKETCH).groupBy("tile").applyInArrow(link, "src long, dst long")
     return stored(links, "similar-links")
