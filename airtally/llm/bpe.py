@@ -9,21 +9,15 @@ can become a hot key.
 
 import base64
 import heapq
-import itertools
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.batches import binaries_of, bounded, bytes_of, lists_of
 from airtally.llm.corpus import in_larger_tasks, texts_of
-from airtally.llm.expressions import indexes, let, literal, literal_map, look_up
-from airtally.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from airtally.llm.expressions import let, literal
+from airtally.llm.vocabulary import Vocabulary
+from airtally.llm.word_numbering import BLOCK_COLUMNS, assemble, number_words
 
 REMEMBERED_WORDS = 2**21
 
@@ -32,11 +26,8 @@ _TASK_BYTES = 128 * 2**20
 
 # The fold takes quadratic time in a word's length. The rare longer words, such as a line of a
 # million dashes, get the same merges in the same order from a heap.
-FOLDED_WORD_BYTES = 1024
-
-# The first bytes of all Unicode white space in UTF-8.
-_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
-_BLOCK_BYTES = 8 * 2**20
+_POSITION_BITS = 8
+FOLDED_WORD_BYTES = 2**_POSITION_BITS
 
 
 def encode(
@@ -49,24 +40,25 @@ def encode(
     `doc_id`s are passed on. A task that has seen more than `remembered_words` distinct words starts
     afresh, which bounds its memory and does not affect the ids.
     """
-    blocks = texts_of(in_larger_tasks(docs, _TASK_BYTES)).mapInArrow(
-        partial(_number_words, remembered_words),
-        "doc_ids array<long>, texts array<array<int>>, n_known long, new_words array<binary>",
-    )
+    texts = texts_of(in_larger_tasks(docs, _TASK_BYTES))
+    blocks = texts.mapInArrow(partial(number_words, remembered_words), BLOCK_COLUMNS)
     ranks = vocabulary.ranks()
-    rank_map = literal_map({piece.hex().upper(): rank for piece, rank in ranks.items()})
 
-    def encode_words(ranks: Column) -> Column:
-        return F.transform("new_words", lambda word: F.when(_foldable(word), _fold(word, ranks)))
+    def encode_words(rank_map: Column) -> Column:
+        def encode_word(word: Column) -> Column:
+            ids = let(_first_ids(word, ranks), lambda ids: _fold(ids, rank_map))
+            return F.when(F.size(word) <= FOLDED_WORD_BYTES, ids)
+
+        return F.transform("new_words", encode_word)
 
     folded = blocks.select(
-        "doc_ids",
         "texts",
         "n_known",
-        let(rank_map, encode_words).alias("word_ids"),
-        F.filter("new_words", lambda word: ~_foldable(word)).alias("long_words"),
+        let(_rank_map(ranks), encode_words).alias("word_ids"),
+        F.filter("new_words", lambda word: F.size(word) > FOLDED_WORD_BYTES).alias("long_words"),
     )
-    return folded.mapInArrow(partial(_assemble, ranks), "doc_id long, token_ids array<int>")
+    to_documents = partial(assemble, partial(_merge_with_heap, ranks=ranks))
+    return folded.mapInArrow(to_documents, "doc_id long, token_ids array<int>")
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -82,49 +74,82 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(token_ids, piece), "").cast("binary").alias("decoded")
 
 
-def _foldable(word: Column) -> Column:
-    return F.length(word) <= FOLDED_WORD_BYTES
+def _rank_map(ranks: dict[bytes, int]) -> Column:
+    """The rank of every two ids that make a piece: by `_bucket` of both, and then by the left id.
+
+    Spark searches a map entry by entry, so this is an array of many tiny maps.
+    """
+    buckets: list[dict[int, int] | None] = [None] * 2 ** max(16, len(ranks).bit_length())
+    for piece, rank in ranks.items():
+        for cut in range(1, len(piece)):
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                bucket = (left & 255) << 8 ^ left >> 8 ^ right
+                buckets[bucket] = (buckets[bucket] or {}) | {left: rank}
+    return literal(buckets, "array<map<string, int>>").cast("array<map<int, int>>")
 
 
-def _fold(word: Column, ranks: Column) -> Column:
-    """The token ids of a word's bytes.
+def _bucket(left: Column, right: Column) -> Column:
+    swapped = F.shiftleft(left.bitwiseAND(255), 8).bitwiseXOR(F.shiftright(left, 8))
+    return swapped.bitwiseXOR(right)
 
-    The state holds the `cuts` between the pieces, from 0 to the word's length, and for each cut in
-    `merges` the rank of the piece that removing it would make. A step removes the best cut.
+
+def _first_ids(word: Column, ranks: dict[bytes, int]) -> Column:
+    """A word's bytes as ids, with those pairs of bytes merged that nothing can come between.
+
+    That is so if a pair ranks below every piece that could reach into it from either side. This
+    one pass saves the fold about half of its steps.
     """
+    # Twice the least rank of a piece that holds two bytes, plus 1 unless it is just those two.
+    earliest = [[2 * len(ranks) + 1] * 256 for _ in range(256)]
+    for piece, rank in ranks.items():
+        for left, right in zip(piece, piece[1:]):
+            earliest[left][right] = min(earliest[left][right], 2 * rank + (len(piece) > 2))
+    table = literal(earliest, "array<array<int>>")
+    byte_ids = literal([ranks[bytes([value])] for value in range(256)], "array<int>")
+
+    def merge(joints: Column) -> Column:
+        def is_certain(at: Column) -> Column:
+            joint, rival = F.get(joints, at), F.least(F.get(joints, at - 1), F.get(joints, at + 1))
+            return (joint.bitwiseAND(1) == 0) & (joint < rival)
+
+        def first_id(byte: Column, at: Column) -> Column:
+            merged = F.when(is_certain(at), F.shiftright(joints[at], 1))
+            return merged.when(is_certain(at + 1), None).otherwise(byte_ids[byte])
 
-    def rank(start: Column, stop: Column) -> Column:
-        return look_up(ranks, F.hex(F.substring(word, start + 1, stop - start)))
+        return F.filter(F.transform(word, first_id), lambda token_id: token_id.isNotNull())
 
-    def state_of(cuts: Column, merges: Column) -> Column:
-        return F.struct(cuts.alias("cuts"), merges.alias("merges"))
+    return let(F.transform(word, lambda byte, at: table[F.get(word, at - 1)][byte]), merge)
 
-    def remove_cut(state: Column, at: Column) -> Column:
-        cuts, merges = state["cuts"], state["merges"]
-        neighbours = F.array(
-            rank(F.get(cuts, at - 2), cuts[at + 1]), rank(cuts[at - 1], F.get(cuts, at + 2))
-        )
-        before, after = F.slice(merges, 1, at - 1), F.slice(merges, at + 3, FOLDED_WORD_BYTES)
-        return state_of(F.array_remove(cuts, cuts[at]), F.concat(before, neighbours, after))
 
-    def step(state: Column, _: Column) -> Column:
-        best = F.array_position(state["merges"], F.array_min(state["merges"])).cast("int") - 1
-        return let(best, lambda at: F.when(at.isNull(), state).otherwise(remove_cut(state, at)))
+def _fold(first_ids: Column, rank_map: Column) -> Column:
+    """Merge the two neighbours of least rank, again and again, until no two make a piece."""
 
-    def finish(state: Column) -> Column:
-        cuts = state["cuts"]
-        return F.transform(indexes(F.size(cuts) - 1), lambda at: rank(cuts[at], cuts[at + 1]))
+    def merge_best(ids: Column, following: Column) -> Column:
+        def ranked(right: Column, at: Column) -> Column:
+            rank = rank_map[_bucket(ids[at], right)][ids[at]]
+            return F.shiftleft(rank, _POSITION_BITS).bitwiseOR(at)
 
-    size = F.length(word)
-    cuts = F.sequence(F.lit(0), size)
-    pairs = F.transform(cuts, lambda at: F.when((at > 0) & (at < size), rank(at - 1, at + 1)))
-    merged = F.aggregate(indexes(size - 2), state_of(cuts, pairs), step, finish)
-    whole = look_up(ranks, F.hex(word))
-    return F.when(whole.isNull(), merged).otherwise(F.array(whole))
+        def apply(best: Column) -> Column:
+            rank, place = F.shiftright(best, _POSITION_BITS), best.bitwiseAND(FOLDED_WORD_BYTES - 1)
+
+            def new_id(right: Column, at: Column) -> Column:
+                return F.when(at > place, right).when(at < place, ids[at]).otherwise(rank)
+
+            return F.when(best.isNull(), ids).otherwise(F.transform(following, new_id))
+
+        return let(F.array_min(F.transform(following, ranked)), apply)
+
+    def step(ids: Column, length: Column) -> Column:
+        """`length` is what the word has shrunk to if every step so far found a merge."""
+        merged = let(F.slice(ids, 2, FOLDED_WORD_BYTES), lambda rest: merge_best(ids, rest))
+        return F.when(F.size(ids) > length, ids).otherwise(merged)
+
+    return F.aggregate(F.sequence(F.size(first_ids), F.lit(1)), first_ids, step)
 
 
 def _merge_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """What `_fold` gives, in n log n steps."""
+    """The same ids as from the fold, in n log n steps."""
     size = len(word)
     stops, previous = list(range(1, size + 1)), list(range(-1, size))
     heap: list[tuple[int, int, int, int]] = []
@@ -142,81 +167,3 @@ def _merge_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
             offer(start)
             offer(stop)
     return [ranks[word[start:stop]] for start, stop in enumerate(stops) if stop]
-
-
-def _number_words(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block of `texts`, given as word numbers. `new_words` count on from `n_known`."""
-    known = pa.array([], pa.binary())
-    for block in bounded(batches, "text", _BLOCK_BYTES):
-        known = known if len(known) <= limit else known[:0]
-        words, texts = _distinct_words(block["text"])
-        places = pc.index_in(known, words)
-        numbers = np.full(len(words), -1, np.int32)
-        numbers[places.drop_null()] = pc.indices_nonzero(places.is_valid())
-        new_words = words.filter(numbers < 0)
-        numbers[numbers < 0] = len(known) + np.arange(len(new_words))
-        yield pa.record_batch(
-            {
-                "doc_ids": _one_list(block["doc_id"]),
-                "texts": _one_list(lists_of(texts.offsets, numbers[texts.values])),
-                "n_known": [len(known)],
-                "new_words": _one_list(new_words),
-            }
-        )
-        known = pa.concat_arrays([known, new_words])
-
-
-def _distinct_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
-    """The distinct words, and the texts as indexes into them.
-
-    A space that no white space follows always starts a word. Cutting there first is far cheaper
-    than the pattern, which then only has to split the distinct chunks.
-    """
-    find_words = regex.compile(SPLIT_PATTERN).findall
-    chunks, sequences = _distinct_chunks(texts)
-    found = map(find_words, chunks.to_numpy(False))
-    split = pa.array(found, pa.list_(pa.binary()), size=len(chunks))
-    coded = split.values.dictionary_encode()
-    return coded.dictionary, _substitute(sequences, lists_of(split.offsets, coded.indices))
-
-
-def _one_list(values: pa.Array) -> pa.ListArray:
-    return lists_of([0, len(values)], values)
-
-
-def _distinct_chunks(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
-    data, offsets = bytes_of(texts)
-    solid = np.ones(256, bool)
-    solid[list(_SPACE_LEADS)] = False
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & solid[data[1:]]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    coded = binaries_of(cuts, data).dictionary_encode()
-    return coded.dictionary.cast(pa.string()), lists_of(cuts.searchsorted(offsets), coded.indices)
-
-
-def _substitute(sequences: pa.ListArray, expansions: pa.ListArray) -> pa.ListArray:
-    """Replace each index in the sequences by the items of the list that it points to."""
-    chosen = expansions.take(sequences.flatten())
-    offsets = sequences.offsets.to_numpy()
-    return lists_of(chosen.offsets.to_numpy()[offsets - offsets[0]], chosen.values)
-
-
-def _assemble(
-    ranks: dict[bytes, int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Turn blocks whose new words are encoded back into documents."""
-    known = pa.array([], pa.list_(pa.int32()))
-    for block in itertools.chain.from_iterable(batch.to_struct_array() for batch in batches):
-        word_ids, long_words = block["word_ids"].values, block["long_words"].as_py()
-        if long_words:
-            rest = pa.array([_merge_with_heap(word, ranks) for word in long_words], word_ids.type)
-            order = np.arange(len(word_ids))
-            order[np.asarray(word_ids.is_null())] = len(word_ids) + np.arange(len(rest))
-            word_ids = pa.concat_arrays([word_ids, rest]).take(order)
-        if (n_known := block["n_known"].as_py()) not in (0, len(known)):
-            raise RuntimeError("The blocks of a task arrived out of order")
-        known = pa.concat_arrays([known[:n_known], word_ids.cast(known.type)])
-        token_ids = _substitute(block["texts"].values, known)
-        yield pa.record_batch({"doc_id": block["doc_ids"].values, "token_ids": token_ids})

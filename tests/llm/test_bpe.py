@@ -17,8 +17,8 @@ FRAGMENTS = [*"  ab'sll1\n\t.é日😀\xa0\x85 　 \x1c\0©—", "the", "<|e
 
 def test_odd_texts_match_the_library_and_decode_exactly(spark, vocabulary, library_encode):
     chance = random.Random(1)
-    texts = [None, "", " ", "a" * 9, "-" * 1024, "-" * 50_000, "".join(prose(1, 3000))]
-    texts += ["".join(prose(2, 150)), " ".join(prose(3, 20_000))]
+    texts = [None, "", " ", "a" * 9, "-" * 256, "-" * 50_000, "".join(prose(1, 3000))]
+    texts += ["".join(prose(2, 40)), "".join(prose(2, 150)), " ".join(prose(3, 20_000))]
     texts += ["".join(chance.choices(FRAGMENTS, k=size % 40)) for size in range(600)]
     docs = [*enumerate(texts), (None, "no id"), (4, "again"), (4, "again")]
 
@@ -30,6 +30,15 @@ def test_odd_texts_match_the_library_and_decode_exactly(spark, vocabulary, libra
     assert rows(found) == rows(expected)
 
 
+def test_every_piece_that_is_text_matches_the_library(spark, vocabulary, library_encode):
+    pieces = [piece.decode(errors="ignore") for piece in vocabulary.pieces]
+    docs = [(1, "\n".join(pieces)), (2, "".join(pieces))]
+
+    found = bpe.encode(docs_frame(spark, docs), vocabulary)
+
+    assert rows(found) == [(key, library_encode(text)) for key, text in docs]
+
+
 def test_sample_digests(spark, corpus_dir, sample_docs, library_encode):
     def digests(doc_id, text):
         ids = library_encode(text)
