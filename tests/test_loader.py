@@ -68,3 +68,18 @@ def test_runs_apply_in_time_order_and_the_last_can_be_repeated(spark, store):
     assert rows(loader.loaded_rows(store)) == expected
     loader.load_runs(store, runs.where("load_id = 1"), lines)
     assert rows(loader.loaded_rows(store)) == expected
+
+
+def test_invalid_ranking_items_keep_their_place(spark):
+    targets = ["top_carriers_by_route", "top_carriers_by_origin", "arrival_delay_by_route"]
+    runs = frame(spark, [(*run, False, None) for run in enumerate(targets)], ddl(LOAD_RUN))
+    # Made-up lines, garbled on purpose.
+    fed = [(0, 1, " a_B_c\t=1 x=1=2  N0~(1)=1e1 y=NaN z w=-.5 "), (0, 2, "AB k=2"), (0, 3, "A_B")]
+    fed += [(1, 1, "A_B k=3"), (2, 1, "A_B k=4")]
+
+    assert rows(loader.ranking_items(runs, frame(spark, fed, ddl(LOAD_LINE)))) == [
+        (0, 1, 3, "a", "B_c", "N0~(1)", "N0", 10.0),
+        (0, 1, 6, "a", "B_c", "w", "w", -0.5),
+        (0, 2, 1, "AB", None, "k", "k", 2.0),
+        (1, 1, 1, "A_B", None, "k", "k", 3.0),
+    ]
