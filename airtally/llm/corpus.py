@@ -1,13 +1,16 @@
 """The document table as the operators see it, and the tables that they keep between steps."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.expressions import content_digest
 from airtally.session import temporary_settings
-from airtally.sources.scratch import materialize
+from airtally.sources.scratch import materialize, stored_briefly
+
+Keep = Callable[[DataFrame, str], DataFrame]
 
 _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -22,6 +25,18 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+@contextmanager
+def working_tables() -> Iterator[Keep]:
+    """Gives a function like `stored` whose tables are removed again at the end of the block."""
+    with ExitStack() as tables:
+
+        def keep(rows: DataFrame, label: str) -> DataFrame:
+            with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
+                return tables.enter_context(stored_briefly(rows, label))
+
+        yield keep
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, with null texts made empty."""
     return docs.select(
@@ -47,7 +62,7 @@ def boxed(docs: DataFrame, without: Sequence[str] = ()) -> DataFrame:
     return docs.select(F.struct(*columns).alias("doc"), text.alias("text"))
 
 
-def distinct_texts(docs: DataFrame) -> DataFrame:
+def distinct_texts(docs: DataFrame, keep: Keep) -> DataFrame:
     """A stored table of each different `text`: its least `doc_id`, `text_id`, `digest`, `n_bytes`.
 
     Copies are merged inside each task before the shuffle, so a much copied text is no hot key.
@@ -59,4 +74,4 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
         content_digest(F.col("text")).alias("digest"),
         F.octet_length("text").alias("n_bytes"),
     )
-    return stored(named, "distinct-texts")
+    return keep(named, "distinct-texts")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.llm.corpus import boxed, distinct_texts, stored, texts_of
+from airtally.llm.corpus import boxed, distinct_texts, stored, texts_of, working_tables
 from airtally.llm.expressions import WORD, content_digest
 from airtally.llm.parity_sketch import SKETCH_COLUMNS, Similarity, add_sketches, link_tile
 from airtally.operators.components import connected_components
@@ -71,13 +71,17 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 def _text_groups(docs: DataFrame, similarity: Similarity, cell_texts: int) -> DataFrame:
     """For each distinct text with a word: `digest`, `n_shingles`, and its group's `first` text."""
-    texts = distinct_texts(docs)
-    tallies = stored(_tally_own_keys(texts, similarity), "sketch-tallies")
-    crowded = tallies.where(F.col("n_own_keys") <= _max_difference(similarity))
-    sketches = stored(_sketches_with_texts(texts, crowded, similarity), "crowded-sketches")
-    prefixes = stored(_rarest_shared_keys(sketches, similarity), "sketch-prefixes")
-    components = _connect(prefixes, sketches, similarity, cell_texts)
+    with working_tables() as keep:
+        texts = distinct_texts(docs, keep)
+        tallies = keep(_tally_own_keys(texts, similarity), "sketch-tallies")
+        crowded = tallies.where(F.col("n_own_keys") <= _max_difference(similarity))
+        sketches = keep(_sketches_with_texts(texts, crowded, similarity), "crowded-sketches")
+        prefixes = keep(_rarest_shared_keys(sketches, similarity), "sketch-prefixes")
+        components = _connect(prefixes, sketches, similarity, cell_texts)
+        return stored(_with_first_texts(texts, tallies, components), "text-groups")
 
+
+def _with_first_texts(texts: DataFrame, tallies: DataFrame, components: DataFrame) -> DataFrame:
     members = (
         tallies.groupBy("text_id")
         .agg(F.max("n_shingles").alias("n_shingles"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.batches import bounded, lists_of, offsets_of
-from airtally.llm.corpus import distinct_texts, stored, texts_of
+from airtally.llm.corpus import Keep, distinct_texts, stored, texts_of, working_tables
 from airtally.llm.count_min import ANSWER_COLUMNS, PART_COLUMNS, CountMin
 from airtally.llm.expressions import content_digest, or_empty
 from airtally.llm.words import Words
@@ -63,8 +63,9 @@ def remove_repeats(
     whole. Null ids come last. Rows that agree in id and text get the same result, and different
     texts under one id are ordered by their SHA-256.
     """
-    suspects = _estimated_repeats(distinct_texts(docs), window_words, prefilter)
-    repeats = stored(_later_occurrences(stored(suspects, "suspect-windows")), "repeated-windows")
+    with working_tables() as keep:
+        suspects = _estimated_repeats(distinct_texts(docs, keep), window_words, prefilter, keep)
+        repeats = stored(_later_occurrences(keep(suspects, "suspect-windows")), "repeated-windows")
 
     rows = texts_of(docs).withColumn("digest", content_digest(F.col("text")))
     is_copy = (~F.equal_null("doc_id", "first_id")).alias("is_copy")
@@ -72,7 +73,7 @@ def remove_repeats(
     return judged.mapInArrow(partial(_cut, window_words), _RESULT)
 
 
-def _estimated_repeats(texts: DataFrame, width: int, prefilter: Prefilter) -> DataFrame:
+def _estimated_repeats(texts: DataFrame, width: int, prefilter: Prefilter, keep: Keep) -> DataFrame:
     """For each text, the `starts` and fingerprints of windows that the sketch counts twice."""
     n_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 1
     n_counters = math.ceil(n_bytes * prefilter.counters_per_byte)
@@ -97,7 +98,7 @@ def _estimated_repeats(texts: DataFrame, width: int, prefilter: Prefilter) -> Da
         return pa.table({name: rows[name] for name in _OWNER} | lists)
 
     parts = partitions.applyInArrow(count, PART_COLUMNS)
-    answers = stored(parts.groupBy("slice").applyInArrow(merge, ANSWER_COLUMNS), "sketch-answers")
+    answers = keep(parts.groupBy("slice").applyInArrow(merge, ANSWER_COLUMNS), "sketch-answers")
     return partitions.cogroup(answers.groupBy("partition")).applyInArrow(select, _SUSPECTS)
 
 
