@@ -7,7 +7,7 @@ no watermark; the state is bounded by the route network instead.
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -107,10 +107,13 @@ def _totals_spec(summary: DataFrame, questions: Sequence[Question]) -> TableSpec
 
 def _touched_rows(question: Question, totals: DataFrame, batch_id: int, n: int) -> DataFrame:
     """The question's table rows that depend on a total which the batch has changed."""
-    keys, changed = question.key_columns, totals.where(F.col("batch_id") == batch_id)
-    if set(keys) <= set(totals.columns):
-        return question.table_rows(totals.join(changed, keys, "left_semi"), n, two_decimals)
-    return question.table_rows(totals, n).join(question.table_rows(changed, n), keys, "left_semi")
+    keys = question.key_columns
+    if isinstance(question, RankingQuestion):
+        last_change = F.max("batch_id").over(Window.partitionBy(keys))
+        groups = totals.withColumn("batch_id", last_change).where(F.col("batch_id") == batch_id)
+        return question.table_rows(groups, n, two_decimals)
+    changed = question.table_rows(totals.where(F.col("batch_id") == batch_id), n)
+    return question.table_rows(totals, n).join(changed, keys, "left_semi")
 
 
 def start_trips(
