@@ -3,7 +3,8 @@
     spark-submit --py-files airtally.zip corpus_pipeline.py DATA_DIR OUTPUT
 
 `DATA_DIR` holds `documents.parquet` and `benchmark.parquet`. Every stage works on all that the one
-before it kept, and all but the last return the columns of the documents.
+before it kept, and all but the last return the columns of the documents, whatever those
+are besides `doc_id` and `text`. Texts count whole, and an empty table passes through all stages.
 """
 
 import argparse
