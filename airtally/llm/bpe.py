@@ -36,9 +36,11 @@ def encode(
     """One row per input row: `doc_id` and the `token_ids` of its whole text.
 
     Each match of `SPLIT_PATTERN` is encoded on its own, and there are no special tokens. Of equally
-    ranked merges the leftmost comes first. A null or empty text has no ids. Null and repeated
-    `doc_id`s are passed on. A task that has seen more than `remembered_words` distinct words starts
-    afresh, which bounds its memory and does not affect the ids.
+    ranked merges the leftmost comes first. A null or empty text has no ids, null and repeated
+    `doc_id`s are passed on, other columns are ignored, and an empty table gives no rows.
+
+    A task that has seen more than `remembered_words` distinct words starts afresh, which bounds its
+    memory and does not affect the ids.
     """
     texts = texts_of(in_larger_tasks(docs, _TASK_BYTES))
     blocks = texts.mapInArrow(partial(number_words, remembered_words), BLOCK_COLUMNS)

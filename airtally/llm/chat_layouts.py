@@ -129,7 +129,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
     The order of fields and any further fields or columns do not matter. Null roles and texts become
     empty. A record that is null, is no JSON or fits no layout has a null layout and null turns.
-    Null and repeated ids are passed on.
+    Null and repeated ids are passed on, long texts stay whole, and an empty table gives no rows.
     """
     selected = stored(schema_census(records, layouts).select("fingerprint", "layout"), "layouts")
     record = F.col("parsed")

@@ -57,7 +57,7 @@ def find_items(
 
     `benchmark` has `item_id` and `text`. Null texts have no words, items without words match
     nothing, and repeated items count once. Null and repeated ids are passed on. Texts of any length
-    are searched whole.
+    are searched whole. Other columns are ignored. No documents give no rows, and no items no match.
     """
     item_probes = stored(_item_probes(benchmark, containment), "benchmark-probes")
     probes = item_probes.drop("item_id").dropDuplicates(["probe_id"])

@@ -41,7 +41,8 @@ def similar_groups(
     runs of characters other than space, tab and line breaks, with A to Z in lower case. A text with
     fewer words than a shingle has one shingle; a null or wordless one has none and no links. Texts
     of any length count whole. Rows with repeated ids are judged by their own texts. A null id names
-    no component, so one with only null ids has a null `component_id`.
+    no component, so one with only null ids has a null `component_id`. Other columns are ignored,
+    and an empty table gives no rows.
 
     `cell_texts` bounds the work of a task and does not affect the result.
     """

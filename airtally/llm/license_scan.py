@@ -55,7 +55,8 @@ def scan_licenses(
     A finding is a `license` and its `category` with the `first_sentence` and `last_sentence`,
     counted from 0. Findings do not overlap: at each sentence the first rule that fits wins. The
     document's category is the most restrictive one found, or `none`, as for a null or empty text.
-    Null and repeated ids are passed on. Texts of any length are scanned whole.
+    Null and repeated ids are passed on, other columns are ignored, and an empty table gives no
+    rows. Texts of any length are scanned whole.
     """
     numbers = {name: number for number, name in enumerate(dict(sentences))}
     known = literal_map({_normalise_known(wording): numbers[name] for name, wording in sentences})

@@ -82,6 +82,7 @@ def write_packed(tokens: DataFrame, folder: str, layout: PackingLayout) -> DataF
 
     A null or empty token list takes no space; a null or unknown id inside one is an error. Null
     and repeated `doc_id`s are packed like any other. Equally long segments keep their input order.
+    Other columns are ignored, and an empty table gives an empty index.
     """
     spark = tokens.sparkSession
     rows = tokens.select(

@@ -87,7 +87,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     (equal to an earlier one), `n_bullet_lines` and `n_ellipsis_lines`.
 
     A null or empty text measures 0 throughout and fails `too_few_words`. Null and repeated ids are
-    passed on. Texts of any length are measured whole. There is no shuffle.
+    passed on, other columns are ignored, and an empty table gives no rows. Texts of any length are
+    measured whole. There is no shuffle.
     """
     return _evaluate(texts_of(docs), "doc_id")
 

@@ -89,7 +89,7 @@ class BlobLedger:
 
     The methods take any table with a `text` column; paths, commits and ids are the caller's own
     columns and may be null or repeated. A null text is the empty blob, which has no secrets. Texts
-    of any length are scanned whole.
+    of any length are scanned whole, and an empty table gives no rows.
     """
 
     def __init__(

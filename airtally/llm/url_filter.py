@@ -32,7 +32,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     subdomains if the path starts with its own; `*` stands for any run of characters within the host
     or the path. The longest rule that fits wins, then `block`, then the greater text. If none fits,
     `rule` is null and the verdict is `default`. Rules without host or verdict are ignored, and a
-    null path is empty. Null and repeated ids are passed on, and other columns are ignored.
+    null path is empty. Null and repeated ids are passed on, other columns are ignored, URLs of any
+    length are judged whole, and no pages give no rows.
     """
     located = pages.select("page_id", *_host_and_path(F.col("url")))
     url_tokens = F.array_distinct(words_of(F.concat(*_ADDRESS), _TOKEN))

@@ -1,6 +1,6 @@
 """The corpus pipeline on documents with one planted fault each. The credential is made up."""
 
-import corpus_pipeline
+from corpus_pipeline import STAGES, redact_secrets, run
 from tests.llm.support import docs_frame, prose, sha256
 from tests.support import frame, rows
 
@@ -19,7 +19,7 @@ def test_every_stage_takes_effect(spark, tmp_path, library_encode):
     docs += [(4, "too short"), (5, None), (6, ""), (7, f"{quoting} {item[:100]}"), (9, long)]
     docs += [(8, f"{leaking} password=made-up-1"), (None, unnamed)]
 
-    found = corpus_pipeline.run(spark, write_tables(spark, tmp_path, docs, [(1, item)]))
+    found = run(spark, write_tables(spark, tmp_path, docs, [(1, item)]))
 
     kept = [(1, clean), (8, f"{leaking} password=[SECRET]"), (9, long), (None, unnamed)]
     assert rows(found.drop("n_tokens")) == rows(
@@ -27,10 +27,19 @@ def test_every_stage_takes_effect(spark, tmp_path, library_encode):
     )
 
 
+def test_each_stage_on_rows_that_an_earlier_one_would_drop(spark, tmp_path):
+    odd = [(1, None), (1, None), (None, None), (2, ""), (3, "twice"), (3, "twice"), (None, "Quote")]
+    folder = write_tables(spark, tmp_path, odd, [(1, "quote"), (None, None)])
+
+    counts = [stage(spark, docs_frame(spark, odd), folder).count() for _, stage in STAGES]
+
+    assert counts == [0, 6, 6, 7, 7]
+
+
 def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
     folder, docs = write_tables(spark, tmp_path, [], []), docs_frame(spark, [])
 
-    results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
+    results = [stage(spark, docs, folder) for _, stage in STAGES]
 
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     assert all(result.isEmpty() for result in results)
@@ -39,4 +48,4 @@ def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
 def test_redaction_recounts_the_characters(spark):
     docs = frame(spark, [(1, "token=made-up-12345", 19)], "doc_id long, text string, n_chars int")
 
-    assert rows(corpus_pipeline.redact_secrets(spark, docs, "")) == [(1, "token=[SECRET]", 14)]
+    assert rows(redact_secrets(spark, docs, "")) == [(1, "token=[SECRET]", 14)]
