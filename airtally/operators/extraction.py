@@ -85,6 +85,28 @@ _LAYOUTS = pa.schema(
 Opener = Callable[[], IO[bytes]]
 
 
+class StorageError(Exception):
+    """A read failed through no fault of the file. It ends the task, so that Spark tries again."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file in a store, whose read errors cannot be mistaken for damage."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+        self.seek, self.seekable, self.readable = file.seek, file.seekable, file.readable
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
 def extract_archives(
     archives: DataFrame, positions: Sequence[int] = CSV_POSITIONS, with_lines: bool = True
 ) -> DataFrame:
@@ -157,7 +179,7 @@ def _open(location: str | None, content: bytes) -> IO[bytes]:
     if location is None:
         return io.BytesIO(content)
     store, path = FileSystem.from_uri(location)
-    return io.BufferedReader(store.open_input_file(path), _READ_AHEAD_BYTES)
+    return io.BufferedReader(_StoredFile(store.open_input_file(path)), _READ_AHEAD_BYTES)
 
 
 def _archive_rows(open_file: Opener, _size: int, positions: Sequence[int]) -> Iterator[dict]:

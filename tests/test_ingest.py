@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 import zipfile
 from collections import Counter
 
@@ -120,6 +121,18 @@ def test_archives_over_two_gigabytes_are_read_in_place(spark, tmp_path):
     assert [row.file_path for row in deliveries.failures(extracted).collect()] == ["junk.zip"]
 
 
+def test_a_failing_store_is_not_taken_for_a_damaged_archive():
+    class Unreachable(io.BytesIO):
+        def readinto(self, buffer):
+            raise OSError("connection reset")
+
+    def open_file():
+        return extraction._StoredFile(Unreachable(zipped({"a.csv": csv_text(FIRST)})))
+
+    with pytest.raises(extraction.StorageError, match="connection reset"):
+        list(extraction._archive_rows(open_file, 0, CSV_POSITIONS))
+
+
 def test_a_record_with_a_line_break_stays_one_line_and_is_reported(spark, tmp_path, caplog):
     write_text(tmp_path / "in/a.csv", ["h,h", '"two', 'lines",1', "plain,2"])
 
@@ -287,6 +300,21 @@ class TestQueriesAgainstBruteForce:
         ]
         assert_same_rows(ingest_queries.ingest_archives(spark, data_dir), expected)
 
+    def test_a_real_tree_gives_the_same_lines(self, spark, data_dir, members, tmp_path):
+        for file in pq.read_table(f"{data_dir}/flight_archives.parquet").to_pylist():
+            path = tmp_path / "in" / file["file_path"]
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(file["file_bytes"])
+
+        ingest.ingest_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+        expected = [
+            (member.name.rpartition("/")[2] + ".txt", re.sub(r"\r?\n", "~", line))
+            for member in members
+            for line in member.lines or []
+        ]
+        assert_same_rows(read_lines(spark, str(tmp_path / "out/lines")), expected)
+
     def test_statistics_and_failures(self, spark, data_dir, members):
         paths = pq.read_table(f"{data_dir}/flight_archives.parquet")["file_path"].to_pylist()
         lines = [line for member in members for line in member.lines or []]
