@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.corpus import in_larger_tasks, texts_of
-from airtally.llm.expressions import let, literal
+from airtally.llm.expressions import let, literal, unfolded_literal
 from airtally.llm.vocabulary import Vocabulary
 from airtally.llm.word_numbering import BLOCK_COLUMNS, assemble, number_words
 
@@ -46,9 +46,9 @@ def encode(
     blocks = texts.mapInArrow(partial(number_words, remembered_words), BLOCK_COLUMNS)
     ranks = vocabulary.ranks()
 
-    def encode_words(rank_map: Column) -> Column:
+    def encode_words(tables: Column) -> Column:
         def encode_word(word: Column) -> Column:
-            ids = let(_first_ids(word, ranks), lambda ids: _fold(ids, rank_map))
+            ids = let(_first_ids(word, tables), lambda ids: _fold(ids, tables["rank_map"]))
             return F.when(F.size(word) <= FOLDED_WORD_BYTES, ids)
 
         return F.transform("new_words", encode_word)
@@ -56,7 +56,7 @@ def encode(
     folded = blocks.select(
         "texts",
         "n_known",
-        let(_rank_map(ranks), encode_words).alias("word_ids"),
+        let(_tables(ranks), encode_words).alias("word_ids"),
         F.filter("new_words", lambda word: F.size(word) > FOLDED_WORD_BYTES).alias("long_words"),
     )
     to_documents = partial(assemble, partial(_merge_with_heap, ranks=ranks))
@@ -76,52 +76,75 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(token_ids, piece), "").cast("binary").alias("decoded")
 
 
-def _rank_map(ranks: dict[bytes, int]) -> Column:
-    """The rank of every two ids that make a piece: by `_bucket` of both, and then by the left id.
+def _tables(ranks: dict[bytes, int]) -> Column:
+    """The literals that encoding looks up: `byte_ids`, `urgency` and `rank_map`."""
+    byte_ids = [ranks[bytes([value])] for value in range(256)]
+    rank_map = unfolded_literal(_rank_map(ranks), "array<map<string, int>>")
+    return F.struct(
+        literal(byte_ids, "array<int>").alias("byte_ids"),
+        unfolded_literal(_urgency(ranks), "array<array<int>>").alias("urgency"),
+        rank_map.cast("array<map<int, int>>").alias("rank_map"),
+    )
+
+
+def _rank_map(ranks: dict[bytes, int]) -> list[dict[int, int] | None]:
+    """The rank of every two ids that make a piece: by a hash of both, and then by the left id.
 
-    Spark searches a map entry by entry, so this is an array of many tiny maps.
+    Spark searches a map entry by entry, so this is an array of many tiny maps. Wherever a piece
+    arises, its last merge is the one that its bytes get on their own, so one entry is enough.
     """
     buckets: list[dict[int, int] | None] = [None] * 2 ** max(16, len(ranks).bit_length())
+    others = dict(ranks)
     for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
-            if left is not None and right is not None:
-                bucket = (left & 255) << 8 ^ left >> 8 ^ right
-                buckets[bucket] = (buckets[bucket] or {}) | {left: rank}
-    return literal(buckets, "array<map<string, int>>").cast("array<map<int, int>>")
+        del others[piece]
+        halves = _merge_with_heap(piece, others) if len(piece) > 1 else []
+        others[piece] = rank
+        if len(halves) == 2:
+            left, right = halves
+            bucket = (left & 255) << 8 ^ left >> 8 ^ right
+            buckets[bucket] = (buckets[bucket] or {}) | {left: rank}
+    return buckets
 
 
-def _bucket(left: Column, right: Column) -> Column:
+def _urgency(ranks: dict[bytes, int]) -> list[list[int]]:
+    """For two bytes, a number that is higher the lower the rank of any piece that holds them.
+
+    It is odd if that piece is just the two bytes, and 0 if there is none.
+    """
+    urgency = [[0] * 256 for _ in range(256)]
+    for piece, rank in ranks.items():
+        score = 2 * (len(ranks) - rank) + (len(piece) == 2)
+        for left, right in zip(piece, piece[1:]):
+            urgency[left][right] = max(urgency[left][right], score)
+    return urgency
+
+
+def _rank(rank_map: Column, left: Column, right: Column) -> Column:
     swapped = F.shiftleft(left.bitwiseAND(255), 8).bitwiseXOR(F.shiftright(left, 8))
-    return swapped.bitwiseXOR(right)
+    return rank_map[swapped.bitwiseXOR(right)][left]
 
 
-def _first_ids(word: Column, ranks: dict[bytes, int]) -> Column:
+def _first_ids(word: Column, tables: Column) -> Column:
     """A word's bytes as ids, with those pairs of bytes merged that nothing can come between.
 
     That is so if a pair ranks below every piece that could reach into it from either side. This
     one pass saves the fold about half of its steps.
     """
-    # Twice the least rank of a piece that holds two bytes, plus 1 unless it is just those two.
-    earliest = [[2 * len(ranks) + 1] * 256 for _ in range(256)]
-    for piece, rank in ranks.items():
-        for left, right in zip(piece, piece[1:]):
-            earliest[left][right] = min(earliest[left][right], 2 * rank + (len(piece) > 2))
-    table = literal(earliest, "array<array<int>>")
-    byte_ids = literal([ranks[bytes([value])] for value in range(256)], "array<int>")
+    byte_ids, urgency = tables["byte_ids"], tables["urgency"]
 
     def merge(joints: Column) -> Column:
         def is_certain(at: Column) -> Column:
-            joint, rival = F.get(joints, at), F.least(F.get(joints, at - 1), F.get(joints, at + 1))
-            return (joint.bitwiseAND(1) == 0) & (joint < rival)
+            rival = F.greatest(F.get(joints, at - 1), F.get(joints, at + 1))
+            return (F.get(joints, at).bitwiseAND(1) == 1) & (F.get(joints, at) > rival)
 
         def first_id(byte: Column, at: Column) -> Column:
-            merged = F.when(is_certain(at), F.shiftright(joints[at], 1))
-            return merged.when(is_certain(at + 1), None).otherwise(byte_ids[byte])
+            pair = _rank(tables["rank_map"], byte_ids[word[at - 1]], byte_ids[byte])
+            merged = F.when(is_certain(at), pair).when(is_certain(at + 1), None)
+            return merged.otherwise(byte_ids[byte])
 
         return F.filter(F.transform(word, first_id), lambda token_id: token_id.isNotNull())
 
-    return let(F.transform(word, lambda byte, at: table[F.get(word, at - 1)][byte]), merge)
+    return let(F.transform(word, lambda byte, at: urgency[F.get(word, at - 1)][byte]), merge)
 
 
 def _fold(first_ids: Column, rank_map: Column) -> Column:
@@ -129,8 +152,7 @@ def _fold(first_ids: Column, rank_map: Column) -> Column:
 
     def merge_best(ids: Column, following: Column) -> Column:
         def ranked(right: Column, at: Column) -> Column:
-            rank = rank_map[_bucket(ids[at], right)][ids[at]]
-            return F.shiftleft(rank, _POSITION_BITS).bitwiseOR(at)
+            return F.shiftleft(_rank(rank_map, ids[at], right), _POSITION_BITS).bitwiseOR(at)
 
         def apply(best: Column) -> Column:
             rank, place = F.shiftright(best, _POSITION_BITS), best.bitwiseAND(FOLDED_WORD_BYTES - 1)

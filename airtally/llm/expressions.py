@@ -43,7 +43,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def literal(value: list | dict, sql_type: str) -> Column:
     """A large constant. It reaches the JVM as one string, which the optimizer folds."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), sql_type)
+    return F.from_json(_json_text(value), sql_type)
+
+
+def unfolded_literal(value: list | dict, sql_type: str) -> Column:
+    """Like `literal`, but parsed for each row. For few, large rows that keeps the plan light."""
+    return let(_json_text(value), lambda text: F.from_json(text, sql_type))
+
+
+def _json_text(value: list | dict) -> Column:
+    return F.lit(json.dumps(value, separators=(",", ":")))
 
 
 def literal_map(entries: Mapping[str, int]) -> Column:
