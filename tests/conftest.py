@@ -18,6 +18,7 @@ def spark() -> SparkSession:
     # The tests run thousands of tiny stages, on which the JVM's optimizing compiler is wasted.
     os.environ.setdefault("SPARK_SUBMIT_OPTS", _QUICK_JVM)
     settings = {
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",
         "spark.ui.showConsoleProgress": "false",
