@@ -19,8 +19,8 @@ import pyarrow as pa
 
 from airtally.llm.batches import binaries_of
 
-PART_COLUMNS = "slice long, partition long, high binary, low binary"
-ANSWER_COLUMNS = "partition long, slice long, n_counters long, above_one binary"
+PART_COLUMNS = "slice int, partition int, high binary, low binary"
+ANSWER_COLUMNS = "partition int, slice int, n_counters long, above_one binary"
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,8 @@ class CountMin:
         offsets = 2 * np.append(starts, len(entries))
         return pa.table(
             {
-                "slice": slices[starts],
-                "partition": np.full(len(starts), partition),
+                "slice": slices[starts].astype(np.int32),
+                "partition": np.full(len(starts), partition, np.int32),
                 "high": binaries_of(offsets, (entries >> 16).astype(np.uint16)),
                 "low": binaries_of(offsets, entries.astype(np.uint16)),
             }

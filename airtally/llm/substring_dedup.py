@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airtally.llm.batches import bounded, lists_of, offsets_of
@@ -22,6 +22,7 @@ from airtally.llm.count_min import ANSWER_COLUMNS, PART_COLUMNS, CountMin
 from airtally.llm.expressions import content_digest, or_empty
 from airtally.llm.words import Words
 from airtally.operators.joins import lookup_join
+from airtally.session import shuffle_partitions
 
 _OWNER = ["text_id", "doc_id", "digest"]
 _SUSPECTS = (
@@ -79,7 +80,8 @@ def _estimated_repeats(texts: DataFrame, width: int, prefilter: Prefilter, keep:
     n_counters = math.ceil(n_bytes * prefilter.counters_per_byte)
     sketch = CountMin(n_counters, prefilter.depth, prefilter.slice_bits)
     partition = F.pmod(F.xxhash64("text_id"), math.ceil(n_bytes / prefilter.partition_bytes))
-    partitions = texts.select(partition.alias("partition"), *_OWNER, "text").groupBy("partition")
+    numbered = texts.select(partition.cast("int").alias("partition"), *_OWNER, "text")
+    partitions = _dealt_in_turn(numbered, "partition")
 
     def count(rows: pa.Table) -> pa.Table:
         return sketch.partition_parts(rows["partition"][0].as_py(), _fingerprints(rows, width)[0])
@@ -97,9 +99,14 @@ def _estimated_repeats(texts: DataFrame, width: int, prefilter: Prefilter, keep:
         lists = {name: lists_of(bounds, values) for name, values in columns.items()}
         return pa.table({name: rows[name] for name in _OWNER} | lists)
 
-    parts = partitions.applyInArrow(count, PART_COLUMNS)
-    answers = keep(parts.groupBy("slice").applyInArrow(merge, ANSWER_COLUMNS), "sketch-answers")
-    return partitions.cogroup(answers.groupBy("partition")).applyInArrow(select, _SUSPECTS)
+    slices = _dealt_in_turn(partitions.applyInArrow(count, PART_COLUMNS), "slice")
+    answers = keep(slices.applyInArrow(merge, ANSWER_COLUMNS), "sketch-answers")
+    return partitions.cogroup(_dealt_in_turn(answers, "partition")).applyInArrow(select, _SUSPECTS)
+
+
+def _dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by consecutive numbers. Hashing them would give some tasks many more than others."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
 
 
 def _later_occurrences(suspects: DataFrame) -> DataFrame:
