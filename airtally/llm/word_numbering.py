@@ -4,14 +4,15 @@ These are the two Python ends of `bpe.encode`. A row between them is a block of
 only works on its `new_words`, and passes the numbered texts on unread.
 """
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from airtally.llm.batches import binaries_of, bounded, bytes_of, lists_of
+from airtally.llm.character_classes import spelled_out
 from airtally.llm.vocabulary import SPLIT_PATTERN
 
 BLOCK_COLUMNS = "texts binary, n_known long, new_words array<array<int>>"
@@ -77,8 +78,8 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     than the pattern, which then only has to split the distinct chunks that are not just letters.
     """
     chunks, sequences = _distinct_chunks(texts)
-    mixed = pc.invert(pc.match_substring_regex(chunks, r"^ ?\pL+$"))
-    find_words = regex.compile(SPLIT_PATTERN).findall
+    mixed = pc.invert(pc.match_substring_regex(chunks, spelled_out(r"^ ?\p{L}+$")))
+    find_words = re.compile(spelled_out(SPLIT_PATTERN)).findall
     whole = lists_of(np.arange(len(chunks) + 1), chunks.cast(pa.binary()))
     cut = pa.array(map(find_words, chunks.filter(mixed).to_numpy(False)), whole.type)
     split = _replaced(whole, mixed, cut)

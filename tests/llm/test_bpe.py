@@ -1,12 +1,17 @@
 """Byte-level BPE against the tiktoken library, and as an exact round trip."""
 
 import random
+import sys
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from airtally.llm import bpe, queries
-from airtally.llm.vocabulary import Vocabulary
+from airtally.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from airtally.llm.word_numbering import number_words
 from airtally.session import temporary_settings
 from tests.llm.support import docs_frame, prose, sha256
 from tests.support import executed_plan, frame, rows
@@ -39,6 +44,32 @@ def test_every_piece_that_is_text_matches_the_library(spark, vocabulary, library
     assert rows(found) == [(key, library_encode(text)) for key, text in docs]
 
 
+def test_letters_of_recent_unicode_versions_match_the_library(spark, vocabulary, library_encode):
+    recent = "࢏Ᲊ꟎\U00010940\U00010d40\U00011de0\U0002ebf0\U000323b0"
+    docs = [*enumerate(f"{sign}'s {sign}'ll a{sign}'t {sign}." for sign in recent)]
+
+    found = bpe.encode(docs_frame(spark, docs), vocabulary)
+
+    assert rows(found) == [(key, library_encode(text)) for key, text in docs]
+
+
+def test_every_character_joins_or_ends_a_word_as_in_the_library():
+    signs = (chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF)
+    texts = [f"{sign}!" for sign in signs]
+    # With these pieces, a lone "!" is the last token only if the split came before it.
+    pieces = Vocabulary((*BYTES, *(byte + b"!" for byte in BYTES)))
+    library = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=pieces.ranks(), special_tokens={}
+    )
+
+    blocks = number_words(0, [pa.record_batch({"doc_id": range(len(texts)), "text": texts})])
+
+    numbered = (pa.ipc.open_stream(block["texts"][0].as_buffer()).read_all() for block in blocks)
+    n_words = pc.list_value_length(pa.concat_tables(numbered)["words"]).to_pylist()
+    expected = (1 + (library.encode_ordinary(text)[-1] == ord("!")) for text in texts)
+    assert sum(found != wanted for found, wanted in zip(n_words, expected, strict=True)) == 0
+
+
 def test_sample_digests(spark, corpus_dir, sample_docs, library_encode):
     def digests(doc_id, text):
         ids = library_encode(text)
