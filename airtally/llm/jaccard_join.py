@@ -13,6 +13,7 @@ Similar sets differ in at most k shingles, and so in at most k blocks of their s
 
 Pairs of documents are never written out. Work grows with the square of a group only for a crowd
 of texts that are nearly similar but stay unconnected, as any exact answer must compare those.
+Counting every text's links cannot skip the pairs of one component, so it is a call of its own.
 """
 
 from functools import partial
@@ -21,9 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.llm.corpus import boxed, distinct_texts, stored, texts_of, working_tables
+from airtally.llm.corpus import Keep, boxed, distinct_texts, stored, texts_of, working_tables
 from airtally.llm.expressions import WORD, content_digest
-from airtally.llm.parity_sketch import SKETCH_COLUMNS, Similarity, add_sketches, link_tile
+from airtally.llm.parity_sketch import (
+    SKETCH_COLUMNS,
+    Similarity,
+    add_sketches,
+    count_tile,
+    link_tile,
+)
 from airtally.operators.components import connected_components
 from airtally.operators.joins import broadcast_if_small, lookup_join
 
@@ -46,10 +53,9 @@ def similar_groups(
 
     `cell_texts` bounds the work of a task and does not affect the result.
     """
-    rows = texts_of(docs).select("doc_id", content_digest(F.col("text")).alias("digest"))
     groups = _text_groups(docs, similarity, cell_texts)
     component_id = F.when(F.isnull("first"), F.col("doc_id")).otherwise(F.col("first.doc_id"))
-    return lookup_join(rows, groups, ["digest"], "left").select(
+    return lookup_join(_digests(docs), groups, ["digest"], "left").select(
         "doc_id", F.zeroifnull("n_shingles").alias("n_shingles"), component_id.alias("component_id")
     )
 
@@ -70,18 +76,56 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     return kept.unionByName(wordless).select("doc.*")
 
 
+def count_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), cell_texts: int = CELL_TEXTS
+) -> DataFrame:
+    """One row per input row: `doc_id`, and in `n_links` how many other rows are similar to it.
+
+    Copies and repeated rows count, but are compared only once. Different texts that are all near
+    copies of each other take time in the square of their number, spread over tasks of bounded size.
+    Null and wordless texts have no links, and texts of any length count whole. Null and repeated
+    ids are passed on, other columns are ignored, and an empty table gives no rows.
+    """
+    rows, capacity = _digests(docs), _capacity(cell_texts)
+    with working_tables() as keep:
+        texts = distinct_texts(docs, keep)
+        tallies, sketches, prefixes = _candidates(texts, similarity, keep)
+        with_words = texts.select("text_id", "digest").join(tallies, "text_id", "left_semi")
+        by_digest = rows.groupBy("digest").agg(F.count("*").alias("copies"))
+        copies = keep(with_words.join(by_digest, "digest"), "text-copies")
+
+        weighted = prefixes.join(copies.drop("digest"), "text_id")
+        members = keep(_deal(weighted, F.col("anchor"), capacity), "sketch-cells")
+        partners = _count_partners(members, sketches, similarity, capacity)
+        n_links = (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links")
+        by_text = copies.join(partners, "text_id", "left").select("digest", n_links)
+        counted = lookup_join(rows, stored(by_text, "link-counts"), ["digest"], "left")
+    return counted.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
+
+def _digests(docs: DataFrame) -> DataFrame:
+    return texts_of(docs).select("doc_id", content_digest(F.col("text")).alias("digest"))
+
+
 def _text_groups(docs: DataFrame, similarity: Similarity, cell_texts: int) -> DataFrame:
     """For each distinct text with a word: `digest`, `n_shingles`, and its group's `first` text."""
     with working_tables() as keep:
         texts = distinct_texts(docs, keep)
-        tallies = keep(_tally_own_keys(texts, similarity), "sketch-tallies")
-        crowded = tallies.where(F.col("n_own_keys") <= _max_difference(similarity))
-        sketches = keep(_sketches_with_texts(texts, crowded, similarity), "crowded-sketches")
-        prefixes = keep(_rarest_shared_keys(sketches, similarity), "sketch-prefixes")
-        components = _connect(prefixes, sketches, similarity, cell_texts)
+        tallies, sketches, prefixes = _candidates(texts, similarity, keep)
+        components = _connect(prefixes, sketches, similarity, _capacity(cell_texts))
         return stored(_with_first_texts(texts, tallies, components), "text-groups")
 
 
+def _candidates(
+    texts: DataFrame, similarity: Similarity, keep: Keep
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The tallies of all sketches, the sketches that may have a partner, and their join keys."""
+    tallies = keep(_tally_own_keys(texts, similarity), "sketch-tallies")
+    crowded = tallies.where(F.col("n_own_keys") <= _max_difference(similarity))
+    sketches = keep(_sketches_with_texts(texts, crowded, similarity), "crowded-sketches")
+    return tallies, sketches, keep(_rarest_shared_keys(sketches, similarity), "sketch-prefixes")
+
+
 def _with_first_texts(texts: DataFrame, tallies: DataFrame, components: DataFrame) -> DataFrame:
     members = (
         tallies.groupBy("text_id")
@@ -154,12 +198,9 @@ def _rarest_shared_keys(sketches: DataFrame, similarity: Similarity) -> DataFram
 
 
 def _connect(
-    prefixes: DataFrame, sketches: DataFrame, similarity: Similarity, cell_texts: int
+    prefixes: DataFrame, sketches: DataFrame, similarity: Similarity, capacity: Column
 ) -> DataFrame:
     """`text_id` and `component` for every text that may have a link."""
-    fitting = F.floor(_CELL_SHINGLES / F.pow(F.lit(2), "band"))
-    capacity = F.least(F.lit(cell_texts), F.greatest(F.lit(2), fitting))
-
     near = _deal(prefixes.withColumn("component", F.col("text_id")), F.col("anchor"), capacity)
     links = _links(near, _tree_tiles(near), sketches, similarity)
     near = stored(_merge_components(near, links), "sketch-components")
@@ -171,6 +212,12 @@ def _connect(
     return near.select("text_id", "component").distinct()
 
 
+def _capacity(cell_texts: int) -> Column:
+    """How many texts of a band make a cell: fewer, the longer they are."""
+    fitting = F.floor(_CELL_SHINGLES / F.pow(F.lit(2), "band"))
+    return F.least(F.lit(cell_texts), F.greatest(F.lit(2), fitting))
+
+
 def _deal(members: DataFrame, group: Column, capacity: Column) -> DataFrame:
     """Spread each group of a band over as many cells as it needs, and add each member's `cell`."""
     grouped = members.withColumn("group", group)
@@ -214,7 +261,13 @@ def _deal_unsettled(near: DataFrame, capacity: Column) -> DataFrame:
 
 
 def _shared_key_tiles(members: DataFrame, capacity: Column) -> DataFrame:
-    """Tiles in which any two cells meet that hold one key and are not of one clan.
+    """Tiles in which any two cells meet that hold one key and are not of one clan."""
+    tile = F.array_union("visitors", F.array("host"))
+    return _visits(members, capacity).select(tile.alias("tile"))
+
+
+def _visits(members: DataFrame, capacity: Column) -> DataFrame:
+    """Each pair of cells with a common key and no common clan, once, as `host` and `visitors`.
 
     The smaller cell visits the larger one, and small visitors travel together.
     """
@@ -231,8 +284,7 @@ def _shared_key_tiles(members: DataFrame, capacity: Column) -> DataFrame:
     ).distinct()
     arrived = F.sum("visitor.size").over(Window.partitionBy("host").orderBy("visitor"))
     parties = visits.withColumn("party", F.floor(arrived / capacity)).groupBy("host", "party")
-    tile = F.array_union(F.sort_array(F.collect_list("visitor")), F.array("host"))
-    return parties.agg(tile.alias("tile")).select("tile")
+    return parties.agg(F.sort_array(F.collect_list("visitor")).alias("visitors")).drop("party")
 
 
 def _links(
@@ -250,6 +302,28 @@ def _links(
     return stored(links, "similar-links")
 
 
+def _count_partners(
+    members: DataFrame, sketches: DataFrame, similarity: Similarity, capacity: Column
+) -> DataFrame:
+    """For each `text_id` that has any, its `partners`: the rows with another, similar text."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        return count_tile(similarity, tile)
+
+    visits = _visits(members.withColumn("clan", F.lit(None).cast("long")), capacity)
+    tiles = visits.withColumn("tile", content_digest(F.to_json(F.struct("host", "visitors"))))
+    hosts = tiles.select("tile", F.col("host").alias("cell"), F.lit(True).alias("is_host"))
+    seats = hosts.union(tiles.select("tile", F.explode("visitors"), F.lit(False)))
+    seated = members.select(*_SKETCH, "copies", "cell").join(seats, "cell").drop("cell")
+    return (
+        seated.join(sketches, _SKETCH)
+        .groupBy("tile")
+        .applyInArrow(count, "text_id long, partners long")
+        .groupBy("text_id")
+        .agg(F.sum("partners").alias("partners"))
+    )
+
+
 def _merge_components(members: DataFrame, links: DataFrame) -> DataFrame:
     if links.isEmpty():
         return members

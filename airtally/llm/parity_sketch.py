@@ -15,6 +15,7 @@ in which it can have a partner.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -93,33 +94,63 @@ def link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     A tile's sketches are of one band. Texts that are known to share a `component` are not compared,
     so a crowd of near copies costs one exact comparison and one link per text.
     """
-    count = len(tile)
-    components, sizes = tile["component"].to_numpy(), tile["n_shingles"].to_numpy()
-    blocks = tile["sketch"].combine_chunks().flatten().to_numpy()
-    parities = blocks.astype(np.uint32).reshape(count, -1)
-    texts, sets = tile["text"], {}
-
-    def exact_set(row: int) -> set:
-        if row not in sets:
-            sets[row] = similarity.shingles(texts[row].as_buffer().to_pybytes())
-        return sets[row]
-
+    comparer, components = _Comparer(similarity, tile), tile["component"].to_numpy()
     labels, links = components.copy(), []
-    for row in range(1, count):
-        others = np.flatnonzero(labels[:row] != labels[row])
-        distances = np.bitwise_count(parities[others] ^ parities[row]).sum(axis=1, dtype=np.int64)
-        possible = similarity.allows(distances, sizes[others] + sizes[row])
-        for other in others[possible][np.argsort(distances[possible])].tolist():
-            if labels[other] != labels[row]:
-                mine, theirs = exact_set(row), exact_set(other)
-                total = len(mine) + len(theirs)
-                if similarity.allows(total - 2 * len(mine & theirs), total):
-                    labels[labels == labels[row]] = labels[other]
-                    links.append((row, other))
+    for row in range(1, len(tile)):
+        for other in comparer.near(row, np.flatnonzero(labels[:row] != labels[row])):
+            if labels[other] != labels[row] and comparer.similar(row, other):
+                labels[labels == labels[row]] = labels[other]
+                links.append((row, other))
     ends = components[np.array(links, np.int64).reshape(-1, 2)]
     return pa.table({"src": ends[:, 0], "dst": ends[:, 1]})
 
 
+def count_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """Each `text_id` with its `partners`: the `copies` of the similar texts on the other side.
+
+    `is_host` tells the two sides apart. A pair counts once: only in the band of its smaller set,
+    and in one direction if its texts sit on both sides.
+    """
+    comparer = _Comparer(similarity, tile)
+    ids, copies, is_host = (tile[name].to_numpy() for name in ("text_id", "copies", "is_host"))
+    in_own_band = tile["n_shingles"].to_numpy() <= 2 ** tile["band"][0].as_py()
+    only_visits = ~np.isin(ids, ids[is_host])
+
+    partners = np.zeros(len(tile), np.int64)
+    for row in np.flatnonzero(~is_host).tolist():
+        due = is_host & (in_own_band | in_own_band[row]) & (only_visits[row] | (ids > ids[row]))
+        for other in comparer.near(row, np.flatnonzero(due)):
+            if comparer.similar(row, other):
+                partners[row] += copies[other]
+                partners[other] += copies[row]
+    return pa.table({"text_id": ids, "partners": partners}).filter(partners > 0)
+
+
+class _Comparer:
+    """Compares the rows of a tile, first by their sketches and then by their shingles."""
+
+    def __init__(self, similarity: Similarity, tile: pa.Table):
+        blocks = tile["sketch"].combine_chunks().flatten().to_numpy()
+        texts = tile["text"]
+        self._similarity = similarity
+        self._parities = blocks.astype(np.uint32).reshape(len(tile), -1)
+        self._sizes = tile["n_shingles"].to_numpy()
+        self._set = cache(lambda row: similarity.shingles(texts[row].as_buffer().to_pybytes()))
+
+    def near(self, row: int, others: np.ndarray) -> list[int]:
+        """Those of the other rows that the Hamming distance does not rule out, nearest first."""
+        flipped = self._parities[others] ^ self._parities[row]
+        distances = np.bitwise_count(flipped).sum(axis=1, dtype=np.int64)
+        possible = self._similarity.allows(distances, self._sizes[others] + self._sizes[row])
+        return others[possible][np.argsort(distances[possible])].tolist()
+
+    def similar(self, row: int, other: int) -> bool:
+        """The exact answer for two rows."""
+        mine, theirs = self._set(row), self._set(other)
+        total = len(mine) + len(theirs)
+        return self._similarity.allows(total - 2 * len(mine & theirs), total)
+
+
 def _band(size: int) -> int:
     return (size - 1).bit_length()
 

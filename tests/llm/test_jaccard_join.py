@@ -2,14 +2,14 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from airtally.llm import queries
-from airtally.llm.jaccard_join import keep_one_per_group, similar_groups
+from airtally.llm.jaccard_join import count_links, keep_one_per_group, similar_groups
 from airtally.llm.parity_sketch import Similarity, add_sketches, link_tile
 from tests.llm.support import docs_frame, lower_ascii, prose, split_words
 from tests.support import rows
@@ -20,13 +20,18 @@ def shingle_set(text, width):
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
 
 
-def all_pairs(docs, width, percent):
-    sets = [shingle_set(text, width) for _, text in docs]
-    labels = list(range(len(docs)))
+def similar_pairs(sets, percent):
     for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2):
         fits = a and b and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b))
         if fits and (shared := len(a & b)) and 100 * shared >= percent * len(a | b):
-            labels = [labels[i] if label == labels[j] else label for label in labels]
+            yield i, j
+
+
+def all_pairs(docs, width, percent):
+    sets = [shingle_set(text, width) for _, text in docs]
+    labels = list(range(len(docs)))
+    for i, j in similar_pairs(sets, percent):
+        labels = [labels[i] if label == labels[j] else label for label in labels]
     ids = defaultdict(set)
     for label, (doc_id, _) in zip(labels, docs):
         ids[label] |= {doc_id} - {None}
@@ -60,6 +65,21 @@ def test_families_and_odd_rows_in_tiny_cells(spark, width, percent, cell_texts):
     assert rows(found) == rows(all_pairs(docs, width, percent))
 
 
+@pytest.mark.parametrize(("width", "percent", "cell_texts"), [(4, 85, 3), (2, 60, 16)])
+def test_every_link_counts_once(spark, width, percent, cell_texts):
+    long, families = prose(50, 20_000), drifting_families(percent)
+    crowd = [" ".join([*prose(52, 60), str(number)]) for number in range(40)]
+    texts = [*families, *families[:30], *crowd, *[crowd[0]] * 200, None, None, "", " ", " "]
+    texts += ["One", "oNE ", " ".join(long), " ".join(long[1000:])]
+    docs = [*enumerate(texts), (None, texts[0]), (5, texts[5]), (5, "other")]
+
+    found = count_links(docs_frame(spark, docs), Similarity(width, percent), cell_texts)
+
+    pairs = similar_pairs([shingle_set(text, width) for _, text in docs], percent)
+    n_links = Counter(itertools.chain.from_iterable(pairs))
+    assert rows(found) == rows((doc_id, n_links[at]) for at, (doc_id, _) in enumerate(docs))
+
+
 def test_sample_groups(spark, corpus_dir, sample_docs):
     found = queries.near_duplicate_groups(spark, corpus_dir)
 
@@ -100,3 +120,4 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert similar_groups(docs_frame(spark, [])).isEmpty()
+    assert count_links(docs_frame(spark, [])).isEmpty()
