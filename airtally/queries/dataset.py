@@ -70,6 +70,10 @@ class Dataset:
         """The topic as a stream, from its start, with up to `batch_limit` files per micro-batch."""
         return FolderTopic(self.spark, self.folder, "flight_messages.parquet").stream(batch_limit)
 
+    def numbered_messages(self) -> DataFrame:
+        """The topic as a stream, from its start, with each message's `file_no`, from 0."""
+        return FolderTopic(self.spark, self.folder, "flight_messages.parquet").numbered_stream()
+
 
 class Workspace:
     """A new scratch folder with an output folder, a table store and streaming checkpoints."""

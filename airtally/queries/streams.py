@@ -272,6 +272,7 @@ FROM {sql.trip_plans(sql.trips(sql.FLIGHTS))}
 
 def stream_ranking_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carriers that entered or left an airport's top ten with each file of the topic."""
-    messages, work = Dataset(spark, data_dir).messages(batch_limit=1), Workspace(spark)
-    work.drain(changes.start_ranking_changes(messages, work.store, work.options))
+    messages, work = Dataset(spark, data_dir).numbered_messages(), Workspace(spark)
+    feed = changes.start_ranking_changes(messages, work.store, work.options, batch_by="file_no")
+    work.drain(feed)
     return work.store.read(changes.RANKING_CHANGES)

@@ -4,7 +4,7 @@ They go through Hadoop's client, so a path may be on HDFS, an object store or a
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -46,6 +46,27 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(target)]
 
 
+def files_by_age(spark: SparkSession, path: str) -> list[str]:
+    """The data files at or below a path, as `_metadata.file_path` names them.
+
+    They are in the order in which a file stream takes them: oldest first, and otherwise as listed.
+    """
+    fs, target = _resolve(spark, path)
+    new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+    def walk(folder: JavaObject) -> Iterator[tuple[int, str]]:
+        for status in fs.listStatus(folder):
+            entry = new_path(status.getPath().toString())
+            if entry.getName().startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from walk(entry)
+            else:
+                yield status.getModificationTime(), entry.toUri().toString()
+
+    return [uri for _, uri in sorted(walk(target), key=lambda file: file[0])]
+
+
 def is_parquet(path: str) -> bool:
     """Whether the path is named `*.parquet`, or is a `column=value` partition of such a table."""
     return bool(re.search(r"\.parquet(/[^/=]+=[^/]*)*/*$", path))

@@ -3,9 +3,11 @@
 from abc import ABC, abstractmethod
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import broadcast_if_small
 from airtally.schema import MESSAGE, ddl
 from airtally.sources import filesystem
 
@@ -107,6 +109,18 @@ class FolderTopic(Topic):
     def stream(self, batch_limit: int | None = None) -> DataFrame:
         return filesystem.stream_parquet(self._spark, self._path, MESSAGE, batch_limit)
 
+    def numbered_stream(self) -> DataFrame:
+        """All messages as a stream, with their file's place in the order of arrival as `file_no`.
+
+        This is for a run that drains the topic: files that arrive after the call share one number.
+        """
+        paths = pa.array(filesystem.files_by_age(self._spark, self._path), pa.string())
+        numbers = pa.array(range(len(paths)), pa.int64())
+        files = self._spark.createDataFrame(pa.table({"file_path": paths, "file_no": numbers}))
+        messages = self.stream().select(*MESSAGE, "_metadata.file_path")
+        numbered = messages.join(broadcast_if_small(files), "file_path", "left")
+        return numbered.select(*MESSAGE, F.coalesce("file_no", F.lit(len(paths))).alias("file_no"))
+
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
     """The topic at `kafka://BROKERS/NAME`, or the one kept in the given folder."""

@@ -1,19 +1,24 @@
 """A feed of the carriers that enter or leave each airport's best N."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally import catalog
+from airtally.operators.aggregates import partial_sums, with_mean
 from airtally.operators.ranking import rank_within
-from airtally.plans.punctuality import TOP_N, origin_carrier_delay
+from airtally.operators.rows import stack
+from airtally.plans.flights import parse_flights
+from airtally.plans.punctuality import TOP_N
 from airtally.sources.tables import Store, TableSpec
-from airtally.streaming.runner import StreamOptions, start_batches
+from airtally.streaming.runner import StreamOptions, cached, start_batches
 
 _KEY = {"batch_id": "bigint", "origin": "string", "carrier": "string"}
+_SUMS = {"delay_sum": "double", "delay_count": "bigint"}
 
-# The full rankings after the last two batches. A replayed batch still finds the one before it.
-STANDINGS = TableSpec("carrier_standings", _KEY, {"rank": "int", "mean_delay": "double"})
+# The full rankings and running totals after the last two micro-batches. A replayed one still finds
+# the one before it.
+STANDINGS = TableSpec("carrier_standings", _KEY, {"rank": "int", "mean_delay": "double", **_SUMS})
 RANKING_CHANGES = TableSpec(
     "ranking_changes",
     _KEY,
@@ -22,39 +27,70 @@ RANKING_CHANGES = TableSpec(
 
 
 def start_ranking_changes(
-    messages: DataFrame, store: Store, options: StreamOptions, n: int = TOP_N
+    messages: DataFrame,
+    store: Store,
+    options: StreamOptions,
+    n: int = TOP_N,
+    batch_by: str | None = None,
 ) -> StreamingQuery:
     """After each micro-batch, record who "entered" or "left" an origin's `n` best carriers.
 
     Carriers rank by their running mean departure delay. A subscriber who applies the rows of
     `ranking_changes` in the order of `batch_id` always has the current members.
+
+    `batch_by` names a column that holds each message's `batch_id`, such as the number of its file.
+    The feed is then the same as if every number had a micro-batch of its own, but many are worked
+    on side by side. A micro-batch's numbers must all be above those of the one before.
     """
     standings, feed = store.table(STANDINGS), store.table(RANKING_CHANGES)
     if options.is_fresh_start(store.spark, feed.spec.name):
         standings.truncate()
         feed.truncate()
 
-    def publish(summary: DataFrame, batch_id: int) -> None:
-        ranked = rank_within(origin_carrier_delay(summary), ["origin"], "carrier", "mean_delay")
-        current = STANDINGS.conform(ranked.withColumn("batch_id", F.lit(batch_id)))
+    def publish(flights: DataFrame, batch_id: int) -> None:
         previous = standings.read().where(F.col("batch_id") == batch_id - 1)
-        standings.reload(current.union(previous))
-        feed.upsert(_changes(standings.read(), batch_id, n))
 
-    summary = catalog.summarize_lines(messages, [catalog.CARRIERS_BY_ORIGIN])
-    return start_batches(feed.spec.name, summary, "complete", publish, options)
+        @cached
+        def write(ranks: DataFrame, batch_id: int) -> None:
+            current = ranks.where("is_latest").withColumn("batch_id", F.lit(batch_id))
+            standings.reload(STANDINGS.conform(current).union(previous))
+            feed.upsert(ranks.where("change IS NOT NULL").withColumnRenamed("rank", "new_rank"))
 
+        numbered = flights.withColumn("batch_id", F.col(batch_by) if batch_by else F.lit(batch_id))
+        ranks = _rankings(previous, partial_sums(numbered, list(_KEY), "dep_delay"))
+        write(_with_change(ranks, n).where("is_latest OR change IS NOT NULL"), batch_id)
 
-def _changes(standings: DataFrame, batch_id: int, n: int) -> DataFrame:
-    def after(batch: int, column: str) -> Column:
-        return F.min(F.when(F.col("batch_id") == batch, F.col(column)))
+    keep = [batch_by] if batch_by else []
+    flights = parse_flights(messages, catalog.CARRIERS_BY_ORIGIN.fields, keep)
+    return start_batches(feed.spec.name, flights, "append", publish, options)
 
-    ranks = standings.groupBy("origin", "carrier").agg(
-        after(batch_id - 1, "rank").alias("old_rank"),
-        after(batch_id, "rank").alias("new_rank"),
-        after(batch_id, "mean_delay").alias("mean_delay"),
-    )
-    was_in, is_in = F.coalesce(F.col("old_rank") <= n, F.lit(False)), F.col("new_rank") <= n
-    return ranks.where(was_in != is_in).withColumns(
-        {"batch_id": F.lit(batch_id), "change": F.when(is_in, "entered").otherwise("left")}
+
+def _rankings(previous: DataFrame, added: DataFrame) -> DataFrame:
+    """Each origin's full ranking after every batch that has `added` partial sums to it.
+
+    The `previous` standings come first, without a `batch_id`. `turn` counts an origin's rankings.
+    All windows share one shuffle by origin, of at most a row per carrier and batch.
+    """
+    origin = Window.partitionBy("origin")
+    carrier = Window.partitionBy("origin", "carrier").orderBy("turn")
+    sums = stack([added, previous.select("origin", "carrier", *_SUMS)])
+    turns = sums.withColumn("turn", F.dense_rank().over(origin.orderBy("batch_id")))
+    turns = turns.withColumn("last_turn", F.max("turn").over(origin))
+    # A carrier's totals stand until its next flight, while the others' flights move its rank.
+    until = F.coalesce(F.lead("turn").over(carrier) - 1, "last_turn")
+    totals = turns.withColumns({"until": until, **{c: F.sum(c).over(carrier) for c in _SUMS}})
+    means = with_mean(totals).withColumn("turn", F.explode(F.sequence("turn", "until")))
+    return rank_within(means, ["origin", "turn"], "carrier", "mean_delay").withColumns(
+        {
+            "batch_id": F.max("batch_id").over(Window.partitionBy("origin", "turn")),
+            "old_rank": F.lag("rank").over(carrier),
+            "is_latest": F.col("turn") == F.col("last_turn"),
+        }
     )
+
+
+def _with_change(ranks: DataFrame, n: int) -> DataFrame:
+    """Add `change`, which is NULL unless a batch moved the carrier in or out of the best `n`."""
+    was_in, is_in = F.coalesce(F.col("old_rank") <= n, F.lit(False)), F.col("rank") <= n
+    moved = F.col("batch_id").isNotNull() & (was_in != is_in)
+    return ranks.withColumn("change", F.when(moved, F.when(is_in, "entered").otherwise("left")))

@@ -5,6 +5,8 @@ import threading
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from airtally.plans import punctuality
 from airtally.plans.flights import parse_flights
 from airtally.plans.trips import to_trips
 from airtally.queries import streams
-from airtally.queries.dataset import Dataset
+from airtally.queries.dataset import Dataset, Workspace
 from airtally.schema import MESSAGE, TRIP_REQUEST, ddl
 from airtally.sources.lines import stream_lines
 from airtally.sources.topic import FolderTopic
@@ -151,6 +153,59 @@ def test_a_subscriber_to_the_change_feed_has_the_members(run_with_crashes, odd,
     assert {(row[0], row[3]) for row in feed} == {(0, "entered"), (1, "entered"), (1, "left")}
 
 
+def deliver(path: Path, minute: int, *flights: tuple[str, str, object]) -> None:
+    """Write a topic file of flights made up for the test, each an origin, carrier and delay."""
+    lines = [f"2008 1 1 2 {carrier} {origin} ATL 0700 {d} 0 " for origin, carrier, d in flights]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table({"line": pa.array(lines, pa.string())}), path)
+    set_modified(path, datetime.datetime(2009, 3, 2, 12, minute, tzinfo=datetime.UTC))
+
+
+def test_one_micro_batch_reports_the_changes_of_every_file(spark, options, tmp_path, monkeypatch):
+    folder, work = tmp_path / "flight_messages.parquet", Workspace(spark)
+    work.options = options
+    monkeypatch.setattr(streams, "Workspace", lambda _: work)
+    deliver(folder / "z.parquet", 0, *(("BOS", f"C{delay}", delay) for delay in range(11)))
+    deliver(folder / "a b+%41é.parquet", 1, ("BOS", "C0", 40))
+    deliver(folder / "empty.parquet", 2)
+    deliver(folder / "_hidden.parquet", 3, ("BOS", "XX", -99))
+    deliver(folder / "other.parquet", 4, ("SEA", "AA", 3), ("BOS", "C1", "NA"), ("", "C1", 1))
+    deliver(folder / "back.parquet", 5, ("BOS", "C0", -37))
+
+    feed = streams.stream_ranking_change_feed(spark, str(tmp_path))
+
+    first = [(0, "BOS", f"C{d}", "entered", None, d + 1, float(d)) for d in range(10)]
+    later = [
+        (1, "BOS", "C0", "left", 1, 11, 20.0),
+        (1, "BOS", "C10", "entered", 11, 10, 10.0),
+        (3, "SEA", "AA", "entered", None, 1, 3.0),
+        (4, "BOS", "C0", "entered", 11, 1, 1.0),
+        (4, "BOS", "C10", "left", 10, 11, 10.0),
+    ]
+    assert rows(feed) == rows(first + later)
+    assert len(list(Path(options.checkpoint).glob("*/commits/[0-9]*"))) == 1
+
+
+def test_numbered_files_give_the_feed_of_one_file_per_micro_batch(spark, topic, tmp_path):
+    def feed(messages, batch_by=None) -> list[tuple]:
+        work = Workspace(spark)
+        work.drain(changes.start_ranking_changes(messages, work.store, work.options, 1, batch_by))
+        return rows(work.store.read(changes.RANKING_CHANGES))
+
+    folder = tmp_path / "topic/messages"
+    folder.mkdir(parents=True)
+    assert feed(topic.numbered_stream(), "file_no") == []
+
+    for k in range(4):
+        deliver(folder / f"{k}.parquet", 0, ("BOS", f"C{k % 2}", 0.1 * -k), (f"A{k}", "AA", k))
+    numbered = topic.numbered_stream()
+    deliver(folder / "late.parquet", 1, ("BOS", "DL", -9))
+
+    found = feed(numbered, "file_no")
+    assert found == feed(topic.stream(batch_limit=1))
+    assert {row[0] for row in found} == set(range(5))
+
+
 def test_trip_requests_are_answered_once(spark, odd, store, options, tmp_path):
     batch.load_trips(to_trips(odd.flights()), store)
     inbox = str(tmp_path / "inbox")
