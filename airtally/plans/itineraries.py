Join the legs of best_stopovers within each day's task

Symptom: best_stopovers wrote 140 MB and read 163 MB of shuffle for 0.03 GB of flights and requests.
Evidence: Each question was paired with every first leg from its airport; those 4.4 million pairs were shuffled (61 MB) and sorted to meet the second legs, and the partial answers were shuffled again (21 MB).
Fix: Deal questions, first legs and second legs to tasks by start day, so that both joins and the choice of stopover run in one stage, with the questions streaming past hash tables of the task's own legs.
Effect: at 1 GB of input CPU 653 -> 325 s, shuffle 1.64 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 608 -> 134 MB; at 6 GB of input CPU 1654 -> 691 s, shuffle 5.95 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 640 -> 201 MB; with hot keys, at 1 GB of input CPU 578 -> 321 s, shuffle 1.32 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 642 -> 134 MB.

@@ -144,21 +144,37 @@ def all_itineraries(legs: Legs, hub_parts: int = 8) -> DataFrame:
 
 
 def best_stopovers(legs: Legs, requests: DataFrame) -> DataFrame:
-    """Per request, the y with the least total delay, in place of the y that was asked for."""
+    """Per request, the y with the least total delay, in place of the y that was asked for.
+
+    A question is paired with every first leg from its x, which gives far more rows than the inputs
+    have. All inputs are dealt to tasks by day, so those pairs are neither shuffled nor sorted.
+    """
     asked = ("x", "z", "flight_date")
+    # A task holds only the legs of its own days, which the route network bounds.
+    first, second = (_dealt_by_day(leg).hint("shuffle_hash") for leg in (legs.first, legs.second))
 
     def solve(questions: DataFrame) -> DataFrame:
-        outbound = questions.join(legs.first, ["x", "flight_date"])
-        trips = outbound.join(legs.second, list(SECOND_LEG_KEY))
-        return trips.groupBy(*asked).agg(
+        outbound = _dealt_by_day(questions).join(first, ["day", "x"])
+        trips = outbound.join(second, ["day", "y", "z"])
+        best = trips.groupBy("day", "x", "z").agg(
             F.min_by("y", F.struct(total_delay(), "y")).alias("stopover"),
             F.min(total_delay()).alias("total_delay"),
             F.count("*").alias("candidates"),
         )
+        return best.withColumn("flight_date", F.date_from_unix_date("day")).drop("day")
 
     return answer_once(requests, asked, solve).drop(*asked)
 
 
+def _dealt_by_day(rows: DataFrame) -> DataFrame:
+    """The rows with a `day` number in place of `flight_date`, and the days dealt to tasks in turn.
+
+    Unlike a hash partitioning, Spark keeps this one for joins that have further keys.
+    """
+    numbered = rows.withColumn("day", F.unix_date("flight_date")).drop("flight_date")
+    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), "day")
+
+
 def best_start_dates(legs: Legs, requests: DataFrame, leeway_days: int = 3) -> DataFrame:
     """Per request, the start near the asked date with the least total delay; ties go earlier."""
     asked = ("x", "y", "z", "asked_date")

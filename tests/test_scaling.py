@@ -156,3 +156,13 @@ def test_the_itineraries_of_one_hub_day_come_from_several_tasks(spark):
 
     per_task = Counter(row[0] for row in found.select(F.spark_partition_id(), "*").collect())
     assert per_task.total() == 1600 and max(per_task.values()) < 800
+
+
+def test_stopover_pairs_are_joined_and_reduced_in_the_task_that_makes_them(spark, sample_dir):
+    with temporary_settings(spark, NO_BROADCASTS):
+        plan = executed_plan(trips.best_stopovers(spark, sample_dir))
+
+    # From the choice of the best stopover down to the join of the questions with their first legs.
+    steps = re.search(r"min_by.*?Join \[[^]]*x#[^]]*]", plan, re.DOTALL)[0]
+    assert "Exchange" not in steps
+    assert steps.count("ShuffledHashJoin") == 2

@@ -9,6 +9,7 @@ from airtally.plans import itineraries, journeys
 from airtally.plans.itineraries import Legs
 from airtally.plans.trips import to_trips
 from airtally.schema import TRIP_REQUEST, ddl
+from airtally.session import temporary_settings
 from tests.support import flights_frame, frame, rows
 
 
@@ -58,6 +59,25 @@ def test_equal_stopovers_go_to_the_smaller_code(legs, requests):
     assert rows(itineraries.best_stopovers(legs(*first, *second), asked)) == [(0, "B", 5, 3)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_stopovers_keep_days_apart_and_skip_incomplete_requests(spark, legs, broadcast_limit):
+    # With eight shuffle partitions, May 1 and May 9 share a task.
+    flown = [(1, "A B", 800, 1), (3, "B Z", 1800, 2), (3, "B A", 1200, 5)] * 2
+    flown += [(9, "A C", 800, 10), (11, "C Z", 1800, 20), (11, "B Z", 1800, -99)]
+    flown += [(1, "A ", 800, -99), (3, " Z", 1800, -99)]
+    asked = [(1, "A", None, "Z", may(1))] * 2 + [(None, " a", "", "z", may(9))]
+    asked += [(2, "A", "B", "A", may(1)), (3, None, "B", "Z", may(1)), (4, "A", "B", "", may(1))]
+    asked += [(5, "A", "B", "Z", date) for date in (None, datetime.date.min, datetime.date.max)]
+    requests = frame(spark, asked, ddl(TRIP_REQUEST))
+
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = rows(itineraries.best_stopovers(legs(*flown), requests))
+        assert rows(itineraries.best_stopovers(legs(), requests)) == []
+        assert rows(itineraries.best_stopovers(legs(*flown), requests.limit(0))) == []
+
+    assert found == [(1, "B", 3, 1), (1, "B", 3, 1), (2, "B", 6, 1), (None, "C", 30, 1)]
+
+
 def test_flexible_dates_reach_three_days_and_ties_go_earlier(legs, requests):
     starts = {6: -9, 7: 2, 13: 2, 14: -9}
     flown = [(day, "A B", 800, delay) for day, delay in starts.items()]
